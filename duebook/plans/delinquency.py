@@ -48,7 +48,7 @@ def payment_activity(payments: DataFrame, *aggregates: Column) -> DataFrame:
     return (
         payments.groupBy("loan_id")
         .agg(*counts, days, *aggregates)
-        .withColumn("max_gap_days", longest)
+        .withColumn("max_gap_days", F.when(F.col("timed") >= 2, F.zeroifnull(longest)))
         .drop("days")
     )
 

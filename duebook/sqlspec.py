@@ -4,7 +4,8 @@ Beside the Spark code, each package has a ``sql`` folder with one ``SELECT`` per
 dialect. They are written for clarity, with ordinary windows, pair joins and recursion, and take no
 care for scale. The tests hold every job to its statement.
 
-A statement may read another by its file name, as it would a view.
+A statement may read another by its file name, as it would a view. A line such as
+``-- reading loan_file_records as raw_loans`` puts a statement in the place of a source table.
 """
 
 import re
@@ -23,16 +24,14 @@ def names() -> set[str]:
     return set(_texts())
 
 
-def _inputs(name: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[name])) & names() - {name})
-
-
 def statement(name: str) -> str:
     """One self-contained query for ``name``, reading only the source tables."""
-    graph, waiting = {}, [name]
+    stand_ins = re.findall(r"^-- reading (\w+) as (\w+)$", _texts()[name], re.MULTILINE)
+    texts = {**_texts(), **{table: f"SELECT * FROM {view}" for view, table in stand_ins}}
+    reads, waiting = {}, [name]
     while waiting:
         view = waiting.pop()
-        graph[view] = _inputs(view)
-        waiting += [needed for needed in graph[view] if needed not in graph]
-    views = (f"{view} AS (\n{_texts()[view]}\n)" for view in TopologicalSorter(graph).static_order())
+        reads[view] = sorted(texts.keys() & re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[view]))
+        waiting += [needed for needed in reads[view] if needed not in reads]
+    views = (f"{view} AS (\n{texts[view]}\n)" for view in TopologicalSorter(reads).static_order())
     return "WITH " + ",\n".join(views) + f"\nSELECT * FROM {name}"

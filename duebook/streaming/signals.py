@@ -45,8 +45,9 @@ def net_activity(signed: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n) AS payments"),
             F.expr("sum(if(day IS NULL, 0, n)) AS timed"),
-            F.expr("max(gap) AS max_gap_days"),
+            F.expr("max(gap) AS longest"),
         )
+        .withColumn("max_gap_days", F.expr("if(timed >= 2, zeroifnull(longest), NULL)"))
     )
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.operators.rows import literal_rows
 from duebook.plans.delinquency import rates_by_product
@@ -135,7 +136,14 @@ def run_metrics(warehouse: Warehouse) -> DataFrame:
         for name, commit in commits.items()
         if commit.version
     ]
-    return literal_rows(warehouse.spark, records, METRICS_SCHEMA)
+    # What a raw table turns down are lines of a file, which never were rows.
+    return literal_rows(warehouse.spark, records, METRICS_SCHEMA).withColumns(
+        {
+            "rows_in": F.expr("if(layer = 'raw', NULL, rows_in)"),
+            "rows_rejected": F.expr("if(layer = 'raw', NULL, rows_rejected)"),
+            "malformed_lines": F.expr("if(layer = 'raw', rows_rejected, NULL)"),
+        }
+    )
 
 
 def restore_sources(spark: SparkSession, data_dir: str, folder: Folder) -> None:
@@ -156,7 +164,8 @@ def warehouse_full_refresh(
     """Rebuild the whole warehouse from the archived source files, and return its row counts."""
     with temporary_folder(spark) as sources:
         restore_sources(spark, data_dir, sources)
-        return refresh(spark, sources.path, output).read("run_metrics").drop("source", "seconds")
+        metrics = refresh(spark, sources.path, output).read("run_metrics")
+    return metrics.drop("source", "seconds", "malformed_lines")
 
 
 def warehouse_resume_after_stop(
