@@ -3,33 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.text import strip
-
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # The three ways in which loan records write a date: 2024-04-01, 30-Nov-2023 and 08/11/2024.
+_YEAR, _NUMBER = r"(?!0000)([0-9]{4})", r"([0-9]{1,2})"
 DATE_FORMS = {
-    "iso": r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z",
-    "month_name": r"\A[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z",
-    "us": r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z",
+    "iso": rf"{_YEAR}-{_NUMBER}-{_NUMBER}",
+    "month_name": rf"{_NUMBER}-([A-Za-z]{{3}})-{_YEAR}",
+    "us": rf"{_NUMBER}/{_NUMBER}/{_YEAR}",
 }
 
 
+def _whole(form: str) -> str:
+    return rf"(?U)\A\s*+{DATE_FORMS[form]}\s*+\z"
+
+
 def date_form(text: Column) -> Column:
     """The name of the form that the text is shaped like, whether or not the day exists."""
-    written = strip(text)
-    return F.coalesce(*(F.when(written.rlike(shape), name) for name, shape in DATE_FORMS.items()))
+    return F.coalesce(*(F.when(text.rlike(_whole(form)), form) for form in DATE_FORMS))
 
 
 def parse_date(text: Column) -> Column:
     """The date written in one of ``DATE_FORMS``; null for other text and impossible days."""
-    written = strip(text)
-    first, second, year = (F.get(F.split(written, "[-/]"), index) for index in range(3))
-    named_month = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(second)).cast("string")
+    iso, named, us = map(_whole, DATE_FORMS)
+    month = F.find_in_set(F.lower(F.regexp_extract(text, named, 2)), F.lit(",".join(MONTH_NAMES)))
+    reordered = F.concat(F.lit("$3-"), month.cast("string"), F.lit("-$1"))
     return (
-        F.when(written.rlike(DATE_FORMS["iso"]), written)
-        .when(written.rlike(DATE_FORMS["month_name"]), F.concat_ws("-", year, named_month, first))
-        .when(written.rlike(DATE_FORMS["us"]), F.concat_ws("-", year, first, second))
+        F.when(text.rlike(iso), F.regexp_replace(text, iso, "$1-$2-$3"))
+        .when(text.rlike(named), F.regexp_replace(text, named, reordered))
+        .when(text.rlike(us), F.regexp_replace(text, us, "$3-$1-$2"))
         .try_cast("date")
     )
 

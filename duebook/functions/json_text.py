@@ -8,6 +8,8 @@ any other value, or to null for JSON null. Repeated keys stay in the map in writ
 ``members[key]`` is the first of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from duebook.functions.text import strip
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Patterns for JSON without escapes: a string or null, and any member one object deep at most.
+PLAIN_STRING = r'(?:"[^"\\\x00-\x1f]*+"|null)'
+_SCALAR_MEMBER = rf'"\w++": ?(?:{PLAIN_STRING}|true|false|0|[1-9][0-9]{{0,17}})'
+PLAIN_MEMBER = rf'(?:{_SCALAR_MEMBER}|"\w++": ?\{{{_SCALAR_MEMBER}(?:, ?{_SCALAR_MEMBER})*+\}})'
+
 _KEY = r'"(?:[^"\\]++|\\.)*+"\s*+:'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
@@ -35,16 +42,30 @@ def is_json(text: Column) -> Column:
     return F.get(parsed, 1).eqNullSafe(F.concat(F.lit('{"seal":"'), seal, F.lit('"}')))
 
 
+def _only_object(text: Column, object_type: str) -> Column:
+    parsed, seal = _sealed(text, object_type)
+    # Filtering an array of one lets the result be tested and returned with a single parse.
+    intact = F.filter(F.array(parsed), lambda values: F.get(values, 1)["seal"] == seal)
+    return F.get(F.get(intact, 0), 0)
+
+
 def object_members(text: Column) -> Column:
     """The members of the text if it is exactly one standard JSON object, otherwise null."""
-    parsed, seal = _sealed(text, "map<string,string>")
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal), F.get(parsed, 0))
+    return _only_object(text, "map<string,string>")
+
 
+def object_fields(text: Column, keys: Sequence[str]) -> Column:
+    """Like ``object_members``, but a struct of some keys, where the last of a repeated key counts."""
+    return _only_object(text, f"struct<{', '.join(f'{key} string' for key in (*keys, 'seal'))}>")
 
-def last_member(members: Column, key: str) -> Column:
-    """The value of the last of a repeated key."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+
+def plain_string(text: Column, key: str) -> Column:
+    """Cut out the ``PLAIN_STRING`` under a key that occurs once in a valid text without escapes.
+
+    This costs a fraction of a parse, for callers that have checked the text's layout by pattern.
+    """
+    rest = F.ltrim(F.substring_index(text, f'"{key}":', -1))
+    return F.when(rest.startswith('"'), F.substring_index(F.substring_index(rest, '"', 2), '"', -1))
 
 
 def skeleton(text: Column) -> Column:
@@ -70,30 +91,27 @@ def kind_of(skeleton_value: Column) -> Column:
 
 def nested_members(value: Column) -> Column:
     """The members of a member that is itself an object, otherwise null."""
-    return F.from_json(F.when(value.startswith("{"), value), "map<string,string>")
-
-
-def _member_kind(text: Column, key: str) -> Column:
-    return kind_of(F.from_json(skeleton(text), "map<string,string>")[key])
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
 
 
 def child_members(text: Column, members: Column, key: str) -> Column:
-    """The members of the object under ``key``, given a valid object's text and members.
+    """The members of the object under ``key``, given a text and its ``object_members``.
 
     A string that merely holds an object's text does not count. Telling them apart takes a second
     parse, which is skipped unless some string in the text may begin with a brace.
     """
-    doubtful = text.contains('"{') | text.contains('"\\u007')
-    return nested_members(F.when(~doubtful | (_member_kind(text, key) == "object"), members[key]))
+    doubtful = text.rlike(r'"(?:\{|\\u007)')
+    is_object = F.from_json(skeleton(text), "map<string,string>")[key].startswith("{")
+    return F.when(~doubtful | is_object, nested_members(members[key]))
 
 
-def last_member_is_string(text: Column, value: Column, key: str) -> Column:
-    """Whether ``value``, the last member ``key`` of a valid object, was written as a string.
+def field_is_string(text: Column, fields: Column, key: str) -> Column:
+    """Whether one of a text's ``object_fields`` was written as a string.
 
     The second parse is skipped unless the value could be the text of another kind.
     """
-    doubtful = value.rlike(r'\A(?:[-0-9{\["]|true\z|false\z)')
-    return ~doubtful | (last_member(F.from_json(skeleton(text), "map<string,string>"), key) == "")
+    doubtful = fields[key].rlike(r'\A(?:[-0-9{\["]|true\z|false\z)')
+    return ~doubtful | (F.from_json(skeleton(text), f"{key} string")[key] == "")
 
 
 def repair_object(text: Column) -> Column:

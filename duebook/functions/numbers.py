@@ -16,13 +16,13 @@ _DECIMAL = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE]{_INTEGE
 
 def _read(text: Column, pattern: str, data_type: str) -> Column:
     written = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
-    return F.nullif(F.replace(written, F.lit("_")), F.lit("")).try_cast(data_type)
+    return F.replace(written, F.lit("_")).try_cast(data_type)
 
 
 def parse_number(text: Column) -> Column:
     """A finite double from ASCII digits with optional sign, point and exponent."""
-    value = _read(text, _DECIMAL, "double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder by infinity leaves a finite number as it is and turns an infinite one into NaN.
+    return F.nanvl(_read(text, _DECIMAL, "double") % math.inf, F.lit(None))
 
 
 def parse_money(text: Column) -> Column:

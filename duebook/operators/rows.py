@@ -23,14 +23,13 @@ def nulls_last(name: str) -> list[Column]:
     return [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
 
 
-def pin(rows: DataFrame, *names: str) -> DataFrame:
-    """Make later filters use these computed columns instead of computing them again.
+def pin(rows: DataFrame, carried: Sequence[str], computed: Sequence[str]) -> DataFrame:
+    """Select ``carried`` and ``computed`` columns, so that filters reuse the computed values.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into it,
     which repeats every regex and JSON parse. It cannot push a filter through a generator.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
+    return rows.selectExpr(*carried, f"inline(array(struct({', '.join(computed)})))")
 
 
 def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

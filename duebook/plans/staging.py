@@ -8,21 +8,25 @@ record even if another copy is good. No value stops a job: every row that is lef
 every row, for jobs that also keep a quarantine.
 """
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_date
 from duebook.functions.json_text import (
+    PLAIN_MEMBER,
+    PLAIN_STRING,
     child_members,
-    last_member,
-    last_member_is_string,
+    field_is_string,
+    object_fields,
     object_members,
+    plain_string,
     repair_object,
 )
 from duebook.functions.numbers import parse_integer, parse_money, parse_number
-from duebook.functions.text import fold, is_filled
+from duebook.functions.text import fold
 from duebook.functions.timestamps import parse_instant
 from duebook.operators.lookup import lookup
 from duebook.operators.rows import Screened, keep_first, nulls_last, pin
@@ -36,44 +40,48 @@ INSTRUMENT_COLUMNS = ("payment_method_type", "payment_last_four", "payment_bank"
 DETAIL_COLUMNS = (*INSTRUMENT_COLUMNS, "source", "user_agent")
 PAYMENT_COLUMNS = ("payment_id", "loan_id", "amount", "timestamp_utc", *DETAIL_COLUMNS)
 
+# How nearly all senders lay out the two JSON columns of a payment. Such text is cut up directly,
+# which is several times faster than parsing it; any other text goes through the JSON parser.
+USUAL_METHOD = (
+    rf'\A\{{"type": ?{PLAIN_STRING}, ?"details": ?'
+    rf'\{{"last_four": ?{PLAIN_STRING}, ?"bank": ?{PLAIN_STRING}\}}\}}\z'
+)
+USUAL_METADATA = (
+    rf'(?s)\A\{{"source": ?{PLAIN_STRING}, ?"user_agent": ?{PLAIN_STRING}'
+    rf'(?!.*"(?:source|user_agent)":)(?:, ?{PLAIN_MEMBER})*+\}}\z'
+)
+
 # Conversions are lists of projections, each of which may use the columns of those before it. They
 # are built once per process, because building a Column takes several calls into the JVM.
 Steps = tuple[dict[str, Column], ...]
 
 
 def _apply(rows: DataFrame, steps: Steps) -> DataFrame:
-    for step in steps:
-        rows = rows.withColumns(step)
-    return rows.drop(*(name for step in steps for name in step if name.startswith("_")))
+    return reduce(lambda frame, step: frame.withColumns(step), steps, rows)
 
 
 @cache
 def _borrower_steps() -> Steps:
-    written, repaired, members = F.col("borrower_info"), F.col("repaired_json"), F.col("_members")
-    text = {name: F.col(f"_text_{name}") for name in BORROWER_COLUMNS}
-    value = {name: F.col(f"_value_{name}") for name in BORROWER_COLUMNS}
-    employment_is_text = last_member_is_string(repaired, text["employment"], "employment")
-    unconverted = [text[name].isNotNull() & value[name].isNull() for name in BORROWER_COLUMNS]
+    written, repaired, fields = F.col("borrower_info"), F.col("repaired_json"), F.col("_fields")
+    values = {
+        "credit_score": F.rint(parse_number(fields["credit_score"])).try_cast("int"),
+        "employment": F.when(field_is_string(repaired, fields, "employment"), fields["employment"]),
+        "annual_income": parse_number(fields["annual_income"]),
+        "years_employed": F.rint(parse_number(fields["years_employed"])).try_cast("int"),
+    }
+    unconverted = " OR ".join(f"{name} IS NULL AND _fields.{name} IS NOT NULL" for name in values)
     outcome = (
         F.when(written.isNull(), "missing")
-        .when(members.isNull(), "bad_json")
-        .when(F.greatest(*unconverted), "bad_value")
+        .when(fields.isNull(), "bad_json")
+        .when(F.expr(unconverted), "bad_value")
         .when(repaired == written, "valid")
         .otherwise("repaired")
     )
-    usable = F.col("borrower_outcome").isin("valid", "repaired")
     return (
         {"repaired_json": repair_object(written)},
-        {"_members": object_members(repaired)},
-        {f"_text_{name}": last_member(members, name) for name in BORROWER_COLUMNS},
-        {
-            "_value_credit_score": F.rint(parse_number(text["credit_score"])).try_cast("int"),
-            "_value_employment": F.when(employment_is_text, text["employment"]),
-            "_value_annual_income": parse_number(text["annual_income"]),
-            "_value_years_employed": F.rint(parse_number(text["years_employed"])).try_cast("int"),
-        },
+        {"_fields": object_fields(repaired, BORROWER_COLUMNS)},
+        values,
         {"borrower_outcome": outcome},
-        {name: F.when(usable, value[name]) for name in BORROWER_COLUMNS},
     )
 
 
@@ -81,7 +89,7 @@ def with_borrower(records: DataFrame) -> DataFrame:
     """Repair ``borrower_info``; add ``repaired_json``, ``borrower_outcome`` and its four fields.
 
     The outcome is ``valid``, ``repaired``, ``missing``, ``bad_json`` or ``bad_value``. The fields
-    are null unless it is one of the first two.
+    can be trusted only with one of the first two.
     """
     return _apply(records, _borrower_steps())
 
@@ -98,47 +106,52 @@ def loan_numbers() -> dict[str, Column]:
 
 @cache
 def _loan_steps() -> Steps:
+    typed = {
+        "_undated": F.col("origination_date").isNull(),
+        "product_type": fold(F.col("product_type")),
+        "origination_date": parse_date(F.col("origination_date")),
+        **loan_numbers(),
+    }
     reason = """CASE
         WHEN loan_id IS NULL OR loan_id = '' THEN 'missing_id'
         WHEN principal_amount IS NULL THEN 'bad_amount'
-        WHEN original.origination_date IS NULL THEN 'null_required'
+        WHEN _undated THEN 'null_required'
         WHEN origination_date IS NULL THEN 'bad_date'
         WHEN product_type IS NULL OR borrower_outcome = 'missing' THEN 'null_required'
         WHEN borrower_outcome = 'bad_json' THEN 'bad_borrower_json'
         WHEN interest_rate IS NULL OR term_months IS NULL THEN 'bad_number'
         WHEN borrower_outcome = 'bad_value' THEN 'bad_borrower_value'
     END"""
-    typed = {
-        "original": F.struct(*LOAN_FIELDS),
-        "product_type": fold(F.col("product_type")),
-        "origination_date": parse_date(F.col("origination_date")),
-        **loan_numbers(),
-    }
-    return (*_borrower_steps(), typed, {"reason": F.expr(reason)})
+    repair, *reading = _borrower_steps()
+    return ({**typed, **repair}, *reading, {"reason": F.expr(reason)})
 
 
 def convert_loans(records: DataFrame) -> DataFrame:
-    """Type every loan record on its own, whether or not its id is repeated.
+    """Type every loan record on its own, and name its first fault in ``reason``.
 
-    The source fields move into the struct ``original``; ``reason`` names the record's first fault.
+    Columns other than the source fields are carried along.
     """
     carried = [name for name in records.columns if name not in LOAN_FIELDS]
-    typed = _apply(records, _loan_steps()).select(*carried, "original", *LOAN_COLUMNS, "reason")
-    return pin(typed, *loan_numbers(), "origination_date", *BORROWER_COLUMNS, "reason")
+    return pin(_apply(records, _loan_steps()), carried, [*LOAN_COLUMNS, "reason"])
+
+
+def with_original(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Keep the source fields, as they came, in the struct ``original`` for the quarantine."""
+    return records.selectExpr("*", f"struct({', '.join(fields)}) AS original")
 
 
 def stage_loans(raw_loans: DataFrame) -> DataFrame:
     """One typed row per loan id whose first copy in the file is valid."""
     # Converting first keeps the borrower text, which can be long, out of the shuffle.
-    copies = convert_loans(raw_loans.where(is_filled(F.col("loan_id"))))
+    copies = _apply(raw_loans.where("loan_id != ''"), _loan_steps())
     first = keep_first(copies, ["loan_id"], ["line_no"])
-    return first.where("reason IS NULL").select(*LOAN_COLUMNS)
+    return first.where("reason IS NULL").selectExpr(*LOAN_COLUMNS)
 
 
 def repeated_loans(raw_loans: DataFrame) -> DataFrame:
     """The loan ids that occur more than once, with their ``copies`` and ``first_line_no``."""
     return (
-        raw_loans.where(is_filled(F.col("loan_id")))
+        raw_loans.where("loan_id != ''")
         .groupBy("loan_id")
         .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS first_line_no"))
         .where("copies > 1")
@@ -147,7 +160,8 @@ def repeated_loans(raw_loans: DataFrame) -> DataFrame:
 
 def screen_loans(raw_loans: DataFrame) -> Screened:
     """Judge every raw loan row. The accepted rows are those of ``stage_loans``."""
-    rows = convert_loans(lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"])).withColumn(
+    marked = lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"])
+    rows = convert_loans(with_original(marked, LOAN_FIELDS)).withColumn(
         "reason", F.expr("if(line_no > first_line_no, 'duplicate_id', reason)")
     )
     return Screened(rows, LOAN_COLUMNS, ("line_no", "loan_id", "reason", "original"))
@@ -164,63 +178,73 @@ def payment_preference() -> list[Column]:
 
 
 @cache
-def _payment_steps() -> Steps:
-    reason = """CASE
-        WHEN amount IS NULL AND original.amount IS NOT NULL THEN 'bad_amount'
-        WHEN timestamp_utc IS NULL AND timestamp_raw IS NOT NULL THEN 'bad_timestamp'
-    END"""
-    typed = {
-        "original": F.struct(*PAYMENT_FIELDS),
+def _payment_values() -> dict[str, Column]:
+    return {
+        "amount_raw": F.col("amount"),
         "amount": parse_number(F.col("amount")),
         "timestamp_utc": parse_instant(F.col("timestamp_raw")),
     }
-    return (typed, {"reason": F.expr(reason)})
 
 
 @cache
 def _detail_steps() -> Steps:
-    method, details, metadata = F.col("_method"), F.col("_details"), F.col("_metadata")
+    method, metadata = F.col("payment_method"), F.col("metadata")
+
+    def parsed_if_unusual(text: Column, usual: str) -> Column:
+        return F.when(~text.rlike(usual), F.coalesce(object_members(text), F.create_map()))
+
+    def member(text: Column, parsed: Column, parent: Column, key: str) -> Column:
+        return F.when(parsed.isNull(), plain_string(text, key)).otherwise(parent[key])
+
+    in_method, in_metadata = F.col("_in_method"), F.col("_in_metadata")
+    in_details = child_members(method, in_method, "details")
     return (
         {
-            "_method": object_members(F.col("payment_method")),
-            "_metadata": object_members(F.col("metadata")),
+            "_in_method": parsed_if_unusual(method, USUAL_METHOD),
+            "_in_metadata": parsed_if_unusual(metadata, USUAL_METADATA),
         },
-        {"_details": child_members(F.col("payment_method"), method, "details")},
         {
-            "payment_method_type": method["type"],
-            "payment_last_four": details["last_four"],
-            "payment_bank": details["bank"],
-            "source": metadata["source"],
-            "user_agent": metadata["user_agent"],
+            "payment_method_type": member(method, in_method, in_method, "type"),
+            "payment_last_four": member(method, in_method, in_details, "last_four"),
+            "payment_bank": member(method, in_method, in_details, "bank"),
+            "source": member(metadata, in_metadata, in_metadata, "source"),
+            "user_agent": member(metadata, in_metadata, in_metadata, "user_agent"),
         },
     )
 
 
 def with_instant(events: DataFrame) -> DataFrame:
     """Add only ``timestamp_utc``, for jobs to which amounts do not matter."""
-    instant = _payment_steps()[0]["timestamp_utc"]
-    return pin(events.withColumn("timestamp_utc", instant), "timestamp_utc")
+    timed = events.withColumn("timestamp_utc", _payment_values()["timestamp_utc"])
+    return pin(timed, events.columns, ["timestamp_utc"])
 
 
 def with_payment_details(events: DataFrame) -> DataFrame:
-    """Flatten the method and metadata JSON into ``DETAIL_COLUMNS``. Bad JSON gives nulls."""
+    """Flatten the method and metadata JSON into ``DETAIL_COLUMNS``. Bad JSON gives nulls.
+
+    Plans that use none of these columns never read or parse the JSON.
+    """
     return _apply(events, _detail_steps())
 
 
 def convert_payments(events: DataFrame) -> DataFrame:
-    """Type every payment event on its own, whether or not its id is repeated.
+    """Give every payment event its ``amount`` and ``timestamp_utc``, repeated id or not.
 
-    The source fields are kept in the struct ``original``; ``reason`` names an unreadable amount or
-    time. Plans that use none of the detail columns never read or parse the JSON.
+    The amount's text stays as ``amount_raw``, and ``reason`` names an unreadable amount or time.
     """
-    typed = pin(_apply(events, _payment_steps()), "amount", "timestamp_utc", "reason")
-    return with_payment_details(typed)
+    reason = """CASE
+        WHEN amount IS NULL AND amount_raw IS NOT NULL THEN 'bad_amount'
+        WHEN timestamp_utc IS NULL AND timestamp_raw IS NOT NULL THEN 'bad_timestamp'
+    END AS reason"""
+    carried = ["amount_raw" if name == "amount" else name for name in events.columns]
+    return pin(events.withColumns(_payment_values()), carried, ["amount", "timestamp_utc", reason])
 
 
 def stage_payments(raw_payments: DataFrame) -> DataFrame:
     """One typed row per payment id whose preferred copy is readable."""
     preferred = keep_first(raw_payments, ["payment_id"], payment_preference())
-    return convert_payments(preferred).where("reason IS NULL").select(*PAYMENT_COLUMNS)
+    readable = convert_payments(preferred).where("reason IS NULL")
+    return with_payment_details(readable).selectExpr(*PAYMENT_COLUMNS)
 
 
 def repeated_payments(keyed: DataFrame) -> DataFrame:
@@ -242,7 +266,7 @@ def screen_payments(raw_payments: DataFrame) -> Screened:
     keyed = raw_payments.withColumn("payment_key", payment_key())
     repeated = repeated_payments(keyed)
     marked = lookup(use_all_cores(keyed, "line_no"), repeated, ["payment_key"], key_source=keyed)
-    rows = convert_payments(marked).withColumns(
+    rows = with_payment_details(convert_payments(with_original(marked, PAYMENT_FIELDS))).withColumns(
         {
             "reason": F.expr("if(line_no != kept_line_no, 'duplicate_id', reason)"),
             "kept_line_no": F.expr("nullif(kept_line_no, line_no)"),

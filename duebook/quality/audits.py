@@ -15,13 +15,15 @@ from duebook.plans.staging import (
     repeated_loans,
     repeated_payments,
     screen_payments,
+    with_original,
 )
 from duebook.sources.schemas import LOAN_FIELDS
 
 
 def loan_copy_conflicts(raw_loans: DataFrame) -> DataFrame:
     """Per repeated loan id: how its copies differ, and whether a good one lost to a bad first."""
-    copies = convert_loans(lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"], "inner"))
+    repeats = lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"], "inner")
+    copies = convert_loans(with_original(repeats, LOAN_FIELDS))
     # In a struct, null is a value like any other.
     differing = ", ".join(
         f"if(min(struct(original.{name})) != max(struct(original.{name})), '{name}', NULL)"

@@ -44,8 +44,12 @@ def parse_loan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_borrower_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired borrower JSON of every raw loan row, the outcome and the four typed fields."""
+    usable = "borrower_outcome IN ('valid', 'repaired')"
     return with_borrower(open_book(spark, data_dir).raw_loans).selectExpr(
-        "line_no", "repaired_json", "borrower_outcome AS outcome", *BORROWER_COLUMNS
+        "line_no",
+        "repaired_json",
+        "borrower_outcome AS outcome",
+        *(f"if({usable}, {name}, NULL) AS {name}" for name in BORROWER_COLUMNS),
     )
 
 

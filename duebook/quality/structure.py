@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.json_text import kind_of, nested_members, object_members, skeleton
-from duebook.operators.rows import pin
 from duebook.operators.sizing import use_all_cores
 from duebook.plans.book import open_book
 from duebook.sources.files import screen_loan_lines, screen_payment_lines, without_blank_lines
@@ -102,7 +101,7 @@ def key_inventory(raw_payments: DataFrame) -> DataFrame:
         .groupBy("root", skeleton(F.col("text")).alias("text"))
         .agg(F.expr(seen))
     )
-    nodes = pin(shapes.withColumn("members", object_members(F.col("text"))), "members").selectExpr(
+    nodes = shapes.withColumn("members", object_members(F.col("text"))).selectExpr(
         "sha2(concat(root, text), 256) AS shape",
         "seen",
         "root AS key_path",

@@ -60,7 +60,7 @@ def screen_loan_lines(lines: DataFrame) -> Screened:
         F.size(fields) != len(LOAN_FIELDS), "field_count"
     )
     values = {name: field_value(F.get(fields, index)) for index, name in enumerate(LOAN_FIELDS)}
-    rows = pin(split, "fields").withColumns({**values, "reason": reason})
+    rows = pin(split, lines.columns, ["fields"]).withColumns({**values, "reason": reason})
     return Screened(rows, ("line_no", *LOAN_FIELDS), MALFORMED_COLUMNS)
 
 
@@ -73,5 +73,5 @@ def screen_payment_lines(lines: DataFrame) -> Screened:
     parsed = without_blank_lines(lines).withColumn("members", object_members(text))
     reason = F.when(members.isNull(), F.when(is_json(text), "not_object").otherwise("not_json"))
     values = {name: members[key] for name, key in PAYMENT_KEYS.items()}
-    rows = pin(parsed, "members").withColumns({**values, "reason": reason})
+    rows = pin(parsed, lines.columns, ["members"]).withColumns({**values, "reason": reason})
     return Screened(rows, ("line_no", *PAYMENT_FIELDS), MALFORMED_COLUMNS)

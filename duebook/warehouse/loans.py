@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from duebook.operators.rows import Screened, keep_first
 from duebook.operators.sequences import Sequences, max_before, min_after, sum_before
 from duebook.plans.book import open_book
-from duebook.plans.staging import LOAN_COLUMNS, convert_loans
+from duebook.plans.staging import LOAN_COLUMNS, convert_loans, with_original
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
 from duebook.sources.replay import Replay
-from duebook.sources.schemas import read_source
+from duebook.sources.schemas import LOAN_FIELDS, read_source
 from duebook.sources.table import Table, hash_buckets
 from duebook.storage import temporary_folder
 
@@ -20,7 +20,7 @@ VERSION_COLUMNS = (*LOAN_COLUMNS, "changed_at", "update_id")
 def screen_updates(updates: DataFrame) -> Screened:
     """Validate loan updates like loan records. A loan id may of course come more than once."""
     evidence = ("update_id", "changed_at", "loan_id", "reason", "original")
-    return Screened(convert_loans(updates), VERSION_COLUMNS, evidence)
+    return Screened(convert_loans(with_original(updates, LOAN_FIELDS)), VERSION_COLUMNS, evidence)
 
 
 def starting_versions(loans: DataFrame) -> DataFrame:
