@@ -1,11 +1,9 @@
 """Reading ISO 8601 times as UTC.
 
-Results are ``TIMESTAMP_NTZ``, and text is given an explicit zone before it is converted, so the
-session's time zone never takes part.
+The clock time is read without its zone and the offset is then taken off, all as ``TIMESTAMP_NTZ``,
+so the session's time zone never takes part.
 """
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,43 +12,42 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
 _HOURS = r"(?:0[0-9]|1[0-7])"
 # Z, +hh:mm, -hh:mm, +hhmm or +hh, up to 18 hours. A negative offset needs its colon.
 _ZONE = rf"Z|[+-](?:{_HOURS}:[0-5][0-9]|18:00)|\+(?:{_HOURS}(?:[0-5][0-9])?|18(?:00)?)"
-_INSTANT = rf"\A{_DATE}[T ]{_TIME}(?:{_ZONE})?\z"
-
-# The years 1 to 9999, in microseconds since 1970.
-_VALID_MICROS = [
-    (limit - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    for limit in (datetime.min, datetime.max)
-]
+_INSTANT = rf"\A({_DATE}[T ]{_TIME})(?:{_ZONE})?\z"
 
 
-def _has_offset(text: Column) -> Column:
-    return text.contains("+") | (F.substring(text, -6, 1) == "-")
+def _is_west(text: Column) -> Column:
+    return F.substring(text, -6, 1) == "-"
 
 
 def zone_form(text: Column) -> Column:
     """How a valid time ends: ``zulu``, ``offset`` or ``naive``."""
-    return F.when(text.endswith("Z"), "zulu").when(_has_offset(text), "offset").otherwise("naive")
+    has_offset = text.contains("+") | _is_west(text)
+    return F.when(text.endswith("Z"), "zulu").when(has_offset, "offset").otherwise("naive")
 
 
 def offset_minutes(text: Column) -> Column:
     """The signed UTC offset of a valid time in minutes; 0 with ``Z`` or without a zone."""
-    written = F.regexp_extract(text, r"\A.{16}[^+-]*+(.*)", 1)
-    hhmm = F.rpad(F.replace(written, F.lit(":")), 5, "0").try_cast("int")
-    return (hhmm / 100).cast("int") * 60 + hhmm % 100
+    hours_east = F.substring(F.substring_index(text, "+", -1), 1, 2).try_cast("int")
+    hours_west = F.substring(text, -5, 2).try_cast("int")
+    minutes = F.substring(text, -2, 2).try_cast("int")
+    return (
+        F.when(_is_west(text), -(hours_west * 60 + minutes))
+        .when(~text.contains("+"), 0)
+        .when(F.substring(text, -3, 1) == "+", hours_east * 60)
+        .otherwise(hours_east * 60 + minutes)
+    )
 
 
 def parse_instant(text: Column) -> Column:
     """The instant in UTC, cut to microseconds; null if invalid. Text without a zone is UTC.
 
-    Spark's cast needs seconds before a zone, and takes a time without a date for today.
+    A plain cast will not do: it needs seconds before a zone, and takes a date alone for midnight.
     """
-    zoned = F.when(text.endswith("Z") | _has_offset(text), text).otherwise(F.concat(text, F.lit("Z")))
-    complete = F.when(F.substring(text, 17, 1) == ":", zoned).otherwise(
-        F.overlay(zoned, F.lit(":00"), 17, 0)
-    )
-    micros = F.unix_micros(F.when(text.rlike(_INSTANT), complete).try_cast("timestamp_ltz"))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return F.when(micros.between(*_VALID_MICROS), F.timestamp_add("MICROSECOND", micros, epoch))
+    clock = F.regexp_extract(text, _INSTANT, 1).try_cast("timestamp_ntz")
+    utc = clock - offset_minutes(text) * F.expr("INTERVAL '1' MINUTE")
+    earliest = F.expr("TIMESTAMP_NTZ '0001-01-01'")
+    latest = F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'")
+    return F.when(utc.between(earliest, latest), utc)
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

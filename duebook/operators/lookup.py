@@ -1,40 +1,13 @@
 """Joining many rows to a dimension when a few keys hold much of the data."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.hot_keys import HotKeys
 from duebook.operators.sizing import fits_broadcast
 
-# Rarer keys are never salted, which bounds the list of hot keys at 20,000 numbers.
-SMALLEST_HOT_SHARE = 1e-4
-# Sketches are merged in this many groups first, so that no task merges one per input split.
-SKETCH_GROUPS = 256
-
-
-def frequent_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
-    """Find the keys on at least ``min_share`` of the rows with a non-null key, in one pass.
-
-    Returns at most ``2 / min_share`` rows of ``key``, ``approx_rows`` and ``total_rows``. The
-    counts come from a mergeable frequent-items sketch. They are never too low, and too high by
-    less than a fifth of ``min_share`` times the total.
-    """
-    listed = math.ceil(2 / min_share)
-    tracked = 8 * listed
-    return (
-        rows.select(key.alias("key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
-        .where("key IS NOT NULL")
-        .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_rows")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {listed})) AS (key, approx_rows)", "total_rows"
-        )
-        .where(F.col("approx_rows") / F.col("total_rows") >= min_share)
-    )
-
 
 def lookup(
     rows: DataFrame,
@@ -46,30 +19,21 @@ def lookup(
     """Join ``rows`` to a ``dimension`` with one row per key, without a straggler on hot keys.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension within the
-    session's broadcast limit is broadcast. Beyond that, every key with more than one shuffle
-    partition's share of the rows, null included, is salted: its rows are scattered and its one
-    dimension row is copied to meet them.
+    session's broadcast limit is broadcast. Beyond that, hot keys are salted: their rows are
+    scattered and their one dimension row is copied to meet them.
 
     Hot keys are looked for in ``key_source`` if given: a frame with about the same keys that is
     cheaper to scan than ``rows``. It affects only the balance, never the result.
     """
     keys = list(keys)
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), keys, how)
     if any(rows.schema[key].dataType != dimension.schema[key].dataType for key in keys):
         raise TypeError(f"both sides of a lookup need the same types for {keys}")
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), keys, how)
 
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = F.xxhash64(*keys)
-    profiled = rows if key_source is None else key_source
-    frequent = frequent_keys(profiled, fingerprint, max(1 / ways, SMALLEST_HOT_SHARE))
-    hot = [row.key for row in frequent.collect()]
+    hot = HotKeys.of(rows if key_source is None else key_source, keys)
     if not hot:
         return rows.join(dimension, keys, how)
-
-    # The input partition is a salt that a retried task reproduces whatever its row order.
-    is_hot = fingerprint.isin(hot)
-    scattered = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(salts))
+    scattered = rows.withColumn("_salt", hot.salt)
+    copied = dimension.withColumn("_salt", F.explode(hot.all_salts))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

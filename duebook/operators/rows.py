@@ -1,23 +1,13 @@
-"""Row-level building blocks: choosing one row per key, and splitting good rows from bad."""
+"""Row-level building blocks: ordering, pinning costly columns, and splitting good from bad."""
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row per key; null is a key like any other.
-
-    Spark plans this as a group limit on both sides of the shuffle, so a key with any number of
-    copies sends at most one row per input partition.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
-
-
 def nulls_last(name: str) -> list[Column]:
     """Ascending sort keys that put nulls last, also inside a struct."""
     return [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.sizing import shuffle_partitions
 from duebook.storage import materialize
 
 _SLICE = "_slice"
@@ -77,7 +78,9 @@ class Sequences:
         slice_keys = [*self.keys, _SLICE]
         # Each slice boundary cuts at most one key, so this has under two rows per partition.
         carried = F.broadcast(self._carried(columns))
-        joined = self.sliced.join(carried, F.struct(*slice_keys) == F.col("_heir"), "left")
+        # One slice per task. Hashing would put several slices of a hot key into the same one.
+        placed = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
+        joined = placed.join(carried, F.struct(*slice_keys) == F.col("_heir"), "left")
         totals = [
             running.combine(
                 running.over(running.value, slice_keys, self.order), F.col(f"_carried.{name}")

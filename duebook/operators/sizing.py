@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 # Spark's default for the least that it gives one task of a file scan.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Less compressed input than this is parsed faster than it is handed to another task.
+SMALLEST_TASK_BYTES = 256 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,13 +19,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_all_cores(rows: DataFrame, *identity: str, growth: int = 1) -> DataFrame:
     """Spread an input too small to give every core a split, ahead of costly work per row.
 
-    ``identity`` names columns that tell rows apart. Larger inputs are returned as they are, so
-    this never shuffles much.
+    ``identity`` names columns that tell rows apart, and ``growth`` says into about how many rows
+    each is going to turn. Larger inputs are returned as they are, so this never shuffles much.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size * growth // SMALLEST_TASK_BYTES)
+    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *identity)
+    return rows.repartition(tasks, *identity)

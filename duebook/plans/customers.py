@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from duebook.functions.money import cents, dollars, money_sum
 from duebook.functions.text import is_filled
 from duebook.operators.components import connected_components
+from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
-from duebook.operators.rows import keep_first, nulls_last
+from duebook.operators.rows import nulls_last
 from duebook.operators.sequences import Sequences, max_before
 from duebook.plans.book import open_book
 from duebook.plans.delinquency import has_long_gap, payment_activity

@@ -17,27 +17,60 @@ from duebook.storage import materialize
 
 PAYMENT_METHODS = ("ach", "card", "check", "wire")
 TRAILING_DAYS = 30
+# The levels of the collections rollup, finest first.
+GRAINS = ("month", "quarter", "year", "product", "total")
 
 DOUBLE_CHARGE_WINDOW = timedelta(minutes=10)
 REVERSAL_WINDOW = timedelta(days=7)
 
 
+def _monthly_totals(payments: DataFrame) -> DataFrame:
+    """Per product and month: what was paid, and the customers who were new to each period.
+
+    Counting a customer only in their first month of a quarter, a year or ever makes exact distinct
+    counts add up, so the payments need not be copied once per level of detail.
+    """
+    month = F.col("month_start")
+    per_customer = (
+        payments.where("timestamp_utc IS NOT NULL")
+        .groupBy("customer_id", "product_type", month_start(payment_date()).alias("month_start"))
+        .agg(F.expr("count(*) AS payments"), F.sum(cents(F.col("amount"))).alias("cents"))
+    )
+    customer = Window.partitionBy("customer_id").orderBy("product_type", month)
+    same_product = F.lag("product_type").over(customer).eqNullSafe(F.col("product_type"))
+    before = F.when(same_product, F.lag(month).over(customer))
+    is_new = {
+        "month": F.lit(True),
+        "quarter": before.isNull() | (before < F.trunc(month, "quarter")),
+        "year": before.isNull() | (before < F.trunc(month, "year")),
+        "product": before.isNull(),
+        "total": F.lag(month).over(customer).isNull(),
+    }
+    counts = (f"count(customer_id) FILTER (WHERE new_{grain}) AS new_{grain}" for grain in GRAINS)
+    return (
+        per_customer.withColumns({f"new_{grain}": is_new[grain] for grain in GRAINS})
+        .groupBy("product_type", month)
+        .agg(*map(F.expr, ("sum(payments) AS payments", "sum(cents) AS cents", *counts)))
+    )
+
+
 def rollup_by_period(payments: DataFrame) -> DataFrame:
-    """Total the dated payments, with their product and customer, at five levels of detail.
+    """Total the dated payments, with their product and customer, at each of the ``GRAINS``.
 
     ``grain`` names the level, which tells a subtotal from the null product of unknown loans.
     """
     levels = ("product_type", "year", "quarter", "month")
-    grains = F.lit(["month", "quarter", "year", "product", "total"])
+    depth = F.bit_count(F.grouping_id())
+    customers = F.array(*(F.sum(f"new_{grain}") for grain in GRAINS))
     return (
-        payments.where("timestamp_utc IS NOT NULL")
-        .withColumns(calendar_parts(payment_date()))
+        _monthly_totals(payments)
+        .withColumns(calendar_parts(F.col("month_start")))
         .rollup(*levels)
         .agg(
-            grains[F.bit_count(F.grouping_id())].alias("grain"),
-            F.expr("count(*) AS payments"),
-            F.expr("count(DISTINCT customer_id) AS paying_customers"),
-            money_sum(F.col("amount")).alias("total_amount"),
+            F.lit(list(GRAINS))[depth].alias("grain"),
+            F.sum("payments").alias("payments"),
+            customers[depth].alias("paying_customers"),
+            dollars(F.sum("cents")).alias("total_amount"),
         )
         .select("grain", *levels, "payments", "paying_customers", "total_amount")
     )

@@ -17,6 +17,7 @@ from duebook.plans.delinquency import is_reportable
 from duebook.plans.star import payment_date
 from duebook.sources.layout import Warehouse
 
+USUAL_TERM_MONTHS = 60
 LONGEST_TERM_MONTHS = 600
 GRACE_DAYS = 30
 # A payment within this many percent of the installment counts as that installment.
@@ -47,7 +48,7 @@ def installments(loans: DataFrame) -> DataFrame:
     rate, payment, number = F.col("rate"), F.col("level_payment"), F.col("installment_no")
     months_after = F.col("term_months") - number
     return (
-        use_all_cores(schedulable(loans), "origination_date", "loan_id")
+        use_all_cores(schedulable(loans), "origination_date", "loan_id", growth=USUAL_TERM_MONTHS)
         .withColumn("installment_no", F.expr("explode(sequence(1, term_months))"))
         .select(
             "loan_id",

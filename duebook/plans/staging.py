@@ -28,8 +28,8 @@ from duebook.functions.json_text import (
 from duebook.functions.numbers import parse_integer, parse_money, parse_number
 from duebook.functions.text import fold
 from duebook.functions.timestamps import parse_instant
-from duebook.operators.lookup import lookup
-from duebook.operators.rows import Screened, keep_first, nulls_last, pin
+from duebook.operators.copies import keep_first, with_first
+from duebook.operators.rows import Screened, nulls_last, pin
 from duebook.operators.sizing import use_all_cores
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS
 
@@ -143,27 +143,16 @@ def with_original(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 def stage_loans(raw_loans: DataFrame) -> DataFrame:
     """One typed row per loan id whose first copy in the file is valid."""
     # Converting first keeps the borrower text, which can be long, out of the shuffle.
-    copies = _apply(raw_loans.where("loan_id != ''"), _loan_steps())
+    copies = _apply(use_all_cores(raw_loans, "line_no").where("loan_id != ''"), _loan_steps())
     first = keep_first(copies, ["loan_id"], ["line_no"])
     return first.where("reason IS NULL").selectExpr(*LOAN_COLUMNS)
 
 
-def repeated_loans(raw_loans: DataFrame) -> DataFrame:
-    """The loan ids that occur more than once, with their ``copies`` and ``first_line_no``."""
-    return (
-        raw_loans.where("loan_id != ''")
-        .groupBy("loan_id")
-        .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS first_line_no"))
-        .where("copies > 1")
-    )
-
-
 def screen_loans(raw_loans: DataFrame) -> Screened:
     """Judge every raw loan row. The accepted rows are those of ``stage_loans``."""
-    marked = lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"])
-    rows = convert_loans(with_original(marked, LOAN_FIELDS)).withColumn(
-        "reason", F.expr("if(line_no > first_line_no, 'duplicate_id', reason)")
-    )
+    marked = with_first(raw_loans, ["loan_id"], ["line_no"], "line_no", "first_line_no")
+    reason = "if(loan_id != '' AND line_no != first_line_no, 'duplicate_id', reason)"
+    rows = convert_loans(with_original(marked, LOAN_FIELDS)).withColumn("reason", F.expr(reason))
     return Screened(rows, LOAN_COLUMNS, ("line_no", "loan_id", "reason", "original"))
 
 
@@ -247,26 +236,15 @@ def stage_payments(raw_payments: DataFrame) -> DataFrame:
     return with_payment_details(readable).selectExpr(*PAYMENT_COLUMNS)
 
 
-def repeated_payments(keyed: DataFrame) -> DataFrame:
-    """The payment keys that occur more than once, with their ``copies`` and ``kept_line_no``."""
-    kept = F.min(F.struct(*payment_preference()))["line_no"]
-    return (
-        keyed.groupBy("payment_key")
-        .agg(F.expr("count(*) AS copies"), kept.alias("kept_line_no"))
-        .where("copies > 1")
-    )
-
-
 def screen_payments(raw_payments: DataFrame) -> Screened:
     """Judge every raw payment row. The accepted rows are those of ``stage_payments``.
 
-    Copies learn which one was kept from an aggregate rather than a window, so an id with very many
-    copies, such as null, never gathers in one task.
+    A dropped copy names the one that was preferred to it in ``kept_line_no``.
     """
-    keyed = raw_payments.withColumn("payment_key", payment_key())
-    repeated = repeated_payments(keyed)
-    marked = lookup(use_all_cores(keyed, "line_no"), repeated, ["payment_key"], key_source=keyed)
-    rows = with_payment_details(convert_payments(with_original(marked, PAYMENT_FIELDS))).withColumns(
+    order = payment_preference()
+    marked = with_first(raw_payments, ["payment_id"], order, "line_no", "kept_line_no")
+    converted = convert_payments(with_original(marked, PAYMENT_FIELDS))
+    rows = with_payment_details(converted).withColumns(
         {
             "reason": F.expr("if(line_no != kept_line_no, 'duplicate_id', reason)"),
             "kept_line_no": F.expr("nullif(kept_line_no, line_no)"),

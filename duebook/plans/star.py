@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import date_key, days_through
+from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
-from duebook.operators.rows import keep_first
 from duebook.plans.staging import BORROWER_COLUMNS, DETAIL_COLUMNS
 
 FACT_COLUMNS = (

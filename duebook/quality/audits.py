@@ -12,17 +12,23 @@ from duebook.plans.staging import (
     convert_loans,
     convert_payments,
     payment_key,
-    repeated_loans,
-    repeated_payments,
+    payment_preference,
     screen_payments,
     with_original,
 )
 from duebook.sources.schemas import LOAN_FIELDS
+from duebook.storage import materialize
 
 
 def loan_copy_conflicts(raw_loans: DataFrame) -> DataFrame:
     """Per repeated loan id: how its copies differ, and whether a good one lost to a bad first."""
-    repeats = lookup(raw_loans, repeated_loans(raw_loans), ["loan_id"], "inner")
+    repeated = (
+        raw_loans.where("loan_id != ''")
+        .groupBy("loan_id")
+        .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS first_line_no"))
+        .where("copies > 1")
+    )
+    repeats = lookup(raw_loans, repeated, ["loan_id"], "inner")
     copies = convert_loans(with_original(repeats, LOAN_FIELDS))
     # In a struct, null is a value like any other.
     differing = ", ".join(
@@ -46,15 +52,16 @@ def payment_copy_conflicts(raw_payments: DataFrame) -> DataFrame:
     Copies are preferred by their time as text, which with mixed zones is not the order in time.
     """
     keyed = raw_payments.withColumn("payment_key", payment_key())
-    copies = convert_payments(lookup(keyed, repeated_payments(keyed), ["payment_key"], "inner"))
-    return copies.groupBy("payment_id", "copies", "kept_line_no").agg(
+    repeated = keyed.groupBy("payment_key").agg(F.expr("count(*) AS copies")).where("copies > 1")
+    # Few ids repeat. Once written, their true size may spare the payments a shuffle.
+    copies = convert_payments(lookup(keyed, materialize(repeated), ["payment_key"], "inner"))
+    kept = F.min(F.struct(*payment_preference(), "timestamp_utc"))
+    return copies.groupBy("payment_id", "copies").agg(
+        kept["line_no"].alias("kept_line_no"),
         F.expr("count(DISTINCT loan_id) AS distinct_loans"),
         F.expr("count(DISTINCT amount) AS distinct_amounts"),
         F.expr("count(DISTINCT timestamp_utc) AS distinct_instants"),
-        F.expr(
-            "min(if(line_no = kept_line_no, timestamp_utc, NULL)) = min(timestamp_utc)"
-            " AS kept_is_earliest"
-        ),
+        (kept["timestamp_utc"] == F.min("timestamp_utc")).alias("kept_is_earliest"),
     )
 
 

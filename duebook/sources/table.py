@@ -60,8 +60,8 @@ def hash_buckets(key: str, sized_for: DataFrame) -> Partitioning:
 class Commit:
     """One version of a table.
 
-    ``folders`` maps partition labels to data folders, ``batches`` maps the id of each loaded batch
-    to the folder that it wrote, and ``metrics`` describes the write that made this version.
+    ``folders`` maps partition labels to data folders, and ``batches`` maps the id of each loaded
+    batch to the folder that it wrote. ``write`` and ``metrics`` tell what made this version.
     """
 
     version: int = 0
@@ -69,6 +69,7 @@ class Commit:
     partitioning: Partitioning | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
+    write: str = ""
     metrics: dict = field(default_factory=dict)
 
 
@@ -111,9 +112,12 @@ class Table:
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch appended."""
         commit = self.latest()
-        return self._scan(
-            commit, [path for path in _live(commit) if path.startswith(commit.batches[batch])]
-        )
+        return self._scan(commit, _live(commit, commit.batches[batch]))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest commit added or rewrote."""
+        commit = self.latest()
+        return self._scan(commit, _live(commit, commit.write))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions in which these rows belong."""
@@ -213,6 +217,7 @@ class Table:
             partitioning=draft.partitioning,
             folders=folders,
             batches={**before.batches, batch: draft.name} if batch else before.batches,
+            write=draft.name,
             metrics={**draft.metrics, **(notes or {})},
         )
         self._commits.write(after.version, asdict(after))
@@ -270,5 +275,6 @@ def store_screened(
     return publish(table, good, both.folders.get("true"), {**both.metrics, **counts})
 
 
-def _live(commit: Commit) -> list[str]:
-    return [path for paths in commit.folders.values() for path in paths]
+def _live(commit: Commit, write: str = "") -> list[str]:
+    """The data folders of a version, or only those that one write made."""
+    return [path for paths in commit.folders.values() for path in paths if path.startswith(write)]

@@ -5,6 +5,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.lookup import lookup
 from duebook.plans.book import open_book
 from duebook.plans.staging import PAYMENT_COLUMNS
 from duebook.plans.star import FACT_COLUMNS, payment_facts
@@ -16,7 +17,7 @@ from duebook.sources.schemas import read_source
 from duebook.storage import materialize, temporary_folder
 from duebook.streaming.feeds import FeedJob, line_feed, table_feed
 from duebook.warehouse.changes import ChangeLog
-from duebook.warehouse.facts import merge_by_month, reassigned, with_new_customer
+from duebook.warehouse.facts import merge_by_month
 from duebook.warehouse.loans import merge_loan_updates, start_current_loans
 
 
@@ -45,6 +46,14 @@ def both_feeds(payments: DataFrame, loan_updates: DataFrame) -> DataFrame:
     )
 
 
+def _reassigned(facts: DataFrame, loans: DataFrame) -> DataFrame:
+    """The fact rows whose loan has another customer in ``loans``, with that customer."""
+    owners = loans.select("loan_id", "customer_id")
+    stored = facts.withColumnRenamed("customer_id", "former_id")
+    matched = lookup(stored, owners, ["loan_id"], "inner")
+    return matched.where("customer_id IS DISTINCT FROM former_id").select(*FACT_COLUMNS)
+
+
 class PaymentFacts(FeedJob):
     """From ``both_feeds`` to ``dim_loans_current`` and the monthly fact table.
 
@@ -70,16 +79,13 @@ class PaymentFacts(FeedJob):
             return
 
         updated = self.warehouse.table("stg_loan_updates").read_batch(batch).select("loan_id")
+        following = _reassigned(self.table.read(), loans.join(updated.distinct(), "loan_id", "semi"))
         gone = withdrawn.selectExpr("payment_id AS gone_id")
-        following = reassigned(self.table.read(), loans.join(updated.distinct(), "loan_id", "semi"))
+        staying = following.join(gone, F.expr("payment_id <=> gone_id"), "anti")
         with temporary_folder(self.warehouse.spark) as folder:
-            moved = materialize(following.join(gone, F.expr("payment_id <=> gone_id"), "anti"), folder)
-            merge_by_month(
-                self.table,
-                added.union(with_new_customer(moved).select(*FACT_COLUMNS)),
-                withdrawn.union(moved.select(*withdrawn.columns)),
-                batch,
-            )
+            moved = materialize(staying, folder)
+            outdated = withdrawn.union(moved.select(*withdrawn.columns))
+            merge_by_month(self.table, added.union(moved), outdated, batch)
 
 
 def stream_payment_files(

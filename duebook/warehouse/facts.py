@@ -1,6 +1,6 @@
 """Keeping the stored payment facts current without rebuilding them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from duebook.sources.layout import Warehouse
 from duebook.sources.replay import Replay
 from duebook.sources.schemas import read_source
 from duebook.sources.table import Partitioning, Table
-from duebook.storage import materialize, temporary_folder
+from duebook.storage import temporary_folder
 from duebook.warehouse.changes import ChangeLog
 from duebook.warehouse.loans import latest_versions, screen_updates, starting_versions
 from duebook.warehouse.publish import publish_facts
@@ -51,6 +51,20 @@ def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str)
     return merge_by_month(table, facts, changes.withdrawn, delivery)
 
 
+def _copies_that_matter(raw_payments: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Thin out raw payments without changing the staged payments of a range of days.
+
+    The date in a time's text is at most one day off its UTC date. Later text can never be preferred
+    to a copy within the range. Earlier text can, but then only its id and time are needed.
+    """
+    text = F.col("timestamp_raw")
+    may_be_inside = text >= (first_day - timedelta(days=1)).isoformat()
+    contents = ("loan_id", "amount", "payment_method", "metadata")
+    return raw_payments.where(text < (last_day + timedelta(days=2)).isoformat()).withColumns(
+        {name: F.when(may_be_inside, F.col(name)) for name in contents}
+    )
+
+
 def backfill_months(
     table: Table, raw_payments: DataFrame, loans: DataFrame, first_month: date, last_month: date
 ) -> Table:
@@ -59,38 +73,37 @@ def backfill_months(
     ``raw_payments`` must hold every copy of the ids concerned, since a copy in another month may
     be the preferred one.
     """
-    first, last = first_month.replace(day=1).isoformat(), last_month.replace(day=1).isoformat()
+    first, last = first_month.replace(day=1), last_month.replace(day=1)
     stored = table.latest()
     if stored.partitioning != BY_MONTH:
         raise ValueError(f"{table.folder.path} is not partitioned by payment month")
-    in_range = f"{BY_MONTH.expression} BETWEEN DATE '{first}' AND DATE '{last}'"
-    facts = payment_facts(stage_payments(raw_payments).where(in_range), loans, raw_payments)
-    months = [label for label in stored.folders if first <= label <= last]
-    return table.commit(table.draft(with_month(facts), BY_MONTH), replacing=months)
-
-
-def reassigned(facts: DataFrame, loans: DataFrame) -> DataFrame:
-    """The fact rows whose loan is among ``loans`` and has another ``new_customer_id`` there."""
-    owners = loans.selectExpr("loan_id", "customer_id AS new_customer_id")
-    matched = lookup(facts, owners, ["loan_id"], "inner")
-    return matched.where("customer_id IS DISTINCT FROM new_customer_id")
-
-
-def with_new_customer(reassigned_facts: DataFrame) -> DataFrame:
-    return reassigned_facts.drop("customer_id").withColumnRenamed("new_customer_id", "customer_id")
+    copies = _copies_that_matter(raw_payments, first, last + timedelta(days=30))
+    payments = stage_payments(copies).where(F.expr(BY_MONTH.expression).between(first, last))
+    facts = with_month(payment_facts(payments, loans, key_source=raw_payments))
+    months = [label for label in stored.folders if first.isoformat() <= label <= last.isoformat()]
+    return table.commit(table.draft(facts, BY_MONTH), replacing=months)
 
 
 def repair_orphans(table: Table, loans: DataFrame) -> Table:
     """Give stored payments without a customer the one that their loan now has.
 
-    Payments that have a customer keep it. The commit records the orphans before and after.
+    Payments that have a customer keep it, and only partitions with orphans are rewritten. The
+    commit records ``orphans_before`` and ``orphans_after``.
     """
-    partitions = ["true"] if table.latest().partitioning == BY_ORPHANHOOD else None
-    orphans = table.read(partitions).where("customer_id IS NULL")
-    adopted = materialize(reassigned(orphans, loans))
-    before, repaired = in_parallel(table.folder.spark, [orphans.count, adopted.count])
-    notes = {"orphans_before": before, "orphans_after": before - repaired}
-    return table.merge(with_new_customer(adopted), adopted, "payment_id", notes=notes)
+    partitioning, is_orphan = table.latest().partitioning, F.col("customer_id").isNull()
+    if partitioning == BY_ORPHANHOOD:
+        affected = ["true"]
+    else:
+        affected = table.partitions_of(table.read().where(is_orphan))
+    rows = table.read(affected)
+    orphans = rows.where(is_orphan).drop("customer_id")
+    adopted = lookup(orphans, loans.select("loan_id", "customer_id"), ["loan_id"])
+    draft = table.draft(
+        rows.where(~is_orphan).unionByName(adopted),
+        partitioning,
+        {"orphans_after": F.count_if(is_orphan)},
+    )
+    return table.commit(draft, replacing=affected, notes={"orphans_before": orphans.count()})
 
 
 def fct_payments_incremental(
@@ -157,12 +170,8 @@ def late_loan_orphan_repair(
     book, warehouse = open_book(spark, data_dir), Warehouse.at(spark, output)
     updates = screen_updates(read_source(spark, data_dir, "loan_updates")).accepted
     table = publish_facts(warehouse, book.facts, BY_ORPHANHOOD)
-    former_orphans = table.read(["true"]).selectExpr("payment_id AS orphan_id")
     repair_orphans(table, latest_versions(starting_versions(book.loans).unionByName(updates)))
-    return (
-        table.read()
-        .join(former_orphans, F.expr("payment_id <=> orphan_id"), "semi")
-        .selectExpr(
-            "payment_id", "loan_id", "customer_id", "amount", "customer_id IS NOT NULL AS repaired"
-        )
+    # The repair rewrote exactly the rows that had been orphans.
+    return table.read_last_write().selectExpr(
+        "payment_id", "loan_id", "customer_id", "amount", "customer_id IS NOT NULL AS repaired"
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.rows import Screened, keep_first
+from duebook.operators.copies import keep_first
+from duebook.operators.rows import Screened
 from duebook.operators.sequences import Sequences, max_before, min_after, sum_before
 from duebook.plans.book import open_book
 from duebook.plans.staging import LOAN_COLUMNS, convert_loans, with_original
