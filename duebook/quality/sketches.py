@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_start
-from duebook.operators.lookup import frequent_keys
+from duebook.operators.hot_keys import frequent_keys
 from duebook.plans.book import open_book
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS
