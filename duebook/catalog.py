@@ -44,3 +44,8 @@ def _is_job(name: str, function: object) -> bool:
 
 
 JOBS = {name: job for area in AREAS for name, job in jobs_in(area).items()}
+
+
+def summary(job: Callable) -> str:
+    """What a job is for, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

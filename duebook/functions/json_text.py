@@ -117,5 +117,7 @@ def field_is_string(text: Column, fields: Column, key: str) -> Column:
 def repair_object(text: Column) -> Column:
     """Undo the damage that JSON suffers in a CSV cell: doubled quotes, lost braces, last commas."""
     unquoted = F.replace(strip(text), F.lit('""'), F.lit('"'))
-    braced = F.regexp_replace(F.regexp_replace(unquoted, r"\A(?!\{)", "{"), r"(?<!\})\z", "}")
+    opening = F.when(unquoted.startswith("{"), "").otherwise("{")
+    closing = F.when(unquoted.endswith("}"), "").otherwise("}")
+    braced = F.concat(opening, unquoted, closing)
     return F.regexp_replace(braced, r"(?U),\s*+\}", "}")

@@ -19,15 +19,21 @@ def _read(text: Column, pattern: str, data_type: str) -> Column:
     return F.replace(written, F.lit("_")).try_cast(data_type)
 
 
+def _is_plain(text: Column) -> Column:
+    """Whether the text runs from a digit other than 0 to a digit. A cast misreads no such text."""
+    return F.substring(text, 1, 1).between("1", "9") & F.substring(text, -1, 1).between("0", "9")
+
+
 def parse_number(text: Column) -> Column:
     """A finite double from ASCII digits with optional sign, point and exponent."""
+    plain = F.when(_is_plain(text), text.try_cast("double"))
     # The remainder by infinity leaves a finite number as it is and turns an infinite one into NaN.
-    return F.nanvl(_read(text, _DECIMAL, "double") % math.inf, F.lit(None))
+    return F.nanvl(F.coalesce(plain, _read(text, _DECIMAL, "double")) % math.inf, F.lit(None))
 
 
 def parse_money(text: Column) -> Column:
     """A number that may hold dollar signs and commas, such as ``$45,200.00``."""
-    return parse_number(F.translate(text, "$,", ""))
+    return parse_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def parse_integer(text: Column) -> Column:

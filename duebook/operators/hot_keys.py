@@ -29,7 +29,12 @@ def frequent_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
         .where("key IS NOT NULL")
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_rows")
+        # An ungrouped aggregate would also run on empty partitions, where combining fails.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(n) AS total_rows"),
+        )
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {listed})) AS (key, approx_rows)", "total_rows"
         )

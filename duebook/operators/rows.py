@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -28,6 +29,12 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 @dataclass(frozen=True)
 class Screened:
     """Rows that carry a verdict: their ``reason`` is null if they are accepted."""

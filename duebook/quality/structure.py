@@ -10,7 +10,7 @@ from duebook.operators.sizing import use_all_cores
 from duebook.plans.book import open_book
 from duebook.sources.files import screen_loan_lines, screen_payment_lines, without_blank_lines
 from duebook.sources.layout import Warehouse
-from duebook.sources.schemas import read_source
+from duebook.sources.schemas import JSON_COLUMNS, read_source
 from duebook.storage import materialize
 
 
@@ -37,7 +37,6 @@ PAYMENT_EVENT = {
     "metadata.source": Field(("string",)),
     "metadata.user_agent": Field(("string",)),
 }
-JSON_COLUMNS = ("payment_method", "metadata")
 
 # How many levels of nesting are opened in one Spark job before looking whether more remain.
 LEVELS_PER_PASS = 3

@@ -19,9 +19,16 @@ MALFORMED_COLUMNS = ("line_no", "reason", "line_text")
 
 
 def located_lines(text_source: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with the file and split they came from."""
+    """The lines of a batch or streaming text source, with the file and split they came from.
+
+    A line counts as ``received_at`` the UTC time at which its file was last written.
+    """
+    written = "unix_millis(_metadata.file_modification_time)"
     return text_source.selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line_text"
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        f"timestampadd(MILLISECOND, {written}, TIMESTAMP_NTZ '1970-01-01') AS received_at",
+        "value AS line_text",
     )
 
 
@@ -32,11 +39,11 @@ def in_file_order(located: DataFrame) -> DataFrame:
     Staging only ever compares it.
     """
     place = F.struct("file", "split", F.monotonically_increasing_id().alias("row"))
-    return located.select(place.alias("line_no"), "line_text")
+    return located.select(place.alias("line_no"), "line_text", "received_at")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or a folder of them, as ``line_no`` and ``line_text``."""
+    """Read a text file, or a folder of them, as ``line_no``, ``line_text`` and ``received_at``."""
     return in_file_order(located_lines(spark.read.text(path, recursiveFileLookup=True)))
 
 
@@ -74,4 +81,5 @@ def screen_payment_lines(lines: DataFrame) -> Screened:
     reason = F.when(members.isNull(), F.when(is_json(text), "not_object").otherwise("not_json"))
     values = {name: members[key] for name, key in PAYMENT_KEYS.items()}
     rows = pin(parsed, lines.columns, ["members"]).withColumns({**values, "reason": reason})
-    return Screened(rows, ("line_no", *PAYMENT_FIELDS), MALFORMED_COLUMNS)
+    carried = [name for name in lines.columns if name != "line_text"]
+    return Screened(rows, (*carried, *PAYMENT_FIELDS), MALFORMED_COLUMNS)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.rows import Screened
+from duebook.operators.rows import Screened, literal_rows
 from duebook.sources.table import Table, store_screened
 from duebook.storage import Folder, scratch_folder
 
@@ -29,6 +29,7 @@ LAYERS = {
         "rpt_delinquency",
         "dim_loans_current",
         "fct_payments_by_month",
+        "fct_payments_current",
         "borrower_history",
         "loan_status_history",
         "payment_schedule",
@@ -49,6 +50,11 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+HISTORY_SCHEMA = (
+    "committed_at TIMESTAMP, table_name STRING, version INT, row_count BIGINT,"
+    " rows_rejected BIGINT, seconds DOUBLE"
+)
+
 
 class Warehouse:
     """A folder of tables, laid out as ``<layer>/<table>``."""
@@ -80,10 +86,23 @@ class Warehouse:
         """The private folder in which an incremental job remembers its progress."""
         return self.folder / "state" / job
 
+    def replay(self, job: str) -> Folder:
+        """The folder in which an archive is laid out as deliveries for an incremental job."""
+        return self.folder / "replays" / job
+
     def table_names(self) -> list[str]:
         """The tables that have a complete version."""
         return [name for name, table in self._tables.items() if table.exists()]
 
+    def history(self) -> DataFrame:
+        """Every version of every table, with when it was committed and what its write recorded."""
+        records = [
+            {"table_name": name, "version": c.version, "committed_at": c.committed_at, **c.metrics}
+            for name, table in self._tables.items()
+            for c in table.history()
+        ]
+        return literal_rows(self.spark, records, HISTORY_SCHEMA).orderBy("committed_at")
+
     def register_views(self) -> None:
         """Make every complete table available to ``spark.sql`` under its name."""
         for name in self.table_names():

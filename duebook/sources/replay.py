@@ -4,13 +4,15 @@ A warehouse is rebuilt, or a new incremental job is caught up, by replaying hist
 same loaders that take the live feed.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.sizing import estimated_bytes
-from duebook.storage import Folder
+from duebook.storage import Folder, Journal
 
 DELIVERIES = 3
 
@@ -39,44 +41,59 @@ def _delivery_no(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
     return sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
 
 
-class Replay:
-    """An archive cut into deliveries, which arrive in the folder ``landing`` one by one."""
+def _write_rows(rows: DataFrame, arrival: Column, deliveries: int, path: str) -> None:
+    numbered = rows.withColumn("delivery", _delivery_no(rows, arrival, deliveries))
+    numbered.write.partitionBy("delivery").parquet(path)
 
-    def __init__(self, folder: Folder, deliveries: int):
-        self.landing = (folder / "landing").create()
-        self._outbox = folder / "outbox"
-        self._deliveries = deliveries
 
-    @classmethod
-    def of_rows(
-        cls, rows: DataFrame, arrival: Column, folder: Folder, deliveries: int = DELIVERIES
-    ) -> "Replay":
-        """Parquet deliveries, cut by the numeric ``arrival``."""
-        replay = cls(folder, deliveries)
-        numbered = rows.withColumn("delivery", _delivery_no(rows, arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(replay._outbox.path)
-        return replay
+def _write_lines(lines: DataFrame, deliveries: int, path: str) -> None:
+    (
+        _in_parts(lines)
+        .withColumn("delivery", _delivery_no(lines, F.col("line_no"), deliveries))
+        .sortWithinPartitions("delivery", "line_no")
+        .select("delivery", "line_text")
+        .write.partitionBy("delivery")
+        .text(path)
+    )
+
+
+class Replay:
+    """An archive cut into deliveries, which arrive in the folder ``landing`` one by one.
+
+    The archive is cut once per folder. A replay that is started again finds the same files, so a
+    loader neither misses nor repeats a row.
+    """
+
+    def __init__(self, folder: Folder, deliveries: int, write: Callable[[int, str], None]):
+        journal = Journal(folder / "_cuts")
+        _, cut = journal.latest()
+        if not cut:
+            cut = {"outbox": f"outbox-{uuid.uuid4().hex}", "deliveries": deliveries}
+            write(deliveries, (folder / cut["outbox"]).path)
+            journal.write(1, cut)
+        self.landing = (folder / "landing").create()
+        self._outbox = folder / cut["outbox"]
+        self._deliveries = cut["deliveries"]
 
     @classmethod
     def of_payments(
         cls, raw_payments: DataFrame, folder: Folder, deliveries: int = DELIVERIES
     ) -> "Replay":
         """Parquet deliveries of raw payments, cut by the day on which they were received."""
-        return cls.of_rows(raw_payments, F.unix_date(F.to_date("received_at")), folder, deliveries)
+        day = F.unix_date(F.to_date("received_at"))
+        return cls(folder, deliveries, partial(_write_rows, raw_payments, day))
+
+    @classmethod
+    def of_updates(
+        cls, loan_updates: DataFrame, folder: Folder, deliveries: int = DELIVERIES
+    ) -> "Replay":
+        """Parquet deliveries of loan updates, in the order in which they were sent."""
+        return cls(folder, deliveries, partial(_write_rows, loan_updates, F.col("update_id")))
 
     @classmethod
     def of_lines(cls, lines: DataFrame, folder: Folder, deliveries: int = DELIVERIES) -> "Replay":
         """Text deliveries whose paths and lines follow ``line_no``."""
-        replay = cls(folder, deliveries)
-        (
-            _in_parts(lines)
-            .withColumn("delivery", _delivery_no(lines, F.col("line_no"), deliveries))
-            .sortWithinPartitions("delivery", "line_no")
-            .select("delivery", "line_text")
-            .write.partitionBy("delivery")
-            .text(replay._outbox.path)
-        )
-        return replay
+        return cls(folder, deliveries, partial(_write_lines, lines))
 
     def __iter__(self) -> Iterator[Folder]:
         """Land one delivery per step and yield its folder, which is empty if it has no rows."""

@@ -1,7 +1,11 @@
 """Declared schemas of the source tables. Nothing is ever inferred from the data."""
 
+from collections.abc import Collection, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.storage import Folder
+
 # The columns of the loan CSV file, in file order.
 LOAN_FIELDS = (
     "loan_id",
@@ -29,6 +33,7 @@ PAYMENT_KEYS = {
     "metadata": "metadata",
 }
 PAYMENT_FIELDS = tuple(PAYMENT_KEYS)
+JSON_COLUMNS = ("payment_method", "metadata")
 
 
 def _as_text(fields: tuple[str, ...]) -> str:
@@ -47,3 +52,17 @@ SOURCE_SCHEMAS = {
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_deliveries(
+    landing: Folder, source: str, skip: Collection[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each delivery of a source, in name order.
+
+    A delivery is a Parquet file or folder. While it is still being written, its name must begin
+    with an underscore or a dot.
+    """
+    reader = landing.spark.read.schema(SOURCE_SCHEMAS[source])
+    for name in landing.names():
+        if name not in skip and not name.startswith(("_", ".")):
+            yield name, reader.parquet((landing / name).path)

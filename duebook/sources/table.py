@@ -18,12 +18,13 @@ import time
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.rows import Screened
+from duebook.operators.rows import Screened, no_rows
 from duebook.operators.sizing import estimated_bytes
 from duebook.storage import Folder, Journal
 
@@ -50,10 +51,13 @@ class Partitioning:
     rebalance: bool = True
 
 
-def hash_buckets(key: str, sized_for: DataFrame) -> Partitioning:
-    """Buckets of about ``BUCKET_BYTES``, so that a merge of few keys rewrites few bytes."""
+def hash_buckets(key: str, sized_for: DataFrame) -> Partitioning | None:
+    """Buckets of about ``BUCKET_BYTES``, so that a merge of few keys rewrites few bytes.
+
+    A table that would fill only one is not partitioned.
+    """
     buckets = min(estimated_bytes(sized_for) // BUCKET_BYTES + 1, MOST_BUCKETS)
-    return Partitioning("bucket", f"pmod(xxhash64({key}), {buckets})")
+    return Partitioning("bucket", f"pmod(xxhash64({key}), {buckets})") if buckets > 1 else None
 
 
 @dataclass(frozen=True)
@@ -71,6 +75,12 @@ class Commit:
     batches: dict[str, str] = field(default_factory=dict)
     write: str = ""
     metrics: dict = field(default_factory=dict)
+    committed_at: str = ""
+
+    @classmethod
+    def parse(cls, stored: dict) -> "Commit":
+        split = stored.get("partitioning")
+        return cls(**{**stored, "partitioning": split and Partitioning(**split)})
 
 
 @dataclass(frozen=True)
@@ -93,9 +103,11 @@ class Table:
 
     def latest(self) -> Commit:
         """The current commit; version 0 if the table has never been written."""
-        _, stored = self._commits.latest()
-        split = stored.get("partitioning")
-        return Commit(**{**stored, "partitioning": split and Partitioning(**split)})
+        return Commit.parse(self._commits.latest()[1])
+
+    def history(self) -> list[Commit]:
+        """Every commit, oldest first."""
+        return [Commit.parse(entry) for entry in self._commits.entries()]
 
     def exists(self) -> bool:
         return self.latest().version > 0
@@ -122,7 +134,9 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions in which these rows belong."""
         partitioning = self.latest().partitioning
-        label = F.expr(partitioning.expression).cast("string") if partitioning else F.lit(WHOLE)
+        if not partitioning:
+            return [WHOLE]
+        label = F.expr(partitioning.expression).cast("string")
         return [row[0] or NULL_PARTITION for row in rows.select(label).distinct().collect()]
 
     def superseded(self) -> list[str]:
@@ -219,9 +233,11 @@ class Table:
             batches={**before.batches, batch: draft.name} if batch else before.batches,
             write=draft.name,
             metrics={**draft.metrics, **(notes or {})},
+            committed_at=datetime.now(UTC).isoformat(timespec="milliseconds"),
         )
         self._commits.write(after.version, asdict(after))
-        log.info(json.dumps({"table": self.folder.path, "version": after.version, **after.metrics}))
+        event = {"time": after.committed_at, "table": self.folder.path, "version": after.version}
+        log.info(json.dumps({**event, **after.metrics}))
         return self
 
     def _scan(self, commit: Commit, paths: list[str]) -> DataFrame:
@@ -229,8 +245,7 @@ class Table:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         spark, schema = self.folder.spark, StructType.fromJson(commit.schema)
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return spark.range(1).select(*nulls).where(F.lit(False))
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema)
         if commit.partitioning and commit.partitioning.name in schema.names:
             reader = reader.option("basePath", self.folder.path)

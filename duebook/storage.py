@@ -61,20 +61,26 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON entries in a folder, of which only the latest counts."""
+    """Numbered JSON entries in a folder, each of which replaces those before it."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self._known: tuple[int, dict] = (0, {})
 
+    def _names(self) -> list[str]:
+        return [name for name in self.folder.names() if name.endswith(".json")]
+
     def latest(self) -> tuple[int, dict]:
         """The number and content of the latest entry; 0 and nothing if there is none."""
-        names = [name for name in self.folder.names() if name.endswith(".json")]
+        names = self._names()
         number = int(names[-1].removesuffix(".json")) if names else 0
         if number != self._known[0]:
             self._known = (number, json.loads(self.folder.read_text(names[-1])) if names else {})
         return self._known
 
+    def entries(self) -> list[dict]:
+        return [json.loads(self.folder.read_text(name)) for name in self._names()]
+
     def write(self, number: int, entry: dict) -> None:
         """Add an entry. This fails if another writer has taken the number."""
         self.folder.write_text(f"{number:010d}.json", json.dumps(entry))

@@ -18,7 +18,7 @@ from duebook.storage import materialize, temporary_folder
 from duebook.streaming.feeds import FeedJob, line_feed, table_feed
 from duebook.warehouse.changes import ChangeLog
 from duebook.warehouse.facts import merge_by_month
-from duebook.warehouse.loans import merge_loan_updates, start_current_loans
+from duebook.warehouse.loans import merge_loan_updates
 
 
 class PaymentFiles(FeedJob):
@@ -55,13 +55,13 @@ def _reassigned(facts: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 class PaymentFacts(FeedJob):
-    """From ``both_feeds`` to ``dim_loans_current`` and the monthly fact table.
+    """From ``both_feeds`` to ``dim_loans_current`` and a monthly fact table.
 
     A payment is stored at once, with or without its loan. When a loan arrives or changes hands,
-    its stored payments follow. Call ``start_current_loans`` before the first batch.
+    its stored payments follow.
     """
 
-    table_name = "fct_payments_by_month"
+    table_name = "fct_payments_current"
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         payments = rows.where("payment IS NOT NULL").select("payment.*")
@@ -93,10 +93,10 @@ def stream_payment_files(
 ) -> DataFrame:
     """Stream the archived payment file into the staged payments, restarting for each delivery."""
     warehouse = Warehouse.at(spark, output)
-    with temporary_folder(spark) as folder:
-        replay = Replay.of_lines(read_source(spark, data_dir, "payment_json_lines"), folder)
-        for _ in replay:
-            PaymentFiles(warehouse).catch_up(line_feed(spark, replay.landing.path))
+    archive = read_source(spark, data_dir, "payment_json_lines")
+    replay = Replay.of_lines(archive, warehouse.replay(PaymentFiles.table_name))
+    for _ in replay:
+        PaymentFiles(warehouse).catch_up(line_feed(spark, replay.landing.path))
     return warehouse.read(PaymentFiles.table_name).select(*PAYMENT_COLUMNS)
 
 
@@ -104,19 +104,19 @@ def stream_fct_payments(spark: SparkSession, data_dir: str, output: str | None =
     """Stream the archived payments and loan updates into the fact table, side by side."""
     book, warehouse = open_book(spark, data_dir), Warehouse.at(spark, output)
     archived_updates = read_source(spark, data_dir, "loan_updates")
-    with temporary_folder(spark) as folder:
-        payments, updates, _ = in_parallel(
-            spark,
-            [
-                lambda: Replay.of_payments(book.raw_payments, folder / "payments", deliveries=2),
-                lambda: Replay.of_rows(archived_updates, F.col("update_id"), folder / "loans", 2),
-                lambda: start_current_loans(warehouse, book.loans),
-            ],
-        )
-        feed = both_feeds(
-            table_feed(spark, payments.landing.path),
-            table_feed(spark, updates.landing.path, "loan_updates"),
-        )
-        for _ in zip_longest(payments, updates):
-            PaymentFacts(warehouse).catch_up(feed)
+    folder = warehouse.replay(PaymentFacts.table_name)
+    payments, updates, _ = in_parallel(
+        spark,
+        [
+            lambda: Replay.of_payments(book.raw_payments, folder / "payments", deliveries=2),
+            lambda: Replay.of_updates(archived_updates, folder / "loans", deliveries=2),
+            lambda: warehouse.table("dim_loans").replace(book.loans),
+        ],
+    )
+    feed = both_feeds(
+        table_feed(spark, payments.landing.path),
+        table_feed(spark, updates.landing.path, "loan_updates"),
+    )
+    for _ in zip_longest(payments, updates):
+        PaymentFacts(warehouse).catch_up(feed)
     return warehouse.read(PaymentFacts.table_name).select(*FACT_COLUMNS)

@@ -13,9 +13,9 @@ from duebook.plans.star import payment_facts
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
 from duebook.sources.replay import Replay
-from duebook.sources.schemas import read_source
+from duebook.sources.schemas import read_deliveries, read_source
 from duebook.sources.table import Partitioning, Table
-from duebook.storage import temporary_folder
+from duebook.storage import Folder
 from duebook.warehouse.changes import ChangeLog
 from duebook.warehouse.loans import latest_versions, screen_updates, starting_versions
 from duebook.warehouse.publish import publish_facts
@@ -40,15 +40,29 @@ def merge_by_month(table: Table, added: DataFrame, withdrawn: DataFrame, batch:
 def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str) -> Table:
     """Merge one delivery into ``fct_payments_by_month``, unless it is already loaded.
 
-    Customers come from the warehouse's ``dim_loans``. Earlier deliveries are not read again.
+    Customers come from the warehouse's ``dim_loans``. Earlier deliveries are not read again. If the
+    last load stopped halfway, it is finished first.
     """
     table = warehouse.table("fct_payments_by_month")
     if table.has_loaded(delivery):
         return table
     log = ChangeLog(warehouse.state("fct_payments_by_month"), PAYMENT_COLUMNS)
-    changes = log.record(raw_payments, delivery)
-    facts = payment_facts(changes.added, warehouse.read("dim_loans"))
-    return merge_by_month(table, facts, changes.withdrawn, delivery)
+    log.record(raw_payments, delivery)
+    loaded = table.latest().batches
+    for batch in log.batches():
+        if batch not in loaded:
+            changes = log.changes(batch)
+            facts = payment_facts(changes.added, warehouse.read("dim_loans"))
+            merge_by_month(table, facts, changes.withdrawn, batch)
+    return table
+
+
+def load_deliveries(warehouse: Warehouse, landing: str) -> Table:
+    """Load each folder of raw payments under ``landing`` that has not been loaded yet."""
+    table, folder = warehouse.table("fct_payments_by_month"), Folder(warehouse.spark, landing)
+    for name, rows in read_deliveries(folder, "raw_payments", skip=table.latest().batches):
+        load_delivery(warehouse, rows, name)
+    return table
 
 
 def _copies_that_matter(raw_payments: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -115,19 +129,15 @@ def fct_payments_incremental(
     job would be. Deliveries that it has loaded before have no effect.
     """
     book, warehouse = open_book(spark, data_dir), Warehouse.at(spark, output)
-    with temporary_folder(spark) as folder:
-        replay, _ = in_parallel(
-            spark,
-            [
-                lambda: Replay.of_payments(book.raw_payments, folder),
-                lambda: warehouse.table("dim_loans").replace(book.loans),
-            ],
-        )
-        reader = spark.read.schema(book.raw_payments.schema)
-        for _ in replay:
-            reopened = Warehouse(spark, warehouse.folder.path)
-            for name in replay.landing.names():
-                load_delivery(reopened, reader.parquet((replay.landing / name).path), name)
+    replay, _ = in_parallel(
+        spark,
+        [
+            lambda: Replay.of_payments(book.raw_payments, warehouse.replay("fct_payments_by_month")),
+            lambda: warehouse.table("dim_loans").replace(book.loans),
+        ],
+    )
+    for _ in replay:
+        load_deliveries(Warehouse(spark, warehouse.folder.path), replay.landing.path)
     return warehouse.read("fct_payments_by_month")
 
 
@@ -160,6 +170,7 @@ def fct_payments_month_backfill(
             F.expr("count_if(final) AS payments"),
             money_sum(F.col("amount")).alias("total_amount"),
         )
+        .where("payments > 0")
     )
 
 

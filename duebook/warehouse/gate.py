@@ -17,27 +17,35 @@ FATAL_REASONS = {
     "stg_loans": ("null_required", "bad_number", "bad_borrower_value"),
     "stg_payments": ("bad_amount", "bad_timestamp"),
 }
-_SCREENS = {"stg_loans": screen_loans, "stg_payments": screen_payments}
-
-VERDICT_SCHEMA = (
-    "table_name STRING, published BOOLEAN, fatal_rows BIGINT, tolerated_rows BIGINT,"
-    " first_fatal_line_no BIGINT, first_fatal_reason STRING"
-)
+SCREENS = {"stg_loans": screen_loans, "stg_payments": screen_payments}
 
 
 @dataclass(frozen=True)
 class Verdict:
+    """Whether a table was published. The line number has the type that the raw table gives it."""
+
     table_name: str
     published: bool
     fatal_rows: int
     tolerated_rows: int
-    first_fatal_line_no: int | None
+    first_fatal_line_no: int | dict | None
     first_fatal_reason: str | None
 
 
+class StagingRefused(ValueError):
+    """A source holds a fatal value, so its staging table was left as it was."""
+
+    def __init__(self, verdict: Verdict):
+        super().__init__(
+            f"{verdict.table_name} was not published: {verdict.fatal_rows} fatal rows, the first"
+            f" being {verdict.first_fatal_reason} at line {verdict.first_fatal_line_no}"
+        )
+        self.verdict = verdict
+
+
 def stage_strictly(warehouse: Warehouse, table_name: str, raw: DataFrame) -> Verdict:
     """Replace a staging table only if ``raw`` has no fatal row; otherwise leave it as it is."""
-    screened = _SCREENS[table_name](raw)
+    screened = SCREENS[table_name](raw)
     is_fatal = F.col("reason").isin(*FATAL_REASONS[table_name])
     first_fatal = F.min(F.when(is_fatal, F.struct("line_no", "reason")))
     found = screened.rejected.agg(
@@ -46,7 +54,7 @@ def stage_strictly(warehouse: Warehouse, table_name: str, raw: DataFrame) -> Ver
         first_fatal["line_no"].alias("first_fatal_line_no"),
         first_fatal["reason"].alias("first_fatal_reason"),
     ).first()
-    verdict = Verdict(table_name, published=found.fatal_rows == 0, **found.asDict())
+    verdict = Verdict(table_name, published=found.fatal_rows == 0, **found.asDict(recursive=True))
     if verdict.published:
         warehouse.store_screened(table_name, screened)
     return verdict
@@ -59,4 +67,9 @@ def strict_staging_gate(spark: SparkSession, data_dir: str, output: str | None =
     verdicts = in_parallel(
         spark, [partial(stage_strictly, warehouse, name, raw) for name, raw in sources.items()]
     )
-    return literal_rows(spark, [asdict(verdict) for verdict in verdicts], VERDICT_SCHEMA)
+    line_type = book.raw_loans.schema["line_no"].dataType.simpleString()
+    schema = (
+        "table_name STRING, published BOOLEAN, fatal_rows BIGINT, tolerated_rows BIGINT,"
+        f" first_fatal_line_no {line_type}, first_fatal_reason STRING"
+    )
+    return literal_rows(spark, [asdict(verdict) for verdict in verdicts], schema)

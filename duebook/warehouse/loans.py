@@ -11,9 +11,9 @@ from duebook.plans.staging import LOAN_COLUMNS, convert_loans, with_original
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
 from duebook.sources.replay import Replay
-from duebook.sources.schemas import LOAN_FIELDS, read_source
+from duebook.sources.schemas import LOAN_FIELDS, read_deliveries, read_source
 from duebook.sources.table import Table, hash_buckets
-from duebook.storage import temporary_folder
+from duebook.storage import Folder
 
 VERSION_COLUMNS = (*LOAN_COLUMNS, "changed_at", "update_id")
 
@@ -36,19 +36,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return keep_first(versions, ["loan_id"], [F.desc("changed_at"), F.desc("update_id")])
 
 
-def start_current_loans(warehouse: Warehouse, loans: DataFrame) -> Table:
-    """Create ``dim_loans_current`` from the loan dimension, unless it exists already."""
-    table = warehouse.table("dim_loans_current")
-    if table.exists():
-        return table
-    return table.replace(starting_versions(loans), hash_buckets("loan_id", sized_for=loans))
-
-
 def merge_loan_updates(warehouse: Warehouse, updates: DataFrame, batch: str) -> Table:
     """Merge one batch of updates into ``dim_loans_current``, unless it is already merged.
 
-    Invalid updates are quarantined, and a version that arrives late never replaces a newer one.
-    Only the buckets that hold an updated loan are rewritten.
+    The table starts from the warehouse's ``dim_loans``. Invalid updates are quarantined, and a
+    version that arrives late never replaces a newer one. Only the buckets that hold an updated
+    loan are rewritten.
     """
     table, staged = warehouse.table("dim_loans_current"), warehouse.table("stg_loan_updates")
     if table.has_loaded(batch):
@@ -56,12 +49,24 @@ def merge_loan_updates(warehouse: Warehouse, updates: DataFrame, batch: str) ->
     if not staged.has_loaded(batch):
         warehouse.store_screened("stg_loan_updates", screen_updates(updates), batch)
     valid = staged.read_batch(batch)
-    buckets = table.partitions_of(valid)
-    merged = latest_versions(table.read(buckets).unionByName(valid))
-    draft = table.draft(merged, table.latest().partitioning)
+    if table.exists():
+        partitioning, buckets = table.latest().partitioning, table.partitions_of(valid)
+        stored = table.read(buckets)
+    else:
+        stored = starting_versions(warehouse.read("dim_loans"))
+        partitioning, buckets = hash_buckets("loan_id", sized_for=stored), None
+    draft = table.draft(latest_versions(stored.unionByName(valid)), partitioning)
     return table.commit(draft, replacing=buckets, batch=batch)
 
 
+def merge_update_deliveries(warehouse: Warehouse, landing: str) -> Table:
+    """Merge each folder of loan updates under ``landing`` that has not been merged yet."""
+    table, folder = warehouse.table("dim_loans_current"), Folder(warehouse.spark, landing)
+    for name, updates in read_deliveries(folder, "loan_updates", skip=table.latest().batches):
+        merge_loan_updates(warehouse, updates, name)
+    return table
+
+
 def compare_versions(current: DataFrame, starting: DataFrame) -> DataFrame:
     """Mark each current loan as ``inserted``, ``updated`` or ``unchanged`` since ``starting``."""
     values = F.struct(*LOAN_COLUMNS)
@@ -100,19 +105,16 @@ def dim_loans_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     Each merge is offered every batch that has landed; those merged before have no effect.
     """
     warehouse, updates = Warehouse.at(spark, output), read_source(spark, data_dir, "loan_updates")
-    with temporary_folder(spark) as folder:
-        replay, starting = in_parallel(
-            spark,
-            [
-                lambda: Replay.of_rows(updates, F.col("update_id"), folder),
-                lambda: start_current_loans(warehouse, open_book(spark, data_dir).loans).read(),
-            ],
-        )
-        reader = spark.read.schema(updates.schema)
-        for _ in replay:
-            for name in replay.landing.names():
-                merge_loan_updates(warehouse, reader.parquet((replay.landing / name).path), name)
-    return compare_versions(warehouse.read("dim_loans_current"), starting)
+    replay, starting = in_parallel(
+        spark,
+        [
+            lambda: Replay.of_updates(updates, warehouse.replay("dim_loans_current")),
+            lambda: warehouse.table("dim_loans").replace(open_book(spark, data_dir).loans),
+        ],
+    )
+    for _ in replay:
+        merge_update_deliveries(warehouse, replay.landing.path)
+    return compare_versions(warehouse.read("dim_loans_current"), starting.read())
 
 
 def loan_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from duebook.sources.files import (
 )
 from duebook.sources.layout import Warehouse
 from duebook.sources.replay import restore_file
-from duebook.sources.schemas import read_source
+from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS, read_source
 from duebook.sources.table import Partitioning, Table
 from duebook.storage import temporary_folder
 
@@ -48,7 +48,7 @@ def ingest_loans_csv(spark: SparkSession, data_dir: str, output: str | None = No
     with temporary_folder(spark) as sources:
         path = (sources / LOAN_FILE).path
         restore_file(read_source(spark, data_dir, "loan_csv_lines"), path)
-        return load_loan_file(Warehouse.at(spark, output), path).read().drop("line_no")
+        return load_loan_file(Warehouse.at(spark, output), path).read().select(*LOAN_FIELDS)
 
 
 def ingest_payments_jsonl(
@@ -58,7 +58,7 @@ def ingest_payments_jsonl(
     with temporary_folder(spark) as sources:
         path = (sources / PAYMENT_FILE).path
         restore_file(read_source(spark, data_dir, "payment_json_lines"), path)
-        return load_payment_file(Warehouse.at(spark, output), path).read().drop("line_no")
+        return load_payment_file(Warehouse.at(spark, output), path).read().select(*PAYMENT_FIELDS)
 
 
 def stg_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from duebook.operators.rows import literal_rows
 from duebook.plans.delinquency import rates_by_product
-from duebook.plans.staging import screen_loans, screen_payments
 from duebook.plans.star import customer_dimension, date_dimension, payment_facts
 from duebook.quality.checks import Check, load_suite, run_checks
 from duebook.quality.health import WAREHOUSE_SUITE
@@ -19,6 +18,7 @@ from duebook.sources.layout import LAYER_OF, Warehouse
 from duebook.sources.replay import restore_file
 from duebook.sources.schemas import read_source
 from duebook.storage import Folder, Journal, temporary_folder
+from duebook.warehouse.gate import SCREENS, StagingRefused, stage_strictly
 from duebook.warehouse.publish import load_loan_file, load_payment_file, publish_facts
 
 # The tables in building order, each with the tables it reads. One stage's tables are independent.
@@ -41,11 +41,14 @@ METRICS_SCHEMA = (
 )
 
 
-def _builders(warehouse: Warehouse, source_dir: str) -> dict[str, Callable]:
+def _builders(warehouse: Warehouse, source_dir: str, strict: bool) -> dict[str, Callable]:
     """For each table, the function that writes it, given its ``INPUTS`` in order."""
 
-    def staged(name: str, screen: Callable) -> Callable:
-        return lambda raw: warehouse.store_screened(name, screen(raw))
+    def stage(name: str, raw: DataFrame) -> None:
+        if not strict:
+            warehouse.store_screened(name, SCREENS[name](raw))
+        elif not (verdict := stage_strictly(warehouse, name, raw)).published:
+            raise StagingRefused(verdict)
 
     def modeled(name: str, model: Callable) -> Callable:
         return lambda *inputs: warehouse.table(name).replace(model(*inputs))
@@ -53,8 +56,8 @@ def _builders(warehouse: Warehouse, source_dir: str) -> dict[str, Callable]:
     return {
         "raw_loans": lambda: load_loan_file(warehouse, f"{source_dir}/{LOAN_FILE}"),
         "raw_payments": lambda: load_payment_file(warehouse, f"{source_dir}/{PAYMENT_FILE}"),
-        "stg_loans": staged("stg_loans", screen_loans),
-        "stg_payments": staged("stg_payments", screen_payments),
+        "stg_loans": partial(stage, "stg_loans"),
+        "stg_payments": partial(stage, "stg_payments"),
         "dim_loans": modeled("dim_loans", lambda loans: loans),
         "dim_customers": modeled("dim_customers", customer_dimension),
         "dim_dates": modeled("dim_dates", date_dimension),
@@ -101,18 +104,20 @@ def refresh(
     *,
     tables: Collection[str] = tuple(INPUTS),
     resume: bool = False,
+    strict: bool = False,
     checks: Sequence[Check] | None = None,
 ) -> Warehouse:
     """Build the warehouse in ``output_dir`` from ``loans.csv`` and ``payments.jsonl``.
 
     ``tables`` limits the run to some tables; those they read are built only if they are missing.
     With ``resume`` the latest run is continued, and the tables it completed are left as they are.
+    With ``strict`` a fatal value raises ``StagingRefused`` instead of going to the quarantine.
     The checks run once all nine tables exist. A failed check is stored and stops nothing.
     """
     if unknown := set(tables) - set(INPUTS):
         raise ValueError(f"not a table of the refresh: {', '.join(sorted(unknown))}")
     warehouse = Warehouse.at(spark, output_dir)
-    builders = _builders(warehouse, source_dir)
+    builders = _builders(warehouse, source_dir, strict)
     todo = Run.open(warehouse, resume).pending(tables)
 
     def build(name: str) -> None:

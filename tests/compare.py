@@ -24,13 +24,19 @@ def specified(name: str, data_dir: str) -> pa.Table:
     return duckdb_on(data_dir).sql(sqlspec.statement(name)).to_arrow_table()
 
 
+def _sortable(value: object) -> tuple:
+    if isinstance(value, dict):
+        return (False, [*map(_sortable, value.values())])
+    return (value is None, value)
+
+
 def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order. Going through Arrow keeps the local time zone out of it."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
     rows = zip(*(column.to_pylist() for column in table.columns))
     doubles_last = sorted(range(table.num_columns), key=lambda at: table.field(at).type == "double")
-    return sorted(rows, key=lambda row: [(row[at] is None, row[at]) for at in doubles_last])
+    return sorted(rows, key=lambda row: [_sortable(row[at]) for at in doubles_last])
 
 
 def _equal(left: object, right: object) -> bool:
@@ -48,3 +54,12 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
     for got, wanted in zip(as_tuples(actual), as_tuples(expected)):
         assert all(map(_equal, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of the rows, in a fixed order."""
+    return as_tuples(rows.select(*columns))
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
