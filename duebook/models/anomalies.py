@@ -52,7 +52,7 @@ def _describe(payments: DataFrame) -> DataFrame:
         "timestamp_utc",
         "amount",
         F.expr("rint(asinh(amount) * 100) / 100 AS size"),
-        F.expr("2 * pi() * day(timestamp_utc) / day(last_day(timestamp_utc)) AS phase"),
+        F.expr("2 * pi() * day(timestamp_utc) / 31 AS phase"),
         F.pmod(F.xxhash64(*INSTRUMENT_COLUMNS), HABIT_CODES["instrument"]).alias("instrument"),
         F.pmod(F.xxhash64("source"), HABIT_CODES["source"]).alias("source"),
     )

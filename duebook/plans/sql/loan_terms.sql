@@ -2,8 +2,9 @@
 SELECT
     *,
     interest_rate / 1200 AS rate,
-    if(rate = 0, principal_amount / term_months,
-        principal_amount * rate / (1 - pow(1 + rate, -term_months))) AS level_payment,
+    principal_amount
+        / list_sum([pow(1 + rate, -month) FOR month IN generate_series(1, term_months)])
+        AS level_payment,
     greatest(round(level_payment::DECIMAL(38, 8), 2) * 100, 1)::HUGEINT AS due_cents,
     status IN ('active', 'default', 'charged_off') AS reportable
 FROM dim_loans
