@@ -10,7 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from duebook.models import anomalies, pricing, risk, segments
-from duebook.plans import arrears, balances, customers, delinquency, lending, repayments, schedule
+from duebook.plans import (
+    arrears,
+    balances,
+    charges,
+    customers,
+    delinquency,
+    lending,
+    migration,
+    repayments,
+    schedule,
+)
 from duebook.quality import audits, health, parsing, profiles, sketches, structure
 from duebook.streaming import ingest, signals, totals
 from duebook.warehouse import facts, gate, loans, publish, refresh
@@ -19,7 +29,8 @@ AREAS = {
     "Warehouse": (refresh, publish, gate),
     "Incremental loads": (facts, loans),
     "Streaming": (ingest, totals, signals),
-    "Reports": (delinquency, schedule, arrears, balances, repayments, lending, customers),
+    "Delinquency and arrears": (delinquency, schedule, arrears, migration),
+    "Loans, payments and customers": (lending, balances, repayments, charges, customers),
     "Data quality": (health, audits, parsing, structure, profiles, sketches),
     "Models": (risk, pricing, segments, anomalies),
 }

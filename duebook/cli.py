@@ -57,6 +57,7 @@ def _refresh(options: Namespace) -> None:
         tables=options.tables,
         resume=options.resume,
         strict=options.strict,
+        general_csv=options.general_csv,
         checks=load_suite(options.suite),
     )
     warehouse.read("run_metrics").show(truncate=False)
@@ -101,10 +102,10 @@ def _jobs(_: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run a job on a refreshed warehouse or on a folder of raw Parquet tables."""
     job = JOBS[options.job]
-    stores = {"output": options.output} if "output" in inspect.signature(job).parameters else {}
-    if options.output and not stores:
-        raise SystemExit(f"{options.job} stores no table; keep its result with --save")
-    _deliver(job(build_session(), options.data, **stores), options)
+    given = {name: value for name in ("output", "as_of") if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}")
+    _deliver(job(build_session(), options.data, **given), options)
 
 
 def _load(options: Namespace) -> None:
@@ -167,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--tables", nargs="+", choices=INPUTS, default=list(INPUTS), metavar="TABLE")
     argument("--resume", action="store_true", help="continue the latest run")
     argument("--strict", action="store_true", help="stop at fatal values instead of rejecting them")
+    argument("--general-csv", action="store_true", help="allow any column order and line breaks")
     argument("--suite", default=WAREHOUSE_SUITE, help="a TOML file of checks")
 
     argument = command("check", _check, "warehouse")
@@ -181,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("job", choices=JOBS, metavar="job", help="one of those that 'duebook jobs' lists")
     argument("data", help="the folder to read")
     argument("--output", help="the warehouse in which the job stores its tables")
+    argument("--as-of", type=date.fromisoformat, help="the last day of arrears and balances")
 
     command("load", _load, "landing", "warehouse")
     command("update-loans", _update_loans, "landing", "warehouse")

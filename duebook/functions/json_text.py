@@ -25,6 +25,14 @@ PLAIN_MEMBER = rf'(?:{_SCALAR_MEMBER}|"\w++": ?\{{{_SCALAR_MEMBER}(?:, ?{_SCALAR
 _KEY = r'"(?:[^"\\]++|\\.)*+"\s*+:'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
+# Patterns that match only JSON values of one kind, though not all of them.
+KIND_PATTERNS = {
+    "string": f'"{_STRING_BODY}"',
+    "number": r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?",
+    "boolean": "true|false",
+    "array": r"\[\]",
+}
+
 
 def _sealed(text: Column, element_type: str) -> tuple[Column, Column]:
     """Parse ``[text, {"seal": "<hash of text>"}]``, and return it with the hash.
@@ -55,7 +63,7 @@ def object_members(text: Column) -> Column:
 
 
 def object_fields(text: Column, keys: Sequence[str]) -> Column:
-    """Like ``object_members``, but a struct of some keys, where the last of a repeated key counts."""
+    """Like ``object_members``, but a struct of some keys; of a repeated key the last counts."""
     return _only_object(text, f"struct<{', '.join(f'{key} string' for key in (*keys, 'seal'))}>")
 
 

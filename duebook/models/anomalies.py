@@ -67,19 +67,16 @@ def _habits(described: DataFrame) -> DataFrame:
     )
     loan = Window.partitionBy("loan_id")
     uses = {name: F.sum("count").over(Window.partitionBy("loan_id", name)) for name in HABIT_CODES}
+    rarities = (
+        F.log(F.max(f"{name}_uses").over(loan) / F.col(f"{name}_uses")).alias(f"{name}_rarity")
+        for name in HABIT_CODES
+    )
     return (
         described.groupBy("loan_id", *HABIT_CODES)
         .count()
         .repartition("loan_id")
         .withColumns({f"{name}_uses": count for name, count in uses.items()})
-        .select(
-            "loan_id",
-            *HABIT_CODES,
-            *(
-                F.log(F.max(f"{name}_uses").over(loan) / F.col(f"{name}_uses")).alias(f"{name}_rarity")
-                for name in HABIT_CODES
-            ),
-        )
+        .select("loan_id", *HABIT_CODES, *rarities)
         .join(usual, "loan_id")
     )
 

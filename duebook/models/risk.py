@@ -73,15 +73,19 @@ def gap_examples(
     gaps: DataFrame, loans: DataFrame, holdout_from: date = GAP_HOLDOUT_FROM
 ) -> DataFrame:
     """Every gap between two timed payments, described only by what was known when it began."""
-    gaps = gaps.where("days_since_prev IS NOT NULL").withColumn("prev_day", F.to_date("prev_payment"))
-    known = _record_by_day(gaps).join(loans.select("loan_id", *ORIGINATION_COLUMNS), "loan_id")
-    return lookup(gaps, materialize(known), ["loan_id", "prev_day"], "inner").select(
-        "payment_id",
-        "loan_id",
-        F.when(payment_date() < holdout_from, "train").otherwise("holdout").alias("split"),
-        (F.col("days_since_prev") > MAX_GAP_DAYS).cast("int").alias("label"),
-        feature_array([*AT_ORIGINATION, *weighted(PAYMENT_RECORD, 0.5)]),
+    gaps = materialize(
+        gaps.where("days_since_prev IS NOT NULL").select(
+            "payment_id",
+            "loan_id",
+            F.to_date("prev_payment").alias("prev_day"),
+            F.when(payment_date() < holdout_from, "train").otherwise("holdout").alias("split"),
+            (F.col("days_since_prev") > MAX_GAP_DAYS).cast("int").alias("label"),
+        )
     )
+    known = _record_by_day(gaps).join(loans.select("loan_id", *ORIGINATION_COLUMNS), "loan_id")
+    features = feature_array([*AT_ORIGINATION, *weighted(PAYMENT_RECORD, 0.5)])
+    described = lookup(gaps, materialize(known), ["loan_id", "prev_day"], "inner")
+    return described.select("payment_id", "loan_id", "split", "label", features)
 
 
 def default_risk_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -61,8 +61,10 @@ def _centres(points: DataFrame, segments: int, attempt: int) -> list[list[float]
     return [centre.tolist() for centre in learner.fit(with_vector(points)).clusterCenters()]
 
 
-def segment_customers(customers: DataFrame, segments: int = SEGMENTS) -> tuple[DataFrame, DataFrame]:
-    """The customers with complete and plausible traits, each with its ``segment``; and the profiles.
+def segment_customers(
+    customers: DataFrame, segments: int = SEGMENTS
+) -> tuple[DataFrame, DataFrame]:
+    """The customers with complete and plausible traits, each with a ``segment``; and the profiles.
 
     Segments are numbered by rising mean credit score. A profile holds a segment's size and means.
     """

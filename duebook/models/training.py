@@ -44,7 +44,8 @@ def record_quality(
         for metric, value in metrics.items()
     ]
     rows = literal_rows(warehouse.spark, records, QUALITY_SCHEMA)
-    warehouse.table("model_quality").append(rows, f"{name}-{warehouse.table(name).latest().version}")
+    version = warehouse.table(name).latest().version
+    warehouse.table("model_quality").append(rows, f"{name}-{version}")
 
 
 def ranking_quality(scored: DataFrame, probability: str) -> dict[str, float | None]:
@@ -87,7 +88,8 @@ def publish_probabilities(
             scored = model.transform(examples).select(
                 *examples.columns, vector_to_array("probability")[1].alias(probability)
             )
-        scores = warehouse.table(name).replace(scored.drop("features"), notes={"model": path}).read()
+        warehouse.table(name).replace(scored.drop("features"), notes={"model": path})
+    scores = warehouse.read(name)
     holdout = scores.where("split = 'holdout'")
     record_quality(warehouse, name, path, ranking_quality(holdout, probability))
     return scores

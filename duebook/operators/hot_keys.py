@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.sizing import shuffle_partitions
+from duebook.operators.sizing import input_bytes, shuffle_partitions
 
 # Rarer keys never count as hot, which bounds the list of hot keys at 20,000 numbers.
 SMALLEST_HOT_SHARE = 1e-4
+# A key that is only just hot gets this much stored data into the sample: some thousand rows.
+SAMPLED_BYTES_PER_HOT_KEY = 64 << 10
 # Sketches are merged in this many groups first, so that no task merges one per input split.
 SKETCH_GROUPS = 256
 
@@ -56,9 +58,15 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Scan the key columns of ``rows`` once."""
+        """Scan the key columns of ``rows`` once, and count a sample of them.
+
+        The sample decides only how rows are spread over tasks, never what the result is.
+        """
         ways = shuffle_partitions(rows)
-        frequent = frequent_keys(rows, F.xxhash64(*keys), max(0.5 / ways, SMALLEST_HOT_SHARE))
+        hot_share = max(0.5 / ways, SMALLEST_HOT_SHARE)
+        fraction = min(SAMPLED_BYTES_PER_HOT_KEY / hot_share / max(input_bytes(rows), 1), 1.0)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        frequent = frequent_keys(sample, F.xxhash64(*keys), hot_share)
         return cls(keys, [row.key for row in frequent.collect()], ways)
 
     def __bool__(self) -> bool:

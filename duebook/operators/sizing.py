@@ -6,11 +6,27 @@ from pyspark.sql import DataFrame
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Less compressed input than this is parsed faster than it is handed to another task.
 SMALLEST_TASK_BYTES = 256 << 10
+# What Spark takes for the size of a source without statistics.
+UNKNOWN_BYTES = 2**63 - 1
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate: file sizes scaled by row width, with no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows, which unlike an estimate no join can inflate.
+
+    Sources of unknown size count as 0.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (_size(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(size for size in sizes if size != UNKNOWN_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

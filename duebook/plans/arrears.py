@@ -1,4 +1,4 @@
-"""Arrears against the installment schedule: month-end snapshots and what follows from them.
+"""Arrears against the installment schedule, at each month end and for each installment.
 
 Payments are added up per loan and day or month before any window is applied, so a window partition
 is bounded by the calendar however many payments the loan has.
@@ -42,6 +42,10 @@ def _within_term(installments: Column) -> Column:
     return F.least(F.greatest(installments, F.lit(0)), F.col("term_months")).cast("int")
 
 
+def _installments_covered() -> Column:
+    return _within_term(F.expr("floor(paid_cents / due_cents)"))
+
+
 def _paid_stretches(loans: DataFrame, payments: DataFrame, booked_on: Column) -> DataFrame:
     """Cut time into stretches, per reportable loan, during which its total paid does not change.
 
@@ -94,7 +98,7 @@ def month_end_snapshots(loans: DataFrame, payments: DataFrame, as_of: date = AS_
                 "month_end": F.last_day(F.add_months(start, age)),
                 "installments_due": _within_term(age),
                 "paid_amount": F.expr("paid_cents / 100"),
-                "installments_covered": _within_term(F.expr("floor(paid_cents / due_cents)")),
+                "installments_covered": _installments_covered(),
             }
         )
         .withColumn("days_past_due", F.when(covered < F.col("term_months"), overdue).otherwise(0))
@@ -136,117 +140,56 @@ def schedule_rates(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -
     )
 
 
-def _bucket_moves(snapshots: DataFrame) -> DataFrame:
-    """Count moves to the next month's bucket. A loan's last snapshot has no ``to_bucket``."""
-    in_time = Window.partitionBy("loan_id").orderBy("month_end")
-    return (
-        snapshots.withColumn("to_bucket", F.lead("bucket").over(in_time))
-        .groupBy("product_type", F.col("bucket").alias("from_bucket"), "to_bucket")
-        .agg(F.expr("count(*) AS transitions"))
-    )
-
-
-def _with_roll_rate(moves: DataFrame) -> DataFrame:
-    observed = F.when(F.col("to_bucket").isNotNull(), F.col("transitions"))
-    leaving = F.sum(observed).over(Window.partitionBy("product_type", "from_bucket"))
-    return moves.withColumn("roll_rate", observed / leaving)
-
-
-def roll_rates(snapshots: DataFrame) -> DataFrame:
-    """Per product, the share of loans in one bucket that are in another a month later."""
-    return _with_roll_rate(_bucket_moves(snapshots).where("to_bucket IS NOT NULL"))
-
+def settlements(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Each installment due by ``as_of`` on a reportable loan, with the day it was first covered.
 
-def projected_buckets(snapshots: DataFrame, months: int = 12) -> DataFrame:
-    """Carry the latest bucket counts forward by the roll rates, as a Markov chain per product.
-
-    A bucket that no loan has ever been seen to move on from keeps its loans.
+    Money covers installments oldest first, and a later reversal does not reopen one. ``days_late``
+    runs from the due date to ``settled_on``, or to ``as_of`` for an installment that is still open.
     """
-    size = len(BUCKETS)
-    names = F.lit(list(BUCKETS))
-    cell = F.expr("struct(concat_ws('>', from_bucket, to_bucket), coalesce(roll_rate, transitions))")
-    cells = F.col("cells")
-
-    def rates_from(source: Column) -> Column:
-        observed = F.transform(names, lambda target: cells[F.concat_ws(">", source, target)])
-        staying = F.transform(names, lambda target: (source == target).cast("double"))
-        return F.when(F.array_max(observed).isNull(), staying).otherwise(
-            F.transform(observed, F.zeroifnull)
-        )
-
-    def next_month(history: Column, _: Column) -> Column:
-        now, matrix = F.element_at(history, -1), F.col("matrix")
-        arrivals = F.transform(
-            now, lambda _, target: sum(now[source] * matrix[source][target] for source in range(size))
-        )
-        return F.array_append(history, arrivals)
-
-    # There are at most 30 cells per product: 25 moves between buckets and 5 latest counts.
+    number, start = F.col("installment_no"), F.col("origination_date")
+    covered, due = _installments_covered(), _within_term(whole_months(start, F.lit(as_of)))
+    in_time = Window.partitionBy("loan_id").orderBy("since")
+    covered_before = F.max(covered).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    # A stretch lists the installments that it newly covers; the last also lists the open ones.
+    listed = {
+        "first_no": F.zeroifnull(covered_before) + 1,
+        "last_no": F.when(F.col("until").isNull(), due).otherwise(F.least(covered, due)),
+    }
+    late = F.datediff(F.coalesce("settled_on", F.lit(as_of)), "due_date")
     return (
-        _with_roll_rate(_bucket_moves(snapshots))
-        .groupBy("product_type")
-        .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-        .select(
-            "product_type",
-            F.transform(names, rates_from).alias("matrix"),
-            F.transform(names, lambda name: F.zeroifnull(cells[name])).alias("latest"),
-        )
+        _paid_stretches(loans, payments.where(payment_date() <= as_of), payment_date())
+        .withColumns(listed)
+        .where("first_no <= last_no")
+        .withColumn("installment_no", F.expr("explode(sequence(first_no, last_no))"))
         .select(
+            "loan_id",
+            number,
             "product_type",
-            F.posexplode(
-                F.aggregate(F.array_repeat(F.lit(0), months), F.array("latest"), next_month)
-            ).alias("months_ahead", "loans"),
-        )
-        .select(
-            "product_type",
-            "months_ahead",
-            F.explode(F.map_from_arrays(names, "loans")).alias("bucket", "expected_loans"),
-        )
-    )
-
-
-def vintage_curves(snapshots: DataFrame) -> DataFrame:
-    """Per product, origination quarter and age, the share of loans ever past their grace period."""
-    so_far = Window.partitionBy("loan_id").orderBy("months_on_book")
-    vintage = F.trunc("origination_date", "quarter").alias("vintage")
-    return (
-        snapshots.withColumn("ever_late", F.max("days_past_due").over(so_far) > GRACE_DAYS)
-        .groupBy("product_type", vintage, "months_on_book")
-        .agg(
-            F.expr("count(*) AS observed_loans"),
-            F.expr("count_if(ever_late) AS ever_delinquent_loans"),
-            F.expr("count_if(ever_late) / count(*) AS ever_delinquent_share"),
+            F.add_months(start, number).alias("due_date"),
+            F.when(number <= covered, F.col("since")).alias("settled_on"),
         )
+        .withColumn("days_late", F.greatest(late, F.lit(0)))
     )
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    book = open_book(spark, data_dir)
-    return month_end_snapshots(book.loans, book.payments)
-
-
-def loan_month_arrears(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loan_month_arrears(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Publish each reportable loan's days past due at every month end."""
-    rows = _snapshots(spark, data_dir).select(*SNAPSHOT_COLUMNS)
+    book = open_book(spark, data_dir)
+    rows = month_end_snapshots(book.loans, book.payments, as_of).select(*SNAPSHOT_COLUMNS)
     return Warehouse.at(spark, output).table("loan_month_arrears").replace(rows).read()
 
 
-def schedule_delinquency_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_delinquency_by_product(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """30-day delinquency per product by the schedule, beside the verdict of the gap rule."""
     book = open_book(spark, data_dir)
-    return schedule_rates(book.loans, book.payments)
-
+    return schedule_rates(book.loans, book.payments, as_of)
 
-def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How loans move between arrears buckets from one month end to the next."""
-    return roll_rates(_snapshots(spark, data_dir))
 
-
-def arrears_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected number of loans per arrears bucket over the next twelve months."""
-    return projected_buckets(_snapshots(spark, data_dir))
-
-
-def vintage_delinquency_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Origination quarters compared by how many loans have fallen behind at each age."""
-    return vintage_curves(_snapshots(spark, data_dir))
+def installment_settlements(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """When each installment that has fallen due was paid in full, and how many days late."""
+    book = open_book(spark, data_dir)
+    return settlements(book.loans, book.payments, as_of)

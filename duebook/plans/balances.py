@@ -174,10 +174,10 @@ def loan_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loan_outstanding_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_outstanding_balance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each loan's balance at the as-of date, from its interest and its real payments."""
     book = open_book(spark, data_dir)
-    return outstanding_balances(book.loans, book.payments)
+    return outstanding_balances(book.loans, book.payments, as_of)
 
 
 def loan_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:

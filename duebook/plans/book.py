@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.lookup import lookup
 from duebook.plans.staging import stage_loans, stage_payments
-from duebook.plans.star import customer_dimension, date_dimension, payment_facts
+from duebook.plans.star import (
+    customer_dimension,
+    date_dimension,
+    orphan_facts,
+    payment_facts,
+    with_date_key,
+)
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import read_source
 from duebook.storage import Folder
@@ -15,17 +21,6 @@ from duebook.storage import Folder
 # The day to which loan statuses refer, and up to which arrears and balances run by default.
 AS_OF = date(2025, 12, 31)
 
-_ATTRIBUTE_OF = {
-    "raw_loans": "raw_loans",
-    "raw_payments": "raw_payments",
-    "stg_loans": "loans",
-    "stg_payments": "payments",
-    "dim_loans": "loans",
-    "dim_customers": "customers",
-    "dim_dates": "dates",
-    "fct_payments": "facts",
-}
-
 
 class LoanBook:
     """Tables derived lazily from the raw ones: a report pays only for the columns it uses."""
@@ -62,9 +57,14 @@ class LoanBook:
     def facts(self) -> DataFrame:
         return payment_facts(self.payments, self.loans, key_source=self.raw_payments)
 
-    def table(self, name: str) -> DataFrame:
-        """A table by its name in the warehouse."""
-        return getattr(self, _ATTRIBUTE_OF[name])
+    @cached_property
+    def unjoined_facts(self) -> DataFrame:
+        """The fact table less its ``customer_id``, the one column that takes a join."""
+        return with_date_key(self.payments)
+
+    @cached_property
+    def orphans(self) -> DataFrame:
+        return orphan_facts(self.raw_payments, self.loans)
 
     def payments_on(self, loans: DataFrame, *columns: str) -> DataFrame:
         """The payments on these loans, each with the named columns of its loan."""
@@ -89,6 +89,8 @@ class StoredBook(LoanBook):
         self.customers = warehouse.read("dim_customers")
         self.dates = warehouse.read("dim_dates")
         self.facts = warehouse.read("fct_payments")
+        self.unjoined_facts = self.facts.drop("customer_id")
+        self.orphans = self.facts.where("customer_id IS NULL")
 
 
 def open_book(spark: SparkSession, data_dir: str) -> LoanBook:

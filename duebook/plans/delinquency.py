@@ -37,7 +37,7 @@ def credit_band(score: Column) -> Column:
 
 
 def payment_activity(payments: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per loan id: ``payments``, how many are ``timed``, ``max_gap_days``, and any aggregates given.
+    """Per loan id: ``payments``, how many are ``timed``, ``max_gap_days``, and the ``aggregates``.
 
     Gaps depend only on the set of days with a payment. That set is bounded by the calendar and is
     built before the shuffle, so a loan with billions of payments needs no window over them.
@@ -175,7 +175,7 @@ def delinquency_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_segment(book.loans, book.payments)
 
 
-def silent_active_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_active_loans(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Active loans that never paid, or have not paid for more than 60 days."""
     book = open_book(spark, data_dir)
-    return silent_loans(book.loans, book.payments)
+    return silent_loans(book.loans, book.payments, as_of)

@@ -1,16 +1,10 @@
 """Reports on the money that came in."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_through, month_start
 from duebook.functions.money import cents, dollars, money_sum
-from duebook.functions.text import is_filled
-from duebook.functions.timestamps import seconds_between
-from duebook.operators.rows import nulls_last
-from duebook.operators.sequences import Sequences, max_before, min_after
 from duebook.plans.book import open_book
 from duebook.plans.star import calendar_parts, payment_date
 from duebook.storage import materialize
@@ -20,9 +14,6 @@ TRAILING_DAYS = 30
 # The levels of the collections rollup, finest first.
 GRAINS = ("month", "quarter", "year", "product", "total")
 
-DOUBLE_CHARGE_WINDOW = timedelta(minutes=10)
-REVERSAL_WINDOW = timedelta(days=7)
-
 
 def _monthly_totals(payments: DataFrame) -> DataFrame:
     """Per product and month: what was paid, and the customers who were new to each period.
@@ -145,39 +136,6 @@ def method_mix(payments: DataFrame) -> DataFrame:
     )
 
 
-def double_charges(
-    payments: DataFrame,
-    within: timedelta = DOUBLE_CHARGE_WINDOW,
-    reversed_within: timedelta = REVERSAL_WINDOW,
-) -> DataFrame:
-    """Charges that repeat the amount of the one just before them on the same loan.
-
-    Charges and reversals of one size form a single sequence in time, so each charge finds both its
-    predecessor and the next reversal without any pairs being formed.
-    """
-    amount, time = F.col("amount"), F.col("timestamp_utc")
-    movements = payments.where(is_filled(F.col("loan_id")) & time.isNotNull() & (amount != 0))
-    charge = F.struct(time, *nulls_last("payment_id"))
-    ordered = Sequences.of(
-        movements.select("payment_id", "loan_id", amount, time, F.abs(amount).alias("size")),
-        keys=["loan_id", "size"],
-        order=[time, amount < 0, *nulls_last("payment_id")],
-    ).with_running(
-        previous=max_before(F.when(amount > 0, charge)),
-        next_reversal=min_after(F.when(amount < 0, time)),
-    )
-    previous_time = F.col("previous.timestamp_utc")
-    return ordered.rows.where((amount > 0) & (time - previous_time <= within)).select(
-        "payment_id",
-        "loan_id",
-        amount,
-        time,
-        F.col("previous.payment_id").alias("previous_payment_id"),
-        seconds_between(previous_time, time).alias("seconds_apart"),
-        (F.col("next_reversal") - time <= reversed_within).eqNullSafe(True).alias("reversed"),
-    )
-
-
 def collections_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections by product, year, quarter and month, with subtotals."""
     return rollup_by_period(open_book(spark, data_dir).payments_with("product_type", "customer_id"))
@@ -192,8 +150,3 @@ def daily_collections_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments came by ACH, card, check and wire, per month and source."""
     return method_mix(open_book(spark, data_dir).payments)
-
-
-def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges under different payment ids, and whether they were reversed."""
-    return double_charges(open_book(spark, data_dir).payments)

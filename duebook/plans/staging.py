@@ -229,11 +229,20 @@ def convert_payments(events: DataFrame) -> DataFrame:
     return pin(events.withColumns(_payment_values()), carried, ["amount", "timestamp_utc", reason])
 
 
+def preferred_copies(raw_payments: DataFrame) -> DataFrame:
+    """The one raw row that counts for each payment id."""
+    return keep_first(raw_payments, ["payment_id"], payment_preference())
+
+
+def readable_payments(events: DataFrame) -> DataFrame:
+    """The events whose amount and time are readable or null, typed and flattened."""
+    readable = convert_payments(events).where("reason IS NULL")
+    return with_payment_details(readable).selectExpr(*PAYMENT_COLUMNS)
+
+
 def stage_payments(raw_payments: DataFrame) -> DataFrame:
     """One typed row per payment id whose preferred copy is readable."""
-    preferred = keep_first(raw_payments, ["payment_id"], payment_preference())
-    readable = convert_payments(preferred).where("reason IS NULL")
-    return with_payment_details(readable).selectExpr(*PAYMENT_COLUMNS)
+    return readable_payments(preferred_copies(raw_payments))
 
 
 def screen_payments(raw_payments: DataFrame) -> Screened:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import date_key, days_through
 from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
-from duebook.plans.staging import BORROWER_COLUMNS, DETAIL_COLUMNS
+from duebook.plans.staging import (
+    BORROWER_COLUMNS,
+    DETAIL_COLUMNS,
+    preferred_copies,
+    readable_payments,
+)
 
 FACT_COLUMNS = (
     "payment_id",
@@ -67,13 +72,22 @@ def date_dimension(loans: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def with_date_key(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("payment_date_key", date_key(payment_date()))
+
+
 def payment_facts(
     payments: DataFrame, loans: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Each staged payment with its customer and date key. Payments on unknown loans are kept."""
     owners = loans.select("loan_id", "customer_id")
-    return (
-        lookup(payments, owners, ["loan_id"], key_source=key_source)
-        .withColumn("payment_date_key", date_key(payment_date()))
-        .select(*FACT_COLUMNS)
-    )
+    attributed = lookup(payments, owners, ["loan_id"], key_source=key_source)
+    return with_date_key(attributed).select(*FACT_COLUMNS)
+
+
+def orphan_facts(raw_payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """The fact rows without a customer. They are picked out before anything is parsed."""
+    owned = loans.where("customer_id IS NOT NULL").select("loan_id")
+    strays = lookup(preferred_copies(raw_payments), owned, ["loan_id"], "left_anti", raw_payments)
+    orphans = readable_payments(strays).withColumn("customer_id", F.lit(None).cast("string"))
+    return with_date_key(orphans).select(*FACT_COLUMNS)

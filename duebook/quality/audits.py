@@ -1,11 +1,12 @@
 """Audits of what staging leaves out: repeated ids, orphan payments, and where each row went."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_start
 from duebook.functions.money import money_sum
 from duebook.functions.text import fold, is_filled
+from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
 from duebook.plans.book import open_book
 from duebook.plans.staging import (
@@ -13,6 +14,7 @@ from duebook.plans.staging import (
     convert_payments,
     payment_key,
     payment_preference,
+    screen_loans,
     screen_payments,
     with_original,
 )
@@ -113,6 +115,51 @@ def reconcile_payments(raw_payments: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_loans(raw_loans: DataFrame) -> DataFrame:
+    """Account for every raw loan row and its readable principal, per product and outcome."""
+    return (
+        screen_loans(raw_loans)
+        .rows.groupBy("product_type", F.expr("coalesce(reason, 'accepted') AS outcome"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            money_sum(F.col("principal_amount")).alias("total_principal"),
+        )
+    )
+
+
+def restatements(raw_payments: DataFrame) -> DataFrame:
+    """Each month's staged payments as they stood when the month closed, and as they stand now.
+
+    A month gains payments that arrive late, and loses those displaced by a preferred copy. Only
+    the best copy per id and month of arrival can ever count, which bounds the window per id.
+    """
+    order = payment_preference()
+    arrivals = raw_payments.withColumn("arrived_in", month_start(F.col("received_at")))
+    copies = Window.partitionBy("payment_id").orderBy(*order)
+    displaced_in = F.min("arrived_in").over(copies.rowsBetween(Window.unboundedPreceding, -1))
+    contenders = keep_first(arrivals, ["payment_id", "arrived_in"], order)
+    counted = {
+        "closing": "arrived_in <= month_start AND (displaced_in <= month_start) IS NOT TRUE",
+        "final": "displaced_in IS NULL",
+    }
+    return (
+        convert_payments(contenders.withColumn("displaced_in", displaced_in))
+        .where("reason IS NULL AND timestamp_utc IS NOT NULL")
+        .withColumn("month_start", month_start(F.col("timestamp_utc")))
+        .withColumns({name: F.expr(test) for name, test in counted.items()})
+        .where("closing OR final")
+        .groupBy("month_start")
+        .agg(
+            F.expr("count_if(closing) AS closing_payments"),
+            F.expr("count_if(NOT closing) AS added_payments"),
+            F.expr("count_if(NOT final) AS withdrawn_payments"),
+            F.expr("count_if(final) AS final_payments"),
+            money_sum(F.expr("if(closing, amount, NULL)")).alias("closing_amount"),
+            money_sum(F.expr("if(final, amount, NULL)")).alias("final_amount"),
+        )
+    )
+
+
 def duplicate_loan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated loan ids: where the copies disagree, and where keeping the first lost a good one."""
     return loan_copy_conflicts(open_book(spark, data_dir).raw_loans)
@@ -125,7 +172,7 @@ def duplicate_payment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that cannot be tied to a customer."""
-    return open_book(spark, data_dir).facts.where("customer_id IS NULL")
+    return open_book(spark, data_dir).orphans
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +185,13 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw payment row and dollar ended up, per month of arrival."""
     book = open_book(spark, data_dir)
     return reconcile_payments(book.raw_payments, book.loans)
+
+
+def loan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loan records, and how much principal, staging accepts or loses, and why."""
+    return reconcile_loans(open_book(spark, data_dir).raw_loans)
+
+
+def collection_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's collections have moved since the month closed."""
+    return restatements(open_book(spark, data_dir).raw_payments)

@@ -1,13 +1,15 @@
 """Declarative data-quality checks.
 
 A suite is a TOML file with one ``[table.check_name]`` section per check. A section names one of
-``KINDS`` and gives that class's fields. All checks of a table are answered by a single aggregate,
-and a failed check is a row of the result, never an exception.
+``KINDS`` and gives that class's fields. All checks within one table are answered by a single
+aggregate, and a failed check is a row of the result, never an exception.
 """
 
+import operator
 import tomllib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
@@ -50,9 +52,9 @@ class Check(ABC):
         """An aggregate that tells whether the rule holds."""
         return self.evidence()["bad_count"] == 0
 
-    def prepare(self, rows: DataFrame, read: TableReader) -> DataFrame:
-        """Add any column that the check needs from other tables, keeping every row."""
-        return rows
+    def row_count(self) -> Column:
+        """An aggregate for the size of the table."""
+        return F.count("*")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,7 +103,7 @@ class Range(RowCheck):
         return f"{self.column} is {' and '.join(self._bounds()) or 'a number'}"
 
     def is_broken(self) -> Column:
-        return reduce(lambda bad, holds: bad | ~holds, self._bounds().values(), F.isnan(self.column))
+        return ~reduce(operator.and_, self._bounds().values(), ~F.isnan(self.column))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -135,17 +137,30 @@ class References(RowCheck):
     def description(self) -> str:
         return f"{self.column} is found in {self.parent_table}.{self.parent_column}"
 
-    def prepare(self, rows: DataFrame, read: TableReader) -> DataFrame:
+    def _parents(self, rows: DataFrame, read: TableReader) -> DataFrame:
         key = F.col(self.parent_column).try_cast(rows.schema[self.column].dataType)
         parents = read(self.parent_table).select(key.alias(self.column)).distinct()
-        return lookup(rows, parents.withColumn(f"_found_{self.name}", F.lit(True)), [self.column])
+        return parents.withColumn(f"_found_{self.name}", F.lit(True))
+
+    def matched_rows(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        """Every row, with the column that ``is_broken`` needs."""
+        return lookup(rows, self._parents(rows, read), [self.column])
+
+    def matched_values(self, rows: DataFrame, read: TableReader) -> DataFrame:
+        """One row per value, for ``evidence``. Counting before the join leaves it no hot key."""
+        values = rows.groupBy(self.column).agg(F.expr("count(*) AS _rows"))
+        return values.join(self._parents(rows, read), self.column, "left")
 
     def is_broken(self) -> Column:
         return F.col(f"_found_{self.name}").isNull()
 
+    def row_count(self) -> Column:
+        return F.zeroifnull(F.sum("_rows"))
+
     def evidence(self) -> dict[str, Column]:
-        share = F.count_if(self.is_broken()) / F.greatest(F.count("*"), F.lit(1))
-        return {**super().evidence(), "orphan_pct": F.bround(share * 100, 2)}
+        orphans = F.zeroifnull(F.sum(F.when(self.is_broken(), F.col("_rows"))))
+        share = orphans / F.greatest(self.row_count(), F.lit(1))
+        return {"bad_count": orphans, "orphan_pct": F.bround(share * 100, 2)}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -218,15 +233,11 @@ def load_suite(path: str | Path) -> list[Check]:
     return checks
 
 
-def _per_table(
-    checks: Sequence[Check], read: TableReader, answer: Callable[[DataFrame, list], DataFrame]
-) -> DataFrame:
-    answers = []
-    for table in dict.fromkeys(check.table for check in checks):
-        own = [check for check in checks if check.table == table]
-        rows = reduce(lambda frame, check: check.prepare(frame, read), own, read(table))
-        answers.append(answer(rows, own))
-    return reduce(DataFrame.unionByName, answers)
+def _by_table(checks: Iterable[Check]) -> dict[str, list]:
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.table].append(check)
+    return groups
 
 
 def _verdict(check: Check) -> Column:
@@ -236,7 +247,7 @@ def _verdict(check: Check) -> Column:
         F.lit(check.name).alias("check_name"),
         F.lit(check.severity).alias("severity"),
         (F.lit(True) if check.tolerated else check.passed()).alias("passed"),
-        F.expr("count(*) AS row_count"),
+        check.row_count().alias("row_count"),
         *(
             evidence[name].cast(kind).alias(name)
             if name in evidence
@@ -253,7 +264,13 @@ def run_checks(checks: Sequence[Check], read: TableReader) -> DataFrame:
     def verdicts(rows: DataFrame, own: list[Check]) -> DataFrame:
         return rows.agg(F.array(*map(_verdict, own)).alias("verdicts")).select(F.inline("verdicts"))
 
-    return _per_table(checks, read, verdicts)
+    across = [check for check in checks if isinstance(check, References)]
+    within = _by_table(check for check in checks if check not in across)
+    answers = [
+        *(verdicts(read(table), own) for table, own in within.items()),
+        *(verdicts(check.matched_values(read(check.table), read), [check]) for check in across),
+    ]
+    return reduce(DataFrame.unionByName, answers)
 
 
 def _breach(check: RowCheck, record_id: str) -> Column:
@@ -277,8 +294,14 @@ def failing_rows(
     ``record_ids`` names the column that identifies a record in each table.
     """
 
-    def breaches(rows: DataFrame, own: list[RowCheck]) -> DataFrame:
-        found = F.array(*(_breach(check, record_ids[check.table]) for check in own))
-        return rows.select(F.inline(found)).where("check_name IS NOT NULL")
-
-    return _per_table([check for check in checks if isinstance(check, RowCheck)], read, breaches)
+    def breaches(table: str, own: list[RowCheck]) -> DataFrame:
+        rows = read(table)
+        for check in own:
+            if isinstance(check, References):
+                rows = check.matched_rows(rows, read)
+        faulty = rows.where(reduce(operator.or_, (check.is_broken() for check in own)))
+        found = F.array(*(_breach(check, record_ids[table]) for check in own))
+        return faulty.select(F.inline(found)).where("check_name IS NOT NULL")
+
+    row_checks = _by_table(check for check in checks if isinstance(check, RowCheck))
+    return reduce(DataFrame.unionByName, (breaches(*group) for group in row_checks.items()))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from duebook.plans.book import open_book
 from duebook.plans.star import payment_date
-from duebook.quality.checks import failing_rows, load_suite, run_checks
+from duebook.quality.checks import TableReader, failing_rows, load_suite, run_checks
 from duebook.sources.layout import Warehouse
+from duebook.storage import materialize_all
 
 WAREHOUSE_SUITE = Path(__file__).parent / "suites" / "warehouse.toml"
 ORDER_SUITE = Path(__file__).parent / "suites" / "orders.toml"
@@ -49,16 +50,29 @@ def calendar_coverage(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def _checked_tables(loans: DataFrame, payments: DataFrame, facts: DataFrame) -> TableReader:
+    tables = dict(stg_loans=loans, dim_loans=loans, stg_payments=payments, fct_payments=facts)
+    return lambda name: tables[name]
+
+
 def quality_check_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the thirteen warehouse checks and store their verdicts and evidence."""
-    results = run_checks(load_suite(WAREHOUSE_SUITE), open_book(spark, data_dir).table)
+    book = open_book(spark, data_dir)
+    tables = _checked_tables(book.loans, book.payments, book.unjoined_facts)
+    results = run_checks(load_suite(WAREHOUSE_SUITE), tables)
     stored = Warehouse.at(spark, output).table("check_results").replace(results).read()
     return stored.withColumnRenamed("invalid_values", "invalid_types").drop("description")
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records behind each row-level finding of the warehouse checks."""
-    return failing_rows(load_suite(WAREHOUSE_SUITE), open_book(spark, data_dir).table, RECORD_IDS)
+    book = open_book(spark, data_dir)
+    # The staged payments and the facts agree in the checked columns, so one copy serves for both.
+    loans, payments = materialize_all(
+        book.loans, book.payments.select("payment_id", "loan_id", "amount")
+    )
+    tables = _checked_tables(loans, payments, payments)
+    return failing_rows(load_suite(WAREHOUSE_SUITE), tables, RECORD_IDS)
 
 
 def quality_suite_on_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +100,4 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every date key of the fact table has a row in the date dimension."""
     book = open_book(spark, data_dir)
-    return calendar_coverage(book.facts, book.dates)
+    return calendar_coverage(book.unjoined_facts, book.dates)

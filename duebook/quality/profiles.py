@@ -52,8 +52,10 @@ def volume_verdicts(raw_payments: DataFrame, baseline_days: int = BASELINE_DAYS)
     handed_on = (
         calendar.selectExpr("explode(days) AS day")
         .join(daily, "day", "left")
-        .selectExpr("day", "zeroifnull(count) AS n", f"explode(sequence(0, {baseline_days})) AS age")
+        .selectExpr("day", "zeroifnull(count) AS n")
+        .withColumn("age", F.expr(f"explode(sequence(0, {baseline_days}))"))
     )
+    median_before = F.expr("median(if(age > 0, n, NULL))")
     baseline, count = F.col("baseline"), F.col("row_count")
     verdict = (
         F.when(baseline.isNull(), "no_baseline")
@@ -65,7 +67,7 @@ def volume_verdicts(raw_payments: DataFrame, baseline_days: int = BASELINE_DAYS)
         handed_on.groupBy(F.expr("date_add(day, age) AS received_date"))
         .agg(
             F.expr("max(n) FILTER (WHERE age = 0) AS row_count"),
-            F.expr(f"if(max(age) = {baseline_days}, median(if(age > 0, n, NULL)), NULL) AS baseline"),
+            F.when(F.max("age") == baseline_days, median_before).alias("baseline"),
         )
         .where(count.isNotNull())
         .withColumn("verdict", verdict)

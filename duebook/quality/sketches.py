@@ -105,9 +105,9 @@ def approx_paying_customers(
 ) -> DataFrame:
     """Store monthly sketches of paying customers, and estimate months, years and the total."""
     book = open_book(spark, data_dir)
-    sketches = monthly_customer_sketches(book.payments_on(book.loans, "product_type", "customer_id"))
+    payments = book.payments_on(book.loans, "product_type", "customer_id")
     table = Warehouse.at(spark, output).table("paying_customer_sketches")
-    return customers_per_period(table.replace(sketches).read())
+    return customers_per_period(table.replace(monthly_customer_sketches(payments)).read())
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,22 @@
 """Checks on the shape of the feeds: unreadable lines, the event schema, and drifting JSON keys."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.json_text import kind_of, nested_members, object_members, skeleton
+from duebook.functions.json_text import (
+    KIND_PATTERNS,
+    PLAIN_MEMBER,
+    kind_of,
+    nested_members,
+    object_members,
+    skeleton,
+)
 from duebook.operators.sizing import use_all_cores
 from duebook.plans.book import open_book
-from duebook.sources.files import screen_loan_lines, screen_payment_lines, without_blank_lines
+from duebook.sources.files import screen_loan_lines, screen_payment_lines
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import JSON_COLUMNS, read_source
 from duebook.storage import materialize
@@ -42,18 +50,35 @@ PAYMENT_EVENT = {
 LEVELS_PER_PASS = 3
 
 
+def _conforming(schema: dict[str, Field], path: str = "") -> str:
+    """A pattern for the object at ``path``, with fields of fitting kinds in documented order.
+
+    Text that matches has no violation. Text that does not match may or may not have one.
+    """
+    own = {name.rpartition(".")[2]: name for name in schema if name.rpartition(".")[0] == path}
+    members = []
+    for key, name in own.items():
+        field = schema[name]
+        values = [KIND_PATTERNS.get(kind) or _conforming(schema, name) for kind in field.kinds]
+        member = rf'"{re.escape(key)}": ?(?:{"|".join(values)}'
+        members.append(rf"{member})(?:, ?)?" if field.required else rf"(?:{member}|null)(?:, ?)?)?")
+    documented = "|".join(map(re.escape, own))
+    return rf'\{{{"".join(members)}(?:(?!"(?:{documented})"){PLAIN_MEMBER}(?:, ?)?)*+\}}'
+
+
 def schema_violations(lines: DataFrame, schema: dict[str, Field] = PAYMENT_EVENT) -> DataFrame:
     """One row per well-formed line and field that breaks ``schema``, with what was ``found``.
 
-    A nested field is judged only if its parent is an object. Unknown keys are allowed.
+    A nested field is judged only if its parent is an object. Unknown keys are allowed. Only the
+    few lines that do not plainly conform are parsed.
     """
 
     def members_column(path: str) -> str:
         return f"members_{path.replace('.', '_')}"
 
-    events = without_blank_lines(lines).withColumn(
-        members_column(""), object_members(skeleton(F.col("line_text")))
-    )
+    text = F.col("line_text")
+    doubtful = lines.where(~text.rlike(rf"\A{_conforming(schema)}\z"))
+    events = doubtful.withColumn(members_column(""), object_members(skeleton(text)))
     findings = []
     for path, field in schema.items():
         parent_path, _, key = path.rpartition(".")

@@ -4,7 +4,7 @@ Both formats hold one record per line, so files of any size are split across tas
 single pass without a shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.csv_text import field_value, split_fields
@@ -32,14 +32,20 @@ def located_lines(text_source: DataFrame) -> DataFrame:
     )
 
 
-def in_file_order(located: DataFrame) -> DataFrame:
-    """Give located lines a ``line_no`` that sorts by file path, then by place in the file.
+def _place(file: Column, split: Column) -> Column:
+    """A ``line_no`` that sorts by file path, then by place in the file.
 
     It is a struct, because counting lines across splits would take a second pass over the files.
     Staging only ever compares it.
     """
-    place = F.struct("file", "split", F.monotonically_increasing_id().alias("row"))
-    return located.select(place.alias("line_no"), "line_text", "received_at")
+    row = F.monotonically_increasing_id()
+    return F.struct(file.alias("file"), split.alias("split"), row.alias("row"))
+
+
+def in_file_order(located: DataFrame) -> DataFrame:
+    """Give located lines their ``line_no``."""
+    line_no = _place(F.col("file"), F.col("split")).alias("line_no")
+    return located.select(line_no, "line_text", "received_at")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +53,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(located_lines(spark.read.text(path, recursiveFileLookup=True)))
 
 
-def without_blank_lines(lines: DataFrame) -> DataFrame:
+def _without_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text").rlike(r"[^ \t]"))
 
 
@@ -59,7 +65,7 @@ def screen_loan_lines(lines: DataFrame) -> Screened:
     """
     fields = F.col("fields")
     split = (
-        without_blank_lines(lines)
+        _without_blank_lines(lines)
         .where(F.col("line_text") != ",".join(LOAN_FIELDS))
         .withColumn("fields", split_fields(F.col("line_text")))
     )
@@ -71,13 +77,34 @@ def screen_loan_lines(lines: DataFrame) -> Screened:
     return Screened(rows, ("line_no", *LOAN_FIELDS), MALFORMED_COLUMNS)
 
 
+def screen_loan_csv(spark: SparkSession, path: str) -> Screened:
+    """Read general CSV: the header names the columns, and quoted fields may hold line breaks.
+
+    Such a file cannot be split, so a large source should come as many files with the same header.
+    """
+    dialect = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+    columns = spark.read.csv(path, **dialect).schema
+    records = spark.read.csv(
+        path,
+        schema=columns.add("line_text", "string"),
+        columnNameOfCorruptRecord="line_text",
+        enforceSchema=False,
+        **dialect,
+    )
+    judged = {
+        "line_no": _place(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")),
+        "reason": F.when(F.col("line_text").isNotNull(), "field_count"),
+    }
+    return Screened(records.withColumns(judged), ("line_no", *LOAN_FIELDS), MALFORMED_COLUMNS)
+
+
 def screen_payment_lines(lines: DataFrame) -> Screened:
     """Read JSON lines into the six payment fields, keeping nested objects as JSON text.
 
     A line is malformed because it is ``not_json`` or, being valid JSON, ``not_object``.
     """
     text, members = F.col("line_text"), F.col("members")
-    parsed = without_blank_lines(lines).withColumn("members", object_members(text))
+    parsed = _without_blank_lines(lines).withColumn("members", object_members(text))
     reason = F.when(members.isNull(), F.when(is_json(text), "not_object").otherwise("not_json"))
     values = {name: members[key] for name, key in PAYMENT_KEYS.items()}
     rows = pin(parsed, lines.columns, ["members"]).withColumns({**values, "reason": reason})

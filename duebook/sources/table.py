@@ -16,7 +16,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
@@ -165,19 +165,20 @@ class Table:
         self,
         rows: DataFrame,
         outdated: DataFrame,
-        key: str,
+        keys: Sequence[str],
         *,
         batch: str | None = None,
         notes: Mapping | None = None,
     ) -> "Table":
-        """Remove the stored rows whose ``key`` is among ``outdated``, and add ``rows``.
+        """Remove the stored rows whose ``keys`` are among ``outdated``, and add ``rows``.
 
         ``outdated`` also needs the columns that say in which partition its rows are stored. Only
         those partitions are rewritten; new rows for any other are appended to it.
         """
         stale = self.partitions_of(outdated)
-        gone = outdated.select(F.col(key).alias("_gone"))
-        kept = self.read(stale).join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_anti")
+        gone = outdated.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
+        same_keys = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys]
+        kept = self.read(stale).join(gone, same_keys, "left_anti")
         draft = self.draft(kept.unionByName(rows), self.latest().partitioning)
         return self.commit(draft, replacing=stale, batch=batch, notes=notes)
 

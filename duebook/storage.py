@@ -5,10 +5,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.session import in_parallel
+
 
 class Folder:
     """A folder behind Hadoop's file system API: local, HDFS or an object store."""
@@ -125,3 +127,8 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     path = (folder or scratch_folder(spark)).path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])

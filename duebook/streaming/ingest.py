@@ -79,7 +79,8 @@ class PaymentFacts(FeedJob):
             return
 
         updated = self.warehouse.table("stg_loan_updates").read_batch(batch).select("loan_id")
-        following = _reassigned(self.table.read(), loans.join(updated.distinct(), "loan_id", "semi"))
+        changed_loans = loans.join(updated.distinct(), "loan_id", "left_semi")
+        following = _reassigned(self.table.read(), changed_loans)
         gone = withdrawn.selectExpr("payment_id AS gone_id")
         staying = following.join(gone, F.expr("payment_id <=> gone_id"), "anti")
         with temporary_folder(self.warehouse.spark) as folder:

@@ -1,9 +1,11 @@
 """Streaming jobs that watch single loans: delinquency flags and bursts of events.
 
-A late event can clear a flag or unite two bursts, so each batch works out the rows of the loans it
-touches anew, and leaves all other loans as they are.
+A late event can clear a flag or unite two bursts, so each batch works out anew the rows that it
+touches, and leaves all others as they are. Events are added up per day or time slot before anything
+is partitioned by loan, which bounds a loan's rows by the calendar however many events it has.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,32 +17,39 @@ from duebook.plans.delinquency import FLAG_COLUMNS, flag_loans
 from duebook.plans.staging import with_instant
 from duebook.plans.star import payment_date
 from duebook.sources.table import Table, hash_buckets
+from duebook.storage import materialize, temporary_folder
 from duebook.streaming.feeds import FeedJob, replay_payments
 from duebook.warehouse.changes import ChangeLog
 
 BURST_GAP = timedelta(minutes=30)
 SMALLEST_BURST = 3
 
+SLOT_KEYS = ("loan_id", "slot")
 
-def _replace_loans(
-    table: Table, rows: DataFrame, loan_ids: DataFrame, batch: str, sized_for: DataFrame
+
+def _merge_by_loan(
+    table: Table,
+    rows: DataFrame,
+    outdated: DataFrame,
+    keys: Sequence[str],
+    batch: str,
+    sized_for: DataFrame,
 ) -> None:
     if table.exists():
-        table.merge(rows, loan_ids, "loan_id", batch=batch)
+        table.merge(rows, outdated, keys, batch=batch)
     else:
         table.replace(rows, hash_buckets("loan_id", sized_for), batch=batch)
 
 
-def net_activity(signed: DataFrame) -> DataFrame:
-    """``payment_activity`` from added and withdrawn payments, netted per loan and day first."""
-    days = (
+def net_activity(signed: DataFrame, loan_ids: DataFrame) -> DataFrame:
+    """The ``payment_activity`` of some loans, from all payments ever added and withdrawn."""
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("loan_id").orderBy("day")))
+    return (
         signed.groupBy("loan_id", payment_date().alias("day"))
         .agg(F.expr("sum(sign) AS n"))
         .where("n > 0")
-    )
-    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("loan_id").orderBy("day")))
-    return (
-        days.withColumn("gap", gap)
+        .join(loan_ids, "loan_id", "left_semi")
+        .withColumn("gap", gap)
         .groupBy("loan_id")
         .agg(
             F.expr("sum(n) AS payments"),
@@ -58,72 +67,87 @@ class DelinquencyFlags(FeedJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         log, loans = ChangeLog(self.state), self.warehouse.read("dim_loans")
-        affected = log.record(rows, batch).signed.select("loan_id").distinct()
-        history = lookup(log.history().signed, affected, ["loan_id"], "left_semi")
-        flags = flag_loans(loans, net_activity(history)).select(*FLAG_COLUMNS)
-        _replace_loans(self.table, flags, affected, batch, sized_for=loans)
+        affected = log.record(rows, batch).signed.select("loan_id").dropna().distinct()
+        activity = net_activity(log.history().signed, affected)
+        flags = flag_loans(loans, activity).select(*FLAG_COLUMNS)
+        _merge_by_loan(self.table, flags, affected, ["loan_id"], batch, sized_for=loans)
+
 
+def timed_events(raw_payments: DataFrame) -> DataFrame:
+    """The events that name a loan and have a valid time, each with its ``slot`` in time.
 
-def timed_events(raw_payments: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """The events that name a loan and have a valid time, each with its ``slot`` of length ``gap``."""
+    A slot is as long as ``BURST_GAP``, so all of a loan's events in one slot belong together.
+    """
     elapsed = F.expr("CAST(timestamp_utc - TIMESTAMP_NTZ '0001-01-01' AS BIGINT)")
     return (
         with_instant(raw_payments.where(is_filled(F.col("loan_id"))))
         .where("timestamp_utc IS NOT NULL")
         .select(
             "loan_id",
-            F.floor(elapsed / gap.total_seconds()).alias("slot"),
+            F.floor(elapsed / BURST_GAP.total_seconds()).alias("slot"),
             "payment_id",
             "timestamp_utc",
         )
     )
 
 
-def find_bursts(events: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Runs of ``timed_events`` on one loan in which each follows the last by at most ``gap``.
-
-    All events of a slot belong to one run, so runs are found among slot summaries. A loan has at
-    most one of those per slot of the calendar, however many events it has.
-    """
-    slots = events.groupBy("loan_id", "slot").agg(
-        F.expr("min(timestamp_utc) AS first"),
-        F.expr("max(timestamp_utc) AS last"),
-        F.expr("count(*) AS n"),
-    )
+def changed_burst_slots(events: DataFrame, loan_ids: DataFrame, batch: str) -> DataFrame:
+    """The slots of these loans' bursts that have an event of ``batch``, with ``burst_start``."""
+    is_new = F.col("batch") == batch
     in_time = Window.partitionBy("loan_id").orderBy("slot")
-    continues = (F.col("first") - F.lag("last").over(in_time) <= gap).eqNullSafe(True)
-    burst_slots = (
-        slots.withColumn("opens_at", F.when(~continues, F.col("first")))
+    in_burst = Window.partitionBy("loan_id", "burst_start")
+    continues = (F.col("first") - F.lag("last").over(in_time) <= BURST_GAP).eqNullSafe(True)
+    changed = F.max("has_new").over(in_burst) & (F.sum("n").over(in_burst) >= SMALLEST_BURST)
+    return (
+        events.groupBy(*SLOT_KEYS)
+        .agg(
+            F.expr("min(timestamp_utc) AS first"),
+            F.expr("max(timestamp_utc) AS last"),
+            F.expr("count(*) AS n"),
+            F.max(is_new).alias("has_new"),
+        )
+        .join(loan_ids, "loan_id", "left_semi")
+        .withColumn("opens_at", F.when(~continues, F.col("first")))
         .withColumn("burst_start", F.max("opens_at").over(in_time))
-        .withColumn("size", F.sum("n").over(Window.partitionBy("loan_id", "burst_start")))
-        .where(F.col("size") >= SMALLEST_BURST)
-        .select("loan_id", "slot", "burst_start")
+        .withColumn("changed", changed)
+        .where("changed")
+        .select(*SLOT_KEYS, "burst_start")
     )
+
+
+def describe_bursts(events: DataFrame, burst_slots: DataFrame) -> DataFrame:
+    """One row per burst among ``burst_slots``, with the ``slot`` in which it starts."""
     return (
-        lookup(events, burst_slots, ["loan_id", "slot"], "inner")
+        lookup(events, burst_slots, SLOT_KEYS, "inner")
         .groupBy("loan_id", "burst_start")
         .agg(
             F.expr("max(timestamp_utc) AS burst_end"),
             F.expr("count(*) AS event_count"),
             F.expr("count(DISTINCT payment_id) AS distinct_payments"),
+            F.expr("min(slot) AS slot"),
         )
     )
 
 
 class PaymentBursts(FeedJob):
-    """Bursts of events on one loan, such as retry storms. Repeated events count."""
+    """Runs of events on one loan, such as retry storms, with at most ``BURST_GAP`` between two.
+
+    Repeated events count. Bursts only ever grow or unite, so a stored burst is outdated exactly if
+    it starts in a slot of a changed one.
+    """
 
     table_name = "payment_bursts"
     reads_loans = False
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        events = Table(self.state / "events")
-        if not events.has_loaded(batch):
-            events.append(timed_events(rows), batch)
-        arrived = events.read_batch(batch)
-        affected = arrived.select("loan_id").distinct()
-        bursts = find_bursts(lookup(events.read(), affected, ["loan_id"], "left_semi"))
-        _replace_loans(self.table, bursts, affected, batch, sized_for=arrived)
+        log = Table(self.state / "events")
+        if not log.has_loaded(batch):
+            log.append(timed_events(rows).withColumn("batch", F.lit(batch)), batch)
+        events, affected = log.read(), log.read_batch(batch).select("loan_id").distinct()
+        with temporary_folder(self.warehouse.spark) as folder:
+            slots = materialize(changed_burst_slots(events, affected, batch), folder)
+            bursts = describe_bursts(events, slots)
+            _merge_by_loan(self.table, bursts, slots, SLOT_KEYS, batch, sized_for=events)
 
 
 def stream_delinquency_flags(
@@ -137,4 +161,4 @@ def stream_payment_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the payment archive into bursts of three or more closely spaced events on a loan."""
-    return replay_payments(spark, data_dir, output, PaymentBursts)
+    return replay_payments(spark, data_dir, output, PaymentBursts).drop("slot")

@@ -20,6 +20,8 @@ from duebook.warehouse.changes import ChangeLog
 from duebook.warehouse.loans import latest_versions, screen_updates, starting_versions
 from duebook.warehouse.publish import publish_facts
 
+MONTHLY_FACTS = "fct_payments_by_month"
+
 BY_MONTH = Partitioning("payment_month", "trunc(CAST(timestamp_utc AS DATE), 'month')")
 # With orphans in a partition of their own, repairing them leaves all other payments untouched.
 BY_ORPHANHOOD = Partitioning("orphan", "customer_id IS NULL", rebalance=False)
@@ -34,7 +36,7 @@ def merge_by_month(table: Table, added: DataFrame, withdrawn: DataFrame, batch:
     """Merge payments by id. Only months that lose a row are rewritten; others are appended to."""
     if not table.exists():
         return table.replace(with_month(added), BY_MONTH, batch=batch)
-    return table.merge(with_month(added), withdrawn, "payment_id", batch=batch)
+    return table.merge(with_month(added), withdrawn, ["payment_id"], batch=batch)
 
 
 def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str) -> Table:
@@ -43,10 +45,10 @@ def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str)
     Customers come from the warehouse's ``dim_loans``. Earlier deliveries are not read again. If the
     last load stopped halfway, it is finished first.
     """
-    table = warehouse.table("fct_payments_by_month")
+    table = warehouse.table(MONTHLY_FACTS)
     if table.has_loaded(delivery):
         return table
-    log = ChangeLog(warehouse.state("fct_payments_by_month"), PAYMENT_COLUMNS)
+    log = ChangeLog(warehouse.state(MONTHLY_FACTS), PAYMENT_COLUMNS)
     log.record(raw_payments, delivery)
     loaded = table.latest().batches
     for batch in log.batches():
@@ -59,7 +61,7 @@ def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str)
 
 def load_deliveries(warehouse: Warehouse, landing: str) -> Table:
     """Load each folder of raw payments under ``landing`` that has not been loaded yet."""
-    table, folder = warehouse.table("fct_payments_by_month"), Folder(warehouse.spark, landing)
+    table, folder = warehouse.table(MONTHLY_FACTS), Folder(warehouse.spark, landing)
     for name, rows in read_deliveries(folder, "raw_payments", skip=table.latest().batches):
         load_delivery(warehouse, rows, name)
     return table
@@ -132,13 +134,13 @@ def fct_payments_incremental(
     replay, _ = in_parallel(
         spark,
         [
-            lambda: Replay.of_payments(book.raw_payments, warehouse.replay("fct_payments_by_month")),
+            lambda: Replay.of_payments(book.raw_payments, warehouse.replay(MONTHLY_FACTS)),
             lambda: warehouse.table("dim_loans").replace(book.loans),
         ],
     )
     for _ in replay:
         load_deliveries(Warehouse(spark, warehouse.folder.path), replay.landing.path)
-    return warehouse.read("fct_payments_by_month")
+    return warehouse.read(MONTHLY_FACTS)
 
 
 def fct_payments_month_backfill(
@@ -156,7 +158,7 @@ def fct_payments_month_backfill(
     book, warehouse = open_book(spark, data_dir), Warehouse.at(spark, output)
     closing = F.lit(received_before).cast("timestamp_ntz")
     early = book.raw_payments.where(F.col("received_at") < closing)
-    table = warehouse.table("fct_payments_by_month")
+    table = warehouse.table(MONTHLY_FACTS)
     facts = payment_facts(stage_payments(early), book.loans, early)
     before = table.replace(with_month(facts), BY_MONTH).read()
     after = backfill_months(table, book.raw_payments, book.loans, first_month, last_month).read()

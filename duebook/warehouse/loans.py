@@ -75,17 +75,18 @@ def compare_versions(current: DataFrame, starting: DataFrame) -> DataFrame:
         .when(F.col("before") != values, "updated")
         .otherwise("unchanged")
     )
-    return current.join(starting.select("loan_id", values.alias("before")), "loan_id", "left").select(
+    before = starting.select("loan_id", values.alias("before"))
+    return current.join(before, "loan_id", "left").select(
         *LOAN_COLUMNS, F.expr("update_id AS last_update_id"), change_type.alias("change_type")
     )
 
 
 def status_periods(versions: DataFrame) -> DataFrame:
     """Each loan's periods of unchanged status, from ``valid_from`` until before ``valid_to``."""
-    observations = keep_first(versions, ["loan_id", "changed_at"], [F.desc("update_id")])
+    latest = keep_first(versions, ["loan_id", "changed_at"], [F.desc("update_id")])
     changed_at, previous = F.col("changed_at"), F.col("previous")
     return (
-        Sequences.of(observations.select("loan_id", changed_at, "status"), ["loan_id"], [changed_at])
+        Sequences.of(latest.select("loan_id", changed_at, "status"), ["loan_id"], [changed_at])
         .with_running(previous=max_before(F.struct(changed_at, "status")))
         .where(previous.isNull() | ~previous["status"].eqNullSafe(F.col("status")))
         .with_running(periods_before=sum_before(F.lit(1)), valid_to=min_after(changed_at))

@@ -13,6 +13,7 @@ from duebook.sources.files import (
     LOAN_FILE,
     PAYMENT_FILE,
     read_lines,
+    screen_loan_csv,
     screen_loan_lines,
     screen_payment_lines,
 )
@@ -23,9 +24,15 @@ from duebook.sources.table import Partitioning, Table
 from duebook.storage import temporary_folder
 
 
-def load_loan_file(warehouse: Warehouse, path: str) -> Table:
-    """Replace ``raw_loans`` with the records of a CSV file, or of a folder of them."""
-    screened = screen_loan_lines(read_lines(warehouse.spark, path))
+def load_loan_file(warehouse: Warehouse, path: str, general_csv: bool = False) -> Table:
+    """Replace ``raw_loans`` with the records of a CSV file, or of a folder of them.
+
+    ``general_csv`` allows other column orders and line breaks in fields, at one task per file.
+    """
+    if general_csv:
+        screened = screen_loan_csv(warehouse.spark, path)
+    else:
+        screened = screen_loan_lines(read_lines(warehouse.spark, path))
     return warehouse.store_screened("raw_loans", screened, notes={"source": path})
 
 

@@ -41,7 +41,9 @@ METRICS_SCHEMA = (
 )
 
 
-def _builders(warehouse: Warehouse, source_dir: str, strict: bool) -> dict[str, Callable]:
+def _builders(
+    warehouse: Warehouse, source_dir: str, strict: bool, general_csv: bool
+) -> dict[str, Callable]:
     """For each table, the function that writes it, given its ``INPUTS`` in order."""
 
     def stage(name: str, raw: DataFrame) -> None:
@@ -54,7 +56,7 @@ def _builders(warehouse: Warehouse, source_dir: str, strict: bool) -> dict[str,
         return lambda *inputs: warehouse.table(name).replace(model(*inputs))
 
     return {
-        "raw_loans": lambda: load_loan_file(warehouse, f"{source_dir}/{LOAN_FILE}"),
+        "raw_loans": lambda: load_loan_file(warehouse, f"{source_dir}/{LOAN_FILE}", general_csv),
         "raw_payments": lambda: load_payment_file(warehouse, f"{source_dir}/{PAYMENT_FILE}"),
         "stg_loans": partial(stage, "stg_loans"),
         "stg_payments": partial(stage, "stg_payments"),
@@ -91,9 +93,10 @@ class Run:
     def pending(self, wanted: Collection[str]) -> set[str]:
         """The wanted tables that this run has yet to build, and the missing tables they read."""
         todo = {name for name in wanted if not self.has_built(name)}
+        missing = {name for name in INPUTS if not self.warehouse.table(name).exists()}
         for name in reversed(INPUTS):
             if name in todo:
-                todo.update(read for read in INPUTS[name] if not self.warehouse.table(read).exists())
+                todo |= missing.intersection(INPUTS[name])
         return todo
 
 
@@ -105,6 +108,7 @@ def refresh(
     tables: Collection[str] = tuple(INPUTS),
     resume: bool = False,
     strict: bool = False,
+    general_csv: bool = False,
     checks: Sequence[Check] | None = None,
 ) -> Warehouse:
     """Build the warehouse in ``output_dir`` from ``loans.csv`` and ``payments.jsonl``.
@@ -112,12 +116,14 @@ def refresh(
     ``tables`` limits the run to some tables; those they read are built only if they are missing.
     With ``resume`` the latest run is continued, and the tables it completed are left as they are.
     With ``strict`` a fatal value raises ``StagingRefused`` instead of going to the quarantine.
+    ``general_csv`` is passed on to ``load_loan_file``.
+
     The checks run once all nine tables exist. A failed check is stored and stops nothing.
     """
     if unknown := set(tables) - set(INPUTS):
         raise ValueError(f"not a table of the refresh: {', '.join(sorted(unknown))}")
     warehouse = Warehouse.at(spark, output_dir)
-    builders = _builders(warehouse, source_dir, strict)
+    builders = _builders(warehouse, source_dir, strict, general_csv)
     todo = Run.open(warehouse, resume).pending(tables)
 
     def build(name: str) -> None:

@@ -84,7 +84,7 @@ def loan(loan_id: str | None, **changes: object) -> dict:
 
 
 def update(update_id: int, day: int, loan_id: str | None, **changes: object) -> dict:
-    return {"update_id": update_id, "changed_at": datetime(2026, 1, day), **loan(loan_id, **changes)}
+    return loan(loan_id, update_id=update_id, changed_at=datetime(2026, 1, day), **changes)
 
 
 def card(last_four: str = "0042", bank: str = "Elm Bank") -> str:
@@ -134,7 +134,7 @@ AWKWARD_LOAN_VALUES = {
     "loan_id": [None, "", " ", "l7", "L7\xa0", "L\U0001f600", "L\uffee"],
     "customer_id": [None, "", " C1", "c1"],
     "product_type": [None, "", " AUTO\t", "\xa0Student", "ÉPARGNE", "boat loan", "null"],
-    "principal_amount": [None, "0", "-5", "$1,2,3.4", "0.001", "1_000", "12 500", "9e5", "1000.005"],
+    "principal_amount": [None, "0", "-5", "$1,2,3.4", "0.001", "1_000", "2 500", "9e5", "1000.005"],
     "interest_rate": [None, "0", "100", "100.5", "-1", "7.5%", " 3\t", "0.001", "NaN"],
     "term_months": [None, "0", "1", "-3", "601", "036", "36.0", "2147483647", "2147483648"],
     "origination_date": [None, "29-FEB-2024", "1/31/2023", "2025-12-31", "2026-2-1", "02/30/2023"],
@@ -259,8 +259,10 @@ def write_awkward_book(folder: Path, seed: int = 0) -> str:
 
     loans += _spoiled(pick, loans, AWKWARD_LOAN_VALUES, "loan_id")
     loans += [{**pick.choice(loans), "loan_id": "L2"} for _ in range(90)]
-    strays = [{**pick.choice(payments), "loan_id": pick.choice(loans)["loan_id"]} for _ in range(300)]
-    payments += [{**event, "payment_id": f"S{at}"} for at, event in enumerate(strays)]
+    payments += [
+        {**pick.choice(payments), "loan_id": pick.choice(loans)["loan_id"], "payment_id": f"S{at}"}
+        for at in range(300)
+    ]
     payments += _spoiled(pick, payments, AWKWARD_PAYMENT_VALUES, "payment_id")
     rival_ids = [None, "P9"] * 150 + [event["payment_id"] for event in pick.sample(payments, 120)]
     payments += [{**pick.choice(payments), "payment_id": rival_id} for rival_id in rival_ids]
@@ -278,8 +280,8 @@ def write_awkward_book(folder: Path, seed: int = 0) -> str:
         loan_csv_lines=[{"line_text": text} for text in csv_lines],
         payment_json_lines=[{"line_text": text} for text in json_lines],
         orders=[
-            {"o_orderkey": 1, "o_custkey": 1, "o_orderstatus": "F", "o_orderdate": date(2020, 1, 2)},
-            {"o_orderkey": 2, "o_orderstatus": "f"},
+            {"o_orderkey": 1, "o_custkey": 1, "o_orderstatus": "F"},
+            {"o_orderkey": 2, "o_orderstatus": "f", "o_orderdate": date(2020, 1, 2)},
             {"o_orderkey": 3},
         ],
         lineitem=[

@@ -91,8 +91,8 @@ def test_only_days_of_the_gregorian_calendar_are_dates(evaluate):
 def test_calendar_arithmetic(evaluate):
     assert evaluate(date_key, [date(2024, 2, 9)], "DATE") == {date(2024, 2, 9): 20240209}
     months = {date(2024, 1, 30): -1, date(2024, 2, 28): 0, date(2024, 2, 29): 1}
-    since_january = evaluate(lambda day: whole_months(F.lit(date(2024, 1, 31)), day), months, "DATE")
-    assert since_january == months
+    start = F.lit(date(2024, 1, 31))
+    assert evaluate(lambda day: whole_months(start, day), months, "DATE") == months
 
 
 def test_times_are_brought_to_utc(evaluate):

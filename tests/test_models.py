@@ -109,7 +109,8 @@ def test_rates_are_predicted_better_than_by_product_and_credit_band(spark, large
     held_out = gaps.split == "holdout"
     assert held_out.equals(gaps.origination_date.map(lambda day: day.day % 5 == 0))
     assert np.allclose(gaps.rate_gap, gaps.interest_rate - gaps.predicted_rate)
-    assert gaps.rate_gap[held_out].abs().mean() < (gaps.interest_rate - usual)[held_out].abs().mean()
+    baseline = (gaps.interest_rate - usual)[held_out].abs().mean()
+    assert gaps.rate_gap[held_out].abs().mean() < baseline
 
 
 @pytest.mark.parametrize("book", ["small_book", "large_book", "awkward_book"])
@@ -153,7 +154,7 @@ def test_planted_anomalies_head_the_review_queue(spark, tmp_path):
 
 @pytest.mark.parametrize("job", MODELS)
 def test_awkward_records_get_finite_scores(unbroadcast, awkward_book, job):
-    scores = local(job(unbroadcast, awkward_book)).drop(columns=["label", "amount"], errors="ignore")
+    scores = local(job(unbroadcast, awkward_book).drop("label", "amount"))
     assert len(scores) and np.isfinite(scores.select_dtypes("number")).all(axis=None)
 
 

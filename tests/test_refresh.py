@@ -1,5 +1,6 @@
 """The full refresh and the command line, from two small made-up source files."""
 
+import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ from duebook.sources.files import read_lines
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import PAYMENT_KEYS
 from duebook.warehouse.gate import StagingRefused, stage_strictly
-from duebook.warehouse.publish import ingest_payments_jsonl
+from duebook.warehouse.publish import ingest_payments_jsonl, load_loan_file
 from duebook.warehouse.refresh import INPUTS, refresh
 from tests.books import HEADER, borrower, csv_line, json_line, loan, payment, source
 from tests.compare import as_tuples, assert_same, records, rows_of, specified
@@ -158,6 +159,18 @@ def test_file_order_holds_across_files_and_splits(spark, tmp_path):
     assert [row.line_text for row in ordered] == lines
 
 
+def test_general_csv_may_reorder_columns_and_break_lines(warehouse, tmp_path):
+    loans = [loan("L1", borrower_info='{\n  "employment": "a, b\\\\"\n}'), loan("L2", status=None)]
+    with open(tmp_path / "loans.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, ["remark", *sorted(loans[0])])
+        writer.writeheader()
+        writer.writerows(loans)
+        file.write("too,short\r\n")
+    table = load_loan_file(warehouse, str(tmp_path / "loans.csv"), general_csv=True)
+    assert records(table.read().orderBy("line_no").drop("line_no")) == loans
+    assert rows_of(warehouse.read("malformed_loan_lines"), "reason") == [("field_count",)]
+
+
 def test_ingested_payments_keep_the_values_of_their_lines(spark, small_book):
     def by_value(rows: list[dict]) -> list[str]:
         return sorted(repr([as_value(row[name]) for name in PAYMENT_KEYS]) for row in rows)

@@ -98,7 +98,8 @@ def test_a_late_event_unites_two_bursts(follow):
     bursts = follow("payment-bursts", events("09:50", "10:00", "10:00", "11:00", "11:30", "12:00"))
     assert rows_of(bursts, "event_count", "distinct_payments") == [(3, 2), (3, 3)]
     bursts = follow("payment-bursts", events("10:30", "12:30:00.000001"), crash_at="payment_bursts")
-    assert as_tuples(bursts) == [("L1", datetime(2025, 3, 1, 9, 50), datetime(2025, 3, 1, 12), 7, 6)]
+    start, end = datetime(2025, 3, 1, 9, 50), datetime(2025, 3, 1, 12)
+    assert as_tuples(bursts) == [("L1", start, end, 7, 6)]
 
 
 def test_replaying_an_archive_again_counts_nothing_twice(spark, warehouse, tmp_path):

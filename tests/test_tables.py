@@ -29,7 +29,8 @@ def test_replacing_records_metrics_and_leaves_open_readers_their_version(spark,
     table.replace(spark.range(5, 7), measures={"total": F.sum("id")}, notes={"source": "range"})
     assert as_tuples(table.read()) == [(5,), (6,)]
     assert opened.count() == 3
-    assert table.latest().metrics.items() >= {"row_count": 2, "total": 11, "source": "range"}.items()
+    metrics = table.latest().metrics
+    assert (metrics["row_count"], metrics["total"], metrics["source"]) == (2, 11, "range")
     assert [commit.metrics["row_count"] for commit in table.history()] == [3, 2]
     assert len(table.superseded()) == 1
 
@@ -37,8 +38,8 @@ def test_replacing_records_metrics_and_leaves_open_readers_their_version(spark,
 def test_a_failed_or_uncommitted_write_changes_nothing(spark, table):
     table.replace(spark.range(3))
     table.draft(spark.range(100))
-    with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('disk on fire'), id) AS id"))
+    with pytest.raises(Exception, match="no space"):
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('no space'), id) AS id"))
     assert Table(table.folder).read().count() == 3
 
 
@@ -54,7 +55,7 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, table):
     rows = spark.range(31).selectExpr("nullif(id, 30) AS id", "'old' AS value")
     untouched = set(table.replace(rows, BY_TENS).read(["0", "2"]).inputFiles())
     changed = rows.where("id = 15 OR id IS NULL").withColumn("value", F.lit("new"))
-    merged = table.merge(changed, changed, "id").read()
+    merged = table.merge(changed, changed, ["id"]).read()
     assert merged.count() == 31
     assert rows_of(merged.where("value = 'new'"), "id") == [(15,), (None,)]
     assert untouched < set(merged.inputFiles())
