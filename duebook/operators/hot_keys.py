@@ -13,10 +13,15 @@ from duebook.operators.sizing import input_bytes, shuffle_partitions
 SMALLEST_HOT_SHARE = 1e-4
 # A key that is only just hot gets this much stored data into the sample: some thousand rows.
 SAMPLED_BYTES_PER_HOT_KEY = 64 << 10
-# Sketches are merged in this many groups first, so that no task merges one per input split.
+
 SKETCH_GROUPS = 256
 
 
+def with_sketch_group(rows: DataFrame) -> DataFrame:
+    """Add a ``sketch_group`` to merge by first, so that no task merges a sketch per input split."""
+    return rows.withColumn("sketch_group", F.spark_partition_id() % SKETCH_GROUPS)
+
+
 def frequent_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
     """Find the keys on at least ``min_share`` of the rows with a non-null key, in one pass.
 
@@ -27,9 +32,8 @@ def frequent_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
     listed = math.ceil(2 / min_share)
     tracked = 8 * listed
     return (
-        rows.select(key.alias("key"), (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
-        .where("key IS NOT NULL")
-        .groupBy("group")
+        with_sketch_group(rows.select(key.alias("key")).where("key IS NOT NULL"))
+        .groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.expr("count(*) AS n"))
         # An ungrouped aggregate would also run on empty partitions, where combining fails.
         .groupBy(F.lit(True))

@@ -1,9 +1,9 @@
 """Running totals and neighbours within a key, for keys of any size.
 
-A window partitioned by key sorts all rows of a hot key in one task. Here the rows are
-range-partitioned by key *and* order, which cuts a long sequence into consecutive slices of even
-size. The window runs per slice, and what a slice needs from the others is carried over in one
-summary row.
+A window partitioned by key sorts all rows of a hot key in one task. Here the rows of hot keys are
+range-partitioned by key *and* order, which cuts each into consecutive slices of even size. The
+window runs per slice, and what a slice needs from the others is carried over in one summary row.
+Any other key is a single slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +12,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.hot_keys import HotKeys
 from duebook.operators.sizing import shuffle_partitions
 from duebook.storage import materialize
 
-_SLICE = "_slice"
+_SLICE, _HOT = "_slice", "_hot"
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,25 @@ class Sequences:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
+    has_hot_keys: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> "Sequences":
-        """Slice ``rows``. ``order`` is ascending with nulls first, and must have no ties.
-
-        Range boundaries come from a sample, so the slices are written out once: every later step,
-        and every retried task, then sees the same ones.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        """Slice ``rows``. ``order`` is ascending with nulls first, and must have no ties."""
+        stored = materialize(rows)
+        hot = HotKeys.of(stored, keys)
+        by_hash = F.pmod(F.hash(*keys), shuffle_partitions(stored))
+        sliced = stored.where(~hot.is_hot).withColumns({_SLICE: by_hash, _HOT: F.lit(False)})
+        if hot:
+            ranged = stored.where(hot.is_hot).repartitionByRange(hot.ways, *keys, *order)
+            # Range boundaries vary from run to run. Once written, every step and retry shares them.
+            cut = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+            sliced = sliced.union(cut.withColumn(_HOT, F.lit(True)))
+        return cls(sliced, keys, order, bool(hot))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _HOT)
 
     def where(self, condition: Column) -> "Sequences":
         return replace(self, sliced=self.sliced.where(condition))
@@ -76,31 +82,29 @@ class Sequences:
     def with_running(self, **columns: Running) -> "Sequences":
         """Add one column per running aggregate."""
         slice_keys = [*self.keys, _SLICE]
-        # Each slice boundary cuts at most one key, so this has under two rows per partition.
-        carried = F.broadcast(self._carried(columns))
-        # One slice per task. Hashing would put several slices of a hot key into the same one.
-        placed = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
-        joined = placed.join(carried, F.struct(*slice_keys) == F.col("_heir"), "left")
+        # Hashing the slice numbers would put several slices of a hot key into one task.
+        rows = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
+        if self.has_hot_keys:
+            # This has one row per hot key, and one more for each boundary between two partitions.
+            carried = F.broadcast(self._carried(columns))
+            rows = rows.join(carried, F.struct(*slice_keys) == F.col("_heir"), "left")
         totals = [
             running.combine(
-                running.over(running.value, slice_keys, self.order), F.col(f"_carried.{name}")
+                running.over(running.value, slice_keys, self.order),
+                F.col(f"_carried.{name}") if self.has_hot_keys else F.lit(None),
             ).alias(name)
             for name, running in columns.items()
         ]
-        return replace(self, sliced=joined.select(*self.sliced.columns, *totals))
+        return replace(self, sliced=rows.select(*self.sliced.columns, *totals))
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
-        """What each slice of a key that spans several inherits from the key's other slices."""
-        summaries = self.sliced.groupBy(*self.keys, _SLICE).agg(
-            *(running.aggregate(running.value).alias(name) for name, running in columns.items())
-        )
-        inherited = [
+        """What each slice of a hot key inherits from the key's other slices."""
+        totals = (running.aggregate(running.value).alias(name) for name, running in columns.items())
+        inherited = (
             running.over(F.col(name), self.keys, [F.col(_SLICE)]).alias(name)
             for name, running in columns.items()
-        ]
-        slices = F.count("*").over(Window.partitionBy(*self.keys))
-        return (
-            summaries.withColumns({"_carried": F.struct(*inherited), "_slices": slices})
-            .where("_slices > 1")
-            .select(F.struct(*self.keys, _SLICE).alias("_heir"), "_carried")
+        )
+        summaries = self.sliced.where(_HOT).groupBy(*self.keys, _SLICE).agg(*totals)
+        return summaries.select(
+            F.struct(*self.keys, _SLICE).alias("_heir"), F.struct(*inherited).alias("_carried")
         )

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_through, months_apart
 from duebook.functions.text import is_blank
+from duebook.operators.rows import literal_rows
 from duebook.operators.sizing import use_all_cores
 from duebook.plans.book import open_book
 from duebook.plans.staging import with_instant, with_payment_details
 from duebook.plans.star import payment_date
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS
 
+# Values of all columns are counted together, in these three types. Any other is counted as text.
+SLOTS = {"text": "string", "number": "double", "moment": "timestamp_ntz"}
+
 BASELINE_DAYS = 28
 LOW_VOLUME = 0.5
 HIGH_VOLUME = 1.5
@@ -21,27 +25,48 @@ HIGH_VOLUME = 1.5
 LAG_PERCENTILES = (50, 95, 99)
 
 
-def _column_counts(table_name: str, rows: DataFrame) -> DataFrame:
-    def counts(name: str, data_type: str):
-        blanks = F.count_if(is_blank(F.col(name))) if data_type == "string" else F.expr("0L")
-        return F.struct(
-            F.expr(f"'{table_name}' AS table_name"),
-            F.expr(f"'{name}' AS column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({name}) AS null_count"),
-            blanks.alias("blank_count"),
-            F.expr(f"count(DISTINCT {name}) AS distinct_count"),
-        )
-
-    columns = F.array(*(counts(name, data_type) for name, data_type in rows.dtypes))
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+def _cells(rows: DataFrame, first_no: int) -> DataFrame:
+    """One row per value: its ``column_no``, and the value in the one of ``SLOTS`` that fits it."""
+    cells = []
+    for number, (name, data_type) in enumerate(rows.dtypes, first_no):
+        fitting = data_type if data_type in SLOTS.values() else "string"
+        values = dict.fromkeys(SLOTS.values(), "NULL") | {fitting: name}
+        cells += [str(number), *(f"CAST({value} AS {slot})" for slot, value in values.items())]
+    names = ", ".join(["column_no", *SLOTS])
+    return rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)}) AS ({names})")
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Null, blank and exact distinct counts for every column, in one pass per table."""
-    counts = reduce(DataFrame.union, (_column_counts(*table) for table in tables.items()))
-    share = "try_divide(row_count - null_count - blank_count, row_count)"
-    return counts.withColumn("complete_share", F.expr(share))
+    """Null, blank and exact distinct counts for every column, from one count of all values."""
+    columns, cells = [], []
+    for table_name, rows in tables.items():
+        cells.append(_cells(rows, len(columns)))
+        columns += [
+            {"column_no": number, "table_name": table_name, "column_name": name}
+            for number, name in enumerate(rows.columns, len(columns))
+        ]
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in SLOTS)
+    measures = {
+        "row_count": F.sum("count"),
+        "null_count": F.expr(f"sum(count) FILTER (WHERE {is_null})"),
+        "blank_count": F.sum(F.when(is_blank(F.col("text")), F.col("count"))),
+        "distinct_count": F.expr(f"count_if(NOT ({is_null}))"),
+    }
+    counts = (
+        reduce(DataFrame.union, cells)
+        .groupBy("column_no", *SLOTS)
+        .count()
+        .groupBy("column_no")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+    schema = "column_no INT, table_name STRING, column_name STRING"
+    share = "try_divide(row_count - null_count - blank_count, row_count) AS complete_share"
+    return (
+        literal_rows(counts.sparkSession, columns, schema)
+        .join(counts, "column_no", "left")
+        .fillna(0)
+        .selectExpr("table_name", "column_name", *measures, share)
+    )
 
 
 def volume_verdicts(raw_payments: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:

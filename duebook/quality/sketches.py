@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_start
-from duebook.operators.hot_keys import frequent_keys
+from duebook.operators.hot_keys import frequent_keys, with_sketch_group
 from duebook.plans.book import open_book
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS
@@ -80,17 +80,25 @@ def heavy_loan_ids(
 def column_cardinalities(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact number of non-null values and an estimate of the distinct ones, per column."""
 
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("n"), distinct_sketch(F.col(name)).alias("hll"))
+
     def estimate(table_name: str, rows: DataFrame) -> DataFrame:
-        columns = (
+        merged = (
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(name).alias("filled_rows"),
-                distinct_sketch(F.col(name)).alias("sketch"),
+                F.zeroifnull(F.sum(f"{name}.n")).alias("filled_rows"),
+                F.hll_union_agg(f"{name}.hll").alias("sketch"),
             )
             for name in rows.columns
         )
-        summary = rows.agg(F.array(*columns).alias("columns"))
-        return summary.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+        return (
+            with_sketch_group(rows)
+            .groupBy("sketch_group")
+            .agg(*(summary(name).alias(name) for name in rows.columns))
+            .agg(F.array(*merged).alias("columns"))
+            .select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+        )
 
     return reduce(DataFrame.union, (estimate(*table) for table in tables.items())).selectExpr(
         "table_name",
