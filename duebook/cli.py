@@ -85,6 +85,12 @@ def _history(options: Namespace) -> None:
     _deliver(_open(options).history().orderBy(F.desc("committed_at")), options)
 
 
+def _superseded(options: Namespace) -> None:
+    """List the folders of old versions, which may be removed while no job is running."""
+    for path in _open(options).superseded():
+        print(path)
+
+
 def _lineage(_: Namespace) -> None:
     """Show which tables each table of the refresh is built from."""
     for name, inputs in INPUTS.items():
@@ -176,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _sql, "warehouse", prints_rows=True)("query")
     command("history", _history, "warehouse", prints_rows=True)
+    command("superseded", _superseded, "warehouse")
     command("lineage", _lineage)
     command("jobs", _jobs)
 

@@ -1,15 +1,16 @@
 """Payments that depart from their own loan's habits.
 
-Each loan's habits are learned from its own payments. A payment then gets four *surprises*, each
+Each loan's habits are learned from its own payments. A payment then gets five *surprises*, each
 the logarithm of how much less likely it is than a typical payment on that loan:
 
 amount
-    Its distance from the loan's median amount, in units of the loan's usual spread, under a
-    heavy-tailed distribution. Medians and quartiles are not moved by the outliers being sought.
+    Its size's distance from the loan's median, in units of the loan's usual spread, under
+    Student's t with two degrees of freedom. Quartiles are not moved by the outliers being sought.
 timing
     Its distance from the loan's usual day of the month, weighted by how regular the loan is.
-instrument, source
-    How much rarer they are on this loan than its favourite.
+direction, instrument, source
+    How much rarer they are on this loan than its favourite. Direction tells a reversal from a
+    charge, so a routine reversal of the usual amount ranks below a charge that is far too large.
 
 A pooled account with no habits, or a loan with one payment, surprises with nothing.
 """
@@ -34,16 +35,18 @@ SMALLEST_AMOUNT_SPREAD = 0.05
 SMALLEST_PHASE_VARIANCE = 0.15
 
 # Instruments and sources are hashed to this many codes, which bounds the habits of one loan.
-HABIT_CODES = {"instrument": 1024, "source": 256}
+INSTRUMENT_CODES = 1024
+SOURCE_CODES = 256
 
-ASPECTS = ("amount", "timing", *HABIT_CODES)
+HABITS = ("direction", "instrument", "source")
+ASPECTS = ("amount", "timing", *HABITS)
 
 
 def _describe(payments: DataFrame) -> DataFrame:
     """Place each payment on the scales on which habits are learned.
 
-    ``size`` is a signed logarithm in steps of one percent, so reversals lie far from payments and
-    a loan's exact quartiles need only a small histogram.
+    ``size`` is logarithmic in steps of one percent, so a loan's exact quartiles need only a small
+    histogram.
     """
     return payments.select(
         "payment_id",
@@ -51,32 +54,33 @@ def _describe(payments: DataFrame) -> DataFrame:
         "product_type",
         "timestamp_utc",
         "amount",
-        F.expr("rint(asinh(amount) * 100) / 100 AS size"),
+        F.expr("rint(log1p(abs(amount)) * 100) / 100 AS size"),
+        F.expr("(amount < 0) IS TRUE AS direction"),
         F.expr("2 * pi() * day(timestamp_utc) / 31 AS phase"),
-        F.pmod(F.xxhash64(*INSTRUMENT_COLUMNS), HABIT_CODES["instrument"]).alias("instrument"),
-        F.pmod(F.xxhash64("source"), HABIT_CODES["source"]).alias("source"),
+        F.pmod(F.xxhash64(*INSTRUMENT_COLUMNS), INSTRUMENT_CODES).alias("instrument"),
+        F.pmod(F.xxhash64("source"), SOURCE_CODES).alias("source"),
     )
 
 
 def _habits(described: DataFrame) -> DataFrame:
-    """Per loan, instrument and source: their two surprises, and the loan's usual size and day."""
+    """Per loan and combination of ``HABITS``: their rarities, and its usual size and day."""
     usual = described.groupBy("loan_id").agg(
         F.expr("percentile(size, array(0.25D, 0.5D, 0.75D)) AS quartiles"),
         F.expr("atan2(avg(sin(phase)), avg(cos(phase))) AS usual_phase"),
         F.expr("hypot(avg(sin(phase)), avg(cos(phase))) AS regularity"),
     )
     loan = Window.partitionBy("loan_id")
-    uses = {name: F.sum("count").over(Window.partitionBy("loan_id", name)) for name in HABIT_CODES}
+    uses = {name: F.sum("count").over(Window.partitionBy("loan_id", name)) for name in HABITS}
     rarities = (
         F.log(F.max(f"{name}_uses").over(loan) / F.col(f"{name}_uses")).alias(f"{name}_rarity")
-        for name in HABIT_CODES
+        for name in HABITS
     )
     return (
-        described.groupBy("loan_id", *HABIT_CODES)
+        described.groupBy("loan_id", *HABITS)
         .count()
         .repartition("loan_id")
         .withColumns({f"{name}_uses": count for name, count in uses.items()})
-        .select("loan_id", *HABIT_CODES, *rarities)
+        .select("loan_id", *HABITS, *rarities)
         .join(usual, "loan_id")
     )
 
@@ -85,9 +89,9 @@ def _surprises() -> dict[str, Column]:
     spread = f"greatest((quartiles[2] - quartiles[0]) / 2, {SMALLEST_AMOUNT_SPREAD}D)"
     concentration = f"2 * regularity / greatest(1 - pow(regularity, 2), {SMALLEST_PHASE_VARIANCE}D)"
     surprises = {
-        "amount": f"log1p(pow((size - quartiles[1]) / {spread}, 2))",
+        "amount": f"1.5D * log1p(pow((size - quartiles[1]) / {spread}, 2) / 2)",
         "timing": f"log1p(pow({concentration}, 2) * (1 - cos(phase - usual_phase)) / 2)",
-        **{name: f"{name}_rarity" for name in HABIT_CODES},
+        **{name: f"{name}_rarity" for name in HABITS},
     }
     return {
         f"{aspect}_surprise": F.expr(f"rint(zeroifnull({surprise}) * 1000) / 1000")
@@ -96,9 +100,9 @@ def _surprises() -> dict[str, Column]:
 
 
 def anomaly_scores(payments: DataFrame) -> DataFrame:
-    """Score payments that carry their loan's product, and rank them for review within the product.
+    """Score payments that carry their loan's product, and rank them all for review.
 
-    ``anomaly_score`` is the sum of the four surprises and ``main_reason`` names the largest.
+    ``anomaly_score`` is the sum of the surprises and ``main_reason`` names the largest.
     """
     described = materialize(_describe(payments))
     surprises = _surprises()
@@ -110,7 +114,7 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     )
     score = F.col("anomaly_score")
     scored = (
-        lookup(described, materialize(_habits(described)), ["loan_id", *HABIT_CODES], "inner")
+        lookup(described, materialize(_habits(described)), ["loan_id", *HABITS], "inner")
         .withColumns(surprises)
         .withColumn("anomaly_score", F.rint(sum(map(F.col, surprises)) * 1000) / 1000)
         .select(
@@ -125,9 +129,10 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
             (score >= math.log(REVIEW_ODDS)).alias("needs_review"),
         )
     )
-    queue = Sequences.of(scored, ["product_type"], [-score, *nulls_last("payment_id")])
+    queued = scored.withColumn("queue", F.lit(1))
+    queue = Sequences.of(queued, ["queue"], [-score, *nulls_last("payment_id")])
     ranked = queue.with_running(review_rank=sum_before(F.lit(1))).rows
-    return ranked.withColumn("review_rank", F.col("review_rank") + 1)
+    return ranked.withColumn("review_rank", F.col("review_rank") + 1).drop("queue")
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

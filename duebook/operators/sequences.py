@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.hot_keys import HotKeys
-from duebook.operators.sizing import shuffle_partitions
+from duebook.operators.sizing import task_count
 from duebook.storage import materialize
 
 _SLICE, _HOT = "_slice", "_hot"
@@ -56,21 +56,22 @@ class Sequences:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
+    tasks: int
     has_hot_keys: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> "Sequences":
         """Slice ``rows``. ``order`` is ascending with nulls first, and must have no ties."""
         stored = materialize(rows)
-        hot = HotKeys.of(stored, keys)
-        by_hash = F.pmod(F.hash(*keys), shuffle_partitions(stored))
+        hot, tasks = HotKeys.of(stored, keys), task_count(stored)
+        by_hash = F.pmod(F.hash(*keys), tasks)
         sliced = stored.where(~hot.is_hot).withColumns({_SLICE: by_hash, _HOT: F.lit(False)})
         if hot:
-            ranged = stored.where(hot.is_hot).repartitionByRange(hot.ways, *keys, *order)
+            ranged = stored.where(hot.is_hot).repartitionByRange(tasks, *keys, *order)
             # Range boundaries vary from run to run. Once written, every step and retry shares them.
             cut = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
             sliced = sliced.union(cut.withColumn(_HOT, F.lit(True)))
-        return cls(sliced, keys, order, bool(hot))
+        return cls(sliced, keys, order, tasks, bool(hot))
 
     @property
     def rows(self) -> DataFrame:
@@ -83,7 +84,7 @@ class Sequences:
         """Add one column per running aggregate."""
         slice_keys = [*self.keys, _SLICE]
         # Hashing the slice numbers would put several slices of a hot key into one task.
-        rows = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
+        rows = self.sliced.repartitionById(self.tasks, _SLICE)
         if self.has_hot_keys:
             # This has one row per hot key, and one more for each boundary between two partitions.
             carried = F.broadcast(self._carried(columns))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Less compressed input than this is parsed faster than it is handed to another task.
 SMALLEST_TASK_BYTES = 256 << 10
+# Compressed input that keeps a task busy for some seconds.
+TASK_BYTES = 16 << 20
 # What Spark takes for the size of a source without statistics.
 UNKNOWN_BYTES = 2**63 - 1
 
@@ -42,6 +44,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """A number of partitions for work that adaptive execution must not merge into a few tasks.
+
+    It is the session's number for large inputs, and one per core for small ones.
+    """
+    spark, most = rows.sparkSession, shuffle_partitions(rows)
+    if spark.conf.get("spark.sql.adaptive.enabled") != "true":
+        return most
+    return min(most, max(spark.sparkContext.defaultParallelism, input_bytes(rows) // TASK_BYTES))
+
+
 def use_all_cores(rows: DataFrame, *identity: str, growth: int = 1) -> DataFrame:
     """Spread an input too small to give every core a split, ahead of costly work per row.
 

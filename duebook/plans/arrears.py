@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import months_apart, whole_months
 from duebook.functions.money import whole_cents
+from duebook.operators.sizing import task_count
 from duebook.plans.book import AS_OF, open_book
 from duebook.plans.delinquency import MAX_GAP_DAYS, is_reportable, rate_measures
 from duebook.plans.schedule import GRACE_DAYS, TERM_COLUMNS, schedulable
@@ -54,26 +55,26 @@ def _paid_stretches(loans: DataFrame, payments: DataFrame, booked_on: Column) ->
     """
     booked = (
         payments.where("timestamp_utc IS NOT NULL")
-        .groupBy("loan_id", booked_on.alias("booked_on"))
-        .agg(F.coalesce(F.sum(whole_cents(F.col("amount"))), F.lit(0.0)).alias("cents"))
+        .groupBy("loan_id", booked_on.alias("since"))
+        .agg(F.sum(whole_cents(F.col("amount"))).alias("cents"))
     )
-    in_time = Window.partitionBy("loan_id").orderBy("booked_on")
-    stretches = """stack(2,
-        is_first, CAST(NULL AS DATE), booked_on, 0D,
-        booked_on IS NOT NULL, booked_on, next_booked_on, running_cents
-    ) AS (applies, since, until, paid_cents)"""
+    opening = schedulable(loans.where(is_reportable())).select(
+        "loan_id", F.struct("product_type", *TERM_COLUMNS).alias("terms"), F.expr("0D AS cents")
+    )
+    in_time = Window.partitionBy("loan_id").orderBy("since")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        schedulable(loans.where(is_reportable()))
-        .join(booked, "loan_id", "left")
+        opening.unionByName(booked, allowMissingColumns=True)
+        .repartition(task_count(booked), "loan_id")
         .withColumns(
             {
-                "is_first": F.row_number().over(in_time) == 1,
-                "running_cents": F.sum("cents").over(in_time),
-                "next_booked_on": F.lead("booked_on").over(in_time),
+                "terms": F.first("terms").over(so_far),
+                "paid_cents": F.sum("cents").over(so_far),
+                "until": F.lead("since").over(in_time),
             }
         )
-        .selectExpr("loan_id", "product_type", *TERM_COLUMNS, stretches)
-        .where("applies")
+        .where("terms IS NOT NULL")
+        .select("loan_id", "terms.*", "since", "until", "paid_cents")
     )
 
 

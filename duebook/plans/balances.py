@@ -9,6 +9,7 @@ from duebook.functions.dates import whole_months
 from duebook.functions.money import cents, dollars
 from duebook.operators.rows import nulls_last
 from duebook.operators.sequences import Sequences, sum_before
+from duebook.operators.sizing import task_count
 from duebook.plans.book import AS_OF, open_book
 from duebook.plans.schedule import schedulable
 from duebook.plans.star import payment_date
@@ -38,25 +39,28 @@ def statements(payments: DataFrame) -> DataFrame:
     return ordered.rows.withColumns(totals).drop("rows_before", "cents_before")
 
 
-def _daily_flows(payments: DataFrame) -> DataFrame:
-    """Per loan id, its ``flows``: one ``(day, cents, payments)`` per day with any, in date order.
+def _with_flows(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Give each loan its ``flows``: one ``(day, cents, payments)`` per day with any, in date order.
 
     The array is bounded by the calendar, however many payments the loan has.
     """
-    return (
+    daily = (
         payments.where("timestamp_utc IS NOT NULL AND amount IS NOT NULL")
         .groupBy("loan_id", payment_date().alias("day"))
         .agg(F.sum(cents(F.col("amount"))).alias("cents"), F.expr("count(*) AS payments"))
+        .selectExpr("loan_id", "struct(day, cents, payments) AS flow")
+    )
+    return (
+        loans.selectExpr("loan_id", "struct(*) AS loan")
+        .unionByName(daily, allowMissingColumns=True)
+        .repartition(task_count(daily), "loan_id")
         .groupBy("loan_id")
-        .agg(F.expr("sort_array(collect_list(struct(day, cents, payments))) AS flows"))
+        .agg(F.expr("any_value(loan, true) AS loan"), F.expr("collect_list(flow) AS flows"))
+        .where("loan IS NOT NULL")
+        .selectExpr("loan.*", "sort_array(flows) AS flows")
     )
 
 
-def _with_flows(loans: DataFrame, payments: DataFrame) -> DataFrame:
-    joined = loans.join(_daily_flows(payments), "loan_id", "left")
-    return joined.withColumn("flows", F.expr("coalesce(flows, array())"))
-
-
 def outstanding_balances(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Roll each schedulable loan forward to ``as_of``, with interest and its real payments.
 
@@ -87,10 +91,9 @@ def outstanding_balances(loans: DataFrame, payments: DataFrame, as_of: date = AS
         lambda state: accrue(state, periods, F.lit(0.0)),
     )
     balance = F.col("closing.balance")
+    terms = schedulable(loans).select("loan_id", "principal_amount", "rate", start)
     return (
-        _with_flows(
-            schedulable(loans).where(start <= as_of), payments.where(payment_date() <= as_of)
-        )
+        _with_flows(terms.where(start <= as_of), payments.where(payment_date() <= as_of))
         .withColumn("periods", whole_months(start, F.lit(as_of)))
         .withColumn("closing", closing)
         .select(
@@ -142,7 +145,9 @@ def realized_yields(loans: DataFrame, payments: DataFrame) -> DataFrame:
         datediff(flow.day, origination_date) / {DAYS_PER_YEAR} AS years,
         flow.cents / 100 / principal_amount AS share,
         flow.payments AS payments))"""
-    closed = loans.where("status = 'closed' AND principal_amount > 0")
+    closed = loans.where("status = 'closed' AND principal_amount > 0").select(
+        "loan_id", "principal_amount", "interest_rate", "origination_date"
+    )
     growth = F.col("growth")
     return (
         _with_flows(closed, payments.where("amount > 0"))

@@ -9,7 +9,7 @@ every row, for jobs that also keep a quarantine.
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from duebook.functions.timestamps import parse_instant
 from duebook.operators.copies import keep_first, with_first
 from duebook.operators.rows import Screened, nulls_last, pin
 from duebook.operators.sizing import use_all_cores
+from duebook.session import built_once
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS
 
 BORROWER_COLUMNS = ("credit_score", "employment", "annual_income", "years_employed")
@@ -51,8 +52,7 @@ USUAL_METADATA = (
     rf'(?!.*"(?:source|user_agent)":)(?:, ?{PLAIN_MEMBER})*+\}}\z'
 )
 
-# Conversions are lists of projections, each of which may use the columns of those before it. They
-# are built once per process, because building a Column takes several calls into the JVM.
+# Conversions are lists of projections, each of which may use the columns of those before it.
 Steps = tuple[dict[str, Column], ...]
 
 
@@ -60,7 +60,7 @@ def _apply(rows: DataFrame, steps: Steps) -> DataFrame:
     return reduce(lambda frame, step: frame.withColumns(step), steps, rows)
 
 
-@cache
+@built_once
 def _borrower_steps() -> Steps:
     written, repaired, fields = F.col("borrower_info"), F.col("repaired_json"), F.col("_fields")
     values = {
@@ -94,7 +94,7 @@ def with_borrower(records: DataFrame) -> DataFrame:
     return _apply(records, _borrower_steps())
 
 
-@cache
+@built_once
 def loan_numbers() -> dict[str, Column]:
     """The three numeric loan fields, each null where its text is unreadable."""
     return {
@@ -104,7 +104,7 @@ def loan_numbers() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _loan_steps() -> Steps:
     typed = {
         "_undated": F.col("origination_date").isNull(),
@@ -166,7 +166,7 @@ def payment_preference() -> list[Column]:
     return [*nulls_last("timestamp_raw"), F.col("line_no")]
 
 
-@cache
+@built_once
 def _payment_values() -> dict[str, Column]:
     return {
         "amount_raw": F.col("amount"),
@@ -175,7 +175,7 @@ def _payment_values() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _detail_steps() -> Steps:
     method, metadata = F.col("payment_method"), F.col("metadata")
 

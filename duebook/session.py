@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -15,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their generated code, which stays compiled only while it is cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps oversized blocks visible to adaptive skew handling beyond 2,000 shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a table and its quarantine be written side by side, without sorting the rows apart.
@@ -25,13 +28,27 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    Called without arguments, this returns a running session as it is.
+    """
+    if not (master or settings) and (running := SparkSession.getActiveSession()):
+        return running
     builder = SparkSession.builder.appName("duebook")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def built_once(build: Callable[[], Result]) -> Callable[[], Result]:
+    """Keep a function's Columns for as long as the Spark context whose JVM objects they are.
+
+    Building a Column takes several calls into the JVM, which adds up in every streaming batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once and return their results in order.
 

@@ -103,6 +103,12 @@ class Warehouse:
         ]
         return literal_rows(self.spark, records, HISTORY_SCHEMA).orderBy("committed_at")
 
+    def superseded(self) -> list[str]:
+        """The folders that no current table or job state uses any more."""
+        state = self.folder / "state"
+        logs = [Table(state / job / log) for job in state.names() for log in (state / job).names()]
+        return [path for table in (*self._tables.values(), *logs) for path in table.superseded()]
+
     def register_views(self) -> None:
         """Make every complete table available to ``spark.sql`` under its name."""
         for name in self.table_names():

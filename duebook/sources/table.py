@@ -36,6 +36,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BUCKET_BYTES = 64 << 20
 MOST_BUCKETS = 4096
+MOST_APPENDS = 100
 
 
 @dataclass(frozen=True)
@@ -161,6 +162,15 @@ class Table:
         """Add the rows of one batch to an unpartitioned table."""
         return self.commit(self.draft(rows), replacing=(), batch=batch)
 
+    def compact(self) -> "Table":
+        """Rewrite a table into one folder once appends have given it ``MOST_APPENDS``.
+
+        Its batches still count as loaded afterwards, but can no longer be read one by one.
+        """
+        if len(self.latest().folders.get(WHOLE, ())) < MOST_APPENDS:
+            return self
+        return self.replace(self.read())
+
     def merge(
         self,
         rows: DataFrame,

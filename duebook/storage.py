@@ -69,23 +69,34 @@ class Journal:
         self.folder = folder
         self._known: tuple[int, dict] = (0, {})
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(self._name(number)))
 
     def latest(self) -> tuple[int, dict]:
-        """The number and content of the latest entry; 0 and nothing if there is none."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) if names else 0
+        """The number and content of the latest entry; 0 and nothing if there is none.
+
+        Numbers have no gaps, so a few probes find it without listing a long journal.
+        """
+        number, step = self._known[0], 1
+        while step:
+            if (self.folder / self._name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number != self._known[0]:
-            self._known = (number, json.loads(self.folder.read_text(names[-1])) if names else {})
+            self._known = (number, self._read(number))
         return self._known
 
     def entries(self) -> list[dict]:
-        return [json.loads(self.folder.read_text(name)) for name in self._names()]
+        return [self._read(number) for number in range(1, self.latest()[0] + 1)]
 
     def write(self, number: int, entry: dict) -> None:
-        """Add an entry. This fails if another writer has taken the number."""
-        self.folder.write_text(f"{number:010d}.json", json.dumps(entry))
+        """Add the next entry. This fails if another writer has taken the number."""
+        self.folder.write_text(self._name(number), json.dumps(entry))
         self._known = (number, entry)
 
 
@@ -94,7 +105,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
     return context.getCheckpointDir()

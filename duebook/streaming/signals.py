@@ -142,7 +142,7 @@ class PaymentBursts(FeedJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         log = Table(self.state / "events")
         if not log.has_loaded(batch):
-            log.append(timed_events(rows).withColumn("batch", F.lit(batch)), batch)
+            log.compact().append(timed_events(rows).withColumn("batch", F.lit(batch)), batch)
         events, affected = log.read(), log.read_batch(batch).select("loan_id").distinct()
         with temporary_folder(self.warehouse.spark) as folder:
             slots = materialize(changed_burst_slots(events, affected, batch), folder)

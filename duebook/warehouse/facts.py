@@ -16,7 +16,7 @@ from duebook.sources.replay import Replay
 from duebook.sources.schemas import read_deliveries, read_source
 from duebook.sources.table import Partitioning, Table
 from duebook.storage import Folder
-from duebook.warehouse.changes import ChangeLog
+from duebook.warehouse.changes import ChangeLog, Changes
 from duebook.warehouse.loans import latest_versions, screen_updates, starting_versions
 from duebook.warehouse.publish import publish_facts
 
@@ -46,16 +46,16 @@ def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str)
     last load stopped halfway, it is finished first.
     """
     table = warehouse.table(MONTHLY_FACTS)
-    if table.has_loaded(delivery):
-        return table
     log = ChangeLog(warehouse.state(MONTHLY_FACTS), PAYMENT_COLUMNS)
-    log.record(raw_payments, delivery)
-    loaded = table.latest().batches
-    for batch in log.batches():
-        if batch not in loaded:
-            changes = log.changes(batch)
-            facts = payment_facts(changes.added, warehouse.read("dim_loans"))
-            merge_by_month(table, facts, changes.withdrawn, batch)
+
+    def merge(changes: Changes, batch: str) -> None:
+        facts = payment_facts(changes.added, warehouse.read("dim_loans"))
+        merge_by_month(table, facts, changes.withdrawn, batch)
+
+    if (last := log.latest_batch()) and not table.has_loaded(last):
+        merge(log.changes(last), last)
+    if not table.has_loaded(delivery):
+        merge(log.record(raw_payments, delivery), delivery)
     return table
 
 

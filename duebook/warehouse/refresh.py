@@ -91,12 +91,18 @@ class Run:
         return self.warehouse.table(name).latest().version > self.versions_at_start[name]
 
     def pending(self, wanted: Collection[str]) -> set[str]:
-        """The wanted tables that this run has yet to build, and the missing tables they read."""
+        """The wanted tables that this run has yet to build, and the missing tables they read.
+
+        A wanted table is built again if one of its inputs is about to change.
+        """
         todo = {name for name in wanted if not self.has_built(name)}
         missing = {name for name in INPUTS if not self.warehouse.table(name).exists()}
         for name in reversed(INPUTS):
             if name in todo:
                 todo |= missing.intersection(INPUTS[name])
+        for name, inputs in INPUTS.items():
+            if name in wanted and todo.intersection(inputs):
+                todo.add(name)
         return todo
 
 

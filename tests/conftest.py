@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },
     )

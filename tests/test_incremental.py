@@ -66,6 +66,14 @@ def test_deliveries_merge_in_any_order_and_spare_other_months(spark, lender, ear
     assert table.latest().version == 2
 
 
+def test_a_compacted_log_still_knows_every_preferred_copy(spark, lender, monkeypatch):
+    monkeypatch.setattr("duebook.sources.table.MOST_APPENDS", 2)
+    for name, events in {"one": FIRST[:2], "two": FIRST[2:], "three": SECOND}.items():
+        load_delivery(lender, source(spark, "raw_payments", events), name)
+    assert stored_payments(lender) == FINAL
+    assert sum("/changes/" in path for path in lender.superseded()) == 2
+
+
 def test_a_load_that_stopped_halfway_is_finished_by_the_next(spark, lender, tmp_path):
     with stopping_before_commit("fct_payments_by_month"), pytest.raises(Stopped):
         load_delivery(lender, source(spark, "raw_payments", FIRST), "stopped")

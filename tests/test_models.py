@@ -139,6 +139,7 @@ def test_planted_anomalies_head_the_review_queue(spark, tmp_path):
     months = [date(year, month, 15) for year in (2024, 2025) for month in range(1, 13)]
     planted = [
         payment("amount", "L1", "2025-03-15", amount="10000"),
+        payment("direction", "L1", "2025-03-15", amount="-100"),
         payment("timing", "L1", "2025-03-31"),
         payment("instrument", "L1", "2025-03-15", payment_method=card("9999")),
         payment("source", "L1", "2025-03-15", metadata=None),
@@ -148,8 +149,9 @@ def test_planted_anomalies_head_the_review_queue(spark, tmp_path):
     book = write_book(tmp_path, raw_loans=[loan("L1"), loan("L2")], raw_payments=events)
     queue = local(payment_anomaly_scores(spark, book)).sort_values("review_rank")
     assert list(queue.review_rank) == list(range(1, len(events)))
-    assert list(queue.payment_id[:4]) == list(queue.main_reason[:4])
-    assert queue.anomaly_score[4:].max() < 1
+    assert list(queue.payment_id[:5]) == list(queue.main_reason[:5])
+    assert list(queue.payment_id[queue.needs_review]) == ["amount"]
+    assert queue.anomaly_score[5:].max() < 1
 
 
 @pytest.mark.parametrize("job", MODELS)

@@ -131,7 +131,8 @@ def test_selected_tables_are_built_with_their_missing_inputs_and_then_replaced(
     written = {name: version for name, version in versions(warehouse).items() if version}
     assert written == {"raw_loans": 1, "stg_loans": 1, "dim_customers": 2}
 
-    refresh(spark, sources, warehouse.folder.path)
+    refresh(spark, sources, warehouse.folder.path, resume=True)
+    assert (versions(warehouse)["stg_loans"], versions(warehouse)["dim_customers"]) == (2, 3)
     for name in (*INPUTS, "loan_rejects"):
         assert_same(warehouse.read(name), built.read(name))
     with pytest.raises(ValueError, match="dim_planets"):

@@ -69,6 +69,13 @@ def test_two_writers_cannot_take_the_same_journal_entry(spark, tmp_path):
     assert other.latest() == (1, {"by": "one"})
 
 
+def test_a_new_reader_finds_the_end_of_a_journal_of_any_length(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(1, 20):
+        Journal(folder).write(number, {"number": number})
+        assert Journal(folder).latest() == (number, {"number": number})
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3)).inputFiles()
