@@ -99,7 +99,7 @@ def test_a_late_event_unites_two_bursts(follow):
     assert rows_of(bursts, "event_count", "distinct_payments") == [(3, 2), (3, 3)]
     bursts = follow("payment-bursts", events("10:30", "12:30:00.000001"), crash_at="payment_bursts")
     start, end = datetime(2025, 3, 1, 9, 50), datetime(2025, 3, 1, 12)
-    assert as_tuples(bursts) == [("L1", start, end, 7, 6)]
+    assert as_tuples(bursts.drop("slot")) == [("L1", start, end, 7, 6)]
 
 
 def test_replaying_an_archive_again_counts_nothing_twice(spark, warehouse, tmp_path):
