@@ -61,6 +61,10 @@ def _refresh(options: Namespace) -> None:
         checks=load_suite(options.suite),
     )
     warehouse.read("run_metrics").show(truncate=False)
+    if warehouse.table("check_results").exists():
+        failed = warehouse.read("check_results").where("NOT passed")
+        for check in failed.collect():
+            print(f"{check.severity} {check.table_name}: not true that {check.description}")
 
 
 def _check(options: Namespace) -> int:

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.text import strip
 
-_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 # Patterns for JSON without escapes: a string or null, and any member one object deep at most.
 PLAIN_STRING = r'(?:"[^"\\\x00-\x1f]*+"|null)'
@@ -34,27 +38,32 @@ KIND_PATTERNS = {
 }
 
 
-def _sealed(text: Column, element_type: str) -> tuple[Column, Column]:
-    """Parse ``[text, {"seal": "<hash of text>"}]``, and return it with the hash.
+def _sealed(text: Column, item_type: str) -> tuple[Column, Column]:
+    """Parse ``{"items": [text, {"seal": "<hash of text>"}]}``, and return it with the hash.
 
-    The seal is the second element only if the whole text was consumed as the first.
+    The seal is the second item only if the whole text was consumed as the first. The parser steps
+    over some errors inside an object, but then fills ``_corrupt_record``.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.from_json(wrapped, f"array<{element_type}>", _STANDARD), seal
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"items array<{item_type}>, _corrupt_record string"
+    return F.from_json(wrapped, schema, _STANDARD), seal
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any kind."""
     parsed, seal = _sealed(text, "string")
-    return F.get(parsed, 1).eqNullSafe(F.concat(F.lit('{"seal":"'), seal, F.lit('"}')))
+    return F.get(parsed["items"], 1).eqNullSafe(F.concat(F.lit('{"seal":"'), seal, F.lit('"}')))
 
 
 def _only_object(text: Column, object_type: str) -> Column:
     parsed, seal = _sealed(text, object_type)
+
+    def is_intact(parse: Column) -> Column:
+        return parse["_corrupt_record"].isNull() & (F.get(parse["items"], 1)["seal"] == seal)
+
     # Filtering an array of one lets the result be tested and returned with a single parse.
-    intact = F.filter(F.array(parsed), lambda values: F.get(values, 1)["seal"] == seal)
-    return F.get(F.get(intact, 0), 0)
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 0)
 
 
 def object_members(text: Column) -> Column:

@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
     # Keeps oversized blocks visible to adaptive skew handling beyond 2,000 shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a table and its quarantine be written side by side, without sorting the rows apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.rows import Screened, literal_rows
+from duebook.sources.schemas import TABLE_SCHEMAS
 from duebook.sources.table import Table, store_screened
 from duebook.storage import Folder, scratch_folder
 
@@ -62,7 +63,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._tables = {name: Table(self.folder / layer / name) for name, layer in LAYER_OF.items()}
+        self._tables = {
+            name: Table(self.folder / layer / name, TABLE_SCHEMAS.get(name))
+            for name, layer in LAYER_OF.items()
+        }
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "Warehouse":

@@ -1,4 +1,7 @@
-"""Declared schemas of the source tables. Nothing is ever inferred from the data."""
+"""Declared schemas of the sources, the staged tables and the star schema.
+
+Nothing is ever inferred from the data.
+"""
 
 from collections.abc import Collection, Iterator
 
@@ -48,6 +51,38 @@ SOURCE_SCHEMAS = {
     "payment_json_lines": "line_no BIGINT, line_text STRING",
 }
 
+_BORROWER = "credit_score INT, employment STRING, annual_income DOUBLE, years_employed INT"
+_LOAN = (
+    "loan_id STRING, customer_id STRING, product_type STRING, principal_amount DOUBLE,"
+    " interest_rate DOUBLE, term_months INT, origination_date DATE, origination_channel STRING,"
+    f" status STRING, {_BORROWER}"
+)
+_DETAILS = (
+    "payment_method_type STRING, payment_last_four STRING, payment_bank STRING, source STRING,"
+    " user_agent STRING"
+)
+
+# What readers of the warehouse can rely on. Rows of any other shape are not published.
+TABLE_SCHEMAS = {
+    "stg_loans": _LOAN,
+    "stg_payments": (
+        f"payment_id STRING, loan_id STRING, amount DOUBLE, timestamp_utc TIMESTAMP_NTZ, {_DETAILS}"
+    ),
+    "dim_loans": _LOAN,
+    "dim_customers": f"customer_id STRING, {_BORROWER}",
+    "dim_dates": (
+        "date_key INT, date DATE, year INT, quarter INT, month INT, day INT, day_of_week INT"
+    ),
+    "fct_payments": (
+        "payment_id STRING, loan_id STRING, customer_id STRING, payment_date_key INT,"
+        f" amount DOUBLE, {_DETAILS}, timestamp_utc TIMESTAMP_NTZ"
+    ),
+    "rpt_delinquency": (
+        "product_type STRING, total_loans BIGINT, delinquent_loans BIGINT,"
+        " delinquency_rate_pct DOUBLE"
+    ),
+}
+
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""

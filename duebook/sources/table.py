@@ -96,10 +96,14 @@ class Draft:
 
 
 class Table:
-    """A stored table. It may have any number of readers, but one writer at a time."""
+    """A stored table. It may have any number of readers, but one writer at a time.
 
-    def __init__(self, folder: Folder):
+    With a ``declared_schema``, such as ``id BIGINT, name STRING``, it takes no other rows.
+    """
+
+    def __init__(self, folder: Folder, declared_schema: str | None = None):
         self.folder = folder
+        self.declared_schema = declared_schema
         self._commits = Journal(folder / "_commits")
 
     def latest(self) -> Commit:
@@ -230,7 +234,12 @@ class Table:
         ``batch`` is recorded together with the data, which is what lets a loader skip a batch
         that it gets twice. ``notes`` are stored with the draft's metrics.
         """
-        before = self.latest()
+        before, required = self.latest(), self.declared_schema
+        if before.version and replacing is not None:
+            required = _columns(StructType.fromJson(before.schema))
+        if required and _columns(draft.schema) != required:
+            raise TypeError(f"{self.folder.path} takes {required}; not {_columns(draft.schema)}")
+
         folders = {}
         if replacing is not None:
             folders = {key: paths for key, paths in before.folders.items() if key not in replacing}
@@ -301,6 +310,10 @@ def store_screened(
     return publish(table, good, both.folders.get("true"), {**both.metrics, **counts})
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{column.name} {column.dataType.simpleString().upper()}" for column in schema)
+
+
 def _live(commit: Commit, write: str = "") -> list[str]:
     """The data folders of a version, or only those that one write made."""
     return [path for paths in commit.folders.values() for path in paths if path.startswith(write)]

@@ -42,7 +42,7 @@ METRICS_SCHEMA = (
 
 
 def _builders(
-    warehouse: Warehouse, source_dir: str, strict: bool, general_csv: bool
+    warehouse: Warehouse, sources: Folder, strict: bool, general_csv: bool
 ) -> dict[str, Callable]:
     """For each table, the function that writes it, given its ``INPUTS`` in order."""
 
@@ -56,8 +56,8 @@ def _builders(
         return lambda *inputs: warehouse.table(name).replace(model(*inputs))
 
     return {
-        "raw_loans": lambda: load_loan_file(warehouse, f"{source_dir}/{LOAN_FILE}", general_csv),
-        "raw_payments": lambda: load_payment_file(warehouse, f"{source_dir}/{PAYMENT_FILE}"),
+        "raw_loans": lambda: load_loan_file(warehouse, (sources / LOAN_FILE).path, general_csv),
+        "raw_payments": lambda: load_payment_file(warehouse, (sources / PAYMENT_FILE).path),
         "stg_loans": partial(stage, "stg_loans"),
         "stg_payments": partial(stage, "stg_payments"),
         "dim_loans": modeled("dim_loans", lambda loans: loans),
@@ -129,7 +129,7 @@ def refresh(
     if unknown := set(tables) - set(INPUTS):
         raise ValueError(f"not a table of the refresh: {', '.join(sorted(unknown))}")
     warehouse = Warehouse.at(spark, output_dir)
-    builders = _builders(warehouse, source_dir, strict, general_csv)
+    builders = _builders(warehouse, Folder(spark, source_dir), strict, general_csv)
     todo = Run.open(warehouse, resume).pending(tables)
 
     def build(name: str) -> None:

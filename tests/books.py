@@ -27,6 +27,15 @@ ARROW_TYPES = {
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
+JSON_KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    list: "array",
+    dict: "object",
+    type(None): "null",
+}
 HEADER = ",".join(LOAN_FIELDS)
 
 

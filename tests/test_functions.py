@@ -8,7 +8,7 @@ import json
 import math
 import random
 from collections.abc import Callable, Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -23,7 +23,7 @@ from duebook.functions.money import money_sum, percentage, whole_cents
 from duebook.functions.numbers import parse_integer, parse_money, parse_number
 from duebook.functions.text import fold, is_blank
 from duebook.functions.timestamps import offset_minutes, parse_instant, zone_form
-from tests.books import frame, mutations
+from tests.books import JSON_KINDS, frame, mutations
 
 
 @pytest.fixture
@@ -121,6 +121,17 @@ def test_the_limits_of_a_valid_time(evaluate):
     assert evaluate(parse_instant, cases) == cases
 
 
+def test_a_damaged_time_is_refused_or_read_as_python_reads_it(evaluate):
+    seeds = ["2024-02-29T23:59:59.123-05:30", "2023-12-31 10:00+0100", "2021-10-01T00:10:20+13"]
+    seeds += ["2025-01-31T12:30:45Z", "2022-11-30 01:02:03.5", "2020-01-01T00:00-12:00"]
+    read = evaluate(parse_instant, mutations(seeds, "0123459:+-.TZ ", 20_000))
+    valid = {text: instant for text, instant in read.items() if instant}
+    assert 500 < len(valid) < len(read)
+    for text, instant in valid.items():
+        written = datetime.fromisoformat(text)
+        assert instant == written.replace(tzinfo=None) - (written.utcoffset() or timedelta())
+
+
 def test_folding_strips_all_white_space_and_lowers_all_scripts(evaluate):
     cases = {"AUTO": "auto", "\xa0Boat Loan\t": "boat loan", "ÉPARGNE": "épargne", None: None}
     assert evaluate(fold, cases) == cases
@@ -142,17 +153,6 @@ def test_repair_undoes_the_damage_of_a_csv_cell(evaluate):
     assert evaluate(repair_object, cases) == cases
 
 
-JSON_KINDS = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    list: "array",
-    dict: "object",
-    type(None): "null",
-}
-
-
 def test_json_is_accepted_exactly_when_python_accepts_it(evaluate):
     seeds = ['{"a": "x\\"y", "bb": {"c": [10, null]}, "ddd": -20.5e1}', '{"a": true}', "[1]", '"s"']
     texts = mutations(seeds, "{}[],:\"'\\ 0u\t", 6000) | {"{}{}", "{}],[{}", "{},{}", "null", ""}

@@ -1,4 +1,7 @@
-"""Merges, backfills and repairs: what they change, what they leave, and how they survive a stop."""
+"""Merges, backfills and repairs: what they change, what they leave, and how they survive a stop.
+
+All records, the corrupted ones included, are made up for the tests.
+"""
 
 from datetime import date, datetime
 
@@ -110,7 +113,7 @@ def test_a_repair_fills_only_missing_customers(spark, lender, partitioning):
     events = [payment(f"P{number}", f"L{number}", "2025-03-10") for number in (1, 2, 3)]
     staged = stage_payments(source(spark, "raw_payments", events))
     facts = with_month(payment_facts(staged, lender.read("dim_loans")))
-    table = lender.table("fct_payments").replace(facts, partitioning)
+    table = lender.table("fct_payments_by_month").replace(facts, partitioning)
     newer = source(spark, "raw_loans", [loan(name, customer_id="C2") for name in ("L1", "L2")])
     for orphans_before in (2, 1):
         metrics = repair_orphans(table, newer).latest().metrics

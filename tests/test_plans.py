@@ -58,4 +58,4 @@ def test_roll_rates_reuse_the_partitioning_of_the_snapshots(book, explain):
 def test_a_file_is_parsed_once_and_without_a_shuffle(spark, tmp_path, explain):
     (tmp_path / "payments.jsonl").write_text("{}")
     plan = explain(screen_payment_lines(read_lines(spark, str(tmp_path))).accepted)
-    assert "Exchange" not in plan and plan.count("from_json(ArrayType(MapType") == 1
+    assert "Exchange" not in plan and plan.count("ArrayType(MapType") == 1

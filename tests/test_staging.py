@@ -1,8 +1,11 @@
 """Which raw records are staged, and why the others are not. All records are made up."""
 
 import json
+import math
 from datetime import date, datetime
 
+import numpy as np
+
 from duebook.plans.staging import (
     BORROWER_COLUMNS,
     DETAIL_COLUMNS,
@@ -10,6 +13,7 @@ from duebook.plans.staging import (
     screen_payments,
     stage_loans,
     stage_payments,
+    with_borrower,
     with_payment_details,
 )
 from tests.books import borrower, card, loan, mutations, payment, source
@@ -43,6 +47,45 @@ def test_borrower_values_are_converted_or_left_null(spark):
     assert [row[1:] for row in staged] == list(cases.values())
 
 
+def read_borrower(repaired: str) -> tuple | str:
+    """The four values by Python's own parsers, or the outcome that keeps them from being read."""
+
+    def number(value: object) -> float | None:
+        if isinstance(value, bool):
+            raise ValueError(value)
+        return None if value is None else float(value)
+
+    def integer(value: object) -> int | None:
+        return None if value is None else int(np.int32(round(number(value))))
+
+    try:
+        fields = json.loads(repaired)
+    except ValueError:
+        return "bad_json"
+    score, job, income, years = map(fields.get, BORROWER_COLUMNS)
+    try:
+        values = integer(score), job, number(income), integer(years)
+    except (ValueError, TypeError, OverflowError):
+        return "bad_value"
+    return values if isinstance(job, str | None) and math.isfinite(values[2] or 0) else "bad_value"
+
+
+def test_damaged_borrowers_are_read_as_a_json_parser_reads_their_repair(spark):
+    seeds = [
+        borrower(),
+        '{"employment": "1", "credit_score": "2.5"}',
+        '{"employment": true, "employment": "[]", "annual_income": 1e30}',
+        '{"years_employed": 214748364, "credit_score": [1], "credit_score": null}',
+    ]
+    texts = sorted(mutations(seeds, '{}[]",:\\ 19e.-', 8000))
+    raw = source(spark, "raw_loans", [loan("L", borrower_info=text) for text in texts])
+    read = rows_of(with_borrower(raw), "repaired_json", "borrower_outcome", *BORROWER_COLUMNS)
+    assert {row[1] for row in read} == {"valid", "repaired", "bad_json", "bad_value"}
+    for repaired, outcome, *values in read:
+        found = outcome if outcome.startswith("bad") else tuple(values)
+        assert found == read_borrower(repaired), repaired
+
+
 def test_each_rejected_loan_gets_its_first_fault(spark):
     cases = [
         (loan(None), "missing_id"),

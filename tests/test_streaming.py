@@ -1,4 +1,7 @@
-"""Streaming jobs revise their tables for late events, and count nothing twice after a crash."""
+"""Streaming jobs revise their tables for late events, and count nothing twice after a crash.
+
+All events, the corrupted ones included, are made up for the tests.
+"""
 
 from collections.abc import Callable
 from datetime import date, datetime

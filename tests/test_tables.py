@@ -43,6 +43,14 @@ def test_a_failed_or_uncommitted_write_changes_nothing(spark, table):
     assert Table(table.folder).read().count() == 3
 
 
+def test_rows_of_another_shape_are_not_published(spark, table, warehouse):
+    with pytest.raises(TypeError, match="takes date_key INT"):
+        warehouse.table("dim_dates").replace(spark.range(1))
+    with pytest.raises(TypeError, match="takes id BIGINT; not id INT"):
+        table.replace(spark.range(1)).append(spark.range(1).selectExpr("int(id) AS id"), "next")
+    assert warehouse.table_names() == [] and table.read().count() == 1
+
+
 def test_appended_batches_are_remembered(spark, table):
     table.append(spark.range(2), "first").append(spark.range(2, 3), "second")
     reopened = Table(table.folder)
