@@ -122,6 +122,16 @@ def test_a_repair_fills_only_missing_customers(spark, lender, partitioning):
         assert owners == [("P1", "C1"), ("P2", "C2"), ("P3", None)]
 
 
+def test_a_late_loan_adopts_its_loaded_payments_from_the_command_line(lender, tmp_path):
+    write_source(tmp_path / "payments" / "1.parquet", "raw_payments", SECOND[:1])
+    write_source(tmp_path / "loans" / "1.parquet", "loan_updates", [update(1, 1, "L2")])
+    main(["load", str(tmp_path / "payments"), lender.folder.path])
+    main(["update-loans", str(tmp_path / "loans"), lender.folder.path])
+    assert stored_payments(lender) == [("moves", None, date(2025, 2, 1))]
+    assert main(["repair", lender.folder.path, "--table", "fct_payments_by_month"]) == 0
+    assert stored_payments(lender) == [("moves", "C1", date(2025, 2, 1))]
+
+
 def test_a_bucketed_loan_merge_survives_a_stop_and_ignores_stale_versions(
     spark, lender, tmp_path, monkeypatch
 ):

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from duebook.cli import FEED_JOBS, main
 from duebook.plans.staging import stage_loans
+from duebook.streaming.feeds import table_feed
+from duebook.streaming.signals import PaymentBursts
 from duebook.streaming.totals import stream_quality_monitor
 from tests.books import json_line, loan, payment, source, update, write_book, write_source
 from tests.compare import as_tuples, rows_of
@@ -105,6 +107,21 @@ def test_a_late_event_unites_two_bursts(follow):
     assert as_tuples(bursts.drop("slot")) == [("L1", start, end, 7, 6)]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = PaymentBursts(warehouse).start(table_feed(spark, str(landing)), every="1 second")
+    try:
+        for number in (1, 2):
+            events = [payment("P1", "L1", "2025-03-01")] * 3
+            write_source(tmp_path / "upload.parquet", "raw_payments", events)
+            (tmp_path / "upload.parquet").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert rows_of(warehouse.read("payment_bursts"), "event_count") == [(3 * number,)]
+    finally:
+        query.stop()
+
+
 def test_replaying_an_archive_again_counts_nothing_twice(spark, warehouse, tmp_path):
     book = write_book(tmp_path / "book", raw_payments=[payment("P1", "L1", "2025-03-01")])
     for _ in range(2):
