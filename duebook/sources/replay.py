@@ -79,7 +79,13 @@ class Replay:
     def of_payments(
         cls, raw_payments: DataFrame, folder: Folder, deliveries: int = DELIVERIES
     ) -> "Replay":
-        """Parquet deliveries of raw payments, cut by the day on which they were received."""
+        """Parquet deliveries of raw payments, cut by the day on which they were received.
+
+        Deliveries carry plain line numbers, so rows that were loaded from files are renumbered.
+        """
+        if dict(raw_payments.dtypes)["line_no"] != "bigint":
+            in_file_order = raw_payments.orderBy("line_no")
+            raw_payments = in_file_order.withColumn("line_no", F.monotonically_increasing_id())
         day = F.unix_date(F.to_date("received_at"))
         return cls(folder, deliveries, partial(_write_rows, raw_payments, day))
 

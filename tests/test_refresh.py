@@ -198,6 +198,13 @@ def test_jobs_read_a_refreshed_warehouse(spark, built):
     ]
 
 
+def test_incremental_jobs_catch_up_from_a_refreshed_warehouse(spark, built):
+    monthly = JOBS["fct_payments_incremental"](spark, built.folder.path)
+    assert_same(monthly.drop("payment_month"), built.read("fct_payments"))
+    flags = JOBS["stream_delinquency_flags"](spark, built.folder.path)
+    assert rows_of(flags, "loan_id", "max_gap_days") == [("L1", 61), ("L2", 60)]
+
+
 def test_the_command_line_refreshes_checks_and_queries(spark, sources, tmp_path, capsys):
     folder, saved = str(tmp_path / "warehouse"), str(tmp_path / "saved")
     assert main(["check", folder]) == 1
