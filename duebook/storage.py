@@ -30,6 +30,11 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -55,10 +60,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small new file that appears whole or not at all."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
         with closing(self._files.create(pending._location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         pending.move_to(self / name)
 
 
