@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import pack, text_of, unpack
-from duebook.llm.selection import keep_identities, row_identity, sieve
+from duebook.llm.selection import keep_identities, row_identity
 from duebook.operators.lookup import lookup
 from duebook.operators.rows import nulls_last, pin
+from duebook.operators.sieve import sieve
 from duebook.storage import materialize
 
 PREFIX_CHARS = 64
@@ -35,8 +36,7 @@ def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     suspects = materialize(_shared(lookup(outlines, lengths, ["length"], "left_semi"), *OUTLINE))
     marked = lookup(outlines, suspects.withColumn("suspect", F.lit(True)), OUTLINE)
 
-    wanted = marked.where("suspect").select(F.xxhash64("id"))
-    fetched = _outlined(sieve(docs, F.xxhash64(doc_id), wanted), doc_id, text)
+    fetched = _outlined(sieve(docs, [doc_id], marked.where("suspect").select("id")), doc_id, text)
     hashed = fetched.withColumn("digest", F.unhex(F.sha2("normal", 256))).drop("normal")
     survivors = lookup(hashed, suspects, OUTLINE, "left_semi", key_source=outlines)
     groups = _with_keepers(survivors)

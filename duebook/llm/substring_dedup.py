@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from duebook.llm.anchors import cut_pieces
 from duebook.llm.arrays import flat_bytes, ranges, runs
 from duebook.llm.columns import TEXT_KEY, pack, text_key, unpack
-from duebook.llm.selection import sieve
 from duebook.llm.suffix_sort import sort_suffixes
 from duebook.llm.tasks import SLICE_LENGTH, map_batches, slices, whole_groups, with_computed
 from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
+from duebook.operators.sieve import sieve
 from duebook.storage import materialize
 
 MIN_BYTES = 200
@@ -160,7 +160,7 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame
     requests = distinct.groupBy(*(f"source.{name}" for name in TEXT_KEY)).agg(
         F.collect_list(request).alias("requests")
     )
-    likely = sieve(texts, F.col("high"), distinct.select("source.high"))
+    likely = sieve(texts, ["high"], distinct.select("source.high"))
     holders = keep_first(likely, TEXT_KEY, [F.lit(0)]).join(requests.hint("merge"), list(TEXT_KEY))
     schema = "anchor BIGINT, piece BIGINT, bytes BINARY, has_copy BOOLEAN"
     return map_batches(holders.select("bytes", "requests"), partial(_fetch, window), schema)
