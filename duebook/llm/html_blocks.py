@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from html.parser import HTMLParser
+from html import unescape
 from itertools import takewhile
 from operator import attrgetter
 
@@ -30,8 +30,8 @@ IMPLIED_ENDS = {
 
 # Markup that is never part of an article: by tag, by ARIA role, and by a word of its class or id.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg template "
+    "video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
@@ -49,6 +49,16 @@ ARTICLE_NAMES = frozenset(
     "story story-body".split()
 )
 
+# Comments, elements whose content is no markup, tags, and declarations. Each runs to the end of the
+# page if it is never closed, so no page is scanned twice.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?![^\s/>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as has-sidebar or tag-social describes an element, and does not say what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:category|has|no|tag|with)-\S*")
 _LETTERS = re.compile("[a-z]+")
@@ -90,9 +100,10 @@ class Block:
     place: Place
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the tags and texts of one page, and gathers its ``blocks``."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open = [Place()]
         self._open_tags = Counter()
@@ -103,7 +114,7 @@ class _BlockReader(HTMLParser):
         self._after_break = False
         self._seen_title = False
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br" and not self._after_break:
             self._texts.append(" ")
             self._after_break = True
@@ -112,18 +123,18 @@ class _BlockReader(HTMLParser):
         elif tag in TEXT_TAGS or tag in CONTAINER_TAGS:
             self.end_block()
             while (inner := self._open[-1].block_tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+                self.close(inner)
         elif tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
         if tag not in EMPTY_TAGS:
-            self._open.append(self._enter(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._enter(tag, attributes))
             self._open_tags[tag] += 1
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> Place:
         self._elements += 1
         place = replace(self._open[-1], tag=tag)
-        role = attributes.get("role", "").lower()
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")).lower()
+        role = attributes.get("role", "")
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop"))
         words = _LETTERS.findall(_DESCRIPTIVE_CLASS.sub("", names))
         hidden = "hidden" in attributes
         hidden |= "display:none" in attributes.get("style", "").replace(" ", "")
@@ -154,7 +165,7 @@ class _BlockReader(HTMLParser):
         for wrapper in (place, *takewhile(attrgetter("suspect"), reversed(self._open))):
             wrapper.suspect = False
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in TEXT_TAGS or tag in CONTAINER_TAGS:
             self.end_block()
         if self._open_tags[tag]:
@@ -163,9 +174,9 @@ class _BlockReader(HTMLParser):
                 closed = self._open.pop().tag
                 self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         place = self._open[-1]
-        if place.is_shown:
+        if data and place.is_shown:
             self._texts.append(data)
             if not data.isspace():
                 self._place, self._after_break = self._place or place, False
@@ -183,8 +194,16 @@ def read_blocks(html: str) -> list[Block]:
 
     One line break counts as a space, and two in a row end a block.
     """
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
+    reader, read_to = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(unescape(html[read_to : markup.start()]))
+        read_to, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+        if tag and not markup["end"]:
+            pairs = _ATTRIBUTE.findall(rest.lower())
+            reader.open(tag, {name: value.strip("\"'") for name, value in pairs})
+        if tag and (markup["end"] or rest[-2:] in ("/", " /", '"/', "'/")):
+            reader.close(tag)
+    reader.add_text(unescape(html[read_to:]))
     reader.end_block()
     return reader.blocks
