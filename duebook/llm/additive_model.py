@@ -33,21 +33,37 @@ def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     return halfway[np.diff(first_bin) > 0]
 
 
+def _gain(pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """How much a leaf with these sums of the loss's derivatives lowers the loss."""
+    return pull**2 / (curvature + LEAF_PENALTY)
+
+
+def _corner_sums(histogram: np.ndarray) -> list[np.ndarray]:
+    """For every choice of one cut per axis, the sums over the halves or quadrants that it makes.
+
+    The last cut of an axis lies beyond its last bin, and so stands for leaving it whole.
+    """
+    corners = [histogram]
+    for axis in range(histogram.ndim):
+        before = [corner.cumsum(axis) for corner in corners]
+        corners = [*before, *(part.take([-1], axis) - part for part in before)]
+    return corners
+
+
 def _tree(pull: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
-    """The Newton step of a greedy tree in every cell of a histogram of the loss's derivatives."""
-    total_pull, total_curvature = pull.sum(), curvature.sum()
-    best_gain, best_cut = total_pull**2 / (total_curvature + LEAF_PENALTY), None
-    for axis in range(pull.ndim if depth else 0):
-        others = tuple(other for other in range(pull.ndim) if other != axis)
-        left_pull, left_curvature = (np.cumsum(part.sum(others))[:-1] for part in (pull, curvature))
-        gains = left_pull**2 / (left_curvature + LEAF_PENALTY)
-        gains += (total_pull - left_pull) ** 2 / (total_curvature - left_curvature + LEAF_PENALTY)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(pull.shape, total_pull / (total_curvature + LEAF_PENALTY))
-    sides = zip(np.split(pull, *best_cut), np.split(curvature, *best_cut))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis=best_cut[1])
+    """The Newton step of a shallow tree in every cell of a histogram of the loss's derivatives.
+
+    The cuts of a pair are chosen together, since an interaction may show in neither feature alone.
+    """
+    if depth:
+        gains = sum(map(_gain, _corner_sums(pull), _corner_sums(curvature)))
+        best = np.unravel_index(gains.argmax(), gains.shape)
+        cuts = [([at + 1], axis) for axis, at in enumerate(best) if at + 1 < pull.shape[axis]]
+        if cuts:
+            places, axis = cuts[depth % len(cuts)]
+            sides = zip(np.split(pull, places, axis), np.split(curvature, places, axis))
+            return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
+    return np.full(pull.shape, pull.sum() / (curvature.sum() + LEAF_PENALTY))
 
 
 @dataclass(frozen=True)
