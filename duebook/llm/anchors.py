@@ -1,8 +1,8 @@
 """Cutting texts into pieces such that equal windows always get the same anchor.
 
 A window's anchor is the stretch of it that begins where a hash of eight bytes is smallest: its
-minimizer (Roberts et al., 2004). It depends on the window's bytes alone. Neighbouring windows mostly
-share their anchor, and a piece is such a run of windows.
+minimizer (Roberts et al., 2004). It depends on the window's bytes alone. Neighbouring windows
+mostly share their anchor, and a piece is such a run of windows.
 """
 
 from collections.abc import Iterator

@@ -157,10 +157,8 @@ def _cutoffs(draws: DataFrame, sources: DataFrame) -> DataFrame:
     budgets = sources.where("budget > 0").select("source", "documents", "budget")
     band = F.floor(F.ln("key") * F.sqrt("documents"))
     banded = lookup(draws, budgets, ["source"], "inner").withColumn("band", band)
-    last_bands = _with_size_before(banded, "band").where("before < budget")
-    last_bands = materialize(
-        last_bands.groupBy("source").agg(F.max("band").alias("band"), F.max("before").alias("spent"))
-    )
+    begun = _with_size_before(banded, "band").where("before < budget").groupBy("source")
+    last_bands = materialize(begun.agg(F.max("band").alias("band"), F.max("before").alias("spent")))
     considered = lookup(banded, last_bands, ["source", "band"], "inner")
     in_order = _with_size_before(considered.withColumn("budget", F.expr("budget - spent")), "key")
     return in_order.groupBy("source").agg(

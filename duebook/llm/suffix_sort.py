@@ -106,7 +106,8 @@ def _blind_sort(
             children = node.children
             node = children.get(text[suffix + node.offset]) or next(iter(children.values()))
         nearest = node[0]
-        own, other = text[suffix + shared : suffix + depth], text[nearest + shared : nearest + depth]
+        own = text[suffix + shared : suffix + depth]
+        other = text[nearest + shared : nearest + depth]
         if own == other:
             node.append(suffix)
             continue
