@@ -37,33 +37,46 @@ KIND_PATTERNS = {
     "array": r"\[\]",
 }
 
+# Finds every number with more digits, or a larger exponent, than a double is sure to keep.
+_FRAGILE_NUMBER = r"[0-9](?:[0-9.]{15}|[eE][-+]?[0-9]{3})"
+# Everything up to the next number outside a string, and that number unless it is used as a key.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?!\s*+:)"
+)
 
-def _sealed(text: Column, item_type: str) -> tuple[Column, Column]:
-    """Parse ``{"items": [text, {"seal": "<hash of text>"}]}``, and return it with the hash.
 
-    The seal is the second item only if the whole text was consumed as the first. The parser steps
-    over some errors inside an object, but then fills ``_corrupt_record``.
+def _sealed(text: Column, value_type: str) -> Column:
+    """An array of the text's value between two seals, or null unless it is exactly one value.
+
+    What is parsed is ``{"items": [seal, text, seal]}``, where a seal holds a hash of the text. The
+    text cannot forge one, so both are in their places only if it neither left the array nor added
+    to it. The parser steps over some errors inside an object, but then fills ``_corrupt_record``.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    schema = f"items array<{item_type}>, _corrupt_record string"
-    return F.from_json(wrapped, schema, _STANDARD), seal
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"items array<{value_type}>, _corrupt_record string", _STANDARD)
+
+    def is_seal(item: Column) -> Column:
+        return item == seal if value_type == "string" else item["seal"] == digest
+
+    def is_intact(parse: Column) -> Column:
+        items = parse["items"]
+        sealed = (F.size(items) == 3) & is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
+        return parse["_corrupt_record"].isNull() & sealed
+
+    # Filtering an array of one lets the result be tested and returned with a single parse.
+    return F.get(F.filter(F.array(parsed), is_intact), 0)["items"]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any kind."""
-    parsed, seal = _sealed(text, "string")
-    return F.get(parsed["items"], 1).eqNullSafe(F.concat(F.lit('{"seal":"'), seal, F.lit('"}')))
+    return _sealed(text, "string").isNotNull()
 
 
 def _only_object(text: Column, object_type: str) -> Column:
-    parsed, seal = _sealed(text, object_type)
-
-    def is_intact(parse: Column) -> Column:
-        return parse["_corrupt_record"].isNull() & (F.get(parse["items"], 1)["seal"] == seal)
-
-    # Filtering an array of one lets the result be tested and returned with a single parse.
-    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 0)
+    return F.get(_sealed(text, object_type), 1)
 
 
 def object_members(text: Column) -> Column:
@@ -76,6 +89,27 @@ def object_fields(text: Column, keys: Sequence[str]) -> Column:
     return _only_object(text, f"struct<{', '.join(f'{key} string' for key in (*keys, 'seal'))}>")
 
 
+def number_mark(text: Column) -> Column:
+    """Null if parsing keeps the value of every number in the text; else a mark that it lacks.
+
+    The parser writes numbers back as doubles. ``quote_numbers`` hides them from it as marked
+    strings, and ``unquote_numbers`` brings them back as they were written.
+    """
+    return F.when(text.rlike(_FRAGILE_NUMBER), F.hex(F.xxhash64(text)))
+
+
+def quote_numbers(text: Column, mark: Column) -> Column:
+    """The text with each number as a marked string. It is valid JSON exactly if the text is."""
+    quoted = F.concat(F.lit('$1"<'), mark, F.lit(" $2 "), mark, F.lit('>"'))
+    return F.when(mark.isNull(), text).otherwise(F.regexp_replace(text, _NEXT_NUMBER, quoted))
+
+
+def unquote_numbers(member: Column, mark: Column) -> Column:
+    """A member of a text that went through ``quote_numbers``, as the source had it."""
+    marks = F.concat(F.lit('"?<'), mark, F.lit(" | "), mark, F.lit('>"?'))
+    return F.when(mark.isNull(), member).otherwise(F.regexp_replace(member, marks, ""))
+
+
 def plain_string(text: Column, key: str) -> Column:
     """Cut out the ``PLAIN_STRING`` under a key that occurs once in a valid text without escapes.
 
