@@ -1,8 +1,10 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from duebook.operators.sizing import input_bytes, shuffle_partitions
 SMALLEST_HOT_SHARE = 1e-4
 # A key that is only just hot gets this much stored data into the sample: some thousand rows.
 SAMPLED_BYTES_PER_HOT_KEY = 64 << 10
+# A hot key is scattered into pieces of which about this many would fill a shuffle partition.
+PIECES_PER_PARTITION = 4
 
 SKETCH_GROUPS = 256
 
@@ -52,13 +56,12 @@ def frequent_keys(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
 class HotKeys:
     """The keys, null included, that fill more than half a shuffle partition on their own.
 
-    They are held as hashes. A key that merely shares a hot key's hash is treated as hot too, which
-    costs a little and changes no result.
+    They are held as hashes, listed under the number of ways in which their rows are scattered. A
+    key that merely shares a hot key's hash is treated as hot too, which changes no result.
     """
 
     keys: Sequence[str]
-    hashes: list[int]
-    ways: int
+    hashes_by_ways: dict[int, list[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -66,29 +69,38 @@ class HotKeys:
 
         The sample decides only how rows are spread over tasks, never what the result is.
         """
-        ways = shuffle_partitions(rows)
-        hot_share = max(0.5 / ways, SMALLEST_HOT_SHARE)
+        partitions = shuffle_partitions(rows)
+        hot_share = max(0.5 / partitions, SMALLEST_HOT_SHARE)
         fraction = min(SAMPLED_BYTES_PER_HOT_KEY / hot_share / max(input_bytes(rows), 1), 1.0)
         sample = rows.select(*keys).sample(fraction, seed=0)
-        frequent = frequent_keys(sample, F.xxhash64(*keys), hot_share)
-        return cls(keys, [row.key for row in frequent.collect()], ways)
+        hashes_by_ways = defaultdict(list)
+        for key, count, total in frequent_keys(sample, F.xxhash64(*keys), hot_share).collect():
+            pieces = math.ceil(PIECES_PER_PARTITION * partitions * count / total)
+            hashes_by_ways[min(1 << (pieces - 1).bit_length(), partitions)].append(key)
+        return cls(keys, dict(hashes_by_ways))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_ways)
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(self.hashes)
+        return F.xxhash64(*self.keys).isin([*chain(*self.hashes_by_ways.values())])
+
+    @property
+    def _ways(self) -> Column:
+        hashed = F.xxhash64(*self.keys)
+        tiers = (F.when(hashed.isin(own), ways) for ways, own in self.hashes_by_ways.items())
+        return F.coalesce(*tiers, F.lit(1))
 
     @property
     def salt(self) -> Column:
-        """Scatters the rows of hot keys, and is 0 for all others.
+        """Scatters the rows of a hot key in proportion to their number, and is 0 for all others.
 
         It comes from the input partition, which a retried task reproduces whatever its row order.
         """
-        return F.when(self.is_hot, F.spark_partition_id() % self.ways).otherwise(0)
+        return F.spark_partition_id() % self._ways
 
     @property
     def all_salts(self) -> Column:
         """An array of every ``salt`` that rows with this key can get."""
-        return F.sequence(F.lit(0), F.when(self.is_hot, self.ways - 1).otherwise(0))
+        return F.sequence(F.lit(0), self._ways - 1)

@@ -7,6 +7,7 @@ from duebook.functions.dates import month_start
 from duebook.functions.money import money_sum
 from duebook.functions.text import fold, is_filled
 from duebook.operators.copies import keep_first
+from duebook.operators.hot_keys import HotKeys
 from duebook.operators.lookup import lookup
 from duebook.plans.book import open_book
 from duebook.plans.staging import (
@@ -131,13 +132,16 @@ def restatements(raw_payments: DataFrame) -> DataFrame:
     """Each month's staged payments as they stood when the month closed, and as they stand now.
 
     A month gains payments that arrive late, and loses those displaced by a preferred copy. Only
-    the best copy per id and month of arrival can ever count, which bounds the window per id.
+    the best copy per id and month of arrival can ever count, which bounds the window of a hot id.
     """
     order = payment_preference()
     arrivals = raw_payments.withColumn("arrived_in", month_start(F.col("received_at")))
     copies = Window.partitionBy("payment_id").orderBy(*order)
     displaced_in = F.min("arrived_in").over(copies.rowsBetween(Window.unboundedPreceding, -1))
-    contenders = keep_first(arrivals, ["payment_id", "arrived_in"], order)
+    contenders = arrivals
+    if hot := HotKeys.of(arrivals, ["payment_id"]):
+        best_per_month = keep_first(arrivals.where(hot.is_hot), ["payment_id", "arrived_in"], order)
+        contenders = arrivals.where(~hot.is_hot).union(best_per_month)
     counted = {
         "closing": "arrived_in <= month_start AND (displaced_in <= month_start) IS NOT TRUE",
         "final": "displaced_in IS NULL",

@@ -12,7 +12,9 @@ from duebook.operators.components import connected_components
 from duebook.operators.copies import keep_first, with_first
 from duebook.operators.hot_keys import HotKeys, frequent_keys
 from duebook.operators.lookup import lookup
+from duebook.operators.ranking import with_rank
 from duebook.operators.sequences import Sequences, max_before, min_after, sum_before
+from duebook.operators.sieve import sieve
 from tests.books import frame
 from tests.compare import as_tuples, assert_same, rows_of
 
@@ -88,6 +90,24 @@ def test_no_key_is_hot_in_even_or_empty_rows(wide):
     assert not HotKeys.of(wide.range(0), ["id"])
 
 
+def test_a_key_is_scattered_in_proportion_to_its_rows(wide):
+    rows = wide.range(ROWS).selectExpr("if(id % 3 = 0, -1, if(id % 30 = 1, -2, id)) AS key")
+    salts = F.size(HotKeys.of(rows, ["key"]).all_salts)
+    keys = wide.range(-2, 1).toDF("key")
+    assert as_tuples(keys.select("key", salts)) == [(-2, 4), (-1, 24), (0, 1)]
+
+
+def test_ranks_run_on_across_partitions(skewed):
+    ranked = with_rank(skewed, [F.desc("place")], "rank")
+    assert rows_of(ranked, "rank", "place") == [(rank, ROWS - rank) for rank in range(1, ROWS + 1)]
+
+
+def test_a_sieve_keeps_every_wanted_key_and_few_others(wide, skewed):
+    wanted = wide.range(0, 1000, 50).selectExpr("nullif(id, 0) AS wanted")
+    exact = skewed.join(wanted, F.expr("key <=> wanted"), "left_semi")
+    assert_same(sieve(skewed, ["key"], wanted), exact)
+
+
 def test_running_aggregates_cross_slices_of_a_hot_key(skewed):
     place = F.col("place")
     ordered = Sequences.of(skewed, ["key"], [place]).with_running(
