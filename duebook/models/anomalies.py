@@ -1,18 +1,21 @@
 """Payments that depart from their own loan's habits.
 
-Each loan's habits are learned from its own payments. A payment then gets five *surprises*, each
-the logarithm of how much less likely it is than a typical payment on that loan:
+Each loan's habits are learned from its own payments. A payment's *departure* in each aspect is the
+logarithm of how much less likely it is than a typical payment on that loan:
 
-amount
-    Its size's distance from the loan's median, in units of the loan's usual spread, under
-    Student's t with two degrees of freedom. Quartiles are not moved by the outliers being sought.
+amount, spacing
+    How far its size, and the days since the loan's previous charge, are from the loan's median, in
+    units of the loan's usual spread, under Student's t with two degrees of freedom. Quartiles are
+    not moved by the outliers being sought.
 timing
     Its distance from the loan's usual day of the month, weighted by how regular the loan is.
 direction, instrument, source
     How much rarer they are on this loan than its favourite. Direction tells a reversal from a
-    charge, so a routine reversal of the usual amount ranks below a charge that is far too large.
+    charge.
 
-A pooled account with no habits, or a loan with one payment, surprises with nothing.
+Departures of different aspects cannot be compared. Each is therefore turned into a *surprise*: the
+logarithm of how rare so large a departure is in the whole book. A pooled account with no habits,
+or a loan with one payment, surprises with nothing.
 """
 
 import math
@@ -21,121 +24,164 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.lookup import lookup
+from duebook.operators.ranking import with_rank
 from duebook.operators.rows import nulls_last
-from duebook.operators.sequences import Sequences, sum_before
 from duebook.plans.book import open_book
 from duebook.plans.staging import INSTRUMENT_COLUMNS
+from duebook.plans.star import payment_date
 from duebook.storage import materialize
 
-# A payment this many times less likely than a typical one should be looked at.
-REVIEW_ODDS = 10_000
+# A payment should be looked at if it is as unusual as one in this many.
+REVIEW_ODDS = 1000
 
-# No loan counts as steadier than about 5 percent in amount and two days in timing.
+# No loan counts as steadier than about 5 percent in amount, 10 in spacing and two days in timing.
 SMALLEST_AMOUNT_SPREAD = 0.05
+SMALLEST_SPACING_SPREAD = 0.1
 SMALLEST_PHASE_VARIANCE = 0.15
-
-# Instruments and sources are hashed to this many codes, which bounds the habits of one loan.
-INSTRUMENT_CODES = 1024
-SOURCE_CODES = 256
+# Departures are compared in steps of a tenth, and those below 1 are none.
+STEPS_PER_UNIT = 10
 
 HABITS = ("direction", "instrument", "source")
-ASPECTS = ("amount", "timing", *HABITS)
+ASPECTS = ("amount", "spacing", "timing", *HABITS)
+SHOWN_COLUMNS = ("payment_id", "loan_id", "product_type", "timestamp_utc", "amount")
 
 
 def _describe(payments: DataFrame) -> DataFrame:
     """Place each payment on the scales on which habits are learned.
 
     ``size`` is logarithmic in steps of one percent, so a loan's exact quartiles need only a small
-    histogram.
+    histogram. As JSON, a missing instrument or source is a value like any other.
     """
+    is_reversal = F.expr("(amount < 0) IS TRUE")
     return payments.select(
-        "payment_id",
-        "loan_id",
-        "product_type",
-        "timestamp_utc",
-        "amount",
+        *SHOWN_COLUMNS,
         F.expr("rint(log1p(abs(amount)) * 100) / 100 AS size"),
-        F.expr("(amount < 0) IS TRUE AS direction"),
         F.expr("2 * pi() * day(timestamp_utc) / 31 AS phase"),
-        F.pmod(F.xxhash64(*INSTRUMENT_COLUMNS), INSTRUMENT_CODES).alias("instrument"),
-        F.pmod(F.xxhash64("source"), SOURCE_CODES).alias("source"),
+        F.when(~is_reversal, payment_date()).alias("charged_on"),
+        is_reversal.alias("direction"),
+        F.to_json(F.array(*INSTRUMENT_COLUMNS)).alias("instrument"),
+        F.to_json(F.array("source")).alias("source"),
     )
 
 
+def _in_time() -> Column:
+    return F.struct("timestamp_utc", *nulls_last("payment_id"))
+
+
+def _charge_days(described: DataFrame) -> DataFrame:
+    """Per loan and day: its ``first_charge``, the ``pause`` before it, and the loan's usual pauses.
+
+    A pause is logarithmic in days. Further charges of the same day have none.
+    """
+    by_day = Window.partitionBy("loan_id").orderBy("charged_on")
+    days = (
+        described.dropna(subset=["loan_id", "charged_on"])
+        .groupBy("loan_id", "charged_on")
+        .agg(F.min(_in_time()).alias("first_charge"), F.expr("count(*) - 1 AS further"))
+        .withColumn("pause", F.log1p(F.datediff("charged_on", F.lag("charged_on").over(by_day))))
+    )
+    usual = (
+        days.selectExpr("loan_id", "stack(2, pause, 1L, 0D, further) AS (pause, charges)")
+        .groupBy("loan_id")
+        .agg(F.expr("percentile(pause, array(0.25D, 0.5D, 0.75D), charges) AS usual_pauses"))
+    )
+    return days.drop("further").join(usual, "loan_id")
+
+
 def _habits(described: DataFrame) -> DataFrame:
-    """Per loan and combination of ``HABITS``: their rarities, and its usual size and day."""
+    """Per loan and combination of ``HABITS``: their uses, and its usual size and day."""
     usual = described.groupBy("loan_id").agg(
-        F.expr("percentile(size, array(0.25D, 0.5D, 0.75D)) AS quartiles"),
+        F.expr("percentile(size, array(0.25D, 0.5D, 0.75D)) AS usual_sizes"),
         F.expr("atan2(avg(sin(phase)), avg(cos(phase))) AS usual_phase"),
         F.expr("hypot(avg(sin(phase)), avg(cos(phase))) AS regularity"),
     )
-    loan = Window.partitionBy("loan_id")
-    uses = {name: F.sum("count").over(Window.partitionBy("loan_id", name)) for name in HABITS}
-    rarities = (
-        F.log(F.max(f"{name}_uses").over(loan) / F.col(f"{name}_uses")).alias(f"{name}_rarity")
-        for name in HABITS
-    )
-    return (
-        described.groupBy("loan_id", *HABITS)
-        .count()
-        .repartition("loan_id")
-        .withColumns({f"{name}_uses": count for name, count in uses.items()})
-        .select("loan_id", *HABITS, *rarities)
-        .join(usual, "loan_id")
-    )
+    combinations = habits = materialize(described.groupBy("loan_id", *HABITS).count())
+    for name in HABITS:
+        uses = combinations.groupBy("loan_id", name).agg(F.expr(f"sum(count) AS {name}_uses"))
+        favourite = uses.groupBy("loan_id").agg(F.expr(f"max({name}_uses) AS {name}_most"))
+        habits = lookup(habits, uses, ["loan_id", name], "inner", key_source=combinations)
+        usual = usual.join(favourite, "loan_id")
+    return lookup(habits, usual, ["loan_id"], "inner", key_source=combinations)
 
 
-def _surprises() -> dict[str, Column]:
-    spread = f"greatest((quartiles[2] - quartiles[0]) / 2, {SMALLEST_AMOUNT_SPREAD}D)"
+def _departures() -> dict[str, Column]:
+    """Each aspect's departure as a whole number of steps."""
+
+    def distance(value: Column, quartiles: Column, smallest_spread: float) -> Column:
+        spread = F.greatest((quartiles[2] - quartiles[0]) / 2, F.lit(smallest_spread))
+        return 1.5 * F.log1p(((value - quartiles[1]) / spread) ** 2 / 2)
+
+    pause = F.when(_in_time() == F.col("first_charge"), F.col("pause")).otherwise(0.0)
     concentration = f"2 * regularity / greatest(1 - pow(regularity, 2), {SMALLEST_PHASE_VARIANCE}D)"
-    surprises = {
-        "amount": f"1.5D * log1p(pow((size - quartiles[1]) / {spread}, 2) / 2)",
-        "timing": f"log1p(pow({concentration}, 2) * (1 - cos(phase - usual_phase)) / 2)",
-        **{name: f"{name}_rarity" for name in HABITS},
+    departures = {
+        "amount": distance(F.col("size"), F.col("usual_sizes"), SMALLEST_AMOUNT_SPREAD),
+        "spacing": distance(pause, F.col("usual_pauses"), SMALLEST_SPACING_SPREAD),
+        "timing": F.expr(f"log1p(pow({concentration}, 2) * (1 - cos(phase - usual_phase)) / 2)"),
+        **{name: F.expr(f"ln({name}_most / {name}_uses)") for name in HABITS},
     }
     return {
-        f"{aspect}_surprise": F.expr(f"rint(zeroifnull({surprise}) * 1000) / 1000")
-        for aspect, surprise in surprises.items()
+        aspect: F.when(value >= 1, F.floor(value * STEPS_PER_UNIT)).otherwise(0).cast("int")
+        for aspect, value in departures.items()
+    }
+
+
+def _surprises(departed: DataFrame) -> dict[str, Column]:
+    """Look each departure up in the book's own distribution of them.
+
+    A departure is the logarithm of a ratio of counts or doubles, so there are some hundred steps.
+    """
+    steps = departed.select(F.posexplode("departures").alias("aspect", "step"))
+    counts = [{} for _ in ASPECTS]
+    for aspect, step, count in steps.groupBy("aspect", "step").count().collect():
+        counts[aspect][step] = count
+
+    def scale(count_at: dict[int, int]) -> Column:
+        total = as_far_out = sum(count_at.values())
+        surprises = ["0D"]
+        for step in range(max(count_at, default=0)):
+            as_far_out -= count_at.get(step, 0)
+            surprises.append(f"{math.log(total / as_far_out):.3f}D")
+        return F.expr(f"array({', '.join(surprises)})")
+
+    return {
+        f"{aspect}_surprise": scale(counts[at])[F.col("departures")[at]]
+        for at, aspect in enumerate(ASPECTS)
     }
 
 
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Score payments that carry their loan's product, and rank them all for review.
 
-    ``anomaly_score`` is the sum of the surprises and ``main_reason`` names the largest.
+    ``anomaly_score`` is the sum of the surprises and ``main_reason`` names the largest. Payments
+    without a loan id have no habits to depart from.
     """
     described = materialize(_describe(payments))
-    surprises = _surprises()
+    judged = lookup(described, _habits(described), ["loan_id", *HABITS])
+    judged = lookup(judged, _charge_days(described), ["loan_id", "charged_on"], "left", described)
+    departures = F.array(*_departures().values()).alias("departures")
+    departed = materialize(judged.select(*SHOWN_COLUMNS, departures))
+
+    surprises, score = _surprises(departed), F.col("anomaly_score")
     largest = F.greatest(
         *(
             F.struct(F.col(f"{aspect}_surprise").alias("surprise"), F.lit(aspect).alias("aspect"))
             for aspect in ASPECTS
         )
     )
-    score = F.col("anomaly_score")
     scored = (
-        lookup(described, materialize(_habits(described)), ["loan_id", *HABITS], "inner")
-        .withColumns(surprises)
+        departed.withColumns(surprises)
         .withColumn("anomaly_score", F.rint(sum(map(F.col, surprises)) * 1000) / 1000)
         .select(
-            "payment_id",
-            "loan_id",
-            "product_type",
-            "timestamp_utc",
-            "amount",
+            *SHOWN_COLUMNS,
             *surprises,
             score,
             F.when(score > 0, largest["aspect"]).alias("main_reason"),
             (score >= math.log(REVIEW_ODDS)).alias("needs_review"),
         )
     )
-    queued = scored.withColumn("queue", F.lit(1))
-    queue = Sequences.of(queued, ["queue"], [-score, *nulls_last("payment_id")])
-    ranked = queue.with_running(review_rank=sum_before(F.lit(1))).rows
-    return ranked.withColumn("review_rank", F.col("review_rank") + 1).drop("queue")
+    return with_rank(scored, [score.desc(), F.asc_nulls_last("payment_id")], "review_rank")
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the payments on known loans by how far they depart from their loan's habits."""
-    book = open_book(spark, data_dir)
-    return anomaly_scores(book.payments_on(book.loans, "product_type"))
+    """Rank all payments, orphans included, by how far they depart from their loan's habits."""
+    return anomaly_scores(open_book(spark, data_dir).payments_with("product_type"))

@@ -136,22 +136,28 @@ def test_few_distinct_borrowers_get_a_segment_each(spark, tmp_path):
 
 
 def test_planted_anomalies_head_the_review_queue(spark, tmp_path):
-    months = [date(year, month, 15) for year in (2024, 2025) for month in range(1, 13)]
+    months = [str(date(year, month, 15)) for year in (2023, 2024) for month in range(1, 13)]
+    usual = [payment(f"L{at} {day}", f"L{at}", day) for at in range(130) for day in months]
     planted = [
-        payment("amount", "L1", "2025-03-15", amount="10000"),
-        payment("direction", "L1", "2025-03-15", amount="-100"),
-        payment("timing", "L1", "2025-03-31"),
-        payment("instrument", "L1", "2025-03-15", payment_method=card("9999")),
-        payment("source", "L1", "2025-03-15", metadata=None),
+        payment("amount", "L1", "2025-01-15", amount="10000"),
+        payment("direction", "L2", "2025-01-15", amount="-100"),
+        payment("timing", "L3", "2025-01-22"),
+        payment("instrument", "L4", "2025-01-15", payment_method=card("0211")),
+        payment("source", "L5", "2025-01-15", metadata=None),
+        payment("spacing doubled", "L6", "2024-12-15T12:01:00Z"),
+        payment("spacing after silence", "L7", "2025-12-15"),
+    ]
+    others = [payment("only", "L", None, amount=None), payment("stray", None, None)]
+    events = [
+        {**event, "payment_method": event["payment_method"].replace("0042", "1111")}
+        for event in (*usual, *planted, *others)
     ]
-    others = [payment("only", "L2", None, amount=None), payment("orphan", "L9", "2025-03-15")]
-    events = [*(payment(str(day), "L1", str(day)) for day in months), *planted, *others]
     book = write_book(tmp_path, raw_loans=[loan("L1"), loan("L2")], raw_payments=events)
     queue = local(payment_anomaly_scores(spark, book)).sort_values("review_rank")
-    assert list(queue.review_rank) == list(range(1, len(events)))
-    assert list(queue.payment_id[:5]) == list(queue.main_reason[:5])
-    assert list(queue.payment_id[queue.needs_review]) == ["amount"]
-    assert queue.anomaly_score[5:].max() < 1
+    assert list(queue.review_rank) == list(range(1, len(events) + 1))
+    head, rest = queue[: len(planted)], queue[len(planted) :]
+    assert list(head.main_reason) == [name.split()[0] for name in head.payment_id]
+    assert head.needs_review.all() and rest.anomaly_score.max() == 0
 
 
 @pytest.mark.parametrize("job", MODELS)
