@@ -21,7 +21,7 @@ GROWTH_RANGE = (0.01, 100.0)
 DAYS_PER_YEAR = 365
 # Newton's method below needs fewer than ten steps on real loans, and stops once it has converged.
 NEWTON_STEPS = 100
-NEWTON_TOLERANCE = 1e-12
+NEWTON_TOLERANCE = 1e-10
 
 
 def statements(payments: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def _log_growth(receipts: Column) -> Column:
     """Solve ``ln(sum(share * exp(-x * years))) = 0`` for x, given receipts in date order.
 
     The left side is convex and falling, so Newton's method converges from any start. Exponents are
-    taken relative to the receipt that weighs most, so that none overflows.
+    taken relative to the receipt that weighs most, so that none overflows. The result is null if
+    it has not converged within ``NEWTON_STEPS``.
     """
 
     def step(state: Column, _: Column) -> Column:
@@ -132,8 +133,11 @@ def _log_growth(receipts: Column) -> Column:
         moved = F.aggregate(receipts, F.expr("struct(0D AS value, 0D AS moment)"), add, move)
         return F.when(state["change"] > NEWTON_TOLERANCE, moved).otherwise(state)
 
+    def solution(state: Column) -> Column:
+        return F.when(state["change"] <= NEWTON_TOLERANCE, state["x"])
+
     steps = F.array_repeat(F.lit(0), NEWTON_STEPS)
-    return F.aggregate(steps, F.expr("struct(0D AS x, 1D AS change)"), step)["x"]
+    return F.aggregate(steps, F.expr("struct(0D AS x, 1D AS change)"), step, solution)
 
 
 def realized_yields(loans: DataFrame, payments: DataFrame) -> DataFrame:
