@@ -15,8 +15,8 @@ from duebook.plans.star import (
     with_date_key,
 )
 from duebook.sources.layout import Warehouse
-from duebook.sources.schemas import read_source
-from duebook.storage import Folder
+from duebook.sources.schemas import LOAN_FIELDS, read_source
+from duebook.storage import Folder, materialize_all
 
 # The day to which loan statuses refer, and up to which arrears and balances run by default.
 AS_OF = date(2025, 12, 31)
@@ -66,6 +66,10 @@ class LoanBook:
     def orphans(self) -> DataFrame:
         return orphan_facts(self.raw_payments, self.loans)
 
+    def computed_once(self, *tables: DataFrame) -> list[DataFrame]:
+        """Tables of this book in a form that can be read twice without being staged twice."""
+        return materialize_all(*tables)
+
     def payments_on(self, loans: DataFrame, *columns: str) -> DataFrame:
         """The payments on these loans, each with the named columns of its loan."""
         wanted = loans.select("loan_id", *columns)
@@ -78,11 +82,11 @@ class LoanBook:
 
 
 class StoredBook(LoanBook):
-    """The same tables read from a refreshed warehouse, so that nothing is staged again."""
+    """The same tables read from a warehouse, loads included, so that nothing is staged again."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.folder.path)
-        self.raw_loans = warehouse.read("raw_loans")
+        self.raw_loans = warehouse.read("raw_loans").select("line_no", *LOAN_FIELDS)
         self.raw_payments = warehouse.read("raw_payments")
         self.loans = warehouse.read("dim_loans")
         self.payments = warehouse.read("stg_payments")
@@ -92,6 +96,9 @@ class StoredBook(LoanBook):
         self.unjoined_facts = self.facts.drop("customer_id")
         self.orphans = self.facts.where("customer_id IS NULL")
 
+    def computed_once(self, *tables: DataFrame) -> list[DataFrame]:
+        return list(tables)
+
 
 def open_book(spark: SparkSession, data_dir: str) -> LoanBook:
     """Open a warehouse, or a folder with ``raw_loans.parquet`` and ``raw_payments.parquet``."""

@@ -108,9 +108,13 @@ class Range(RowCheck):
 
 @dataclass(frozen=True, kw_only=True)
 class AcceptedValues(RowCheck):
-    """A category column holds only the listed values. Null is not one of them."""
+    """A column holds only the listed values. Null is not one of them.
+
+    ``list_offenders`` gathers all other values in one cell, so it suits only category columns.
+    """
 
     values: Sequence[str]
+    list_offenders: bool = False
 
     @property
     def description(self) -> str:
@@ -120,6 +124,8 @@ class AcceptedValues(RowCheck):
         return ~F.col(self.column).isin(*self.values).eqNullSafe(True)
 
     def evidence(self) -> dict[str, Column]:
+        if not self.list_offenders:
+            return super().evidence()
         shown = F.coalesce(F.col(self.column).cast("string"), F.lit("null"))
         offenders = F.sort_array(F.collect_set(F.when(self.is_broken(), shown)))
         listed = F.when(F.size(offenders) > 0, F.array_join(offenders, ",")).otherwise("none")

@@ -5,11 +5,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.plans.book import open_book
+from duebook.plans.book import LoanBook, open_book
 from duebook.plans.star import payment_date
 from duebook.quality.checks import TableReader, failing_rows, load_suite, run_checks
 from duebook.sources.layout import Warehouse
-from duebook.storage import materialize_all
 
 WAREHOUSE_SUITE = Path(__file__).parent / "suites" / "warehouse.toml"
 ORDER_SUITE = Path(__file__).parent / "suites" / "orders.toml"
@@ -50,28 +49,31 @@ def calendar_coverage(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def _checked_tables(loans: DataFrame, payments: DataFrame, facts: DataFrame) -> TableReader:
-    tables = dict(stg_loans=loans, dim_loans=loans, stg_payments=payments, fct_payments=facts)
+def checked_tables(book: LoanBook) -> TableReader:
+    """The columns that the warehouse suite needs, with each source staged only once.
+
+    The staged payments and the facts agree in these columns, so one copy serves for both.
+    """
+    loans, payments = book.computed_once(
+        book.loans.select(
+            "loan_id", "product_type", "principal_amount", "interest_rate", "origination_date"
+        ),
+        book.payments.select("payment_id", "loan_id", "amount", "timestamp_utc"),
+    )
+    tables = dict(stg_loans=loans, dim_loans=loans, stg_payments=payments, fct_payments=payments)
     return lambda name: tables[name]
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the thirteen warehouse checks and store their verdicts and evidence."""
-    book = open_book(spark, data_dir)
-    tables = _checked_tables(book.loans, book.payments, book.unjoined_facts)
-    results = run_checks(load_suite(WAREHOUSE_SUITE), tables)
+    results = run_checks(load_suite(WAREHOUSE_SUITE), checked_tables(open_book(spark, data_dir)))
     stored = Warehouse.at(spark, output).table("check_results").replace(results).read()
     return stored.withColumnRenamed("invalid_values", "invalid_types").drop("description")
 
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records behind each row-level finding of the warehouse checks."""
-    book = open_book(spark, data_dir)
-    # The staged payments and the facts agree in the checked columns, so one copy serves for both.
-    loans, payments = materialize_all(
-        book.loans, book.payments.select("payment_id", "loan_id", "amount")
-    )
-    tables = _checked_tables(loans, payments, payments)
+    tables = checked_tables(open_book(spark, data_dir))
     return failing_rows(load_suite(WAREHOUSE_SUITE), tables, RECORD_IDS)
 
 

@@ -16,6 +16,7 @@ brief = { kind = "range", column = "hours", above = 0, at_most = 8 }
 known = { kind = "accepted_values", column = "branch", values = ["north"], tolerated = true }
 fresh = { kind = "freshness", column = "day", severity = "WARN" }
 sized = { kind = "row_count", at_least = 4, at_most = 4 }
+shown = { kind = "accepted_values", column = "branch", values = ["north"], list_offenders = true }
 sited = { kind = "references", column = "branch", parent_table = "sites", parent_column = "name" }
 """
 
@@ -49,10 +50,11 @@ def test_every_check_reports_its_verdict_and_evidence(suite, tables):
         "known": (True, 2),
         "fresh": (True, None),
         "sized": (True, None),
+        "shown": (False, 2),
         "sited": (False, 2),
     }
     assert {row["row_count"] for row in results.values()} == {4}
-    assert results["known"]["invalid_values"] == "null,south"
+    assert [results[name]["invalid_values"] for name in ("known", "shown")] == [None, "null,south"]
     assert results["fresh"]["newest_record"] == datetime(2025, 3, 1)
     assert results["sited"]["orphan_pct"] == 50
     assert results["brief"]["description"] == "hours is above 0 and at most 8"
@@ -61,8 +63,8 @@ def test_every_check_reports_its_verdict_and_evidence(suite, tables):
 def test_failing_rows_name_the_record_and_the_check(suite, tables):
     found = failing_rows(suite, tables.get, {"visits": "id"})
     assert rows_of(found, "record_id", "check_name") == [
-        *(("2", name) for name in ("brief", "known", "sited")),
-        *(("3", name) for name in ("brief", "known", "named", "sited")),
+        *(("2", name) for name in ("brief", "known", "shown", "sited")),
+        *(("3", name) for name in ("brief", "known", "named", "shown", "sited")),
     ]
 
 
