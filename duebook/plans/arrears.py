@@ -1,4 +1,4 @@
-"""Arrears against the installment schedule, at each month end and for each installment.
+"""Arrears against the installment schedule, by month end, by installment and by spell.
 
 Payments are added up per loan and day or month before any window is applied, so a window partition
 is bounded by the calendar however many payments the loan has.
@@ -142,23 +142,23 @@ def schedule_rates(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -
 
 
 def settlements(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Each installment due by ``as_of`` on a reportable loan, with the day it was first covered.
+    """Each installment due by ``as_of`` on a reportable loan, and since when it has been covered.
 
-    Money covers installments oldest first, and a later reversal does not reopen one. ``days_late``
-    runs from the due date to ``settled_on``, or to ``as_of`` for an installment that is still open.
+    Money covers installments oldest first, and a reversal reopens those that it uncovers.
+    ``days_late`` runs from the due date to ``settled_on``, or to ``as_of`` for an open installment.
     """
     number, start = F.col("installment_no"), F.col("origination_date")
-    covered, due = _installments_covered(), _within_term(whole_months(start, F.lit(as_of)))
-    in_time = Window.partitionBy("loan_id").orderBy("since")
-    covered_before = F.max(covered).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    # A stretch lists the installments that it newly covers; the last also lists the open ones.
+    covered, due = F.col("covered_for_good"), _within_term(whole_months(start, F.lit(as_of)))
+    backwards = Window.partitionBy("loan_id").orderBy(F.desc("since"))
+    # A stretch lists the installments that it settles; the last also lists the open ones.
     listed = {
-        "first_no": F.zeroifnull(covered_before) + 1,
+        "first_no": F.lead(covered, default=0).over(backwards) + 1,
         "last_no": F.when(F.col("until").isNull(), due).otherwise(F.least(covered, due)),
     }
     late = F.datediff(F.coalesce("settled_on", F.lit(as_of)), "due_date")
     return (
         _paid_stretches(loans, payments.where(payment_date() <= as_of), payment_date())
+        .withColumn("covered_for_good", F.min(_installments_covered()).over(backwards))
         .withColumns(listed)
         .where("first_no <= last_no")
         .withColumn("installment_no", F.expr("explode(sequence(first_no, last_no))"))
@@ -173,6 +173,39 @@ def settlements(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> D
     )
 
 
+def episodes(loans: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Each run of days up to ``as_of`` on which a reportable loan was past its grace period.
+
+    Money counts from the end of its day, so the day on which a loan catches up is the ``last_day``
+    of its episode, which is then ``cured``.
+    """
+    covered, today = _installments_covered(), F.lit(as_of)
+    oldest_due = F.add_months("origination_date", covered + 1)
+    # Looking one day past the as-of date tells a loan that caught up on it from one that did not.
+    late_days = {
+        "late_from": F.greatest(F.date_add("since", 1), F.date_add(oldest_due, GRACE_DAYS + 1)),
+        "late_to": F.coalesce("until", F.date_add(today, 1)),
+    }
+    in_time = Window.partitionBy("loan_id").orderBy("since")
+    continues = F.datediff("late_from", F.lag("late_to").over(in_time)).eqNullSafe(1)
+    last_seen = F.least("late_to", today)
+    return (
+        _paid_stretches(loans, payments.where(payment_date() <= as_of), payment_date())
+        .withColumns(late_days)
+        .where((covered < F.col("term_months")) & (F.col("late_from") <= F.col("late_to")))
+        .withColumn("opens_on", F.when(~continues, F.col("late_from")))
+        .withColumn("first_day", F.max("opens_on").over(in_time))
+        .where(F.col("first_day") <= today)
+        .groupBy("loan_id", "product_type", "first_day")
+        .agg(
+            F.max(last_seen).alias("last_day"),
+            (F.datediff(F.max(last_seen), "first_day") + 1).alias("days"),
+            F.max(F.datediff(last_seen, oldest_due)).alias("peak_days_past_due"),
+            (F.max("late_to") <= today).alias("cured"),
+        )
+    )
+
+
 def loan_month_arrears(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -194,3 +227,9 @@ def installment_settlements(spark: SparkSession, data_dir: str, as_of: date = AS
     """When each installment that has fallen due was paid in full, and how many days late."""
     book = open_book(spark, data_dir)
     return settlements(book.loans, book.payments, as_of)
+
+
+def delinquency_episodes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each spell that a loan spent over 30 days past due: how long, how deep, and if it ended."""
+    book = open_book(spark, data_dir)
+    return episodes(book.loans, book.payments, as_of)

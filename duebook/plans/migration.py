@@ -95,32 +95,6 @@ def vintage_curves(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def episodes(snapshots: DataFrame) -> DataFrame:
-    """Each run of month ends at which a loan was past its grace period.
-
-    An episode is ``cured`` if the loan was back within the grace period at the next month end.
-    """
-    is_late = F.col("days_past_due") > GRACE_DAYS
-    in_time = Window.partitionBy("loan_id").orderBy("month_end")
-    marks = {
-        "good_months_before": F.count_if(~is_late).over(in_time),
-        "recovers": F.lead(~is_late, default=False).over(in_time),
-    }
-    return (
-        snapshots.withColumns(marks)
-        .where(is_late)
-        .groupBy("loan_id", "product_type", "good_months_before")
-        .agg(
-            F.expr("min(month_end) AS first_month_end"),
-            F.expr("max(month_end) AS last_month_end"),
-            F.expr("count(*) AS months"),
-            F.expr("max(days_past_due) AS peak_days_past_due"),
-            F.expr("bool_or(recovers) AS cured"),
-        )
-        .drop("good_months_before")
-    )
-
-
 def _snapshots(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     book = open_book(spark, data_dir)
     return month_end_snapshots(book.loans, book.payments, as_of)
@@ -141,8 +115,3 @@ def vintage_delinquency_curves(
 ) -> DataFrame:
     """Origination quarters compared by how many loans have fallen behind at each age."""
     return vintage_curves(_snapshots(spark, data_dir, as_of))
-
-
-def delinquency_episodes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each spell that a loan spent over 30 days past due: how long, how deep, and if it ended."""
-    return episodes(_snapshots(spark, data_dir, as_of))

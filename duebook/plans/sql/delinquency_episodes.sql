@@ -1,21 +1,34 @@
--- The late month ends of one episode share the next month end at which the loan is not late.
-WITH late AS (
-    SELECT *, (
-        SELECT min(month_end)
-        FROM loan_month_arrears AS later
-        WHERE later.loan_id = own.loan_id AND later.month_end > own.month_end
-          AND later.days_past_due <= 30
-    ) AS cured_at
-    FROM loan_month_arrears AS own
-    WHERE days_past_due > 30
+-- Every day of every loan is judged by what had been paid before it.
+WITH paid AS (
+    SELECT loan_id, paid_on, sum(sum(cents)) OVER (PARTITION BY loan_id ORDER BY paid_on) AS so_far
+    FROM ledger
+    WHERE paid_on IS NOT NULL
+    GROUP BY loan_id, paid_on
+), calendar AS (
+    SELECT loan_id, product_type, origination_date, term_months, due_cents, unnest(
+        generate_series(origination_date, DATE '2026-01-01', INTERVAL 1 DAY))::DATE AS today
+    FROM loan_terms
+    WHERE reportable
+), judged AS (
+    SELECT
+        calendar.*,
+        least(greatest(so_far, 0) // due_cents, term_months)::INTEGER AS covered,
+        today - (origination_date + to_months(covered + 1))::DATE AS days_past_due
+    FROM calendar
+    ASOF LEFT JOIN paid ON paid.loan_id = calendar.loan_id AND today > paid_on
+), late AS (
+    SELECT *, today - (row_number() OVER (PARTITION BY loan_id ORDER BY today))::INTEGER AS run
+    FROM judged
+    WHERE covered < term_months AND days_past_due > 30
 )
 SELECT
     loan_id,
     product_type,
-    min(month_end) AS first_month_end,
-    max(month_end) AS last_month_end,
-    count(*) AS months,
-    max(days_past_due) AS peak_days_past_due,
-    cured_at IS NOT NULL AS cured
+    min(today) AS first_day,
+    least(max(today), DATE '2025-12-31') AS last_day,
+    (last_day - first_day + 1)::INTEGER AS days,
+    (max(days_past_due) FILTER (today <= DATE '2025-12-31'))::INTEGER AS peak_days_past_due,
+    max(today) <= DATE '2025-12-31' AS cured
 FROM late
-GROUP BY loan_id, product_type, cured_at
+GROUP BY loan_id, product_type, run
+HAVING first_day <= DATE '2025-12-31'

@@ -62,12 +62,43 @@ def test_one_payment_settles_several_installments(spark, book):
 
 def test_a_loan_that_relapses_has_two_episodes(spark, book):
     found = JOBS["delinquency_episodes"](spark, book)
-    assert rows_of(found, "first_month_end", "months", "peak_days_past_due", "cured") == [
-        (date(2025, 4, 30), 2, 77, True),
-        (date(2025, 8, 31), 5, 169, False),
+    assert as_tuples(found.drop("loan_id", "product_type")) == [
+        (date(2025, 4, 15), date(2025, 6, 20), 67, 97, True),
+        (date(2025, 8, 15), date(2025, 12, 31), 139, 169, False),
     ]
 
 
+def test_episodes_settlements_and_the_schedule_rule_name_the_same_loans(spark, tmp_path):
+    """Each loan is its own product, and owes one installment of 100 dollars on 15 February."""
+    paid = {
+        "in grace": [("2025-03-17", "100")],
+        "a day over": [("2025-03-18", "100")],
+        "between month ends": [("2025-03-20", "50"), ("2025-03-28", "50")],
+        "reversed": [("2025-02-01", "10000"), ("2025-02-02", "-10000")],
+        "on the last day": [("2025-12-31", "100")],
+    }
+    loans = [loan(key, product_type=key, principal_amount="100", term_months="1") for key in paid]
+    events = [payment(key + day, key, day, amount=size) for key in paid for day, size in paid[key]]
+    book = write_book(tmp_path, raw_loans=loans, raw_payments=events)
+    assert rows_of(JOBS["installment_settlements"](spark, book), "days_late", "settled_on") == [
+        (30, date(2025, 3, 17)),
+        (31, date(2025, 3, 18)),
+        (41, date(2025, 3, 28)),
+        (319, date(2025, 12, 31)),
+        (319, None),
+    ]
+    found = JOBS["delinquency_episodes"](spark, book)
+    spells = rows_of(found, "loan_id", "peak_days_past_due", "cured")
+    assert spells == [
+        ("a day over", 31, True),
+        ("between month ends", 41, True),
+        ("on the last day", 319, True),
+        ("reversed", 319, False),
+    ]
+    delinquent = JOBS["schedule_delinquency_by_product"](spark, book).where("delinquent_loans = 1")
+    assert rows_of(delinquent, "product_type") == [spell[:1] for spell in spells]
+
+
 def test_balances_and_yield(spark, book):
     balances = dict(rows_of(JOBS["loan_outstanding_balance"](spark, book), "loan_id", "balance"))
     assert balances == pytest.approx({"late": 650, "repaid": 1200 * 1.01**12 - 1320, "new": 1200})
