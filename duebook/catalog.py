@@ -23,11 +23,11 @@ from duebook.plans import (
 )
 from duebook.quality import audits, health, parsing, profiles, sketches, structure
 from duebook.streaming import ingest, signals, totals
-from duebook.warehouse import facts, gate, loans, publish, refresh
+from duebook.warehouse import current, evolution, facts, gate, loans, publish, refresh, trace
 
 AREAS = {
-    "Warehouse": (refresh, publish, gate),
-    "Incremental loads": (facts, loans),
+    "Warehouse": (refresh, publish, gate, trace),
+    "Incremental loads": (current, facts, loans, evolution),
     "Streaming": (ingest, totals, signals),
     "Delinquency and arrears": (delinquency, schedule, arrears, migration),
     "Loans, payments and customers": (lending, balances, repayments, charges, customers),

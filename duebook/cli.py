@@ -16,14 +16,19 @@ from duebook.plans.book import open_book
 from duebook.quality.checks import load_suite, run_checks
 from duebook.quality.health import WAREHOUSE_SUITE
 from duebook.session import build_session
-from duebook.sources.layout import Warehouse
+from duebook.sources.files import HeaderRefused
+from duebook.sources.layout import LAYER_OF, Warehouse
+from duebook.sources.replay import ArchiveChanged
 from duebook.streaming.feeds import line_feed, table_feed
 from duebook.streaming.ingest import PaymentFacts, PaymentFiles, both_feeds
 from duebook.streaming.signals import DelinquencyFlags, PaymentBursts
 from duebook.streaming.totals import DailyCollections, FeedQuality
-from duebook.warehouse.facts import backfill_months, load_deliveries, repair_orphans
+from duebook.warehouse.current import take_in, update_derived
+from duebook.warehouse.evolution import append_landed_details
+from duebook.warehouse.export import publish_catalog
+from duebook.warehouse.facts import FACTS, FactLoader, repair_orphans
 from duebook.warehouse.gate import StagingRefused
-from duebook.warehouse.loans import merge_update_deliveries
+from duebook.warehouse.loans import current_loans
 from duebook.warehouse.refresh import INPUTS, refresh
 
 FEED_JOBS = {
@@ -58,6 +63,7 @@ def _refresh(options: Namespace) -> None:
         resume=options.resume,
         strict=options.strict,
         general_csv=options.general_csv,
+        by_header=not options.no_header,
         checks=load_suite(options.suite),
     )
     warehouse.read("run_metrics").show(truncate=False)
@@ -85,10 +91,23 @@ def _sql(options: Namespace) -> None:
 
 
 def _history(options: Namespace) -> None:
-    """List every version of every stored table, newest first."""
+    """List the latest versions of every stored table, newest first."""
     _deliver(_open(options).history().orderBy(F.desc("committed_at")), options)
 
 
+def _paths(options: Namespace) -> None:
+    """Print the folders that hold each table's current rows as plain Parquet."""
+    warehouse = _open(options)
+    for name in options.tables or warehouse.table_names():
+        for path in warehouse.table(name).paths():
+            print(f"{name}\t{path}")
+
+
+def _publish(options: Namespace) -> None:
+    """Store a catalog of the nine tables' paths, columns and control totals for other tools."""
+    _deliver(publish_catalog(_open(options)), options)
+
+
 def _superseded(options: Namespace) -> None:
     """List the folders of old versions, which may be removed while no job is running."""
     for path in _open(options).superseded():
@@ -119,26 +138,32 @@ def _run(options: Namespace) -> None:
 
 
 def _load(options: Namespace) -> None:
-    """Merge new deliveries of raw payments into fct_payments_by_month."""
-    load_deliveries(_open(options), options.landing)
+    """Merge new deliveries of raw payments, and bring the report and the checks up to date."""
+    take_in(_open(options), payment_landing=options.landing, checks=load_suite(options.suite))
 
 
-def _backfill(options: Namespace) -> None:
-    """Rebuild a range of months of fct_payments_by_month from the raw tables."""
-    warehouse = _open(options)
-    book, table = open_book(warehouse.spark, options.data), warehouse.table("fct_payments_by_month")
-    backfill_months(table, book.raw_payments, book.loans, options.first, options.last)
+def _update_loans(options: Namespace) -> None:
+    """Merge new deliveries of loan updates. Payments, dimensions, report and checks follow."""
+    take_in(_open(options), loan_landing=options.landing, checks=load_suite(options.suite))
 
 
-def _update_loans(options: Namespace) -> None:
-    """Merge new deliveries of loan updates into dim_loans_current."""
-    merge_update_deliveries(_open(options), options.landing)
+def _backfill(options: Namespace) -> None:
+    """Rebuild a range of months of the payments from the raw tables."""
+    warehouse = _open(options)
+    raw_payments = open_book(warehouse.spark, options.data).raw_payments
+    FactLoader(warehouse).backfill(raw_payments, options.first, options.last)
+    update_derived(warehouse, load_suite(options.suite))
 
 
 def _repair(options: Namespace) -> None:
-    """Give stored orphan payments the customer that dim_loans_current now has for their loan."""
+    """Give stored orphan payments the customer that their loan now has."""
     warehouse = _open(options)
-    repair_orphans(warehouse.table(options.table), warehouse.read("dim_loans_current"))
+    repair_orphans(warehouse.table(FACTS), current_loans(warehouse))
+
+
+def _load_details(options: Namespace) -> None:
+    """Append new deliveries to payment_details, which gains a column for each new JSON key."""
+    append_landed_details(_open(options), options.landing)
 
 
 def _follow(options: Namespace) -> None:
@@ -154,6 +179,8 @@ def _follow(options: Namespace) -> None:
         job(warehouse).start(feed, options.every).awaitTermination()
     else:
         job(warehouse).catch_up(feed)
+        if job is PaymentFacts:
+            update_derived(warehouse, load_suite(options.suite))
 
 
 def _month(text: str) -> date:
@@ -164,7 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, *folders: str, prints_rows: bool = False) -> Callable:
+    def command(
+        name: str, action: Callable, *folders: str, prints_rows: bool = False, checks: bool = False
+    ) -> Callable:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         own.set_defaults(action=action)
         for folder in folders:
@@ -172,18 +201,20 @@ def _parser() -> argparse.ArgumentParser:
         if prints_rows:
             own.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to print")
             own.add_argument("--save", help="write the whole result to this new Parquet folder")
+        if checks:
+            own.add_argument("--suite", default=WAREHOUSE_SUITE, help="a TOML file of checks")
         return own.add_argument
 
-    argument = command("refresh", _refresh, "sources", "warehouse")
+    argument = command("refresh", _refresh, "sources", "warehouse", checks=True)
     argument("--tables", nargs="+", choices=INPUTS, default=list(INPUTS), metavar="TABLE")
     argument("--resume", action="store_true", help="continue the latest run")
     argument("--strict", action="store_true", help="stop at fatal values instead of rejecting them")
-    argument("--general-csv", action="store_true", help="allow any column order and line breaks")
-    argument("--suite", default=WAREHOUSE_SUITE, help="a TOML file of checks")
-
-    argument = command("check", _check, "warehouse")
-    argument("--suite", default=WAREHOUSE_SUITE, help="a TOML file of checks")
+    argument("--general-csv", action="store_true", help="allow line breaks in quoted fields")
+    argument("--no-header", action="store_true", help="take the loan columns in their usual order")
 
+    command("check", _check, "warehouse", checks=True)
+    command("paths", _paths, "warehouse")("--tables", nargs="+", choices=LAYER_OF, metavar="TABLE")
+    command("publish", _publish, "warehouse", prints_rows=True)
     command("sql", _sql, "warehouse", prints_rows=True)("query")
     command("history", _history, "warehouse", prints_rows=True)
     command("superseded", _superseded, "warehouse")
@@ -196,17 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     argument("--output", help="the warehouse in which the job stores its tables")
     argument("--as-of", type=date.fromisoformat, help="the last day of arrears and balances")
 
-    command("load", _load, "landing", "warehouse")
-    command("update-loans", _update_loans, "landing", "warehouse")
-    command("repair", _repair, "warehouse")(
-        "--table", choices=("fct_payments", "fct_payments_by_month"), default="fct_payments"
-    )
+    command("load", _load, "landing", "warehouse", checks=True)
+    command("update-loans", _update_loans, "landing", "warehouse", checks=True)
+    command("load-details", _load_details, "landing", "warehouse")
+    command("repair", _repair, "warehouse")
 
-    argument = command("backfill", _backfill, "data", "warehouse")
+    argument = command("backfill", _backfill, "data", "warehouse", checks=True)
     argument("first", type=_month, help="the first month, as YYYY-MM")
     argument("last", type=_month, help="the last month, as YYYY-MM")
 
-    argument = command("follow", _follow, "landing", "warehouse")
+    argument = command("follow", _follow, "landing", "warehouse", checks=True)
     argument("job", choices=FEED_JOBS)
     argument("--loan-landing", help="the folder in which loan updates land")
     argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
@@ -220,6 +250,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("duebook").setLevel(logging.INFO)
     try:
         return options.action(options) or 0
-    except (StagingRefused, FileNotFoundError) as error:
+    except (StagingRefused, HeaderRefused, ArchiveChanged, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -17,6 +17,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def field_value(field: Column) -> Column:
     """The text of one field without its quoting; null if it is empty."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.hot_keys import HotKeys
+from duebook.operators.sieve import sieve
 from duebook.operators.sizing import fits_broadcast
 
 
@@ -37,3 +38,8 @@ def lookup(
     scattered = rows.withColumn("_salt", hot.salt)
     copied = dimension.withColumn("_salt", F.explode(hot.all_salts))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def needed_by(batch: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of a dimension as a ``lookup`` for one batch needs, if it would be shuffled."""
+    return dimension if fits_broadcast(dimension) else sieve(dimension, keys, batch.select(*keys))

@@ -1,6 +1,7 @@
 """Thinning out a large table by the keys of a small one, before anything is shuffled."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,21 @@ def _bits(hashed: Column) -> Column:
     return first.bitwiseOR(second).bitwiseOR(third)
 
 
-def sieve(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
-    """The rows whose ``keys`` equal a row of ``wanted``, of the same types, and a few others.
+def sift(
+    rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may equal a row of ``wanted``, of the same types, and all others.
 
     This probes a Bloom filter of bounded size as ``rows`` are scanned. Beyond some tens of millions
     of wanted keys it lets ever more rows through, but it never loses one. Null is a key too.
     """
     listed, own = F.xxhash64(*wanted.columns), F.xxhash64(*keys)
     words = wanted.groupBy(_word(listed).alias("_word")).agg(F.bit_or(_bits(listed)).alias("_bits"))
-    all_set = words["_bits"].bitwiseAND(_bits(own)) == _bits(own)
-    return rows.join(F.broadcast(words), (words["_word"] == _word(own)) & all_set, "left_semi")
+    passes = (words["_word"] == _word(own)) & (words["_bits"].bitwiseAND(_bits(own)) == _bits(own))
+    joined = partial(rows.join, F.broadcast(words), passes)
+    return joined("left_semi"), joined("left_anti")
+
+
+def sieve(rows: DataFrame, keys: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
+    """The rows whose ``keys`` equal a row of ``wanted``, and a few others. See ``sift``."""
+    return sift(rows, keys, wanted)[0]

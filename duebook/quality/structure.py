@@ -97,7 +97,7 @@ def schema_violations(lines: DataFrame, schema: dict[str, Field] = PAYMENT_EVENT
     )
 
 
-def _open_objects(nodes: DataFrame) -> DataFrame:
+def _open_objects(nodes: DataFrame, dotted_keys: bool) -> DataFrame:
     """Follow each node that still has unopened ``members`` with one node per distinct key."""
     members = F.col("members")
 
@@ -109,14 +109,18 @@ def _open_objects(nodes: DataFrame) -> DataFrame:
         )
 
     itself = F.struct("key_path", "value_kind", F.lit(None).alias("members"))
-    children = F.coalesce(F.transform(F.array_distinct(F.map_keys(members)), child), F.array())
+    keys = F.array_distinct(F.map_keys(members))
+    if not dotted_keys:
+        keys = F.filter(keys, lambda key: ~key.contains("."))
+    children = F.coalesce(F.transform(keys, child), F.array())
     return nodes.select("shape", "seen", F.inline(F.concat(F.array(itself), children)))
 
 
-def key_inventory(raw_payments: DataFrame) -> DataFrame:
+def key_inventory(raw_payments: DataFrame, dotted_keys: bool = True) -> DataFrame:
     """Every key path and kind of value in the nested JSON, with when it was first and last seen.
 
     Rows are first counted per skeleton, of which a feed has few, and only those are parsed.
+    Without ``dotted_keys``, a key that holds a dot is left out with everything below it.
     """
     documents = raw_payments.unpivot("received_at", list(JSON_COLUMNS), "root", "text")
     seen = "struct(count(*) AS n, min(received_at) AS first, max(received_at) AS last) AS seen"
@@ -134,7 +138,7 @@ def key_inventory(raw_payments: DataFrame) -> DataFrame:
     )
     while True:
         for _ in range(LEVELS_PER_PASS):
-            nodes = _open_objects(nodes)
+            nodes = _open_objects(nodes, dotted_keys)
         nodes = materialize(nodes)
         if nodes.where("members IS NOT NULL").isEmpty():
             break

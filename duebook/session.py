@@ -1,8 +1,11 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache, wraps
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -24,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
+# How many open blocks rely on each setting that ``by_default`` has made in a session.
+_relying = Counter()
+_relying_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +47,27 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def by_default(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting a value within the block, unless the session's owner has set it."""
+    setting = (spark._jsparkSession.sessionUUID(), name)
+    with _relying_lock:
+        is_ours = setting in _relying or spark.conf.get(name, None) is None
+        if is_ours and setting not in _relying:
+            spark.conf.set(name, value)
+        if is_ours:
+            _relying[setting] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _relying_lock:
+                _relying[setting] -= 1
+                if not _relying[setting]:
+                    del _relying[setting]
+                    spark.conf.unset(name)
+
+
 def built_once(build: Callable[[], Result]) -> Callable[[], Result]:
     """Keep a function's Columns for as long as the Spark context whose JVM objects they are.
 

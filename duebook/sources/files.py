@@ -1,112 +1,128 @@
-"""Reading the loan CSV and the payment JSON Lines files into all-text records.
+"""Reading the lines of the loan CSV and the payment JSON Lines files into all-text records.
 
-Both formats hold one record per line, so files of any size are split across tasks and loaded in a
-single pass without a shuffle.
+With one record per line, files of any size are split across tasks and loaded without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.csv_text import field_value, split_fields
-from duebook.functions.json_text import is_json, object_members
-from duebook.operators.rows import Screened, pin
+from duebook.functions.json_text import (
+    is_json,
+    number_mark,
+    object_members,
+    quote_numbers,
+    unquote_numbers,
+)
+from duebook.operators.rows import Screened, literal_rows, pin
+from duebook.sources.lines import ORIGIN_COLUMNS, Lines, file_number
+from duebook.sources.records import join_records
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS, PAYMENT_KEYS
 
 LOAN_FILE = "loans.csv"
 PAYMENT_FILE = "payments.jsonl"
 
-MALFORMED_COLUMNS = ("line_no", "reason", "line_text")
-
-
-def located_lines(text_source: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with the file and split they came from.
-
-    A line counts as ``received_at`` the UTC time at which its file was last written.
-    """
-    written = "unix_millis(_metadata.file_modification_time)"
-    return text_source.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        f"timestampadd(MILLISECOND, {written}, TIMESTAMP_NTZ '1970-01-01') AS received_at",
-        "value AS line_text",
-    )
-
 
-def _place(file: Column, split: Column) -> Column:
-    """A ``line_no`` that sorts by file path, then by place in the file.
-
-    It is a struct, because counting lines across splits would take a second pass over the files.
-    Staging only ever compares it.
-    """
-    row = F.monotonically_increasing_id()
-    return F.struct(file.alias("file"), split.alias("split"), row.alias("row"))
-
-
-def in_file_order(located: DataFrame) -> DataFrame:
-    """Give located lines their ``line_no``."""
-    line_no = _place(F.col("file"), F.col("split")).alias("line_no")
-    return located.select(line_no, "line_text", "received_at")
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or a folder of them, as ``line_no``, ``line_text`` and ``received_at``."""
-    return in_file_order(located_lines(spark.read.text(path, recursiveFileLookup=True)))
+class HeaderRefused(ValueError):
+    """A loan file does not say unmistakably where each column is."""
 
 
 def _without_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text").rlike(r"[^ \t]"))
 
 
-def screen_loan_lines(lines: DataFrame) -> Screened:
-    """Split CSV lines into the ten loan fields, skipping blank lines and repeated headers.
+def _evidence(lines: DataFrame) -> list[str]:
+    """What is kept of a malformed line, with its origin if it came from a file."""
+    origin = [name for name in ORIGIN_COLUMNS if name in lines.columns]
+    return ["line_no", "reason", "line_text", *origin]
 
-    A line is malformed because of ``broken_quoting`` or its ``field_count``. Empty fields become
-    null; nothing else is changed.
-    """
+
+def _with_fields(records: DataFrame, header: Column, field_count: Column) -> DataFrame:
+    """Add the ``fields`` of each record but headers, and a ``reason`` if it is malformed."""
     fields = F.col("fields")
     split = (
-        _without_blank_lines(lines)
-        .where(F.col("line_text") != ",".join(LOAN_FIELDS))
+        _without_blank_lines(records)
+        .where(F.col("line_text") != header)
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     reason = F.when(fields.isNull(), "broken_quoting").when(
-        F.size(fields) != len(LOAN_FIELDS), "field_count"
+        F.size(fields) != field_count, "field_count"
     )
-    values = {name: field_value(F.get(fields, index)) for index, name in enumerate(LOAN_FIELDS)}
-    rows = pin(split, lines.columns, ["fields"]).withColumns({**values, "reason": reason})
-    return Screened(rows, ("line_no", *LOAN_FIELDS), MALFORMED_COLUMNS)
+    return pin(split, records.columns, ["fields"]).withColumn("reason", reason)
+
+
+def screen_loan_lines(lines: DataFrame) -> Screened:
+    """Split CSV lines into the ten loan fields in their usual order, skipping blanks and headers.
 
+    A line is malformed because of ``broken_quoting`` or its ``field_count``. Empty fields become
+    null; nothing else is changed.
+    """
+    split = _with_fields(lines, F.lit(",".join(LOAN_FIELDS)), F.lit(len(LOAN_FIELDS)))
+    values = {name: field_value(F.get("fields", index)) for index, name in enumerate(LOAN_FIELDS)}
+    return Screened(split.withColumns(values), ("line_no", *LOAN_FIELDS), _evidence(lines))
+
+
+def _layout(path: str, header: str | None) -> dict:
+    header = (header or "").removesuffix("\r")
+    names = next(csv.reader([header]))
+    if doubtful := [name for name in LOAN_FIELDS if names.count(name) != 1]:
+        raise HeaderRefused(f"the header of {path} lacks or repeats {', '.join(doubtful)}")
+    return {
+        "header": header,
+        "field_count": len(names),
+        "places": [names.index(name) for name in LOAN_FIELDS],
+        "other_places": {name: at for at, name in enumerate(names) if name not in LOAN_FIELDS},
+    }
 
-def screen_loan_csv(spark: SparkSession, path: str) -> Screened:
-    """Read general CSV: the header names the columns, and quoted fields may hold line breaks.
 
-    Such a file cannot be split, so a large source should come as many files with the same header.
+def screen_loans_by_header(lines: Lines, multi_line: bool = False) -> Screened:
+    """Like ``screen_loan_lines``, but each file's header names its columns, in any order.
+
+    Columns other than the loan fields are kept in the map ``other_fields``. A row also says at
+    which ``loan_id_position`` its file has the id, and how many ``record_lines`` it took. With
+    ``multi_line``, quoted fields may hold line breaks, and ``lines`` must have been cut at LF only.
     """
-    dialect = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
-    columns = spark.read.csv(path, **dialect).schema
-    records = spark.read.csv(
-        path,
-        schema=columns.add("line_text", "string"),
-        columnNameOfCorruptRecord="line_text",
-        enforceSchema=False,
-        **dialect,
-    )
-    judged = {
-        "line_no": _place(F.col("_metadata.file_path"), F.col("_metadata.file_block_start")),
-        "reason": F.when(F.col("line_text").isNotNull(), "field_count"),
+    layouts = [
+        {"file_no": number, **_layout(path, header)}
+        for number, (path, header) in enumerate(zip(lines.files.paths, lines.headers))
+    ]
+    schema = """file_no BIGINT, header STRING, field_count INT, places ARRAY<INT>,
+        other_places MAP<STRING, INT>"""
+    if multi_line:
+        records = lines.files.locate(join_records(lines.rows))
+    else:
+        records = lines.rows.selectExpr("*", "1 AS record_lines", "false AS runaway")
+    by_file = F.broadcast(literal_rows(records.sparkSession, layouts, schema))
+    laid_out = records.withColumn("file_no", file_number()).join(by_file, "file_no")
+
+    def value_at(place: Column) -> Column:
+        return field_value(F.get("fields", place))
+
+    values = {
+        **{name: value_at(F.col("places")[index]) for index, name in enumerate(LOAN_FIELDS)},
+        "other_fields": F.transform_values("other_places", lambda _, place: value_at(place)),
+        "loan_id_position": F.col("places")[LOAN_FIELDS.index("loan_id")] + 1,
     }
-    return Screened(records.withColumns(judged), ("line_no", *LOAN_FIELDS), MALFORMED_COLUMNS)
+    split = _with_fields(laid_out, F.col("header"), F.col("field_count"))
+    rows = split.withColumns({**values, "reason": F.expr("if(runaway, 'broken_quoting', reason)")})
+    return Screened(rows, ("line_no", *values, "record_lines"), _evidence(records))
 
 
 def screen_payment_lines(lines: DataFrame) -> Screened:
     """Read JSON lines into the six payment fields, keeping nested objects as JSON text.
 
-    A line is malformed because it is ``not_json`` or, being valid JSON, ``not_object``.
+    A line is malformed because it is ``not_json`` or, being valid JSON, ``not_object``. Numbers
+    keep their value, however many digits they have.
     """
-    text, members = F.col("line_text"), F.col("members")
-    parsed = _without_blank_lines(lines).withColumn("members", object_members(text))
+    text, members, mark = F.col("line_text"), F.col("members"), F.col("mark")
+    marked = _without_blank_lines(lines).withColumn("mark", number_mark(text))
+    parsed = marked.withColumn("readable", quote_numbers(text, mark)).withColumn(
+        "members", object_members(F.col("readable"))
+    )
     reason = F.when(members.isNull(), F.when(is_json(text), "not_object").otherwise("not_json"))
-    values = {name: members[key] for name, key in PAYMENT_KEYS.items()}
-    rows = pin(parsed, lines.columns, ["members"]).withColumns({**values, "reason": reason})
-    carried = [name for name in lines.columns if name != "line_text"]
-    return Screened(rows, (*carried, *PAYMENT_FIELDS), MALFORMED_COLUMNS)
+    values = {name: unquote_numbers(members[key], mark) for name, key in PAYMENT_KEYS.items()}
+    rows = pin(parsed, lines.columns, ["members", "mark"]).withColumns({**values, "reason": reason})
+    carried = [name for name in lines.columns if name not in ("line_text", *ORIGIN_COLUMNS)]
+    return Screened(rows, (*carried, *PAYMENT_FIELDS), _evidence(lines))

@@ -21,7 +21,13 @@ QUARANTINE_OF = {
 
 LAYERS = {
     "raw": ("raw_loans", "raw_payments", "raw_payment_feed"),
-    "staging": ("stg_loans", "stg_payments", "stg_payments_by_month", "stg_loan_updates"),
+    "staging": (
+        "stg_loans",
+        "stg_payments",
+        "stg_payments_by_month",
+        "stg_loan_updates",
+        "payment_details",
+    ),
     "modeled": (
         "dim_loans",
         "dim_customers",
@@ -29,8 +35,6 @@ LAYERS = {
         "fct_payments",
         "rpt_delinquency",
         "dim_loans_current",
-        "fct_payments_by_month",
-        "fct_payments_current",
         "borrower_history",
         "loan_status_history",
         "payment_schedule",
@@ -47,7 +51,14 @@ LAYERS = {
         "borrower_segment_profiles",
     ),
     "quarantine": (*QUARANTINE_OF.values(), "payment_schema_violations"),
-    "audit": ("run_metrics", "check_results", "feed_quality", "model_quality"),
+    "audit": (
+        "run_metrics",
+        "check_results",
+        "feed_quality",
+        "model_quality",
+        "schema_changes",
+        "table_catalog",
+    ),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
@@ -98,12 +109,12 @@ class Warehouse:
         """The tables that have a complete version."""
         return [name for name, table in self._tables.items() if table.exists()]
 
-    def history(self) -> DataFrame:
-        """Every version of every table, with when it was committed and what its write recorded."""
+    def history(self, most: int = 100) -> DataFrame:
+        """The latest versions of each table, with when they were committed and their metrics."""
         records = [
             {"table_name": name, "version": c.version, "committed_at": c.committed_at, **c.metrics}
             for name, table in self._tables.items()
-            for c in table.history()
+            for c in table.history(most)
         ]
         return literal_rows(self.spark, records, HISTORY_SCHEMA).orderBy("committed_at")
 

@@ -5,16 +5,18 @@ same loaders that take the live feed.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from duebook.operators.sizing import estimated_bytes
+from duebook.sources.table import Table
 from duebook.storage import Folder, Journal
 
 DELIVERIES = 3
+# Deliveries are cut at the quantiles of this many rows, drawn at random.
+SAMPLED_ROWS = 100
 
 # Compressed bytes of archive per restored text file.
 SMALLEST_PART_BYTES = 256 << 10
@@ -23,6 +25,16 @@ LARGEST_PART_BYTES = 32 << 20
 MOST_PARTS = 99_999
 
 
+class ArchiveChanged(ValueError):
+    """A replay was started again in a folder that holds the replay of other rows."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(
+            f"{folder.path} was made from other rows; replay into a new warehouse, or land the new"
+            " rows as a delivery"
+        )
+
+
 def _in_parts(lines: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
     parts = max(1, min(cores, size // SMALLEST_PART_BYTES), size // LARGEST_PART_BYTES)
@@ -34,43 +46,71 @@ def restore_file(lines: DataFrame, path: str) -> None:
     _in_parts(lines).sortWithinPartitions("line_no").select("line_text").write.text(path)
 
 
-def _delivery_no(rows: DataFrame, arrival: Column, deliveries: int) -> Column:
-    """Number rows by consecutive, about equally full ranges of the numeric ``arrival``."""
-    shares = [index / deliveries for index in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    return sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate that tells these rows from any others, whatever their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))
+    return F.concat_ws(":", F.count("*"), total).alias("checksum")
 
 
-def _write_rows(rows: DataFrame, arrival: Column, deliveries: int, path: str) -> None:
-    numbered = rows.withColumn("delivery", _delivery_no(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(path)
+def start_with(table: Table, rows: DataFrame) -> Table:
+    """Publish the rows that a replay starts from, or make sure that the table still holds them."""
+    if not table.exists():
+        return table.replace(rows)
+    if rows.agg(_checksum(rows)).first() != table.read().agg(_checksum(rows)).first():
+        raise ArchiveChanged(table.folder)
+    return table
 
 
-def _write_lines(lines: DataFrame, deliveries: int, path: str) -> None:
-    (
-        _in_parts(lines)
-        .withColumn("delivery", _delivery_no(lines, F.col("line_no"), deliveries))
-        .sortWithinPartitions("delivery", "line_no")
-        .select("delivery", "line_text")
-        .write.partitionBy("delivery")
-        .text(path)
-    )
+def _delivery_no(rows: DataFrame, arrival: Sequence[Column], deliveries: int) -> Column:
+    """Number rows by consecutive, about equally full ranges of the integers in ``arrival``.
+
+    No delivery stays empty if the sampled rows arrive at as many different moments.
+    """
+    moment = F.array(*arrival)
+    sample = rows.select(moment.alias("at")).orderBy(F.xxhash64("at")).limit(SAMPLED_ROWS)
+    moments = sample.agg(F.sort_array(F.collect_set("at"))).first()[0]
+    places = {len(moments) * number // deliveries for number in range(1, deliveries)} - {0}
+    cuts = (F.lit(moments[place]).cast("array<bigint>") for place in places)
+    return sum(((moment >= cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def _write_deliveries(archive: DataFrame, delivery: Column, path: str, as_text: bool) -> str:
+    """Write one folder per delivery, and return the checksum of the archive."""
+    rows, written = archive.withColumn("delivery", delivery), Observation()
+    if as_text:
+        in_order = _in_parts(rows).sortWithinPartitions("delivery", "line_no")
+        lines = in_order.observe(written, _checksum(archive)).select("delivery", "line_text")
+        lines.write.partitionBy("delivery").text(path)
+    else:
+        rows.observe(written, _checksum(archive)).write.partitionBy("delivery").parquet(path)
+    return written.get["checksum"]
 
 
 class Replay:
     """An archive cut into deliveries, which arrive in the folder ``landing`` one by one.
 
     The archive is cut once per folder. A replay that is started again finds the same files, so a
-    loader neither misses nor repeats a row.
+    loader neither misses nor repeats a row. It raises ``ArchiveChanged`` if given other rows.
     """
 
-    def __init__(self, folder: Folder, deliveries: int, write: Callable[[int, str], None]):
+    def __init__(
+        self,
+        archive: DataFrame,
+        folder: Folder,
+        deliveries: int,
+        arrival: Sequence[Column],
+        as_text: bool = False,
+    ):
         journal = Journal(folder / "_cuts")
         _, cut = journal.latest()
         if not cut:
-            cut = {"outbox": f"outbox-{uuid.uuid4().hex}", "deliveries": deliveries}
-            write(deliveries, (folder / cut["outbox"]).path)
+            outbox = f"outbox-{uuid.uuid4().hex}"
+            delivery = _delivery_no(archive, arrival, deliveries)
+            checksum = _write_deliveries(archive, delivery, (folder / outbox).path, as_text)
+            cut = {"outbox": outbox, "deliveries": deliveries, "checksum": checksum}
             journal.write(1, cut)
+        elif cut["checksum"] != archive.agg(_checksum(archive)).first().checksum:
+            raise ArchiveChanged(folder)
         self.landing = (folder / "landing").create()
         self._outbox = folder / cut["outbox"]
         self._deliveries = cut["deliveries"]
@@ -79,27 +119,21 @@ class Replay:
     def of_payments(
         cls, raw_payments: DataFrame, folder: Folder, deliveries: int = DELIVERIES
     ) -> "Replay":
-        """Parquet deliveries of raw payments, cut by the day on which they were received.
-
-        Deliveries carry plain line numbers, so rows that were loaded from files are renumbered.
-        """
-        if dict(raw_payments.dtypes)["line_no"] != "bigint":
-            in_file_order = raw_payments.orderBy("line_no")
-            raw_payments = in_file_order.withColumn("line_no", F.monotonically_increasing_id())
-        day = F.unix_date(F.to_date("received_at"))
-        return cls(folder, deliveries, partial(_write_rows, raw_payments, day))
+        """Parquet deliveries of raw payments, in the order in which they were received."""
+        received = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+        return cls(raw_payments, folder, deliveries, [received, F.col("line_no")])
 
     @classmethod
     def of_updates(
         cls, loan_updates: DataFrame, folder: Folder, deliveries: int = DELIVERIES
     ) -> "Replay":
         """Parquet deliveries of loan updates, in the order in which they were sent."""
-        return cls(folder, deliveries, partial(_write_rows, loan_updates, F.col("update_id")))
+        return cls(loan_updates, folder, deliveries, [F.col("update_id")])
 
     @classmethod
     def of_lines(cls, lines: DataFrame, folder: Folder, deliveries: int = DELIVERIES) -> "Replay":
         """Text deliveries whose paths and lines follow ``line_no``."""
-        return cls(folder, deliveries, partial(_write_lines, lines))
+        return cls(lines, folder, deliveries, [F.col("line_no")], as_text=True)
 
     def __iter__(self) -> Iterator[Folder]:
         """Land one delivery per step and yield its folder, which is empty if it has no rows."""

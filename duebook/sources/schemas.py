@@ -3,7 +3,7 @@
 Nothing is ever inferred from the data.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,14 +90,14 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_deliveries(
-    landing: Folder, source: str, skip: Collection[str]
+    landing: Folder, source: str, skip: Callable[[str], bool]
 ) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each delivery of a source, in name order.
+    """The name and rows of each delivery of a source in name order, but for those to ``skip``.
 
     A delivery is a Parquet file or folder. While it is still being written, its name must begin
     with an underscore or a dot.
     """
     reader = landing.spark.read.schema(SOURCE_SCHEMAS[source])
     for name in landing.names():
-        if name not in skip and not name.startswith(("_", ".")):
+        if not (name.startswith(("_", ".")) or skip(name)):
             yield name, reader.parquet((landing / name).path)

@@ -4,12 +4,13 @@ Overwriting Parquet in place destroys the old table before the new one is comple
 write goes to a new folder, and a small JSON commit file then names the folders that make up the
 table::
 
-    fct_payments_by_month/
+    fct_payments/
         _commits/0000000002.json
         write=5f0c.../payment_month=2025-04-01/part-....parquet
 
 A job that dies leaves only files that no commit names. Readers keep the version they opened, and
-nothing is ever deleted; ``Table.superseded`` tells a retention job what may go.
+nothing is ever deleted. ``Table.paths`` tells other tools what to read, and ``Table.superseded``
+tells a retention job what may go.
 """
 
 import json
@@ -19,13 +20,15 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from hashlib import sha256
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.rows import Screened, no_rows
-from duebook.operators.sizing import estimated_bytes
+from duebook.operators.sieve import sieve, sift
 from duebook.storage import Folder, Journal
 
 log = logging.getLogger(__name__)
@@ -36,7 +39,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BUCKET_BYTES = 64 << 20
 MOST_BUCKETS = 4096
-MOST_APPENDS = 100
+SAMPLED_BUCKETS = 5
+# A partition with this many folders has its small ones merged.
+MOST_APPENDS = 32
+
+# This file is no Parquet, and its folder no valid partition, so a plain read of a table's folder
+# fails instead of returning the rows of all versions together.
+GUARD_FOLDER, GUARD_FILE = "READ=only-the-current-paths", "README.parquet"
+GUARD_TEXT = "This folder holds every version of a table. 'duebook paths' lists the current one.\n"
 
 
 @dataclass(frozen=True)
@@ -50,30 +60,35 @@ class Partitioning:
     name: str
     expression: str
     rebalance: bool = True
+    buckets: int = 0
 
 
-def hash_buckets(key: str, sized_for: DataFrame) -> Partitioning | None:
-    """Buckets of about ``BUCKET_BYTES``, so that a merge of few keys rewrites few bytes.
+def hash_buckets(key: str, table_bytes: int) -> Partitioning | None:
+    """Buckets of about ``BUCKET_BYTES``, so that a batch of few keys reads and rewrites few bytes.
 
     A table that would fill only one is not partitioned.
     """
-    buckets = min(estimated_bytes(sized_for) // BUCKET_BYTES + 1, MOST_BUCKETS)
-    return Partitioning("bucket", f"pmod(xxhash64({key}), {buckets})") if buckets > 1 else None
+    count = min(table_bytes // BUCKET_BYTES + 1, MOST_BUCKETS)
+    by_hash = Partitioning("bucket", f"pmod(xxhash64({key}), {count})", buckets=count)
+    return by_hash if count > 1 else None
 
 
 @dataclass(frozen=True)
 class Commit:
     """One version of a table.
 
-    ``folders`` maps partition labels to data folders, and ``batches`` maps the id of each loaded
-    batch to the folder that it wrote. ``write`` and ``metrics`` tell what made this version.
+    ``folders`` maps partition labels to data folders. ``origin`` is the version at which the table
+    was last replaced from scratch, and ``batch`` the last batch loaded since, which wrote
+    ``batch_write``. ``write`` and ``metrics`` tell what made this version.
     """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
     partitioning: Partitioning | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, str] = field(default_factory=dict)
+    origin: int = 0
+    batch: str = ""
+    batch_write: str = ""
     write: str = ""
     metrics: dict = field(default_factory=dict)
     committed_at: str = ""
@@ -110,15 +125,17 @@ class Table:
         """The current commit; version 0 if the table has never been written."""
         return Commit.parse(self._commits.latest()[1])
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        return [Commit.parse(entry) for entry in self._commits.entries()]
+    def history(self, most: int = 100) -> list[Commit]:
+        """The latest commits, oldest first."""
+        return [Commit.parse(entry) for entry in self._commits.entries(most)]
 
     def exists(self) -> bool:
         return self.latest().version > 0
 
     def has_loaded(self, batch: str) -> bool:
-        return batch in self.latest().batches
+        """Whether a batch has been committed since the table was last replaced."""
+        commit = self.latest()
+        return batch == commit.batch or (self.folder / _receipt(commit, batch)).exists()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the partitions with these labels."""
@@ -126,10 +143,17 @@ class Table:
         labels = commit.folders if partitions is None else partitions
         return self._scan(commit, [path for key in labels for path in commit.folders.get(key, ())])
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch appended."""
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns, and a few others.
+
+        Only the partitions in which such rows belong are scanned, and nothing stored is shuffled.
+        """
+        return sieve(self.read(self.partitions_of(keys)), keys.columns, keys)
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the latest batch added or rewrote, until the table is tidied."""
         commit = self.latest()
-        return self._scan(commit, _live(commit, commit.batches[batch]))
+        return self._scan(commit, _live(commit, commit.batch_write))
 
     def read_last_write(self) -> DataFrame:
         """The rows that the latest commit added or rewrote."""
@@ -144,11 +168,18 @@ class Table:
         label = F.expr(partitioning.expression).cast("string")
         return [row[0] or NULL_PARTITION for row in rows.select(label).distinct().collect()]
 
+    def paths(self) -> list[str]:
+        """The folders whose Parquet files hold exactly the current rows, for any tool to read."""
+        return [(self.folder / path).path for path in _live(self.latest())]
+
     def superseded(self) -> list[str]:
-        """Paths of whole writes that the current version does not use, failed ones included."""
-        used = {path.split("/")[0] for path in _live(self.latest())}
-        writes = (name for name in self.folder.names() if name.startswith("write="))
-        return [(self.folder / name).path for name in writes if name not in used]
+        """The data folders that the current version does not use, failed writes included."""
+        live = set(_live(self.latest()))
+        partly_live, stored = {path.split("/")[0] for path in live} - live, []
+        for write in (name for name in self.folder.names() if name.startswith("write=")):
+            parts = (self.folder / write).names() if write in partly_live else ()
+            stored += [f"{write}/{part}" for part in parts if "=" in part] or [write]
+        return [(self.folder / path).path for path in stored if path not in live]
 
     def replace(
         self,
@@ -159,55 +190,87 @@ class Table:
         batch: str | None = None,
         notes: Mapping | None = None,
     ) -> "Table":
-        """Make ``rows`` the whole table."""
+        """Start the table anew with ``rows``. It forgets which batches it has loaded."""
         return self.commit(self.draft(rows, partitioning, measures), batch=batch, notes=notes)
 
-    def append(self, rows: DataFrame, batch: str) -> "Table":
-        """Add the rows of one batch to an unpartitioned table."""
-        return self.commit(self.draft(rows), replacing=(), batch=batch)
-
-    def compact(self) -> "Table":
-        """Rewrite a table into one folder once appends have given it ``MOST_APPENDS``.
-
-        Its batches still count as loaded afterwards, but can no longer be read one by one.
-        """
-        if len(self.latest().folders.get(WHOLE, ())) < MOST_APPENDS:
-            return self
-        return self.replace(self.read())
-
-    def merge(
+    def rewrite(
         self,
         rows: DataFrame,
-        outdated: DataFrame,
-        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
         *,
+        measures: Mapping[str, Column] | None = None,
         batch: str | None = None,
-        notes: Mapping | None = None,
+    ) -> "Table":
+        """Make ``rows`` the whole table, whose batches still count as loaded."""
+        draft = self.draft(rows, partitioning, measures)
+        return self.commit(draft, replacing=self.latest().folders, batch=batch)
+
+    def append(self, rows: DataFrame, batch: str) -> "Table":
+        """Add the rows of one batch."""
+        return self.commit(self.draft(rows, self.latest().partitioning), replacing=(), batch=batch)
+
+    def merge(
+        self, rows: DataFrame, outdated: DataFrame, keys: Sequence[str], batch: str | None = None
     ) -> "Table":
         """Remove the stored rows whose ``keys`` are among ``outdated``, and add ``rows``.
 
         ``outdated`` also needs the columns that say in which partition its rows are stored. Only
         those partitions are rewritten; new rows for any other are appended to it.
         """
-        stale = self.partitions_of(outdated)
-        gone = outdated.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
-        same_keys = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys]
-        kept = self.read(stale).join(gone, same_keys, "left_anti")
-        draft = self.draft(kept.unionByName(rows), self.latest().partitioning)
-        return self.commit(draft, replacing=stale, batch=batch, notes=notes)
+        stale, unchanged = [], None
+        if self.exists() and (stale := self.partitions_of(outdated)):
+            gone = outdated.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
+            same_keys = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys]
+            doubtful, unchanged = sift(self.read(stale), keys, gone)
+            rows = doubtful.join(gone, same_keys, "left_anti").unionByName(rows)
+        draft = self.draft(rows, self.latest().partitioning, unchanged=unchanged)
+        return self.commit(draft, replacing=stale, batch=batch)
+
+    def clear(self) -> "Table":
+        """Leave the table without rows. Its batches still count as loaded."""
+        commit = self.latest()
+        if commit.folders:
+            nothing = Draft("none", StructType.fromJson(commit.schema), None, {}, {"row_count": 0})
+            self.commit(nothing, replacing=commit.folders)
+        return self
+
+    def tidy(self, bucket_key: str | None = None) -> "Table":
+        """Keep a growing table cheap to use. Call this between two batches.
+
+        A partition with ``MOST_APPENDS`` folders has its small ones merged. With a ``bucket_key``,
+        the table is also dealt into more buckets whenever they have grown to twice their size.
+        """
+        commit = self.latest()
+        if bucket_key and commit.folders:
+            sampled = list(commit.folders.values())[:SAMPLED_BUCKETS]
+            size = median_low(sum(map(self._bytes_in, paths)) for paths in sampled)
+            count = commit.partitioning.buckets if commit.partitioning else 1
+            wanted = hash_buckets(bucket_key, size * len(commit.folders))
+            if not count or wanted and wanted.buckets > 2 * count:
+                return self.rewrite(self.read(), wanted)
+        small = [path for paths in commit.folders.values() for path in self._worth_merging(paths)]
+        if small:
+            self.commit(self.draft(self._scan(commit, small), commit.partitioning), replacing=small)
+        return self
 
     def draft(
         self,
         rows: DataFrame,
         partitioning: Partitioning | None = None,
         measures: Mapping[str, Column] | None = None,
+        unchanged: DataFrame | None = None,
     ) -> Draft:
-        """Write rows to a new folder, taking their count and ``measures`` in the same pass."""
+        """Write rows to a new folder, taking their count and ``measures`` in the same pass.
+
+        ``unchanged`` rows of this table are copied along with them, without being shuffled.
+        """
         name, schema, started = f"write={uuid.uuid4().hex}", rows.schema, time.monotonic()
-        if partitioning:
-            rows = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-            if partitioning.rebalance:
-                rows = rows.hint("rebalance", partitioning.name)
+        label = {partitioning.name: F.expr(partitioning.expression)} if partitioning else {}
+        rows = rows.withColumns(label)
+        if partitioning and partitioning.rebalance:
+            rows = rows.hint("rebalance", partitioning.name)
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged.withColumns(label))
         observation = Observation()
         aggregates = {"row_count": F.count("*"), **(measures or {})}
         observed = rows.observe(observation, *(v.alias(k) for k, v in aggregates.items()))
@@ -228,29 +291,43 @@ class Table:
         replacing: Collection[str] | None = None,
         batch: str | None = None,
         notes: Mapping | None = None,
+        new_schema: bool = False,
     ) -> "Table":
-        """Publish a draft in place of the partitions in ``replacing``; by default of all.
+        """Publish a draft in place of the partitions or folders in ``replacing``, or start anew.
 
         ``batch`` is recorded together with the data, which is what lets a loader skip a batch
-        that it gets twice. ``notes`` are stored with the draft's metrics.
+        that it gets twice. ``notes`` are stored with the draft's metrics. With ``new_schema``, the
+        draft's columns become the table's, and those that stored rows lack read as null.
         """
         before, required = self.latest(), self.declared_schema
-        if before.version and replacing is not None:
+        if before.version and replacing is not None and not new_schema:
             required = _columns(StructType.fromJson(before.schema))
         if required and _columns(draft.schema) != required:
             raise TypeError(f"{self.folder.path} takes {required}; not {_columns(draft.schema)}")
 
-        folders = {}
-        if replacing is not None:
-            folders = {key: paths for key, paths in before.folders.items() if key not in replacing}
+        version = before.version + 1
+        if version == 1 and not (self.folder / GUARD_FOLDER / GUARD_FILE).exists():
+            (self.folder / GUARD_FOLDER).write_text(GUARD_FILE, GUARD_TEXT)
+        kept = Commit(origin=version) if replacing is None else before
+        # A commit names only its last batch. Each earlier one leaves an empty file as its receipt.
+        if batch and kept.batch:
+            (self.folder / _receipt(kept, kept.batch)).touch()
+
+        gone = set(replacing or ())
+        folders = {
+            label: [path for path in paths if not {label, path} & gone]
+            for label, paths in kept.folders.items()
+        }
         for label, path in draft.folders.items():
-            folders[label] = [*folders.get(label, ()), path]
+            folders.setdefault(label, []).append(path)
         after = Commit(
-            version=before.version + 1,
+            version=version,
             schema=draft.schema.jsonValue(),
             partitioning=draft.partitioning,
-            folders=folders,
-            batches={**before.batches, batch: draft.name} if batch else before.batches,
+            folders={label: paths for label, paths in folders.items() if paths},
+            origin=kept.origin,
+            batch=batch or kept.batch,
+            batch_write=draft.name if batch else kept.batch_write,
             write=draft.name,
             metrics={**draft.metrics, **(notes or {})},
             committed_at=datetime.now(UTC).isoformat(timespec="milliseconds"),
@@ -260,6 +337,18 @@ class Table:
         log.info(json.dumps({**event, **after.metrics}))
         return self
 
+    def _bytes_in(self, path: str) -> int:
+        return (self.folder / path).size()
+
+    def _worth_merging(self, paths: list[str]) -> list[str]:
+        """All folders of a crowded partition, but for those that outweigh all smaller ones."""
+        if len(paths) < MOST_APPENDS:
+            return []
+        sized = sorted((self._bytes_in(path), path) for path in paths)
+        while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return [path for _, path in sized]
+
     def _scan(self, commit: Commit, paths: list[str]) -> DataFrame:
         if not commit.version:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
@@ -299,7 +388,9 @@ def store_screened(
     def publish(target: Table, columns: Collection[str], path: str | None, metrics: dict) -> Table:
         schema = StructType([both.schema[name] for name in columns])
         draft = Draft(both.name, schema, None, {WHOLE: path} if path else {}, metrics)
-        return target.commit(draft, replacing=() if batch else None, batch=batch, notes=notes)
+        if batch:
+            return target.tidy().commit(draft, replacing=(), batch=batch, notes=notes)
+        return target.commit(draft, notes=notes)
 
     if not (batch and quarantine.has_loaded(batch)):
         rejects = both.folders.get("false")
@@ -317,3 +408,7 @@ def _columns(schema: StructType) -> str:
 def _live(commit: Commit, write: str = "") -> list[str]:
     """The data folders of a version, or only those that one write made."""
     return [path for paths in commit.folders.values() for path in paths if path.startswith(write)]
+
+
+def _receipt(commit: Commit, batch: str) -> str:
+    return f"_batches/{commit.origin}-{sha256(batch.encode()).hexdigest()}"

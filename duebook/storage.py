@@ -42,6 +42,14 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def touch(self) -> None:
+        """Create an empty file at this path, unless there is one."""
+        self._files.createNewFile(self._location)
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():
@@ -99,8 +107,9 @@ class Journal:
             self._known = (number, self._read(number))
         return self._known
 
-    def entries(self) -> list[dict]:
-        return [self._read(number) for number in range(1, self.latest()[0] + 1)]
+    def entries(self, most: int) -> list[dict]:
+        """The latest entries, oldest first."""
+        return [self._read(number) for number in range(1, self.latest()[0] + 1)[-most:]]
 
     def write(self, number: int, entry: dict) -> None:
         """Add the next entry. This fails if another writer has taken the number."""

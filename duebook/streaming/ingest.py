@@ -5,20 +5,17 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.lookup import lookup
 from duebook.plans.book import open_book
 from duebook.plans.staging import PAYMENT_COLUMNS
-from duebook.plans.star import FACT_COLUMNS, payment_facts
 from duebook.session import in_parallel
-from duebook.sources.files import in_file_order, screen_payment_lines
+from duebook.sources.files import screen_payment_lines
 from duebook.sources.layout import Warehouse
-from duebook.sources.replay import Replay
+from duebook.sources.lines import ORIGIN_COLUMNS, numbered
+from duebook.sources.replay import Replay, start_with
 from duebook.sources.schemas import read_source
-from duebook.storage import materialize, temporary_folder
 from duebook.streaming.feeds import FeedJob, line_feed, table_feed
 from duebook.warehouse.changes import ChangeLog
-from duebook.warehouse.facts import merge_by_month
-from duebook.warehouse.loans import merge_loan_updates
+from duebook.warehouse.facts import FACTS, FactLoader, merge_payments
 
 
 class PaymentFiles(FeedJob):
@@ -33,10 +30,12 @@ class PaymentFiles(FeedJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         raw = self.warehouse.table("raw_payment_feed")
         if not raw.has_loaded(batch):
-            screened = screen_payment_lines(in_file_order(rows))
-            self.warehouse.store_screened("raw_payment_feed", screened, batch)
-        changes = ChangeLog(self.state, PAYMENT_COLUMNS).record(raw.read_batch(batch), batch)
-        merge_by_month(self.table, changes.added, changes.withdrawn, batch)
+            with numbered(rows) as lines:
+                by_path = lines.rows.withColumn("line_no", F.struct(*ORIGIN_COLUMNS))
+                screened = screen_payment_lines(by_path)
+                self.warehouse.store_screened("raw_payment_feed", screened, batch)
+        changes = ChangeLog(self.state, PAYMENT_COLUMNS).record(raw.read_last_batch(), batch)
+        merge_payments(self.table, changes.added, changes.withdrawn, batch)
 
 
 def both_feeds(payments: DataFrame, loan_updates: DataFrame) -> DataFrame:
@@ -46,47 +45,19 @@ def both_feeds(payments: DataFrame, loan_updates: DataFrame) -> DataFrame:
     )
 
 
-def _reassigned(facts: DataFrame, loans: DataFrame) -> DataFrame:
-    """The fact rows whose loan has another customer in ``loans``, with that customer."""
-    owners = loans.select("loan_id", "customer_id")
-    stored = facts.withColumnRenamed("customer_id", "former_id")
-    matched = lookup(stored, owners, ["loan_id"], "inner")
-    return matched.where("customer_id IS DISTINCT FROM former_id").select(*FACT_COLUMNS)
-
-
 class PaymentFacts(FeedJob):
-    """From ``both_feeds`` to ``dim_loans_current`` and a monthly fact table.
+    """From ``both_feeds`` to ``dim_loans_current`` and ``fct_payments``.
 
     A payment is stored at once, with or without its loan. When a loan arrives or changes hands,
-    its stored payments follow.
+    its stored payments follow. They are bucketed by loan, so no other bucket is read or rewritten.
     """
 
-    table_name = "fct_payments_current"
+    table_name = FACTS
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        payments = rows.where("payment IS NOT NULL").select("payment.*")
-        updates = rows.where("loan IS NOT NULL").select("loan.*")
-        changes, loans = in_parallel(
-            self.warehouse.spark,
-            [
-                lambda: ChangeLog(self.state, PAYMENT_COLUMNS).record(payments, batch),
-                lambda: merge_loan_updates(self.warehouse, updates, batch).read(),
-            ],
-        )
-        added, withdrawn = payment_facts(changes.added, loans), changes.withdrawn
-        if not self.table.exists():
-            merge_by_month(self.table, added, withdrawn, batch)
-            return
-
-        updated = self.warehouse.table("stg_loan_updates").read_batch(batch).select("loan_id")
-        changed_loans = loans.join(updated.distinct(), "loan_id", "left_semi")
-        following = _reassigned(self.table.read(), changed_loans)
-        gone = withdrawn.selectExpr("payment_id AS gone_id")
-        staying = following.join(gone, F.expr("payment_id <=> gone_id"), "anti")
-        with temporary_folder(self.warehouse.spark) as folder:
-            moved = materialize(staying, folder)
-            outdated = withdrawn.union(moved.select(*withdrawn.columns))
-            merge_by_month(self.table, added.union(moved), outdated, batch)
+        loader = FactLoader(self.warehouse, by_loan=True)
+        loader.update_loans(rows.where("loan IS NOT NULL").select("loan.*"), batch)
+        loader.load(rows.where("payment IS NOT NULL").select("payment.*"), batch)
 
 
 def stream_payment_files(
@@ -98,7 +69,7 @@ def stream_payment_files(
     replay = Replay.of_lines(archive, warehouse.replay(PaymentFiles.table_name))
     for _ in replay:
         PaymentFiles(warehouse).catch_up(line_feed(spark, replay.landing.path))
-    return warehouse.read(PaymentFiles.table_name).select(*PAYMENT_COLUMNS)
+    return warehouse.read(PaymentFiles.table_name)
 
 
 def stream_fct_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,9 +80,9 @@ def stream_fct_payments(spark: SparkSession, data_dir: str, output: str | None =
     payments, updates, _ = in_parallel(
         spark,
         [
-            lambda: Replay.of_payments(book.raw_payments, folder / "payments", deliveries=2),
-            lambda: Replay.of_updates(archived_updates, folder / "loans", deliveries=2),
-            lambda: warehouse.table("dim_loans").replace(book.loans),
+            lambda: Replay.of_payments(book.raw_payments, folder / "payments"),
+            lambda: Replay.of_updates(archived_updates, folder / "loans"),
+            lambda: start_with(warehouse.table("dim_loans"), book.loans),
         ],
     )
     feed = both_feeds(
@@ -120,4 +91,4 @@ def stream_fct_payments(spark: SparkSession, data_dir: str, output: str | None =
     )
     for _ in zip_longest(payments, updates):
         PaymentFacts(warehouse).catch_up(feed)
-    return warehouse.read(PaymentFacts.table_name).select(*FACT_COLUMNS)
+    return warehouse.read(PaymentFacts.table_name)

@@ -1,22 +1,23 @@
 """Streaming jobs that watch single loans: delinquency flags and bursts of events.
 
 A late event can clear a flag or unite two bursts, so each batch works out anew the rows that it
-touches, and leaves all others as they are. Events are added up per day or time slot before anything
-is partitioned by loan, which bounds a loan's rows by the calendar however many events it has.
+touches, and leaves all others as they are. What a job remembers is bucketed by loan, and sieved by
+the batch's keys before anything is shuffled. Events are added up per day or time slot before they
+are partitioned by loan, which bounds a loan's rows by the calendar however many events it has.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.text import is_filled
-from duebook.operators.lookup import lookup
+from duebook.operators.lookup import lookup, needed_by
+from duebook.operators.sieve import sieve
 from duebook.plans.delinquency import FLAG_COLUMNS, flag_loans
 from duebook.plans.staging import with_instant
 from duebook.plans.star import payment_date
-from duebook.sources.table import Table, hash_buckets
+from duebook.sources.table import Table
 from duebook.storage import materialize, temporary_folder
 from duebook.streaming.feeds import FeedJob, replay_payments
 from duebook.warehouse.changes import ChangeLog
@@ -27,26 +28,12 @@ SMALLEST_BURST = 3
 SLOT_KEYS = ("loan_id", "slot")
 
 
-def _merge_by_loan(
-    table: Table,
-    rows: DataFrame,
-    outdated: DataFrame,
-    keys: Sequence[str],
-    batch: str,
-    sized_for: DataFrame,
-) -> None:
-    if table.exists():
-        table.merge(rows, outdated, keys, batch=batch)
-    else:
-        table.replace(rows, hash_buckets("loan_id", sized_for), batch=batch)
-
-
-def net_activity(signed: DataFrame, loan_ids: DataFrame) -> DataFrame:
-    """The ``payment_activity`` of some loans, from all payments ever added and withdrawn."""
+def net_activity(days: DataFrame, loan_ids: DataFrame) -> DataFrame:
+    """The ``payment_activity`` of some loans, from every change ``n`` to their payments per day."""
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("loan_id").orderBy("day")))
     return (
-        signed.groupBy("loan_id", payment_date().alias("day"))
-        .agg(F.expr("sum(sign) AS n"))
+        days.groupBy("loan_id", "day")
+        .agg(F.expr("sum(n) AS n"))
         .where("n > 0")
         .join(loan_ids, "loan_id", "left_semi")
         .withColumn("gap", gap)
@@ -66,11 +53,16 @@ class DelinquencyFlags(FeedJob):
     table_name = "delinquency_flags"
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        log, loans = ChangeLog(self.state), self.warehouse.read("dim_loans")
-        affected = log.record(rows, batch).signed.select("loan_id").dropna().distinct()
-        activity = net_activity(log.history().signed, affected)
+        days = Table(self.state / "days")
+        if not days.has_loaded(batch):
+            changes = ChangeLog(self.state).record(rows, batch).signed.dropna(subset="loan_id")
+            per_day = changes.groupBy("loan_id", payment_date().alias("day"))
+            days.tidy("loan_id").append(per_day.agg(F.expr("sum(sign) AS n")), batch)
+        affected = days.read_last_batch().select("loan_id").distinct()
+        loans = needed_by(affected, self.warehouse.read("dim_loans"), ["loan_id"])
+        activity = net_activity(days.read_around(affected), affected)
         flags = flag_loans(loans, activity).select(*FLAG_COLUMNS)
-        _merge_by_loan(self.table, flags, affected, ["loan_id"], batch, sized_for=loans)
+        self.table.tidy("loan_id").merge(flags, affected, ["loan_id"], batch)
 
 
 def timed_events(raw_payments: DataFrame) -> DataFrame:
@@ -91,8 +83,22 @@ def timed_events(raw_payments: DataFrame) -> DataFrame:
     )
 
 
-def changed_burst_slots(events: DataFrame, loan_ids: DataFrame, batch: str) -> DataFrame:
-    """The slots of these loans' bursts that have an event of ``batch``, with ``burst_start``."""
+def slots_in_reach(new_slots: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Every slot with an event that could end up in one burst with a new event.
+
+    Such an event is either in one of the stored ``bursts`` that comes near a new event, or in a run
+    too short to be a burst, which spans as few slots.
+    """
+    reach = SMALLEST_BURST - 1
+    near = new_slots.selectExpr("loan_id", f"explode(sequence(slot - {reach}, slot + {reach}))")
+    spanned = F.expr("explode(sequence(slot, last_slot))")
+    touched = sieve(bursts.withColumn("inside", spanned), ["loan_id", "inside"], near)
+    whole = touched.select(*SLOT_KEYS, "last_slot").distinct().select("loan_id", spanned)
+    return near.union(whole).toDF(*SLOT_KEYS)
+
+
+def changed_burst_slots(events: DataFrame, batch: str) -> DataFrame:
+    """The slots of the bursts that have an event of ``batch``, with their ``burst_start``."""
     is_new = F.col("batch") == batch
     in_time = Window.partitionBy("loan_id").orderBy("slot")
     in_burst = Window.partitionBy("loan_id", "burst_start")
@@ -106,7 +112,6 @@ def changed_burst_slots(events: DataFrame, loan_ids: DataFrame, batch: str) -> D
             F.expr("count(*) AS n"),
             F.max(is_new).alias("has_new"),
         )
-        .join(loan_ids, "loan_id", "left_semi")
         .withColumn("opens_at", F.when(~continues, F.col("first")))
         .withColumn("burst_start", F.max("opens_at").over(in_time))
         .withColumn("changed", changed)
@@ -116,7 +121,7 @@ def changed_burst_slots(events: DataFrame, loan_ids: DataFrame, batch: str) -> D
 
 
 def describe_bursts(events: DataFrame, burst_slots: DataFrame) -> DataFrame:
-    """One row per burst among ``burst_slots``, with the ``slot`` in which it starts."""
+    """One row per burst among ``burst_slots``, with its first ``slot`` and its ``last_slot``."""
     return (
         lookup(events, burst_slots, SLOT_KEYS, "inner")
         .groupBy("loan_id", "burst_start")
@@ -125,6 +130,7 @@ def describe_bursts(events: DataFrame, burst_slots: DataFrame) -> DataFrame:
             F.expr("count(*) AS event_count"),
             F.expr("count(DISTINCT payment_id) AS distinct_payments"),
             F.expr("min(slot) AS slot"),
+            F.expr("max(slot) AS last_slot"),
         )
     )
 
@@ -142,12 +148,17 @@ class PaymentBursts(FeedJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         log = Table(self.state / "events")
         if not log.has_loaded(batch):
-            log.compact().append(timed_events(rows).withColumn("batch", F.lit(batch)), batch)
-        events, affected = log.read(), log.read_batch(batch).select("loan_id").distinct()
+            log.tidy("loan_id").append(timed_events(rows).withColumn("batch", F.lit(batch)), batch)
+        events = log.read_last_batch()
         with temporary_folder(self.warehouse.spark) as folder:
-            slots = materialize(changed_burst_slots(events, affected, batch), folder)
+            if self.table.tidy("loan_id").exists():
+                new_slots = events.select(*SLOT_KEYS)
+                stored = self.table.read(self.table.partitions_of(new_slots))
+                in_reach = log.read_around(slots_in_reach(new_slots, stored))
+                events = materialize(in_reach, folder / "events")
+            slots = materialize(changed_burst_slots(events, batch), folder / "slots")
             bursts = describe_bursts(events, slots)
-            _merge_by_loan(self.table, bursts, slots, SLOT_KEYS, batch, sized_for=events)
+            self.table.merge(bursts, slots, SLOT_KEYS, batch)
 
 
 def stream_delinquency_flags(
@@ -161,4 +172,4 @@ def stream_payment_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the payment archive into bursts of three or more closely spaced events on a loan."""
-    return replay_payments(spark, data_dir, output, PaymentBursts).drop("slot")
+    return replay_payments(spark, data_dir, output, PaymentBursts).drop("slot", "last_slot")

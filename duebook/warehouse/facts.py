@@ -1,26 +1,41 @@
-"""Keeping the stored payment facts current without rebuilding them."""
+"""Keeping the stored payment facts current without rebuilding them.
 
+The refresh, loads, backfills and the fact stream all write the one table ``fct_payments``. A load
+lays it out by month, and a stream by hash of the loan id, whichever comes first after a refresh.
+"""
+
+import uuid
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import money_sum
-from duebook.operators.lookup import lookup
+from duebook.operators.lookup import lookup, needed_by
+from duebook.operators.sieve import sieve
 from duebook.plans.book import open_book
-from duebook.plans.staging import PAYMENT_COLUMNS, stage_payments
-from duebook.plans.star import payment_facts
+from duebook.plans.staging import PAYMENT_COLUMNS, preferred_copies, readable_payments
+from duebook.plans.star import FACT_COLUMNS, payment_facts
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
-from duebook.sources.replay import Replay
+from duebook.sources.replay import Replay, start_with
 from duebook.sources.schemas import read_deliveries, read_source
 from duebook.sources.table import Partitioning, Table
-from duebook.storage import Folder
-from duebook.warehouse.changes import ChangeLog, Changes
-from duebook.warehouse.loans import latest_versions, screen_updates, starting_versions
+from duebook.storage import Folder, materialize, temporary_folder
+from duebook.warehouse.changes import CORE_COLUMNS, ChangeLog, Changes
+from duebook.warehouse.loans import (
+    current_loans,
+    handovers,
+    has_updates,
+    latest_versions,
+    merge_loan_updates,
+    screen_updates,
+    starting_versions,
+)
 from duebook.warehouse.publish import publish_facts
 
-MONTHLY_FACTS = "fct_payments_by_month"
+FACTS = "fct_payments"
 
 BY_MONTH = Partitioning("payment_month", "trunc(CAST(timestamp_utc AS DATE), 'month')")
 # With orphans in a partition of their own, repairing them leaves all other payments untouched.
@@ -32,72 +47,148 @@ def with_month(payments: DataFrame) -> DataFrame:
     return payments.withColumn(BY_MONTH.name, F.expr(BY_MONTH.expression))
 
 
-def merge_by_month(table: Table, added: DataFrame, withdrawn: DataFrame, batch: str) -> Table:
-    """Merge payments by id. Only months that lose a row are rewritten; others are appended to."""
-    if not table.exists():
-        return table.replace(with_month(added), BY_MONTH, batch=batch)
-    return table.merge(with_month(added), withdrawn, ["payment_id"], batch=batch)
-
-
-def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, delivery: str) -> Table:
-    """Merge one delivery into ``fct_payments_by_month``, unless it is already loaded.
+def merge_payments(
+    table: Table, added: DataFrame, outdated: DataFrame, batch: str | None, by_loan: bool = False
+) -> Table:
+    """Merge payments by id. Only partitions that lose a row are rewritten; others are appended to.
 
-    Customers come from the warehouse's ``dim_loans``. Earlier deliveries are not read again. If the
-    last load stopped halfway, it is finished first.
+    A table that has no layout yet gets one by month, or with ``by_loan`` by hash of the loan id.
     """
-    table = warehouse.table(MONTHLY_FACTS)
-    log = ChangeLog(warehouse.state(MONTHLY_FACTS), PAYMENT_COLUMNS)
-
-    def merge(changes: Changes, batch: str) -> None:
-        facts = payment_facts(changes.added, warehouse.read("dim_loans"))
-        merge_by_month(table, facts, changes.withdrawn, batch)
-
-    if (last := log.latest_batch()) and not table.has_loaded(last):
-        merge(log.changes(last), last)
-    if not table.has_loaded(delivery):
-        merge(log.record(raw_payments, delivery), delivery)
-    return table
-
-
-def load_deliveries(warehouse: Warehouse, landing: str) -> Table:
-    """Load each folder of raw payments under ``landing`` that has not been loaded yet."""
-    table, folder = warehouse.table(MONTHLY_FACTS), Folder(warehouse.spark, landing)
-    for name, rows in read_deliveries(folder, "raw_payments", skip=table.latest().batches):
-        load_delivery(warehouse, rows, name)
-    return table
+    layout = table.latest().partitioning
+    if layout == BY_MONTH:
+        table.tidy()
+    elif by_loan or layout and layout.buckets:
+        table.tidy("loan_id")
+    elif table.exists():
+        table.rewrite(table.read(), BY_MONTH)
+    else:
+        return table.rewrite(added, BY_MONTH, batch=batch)
+    return table.merge(added, outdated, ["payment_id"], batch)
 
 
-def _copies_that_matter(raw_payments: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Thin out raw payments without changing the staged payments of a range of days.
+class FactLoader:
+    """Merges changes into ``fct_payments``, and into ``stg_payments`` if the warehouse has it.
 
-    The date in a time's text is at most one day off its UTC date. Later text can never be preferred
-    to a copy within the range. Earlier text can, but then only its id and time are needed.
+    Every change is logged before it is merged. Log entries that did not wholly reach the tables,
+    because a job stopped or a backfill kept to its months, wait as *unsettled* for the next load.
     """
-    text = F.col("timestamp_raw")
-    may_be_inside = text >= (first_day - timedelta(days=1)).isoformat()
-    contents = ("loan_id", "amount", "payment_method", "metadata")
-    return raw_payments.where(text < (last_day + timedelta(days=2)).isoformat()).withColumns(
-        {name: F.when(may_be_inside, F.col(name)) for name in contents}
-    )
-
 
-def backfill_months(
-    table: Table, raw_payments: DataFrame, loans: DataFrame, first_month: date, last_month: date
-) -> Table:
-    """Rebuild a range of months of a monthly fact table. A month left without rows disappears.
-
-    ``raw_payments`` must hold every copy of the ids concerned, since a copy in another month may
-    be the preferred one.
-    """
-    first, last = first_month.replace(day=1), last_month.replace(day=1)
-    stored = table.latest()
-    if stored.partitioning != BY_MONTH:
-        raise ValueError(f"{table.folder.path} is not partitioned by payment month")
-    copies = _copies_that_matter(raw_payments, first, last + timedelta(days=30))
-    payments = stage_payments(copies).where(F.expr(BY_MONTH.expression).between(first, last))
-    facts = with_month(payment_facts(payments, loans, key_source=raw_payments))
-    months = [label for label in stored.folders if first.isoformat() <= label <= last.isoformat()]
-    return table.commit(table.draft(facts, BY_MONTH), replacing=months)
+    def __init__(self, warehouse: Warehouse, by_loan: bool = False):
+        self.warehouse, self.by_loan = warehouse, by_loan
+        self.table = warehouse.table(FACTS)
+        self._log = ChangeLog(warehouse.state(FACTS), PAYMENT_COLUMNS)
+        self._unsettled = Table(warehouse.state(FACTS) / "unsettled")
+
+    def start(self, raw_payments: DataFrame) -> Table:
+        """Replace the stored payments with the facts of these raw ones, laid out by month."""
+        self._unsettled.clear()
+        changes = self._log.restart(raw_payments, f"start-{self.table.latest().version + 1}")
+        for table, rows in self._targets(changes.added):
+            table.replace(rows, BY_MONTH)
+        return self.table
+
+    def load(self, raw_payments: DataFrame, delivery: str) -> Table:
+        """Merge one delivery, unless it is already loaded. Earlier ones are not read again."""
+        if self.table.has_loaded(delivery):
+            return self.table
+        self._resume()
+        self._settle()
+        raw = self.warehouse.table("raw_payments")
+        if raw.exists() and not raw.has_loaded(delivery):
+            raw.tidy().append(raw_payments.select(*raw.read(()).columns), delivery)
+        changes = self._log.record(raw_payments, delivery, again=True)
+        self._merge(changes.added, changes.withdrawn, delivery)
+        return self.table
+
+    def load_landed(self, landing: str) -> Table:
+        """Load each delivery of raw payments under ``landing`` that has not been loaded yet."""
+        folder = Folder(self.warehouse.spark, landing)
+        for name, rows in read_deliveries(folder, "raw_payments", skip=self.table.has_loaded):
+            self.load(rows, name)
+        return self.table
+
+    def backfill(self, raw_payments: DataFrame, first_month: date, last_month: date) -> Table:
+        """Rebuild a range of months. A month left without rows disappears.
+
+        ``raw_payments`` must hold every copy of the ids concerned, since a copy in another month
+        may be the preferred one. Other months are not touched, even where that leaves them stale;
+        the next load brings them into line.
+        """
+        if not self.table.exists():
+            raise FileNotFoundError(f"no complete table at {self.table.folder.path}")
+        first, last = first_month.replace(day=1), last_month.replace(day=1)
+        self._resume()
+        # The date in a time's text is at most one day off its UTC date.
+        days = (first - timedelta(days=1)).isoformat(), (last + timedelta(days=32)).isoformat()
+        concerned = raw_payments.where(F.col("timestamp_raw").between(*days)).select("payment_id")
+        with temporary_folder(self.warehouse.spark) as folder:
+            copies = sieve(raw_payments, ["payment_id"], concerned)
+            preferred = materialize(preferred_copies(copies), folder)
+            self._log.record(preferred, f"backfill-{uuid.uuid4().hex}")
+            inside = F.expr(BY_MONTH.expression).between(first, last)
+            for table, rows in self._targets(readable_payments(preferred).where(inside)):
+                if table.latest().partitioning != BY_MONTH:
+                    table.rewrite(table.read(), BY_MONTH)
+                months = [key for key in table.latest().folders if str(first) <= key <= str(last)]
+                table.commit(table.draft(rows, BY_MONTH), replacing=months)
+        return self.table
+
+    def update_loans(self, updates: DataFrame, batch: str) -> Table:
+        """Merge loan updates. The stored payments of a loan that arrives or changes hands follow.
+
+        The facts are not read unless some loan has another customer than before.
+        """
+        self.follow_handovers()
+        merge_loan_updates(self.warehouse, updates, batch)
+        return self.follow_handovers()
+
+    def follow_handovers(self) -> Table:
+        """Bring the facts into line with the latest merge of loan updates, unless they are."""
+        versions = self.warehouse.table("dim_loans_current")
+        batch = f"handovers-{versions.latest().batch}"
+        if not self.table.exists() or self.table.has_loaded(batch):
+            return self.table
+        if not has_updates(self.warehouse) or (owners := handovers(versions)).isEmpty():
+            return self.table
+        layout, loan_ids = self.table.latest().partitioning, owners.select("loan_id")
+        buckets = self.table.partitions_of(loan_ids) if layout and layout.buckets else None
+        stored = sieve(self.table.read(buckets), ["loan_id"], loan_ids)
+        stored = stored.withColumnRenamed("customer_id", "former")
+        matched = lookup(stored, owners, ["loan_id"], "inner")
+        with temporary_folder(self.warehouse.spark) as folder:
+            moved = matched.where("customer_id IS DISTINCT FROM former").select(*FACT_COLUMNS)
+            moved = materialize(moved, folder)
+            return merge_payments(self.table, moved, moved, batch, self.by_loan)
+
+    def _targets(self, payments: DataFrame) -> list[tuple[Table, DataFrame]]:
+        """The tables to write with their rows. The facts come last, and mark a batch as loaded."""
+        staged = self.warehouse.table("stg_payments")
+        owners = current_loans(self.warehouse).select("loan_id", "customer_id")
+        facts = self.table, payment_facts(payments, needed_by(payments, owners, ["loan_id"]))
+        return [(staged, payments), facts] if staged.exists() else [facts]
+
+    def _merge(self, added: DataFrame, outdated: DataFrame, batch: str | None) -> None:
+        for table, rows in self._targets(added):
+            merge_payments(table, rows, outdated, batch, self.by_loan)
+
+    def _resume(self) -> None:
+        """Start the log anew after a refresh, or else set aside what the facts lack of it."""
+        origin, logged = self.table.latest().origin, self._log.table.latest()
+        start = f"start-{origin}"
+        if origin and not self._log.table.has_loaded(start):
+            self._unsettled.clear()
+            self._log.restart(self.warehouse.read("raw_payments"), start)
+        elif logged.batch not in ("", start) and not self.table.has_loaded(logged.batch):
+            if not self._unsettled.has_loaded(logged.batch_write):
+                self._unsettled.append(self._log.table.read_last_batch(), logged.batch_write)
+
+    def _settle(self) -> None:
+        """Store the preferred copy of each unsettled payment in place of any that may be stored."""
+        if self._unsettled.paths():
+            waiting = Changes(self._unsettled.read(), PAYMENT_COLUMNS)
+            maybe_stored = waiting.signed.select(*CORE_COLUMNS)
+            self._merge(waiting.final.added, maybe_stored, batch=None)
+            self._unsettled.clear()
 
 
 def repair_orphans(table: Table, loans: DataFrame) -> Table:
@@ -134,13 +225,13 @@ def fct_payments_incremental(
     replay, _ = in_parallel(
         spark,
         [
-            lambda: Replay.of_payments(book.raw_payments, warehouse.replay(MONTHLY_FACTS)),
-            lambda: warehouse.table("dim_loans").replace(book.loans),
+            partial(Replay.of_payments, book.raw_payments, warehouse.replay("deliveries")),
+            lambda: start_with(warehouse.table("dim_loans"), book.loans),
         ],
     )
     for _ in replay:
-        load_deliveries(Warehouse(spark, warehouse.folder.path), replay.landing.path)
-    return warehouse.read(MONTHLY_FACTS)
+        FactLoader(Warehouse(spark, warehouse.folder.path)).load_landed(replay.landing.path)
+    return with_month(warehouse.read(FACTS))
 
 
 def fct_payments_month_backfill(
@@ -158,10 +249,10 @@ def fct_payments_month_backfill(
     book, warehouse = open_book(spark, data_dir), Warehouse.at(spark, output)
     closing = F.lit(received_before).cast("timestamp_ntz")
     early = book.raw_payments.where(F.col("received_at") < closing)
-    table = warehouse.table(MONTHLY_FACTS)
-    facts = payment_facts(stage_payments(early), book.loans, early)
-    before = table.replace(with_month(facts), BY_MONTH).read()
-    after = backfill_months(table, book.raw_payments, book.loans, first_month, last_month).read()
+    warehouse.table("dim_loans").replace(book.loans)
+    loader = FactLoader(warehouse)
+    before = with_month(loader.start(early).read())
+    after = with_month(loader.backfill(book.raw_payments, first_month, last_month).read())
     backfilled = F.col("payment_month").between(first_month, last_month).eqNullSafe(True)
     return (
         before.selectExpr("payment_month", "false AS final", "0D AS amount")

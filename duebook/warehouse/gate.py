@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.rows import literal_rows
+from duebook.operators.rows import Screened, literal_rows
 from duebook.plans.book import open_book
 from duebook.plans.staging import screen_loans, screen_payments
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
+from duebook.sources.lines import ORIGIN_COLUMNS, SourceFiles
 
 # Faults that point to a broken export rather than to one bad record. The others are tolerated.
 FATAL_REASONS = {
@@ -22,30 +23,43 @@ SCREENS = {"stg_loans": screen_loans, "stg_payments": screen_payments}
 
 @dataclass(frozen=True)
 class Verdict:
-    """Whether a table was published. The line number has the type that the raw table gives it."""
+    """Whether a table was published, and if not, which row stood first in the way."""
 
     table_name: str
     published: bool
     fatal_rows: int
     tolerated_rows: int
-    first_fatal_line_no: int | dict | None
+    first_fatal_line_no: int | None
     first_fatal_reason: str | None
 
 
 class StagingRefused(ValueError):
     """A source holds a fatal value, so its staging table was left as it was."""
 
-    def __init__(self, verdict: Verdict):
+    def __init__(self, verdict: Verdict, files: SourceFiles | None = None):
+        line_no = verdict.first_fatal_line_no
+        place = files.describe(line_no) if files else f"line {line_no}"
         super().__init__(
             f"{verdict.table_name} was not published: {verdict.fatal_rows} fatal rows, the first"
-            f" being {verdict.first_fatal_reason} at line {verdict.first_fatal_line_no}"
+            f" being {verdict.first_fatal_reason} at {place}"
         )
         self.verdict = verdict
 
 
-def stage_strictly(warehouse: Warehouse, table_name: str, raw: DataFrame) -> Verdict:
-    """Replace a staging table only if ``raw`` has no fatal row; otherwise leave it as it is."""
+def screen_source(table_name: str, raw: DataFrame, files: SourceFiles | None = None) -> Screened:
+    """Judge the rows for a staging table. Given their ``files``, rejects name file and line."""
     screened = SCREENS[table_name](raw)
+    if not files:
+        return screened
+    evidence = (*screened.rejected_columns, *ORIGIN_COLUMNS)
+    return Screened(files.locate(screened.rows), screened.accepted_columns, evidence)
+
+
+def stage_strictly(
+    warehouse: Warehouse, table_name: str, raw: DataFrame, files: SourceFiles | None = None
+) -> Verdict:
+    """Replace a staging table only if ``raw`` has no fatal row; otherwise leave it as it is."""
+    screened = screen_source(table_name, raw, files)
     is_fatal = F.col("reason").isin(*FATAL_REASONS[table_name])
     first_fatal = F.min(F.when(is_fatal, F.struct("line_no", "reason")))
     found = screened.rejected.agg(
@@ -54,7 +68,7 @@ def stage_strictly(warehouse: Warehouse, table_name: str, raw: DataFrame) -> Ver
         first_fatal["line_no"].alias("first_fatal_line_no"),
         first_fatal["reason"].alias("first_fatal_reason"),
     ).first()
-    verdict = Verdict(table_name, published=found.fatal_rows == 0, **found.asDict(recursive=True))
+    verdict = Verdict(table_name, published=found.fatal_rows == 0, **found.asDict())
     if verdict.published:
         warehouse.store_screened(table_name, screened)
     return verdict
@@ -67,9 +81,8 @@ def strict_staging_gate(spark: SparkSession, data_dir: str, output: str | None =
     verdicts = in_parallel(
         spark, [partial(stage_strictly, warehouse, name, raw) for name, raw in sources.items()]
     )
-    line_type = book.raw_loans.schema["line_no"].dataType.simpleString()
     schema = (
         "table_name STRING, published BOOLEAN, fatal_rows BIGINT, tolerated_rows BIGINT,"
-        f" first_fatal_line_no {line_type}, first_fatal_reason STRING"
+        " first_fatal_line_no BIGINT, first_fatal_reason STRING"
     )
     return literal_rows(spark, [asdict(verdict) for verdict in verdicts], schema)

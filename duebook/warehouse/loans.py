@@ -1,16 +1,20 @@
 """Later versions of loan records: merging them into the dimension, and their status history."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.copies import keep_first
 from duebook.operators.rows import Screened
 from duebook.operators.sequences import Sequences, max_before, min_after, sum_before
+from duebook.operators.sieve import sift
+from duebook.operators.sizing import estimated_bytes
 from duebook.plans.book import open_book
 from duebook.plans.staging import LOAN_COLUMNS, convert_loans, with_original
 from duebook.session import in_parallel
 from duebook.sources.layout import Warehouse
-from duebook.sources.replay import Replay
+from duebook.sources.replay import Replay, start_with
 from duebook.sources.schemas import LOAN_FIELDS, read_deliveries, read_source
 from duebook.sources.table import Table, hash_buckets
 from duebook.storage import Folder
@@ -36,35 +40,72 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return keep_first(versions, ["loan_id"], [F.desc("changed_at"), F.desc("update_id")])
 
 
+def _start_marker(warehouse: Warehouse) -> str:
+    """Names the publication of ``dim_loans`` from which the current versions have to start."""
+    return f"start-{warehouse.table('dim_loans').latest().origin}"
+
+
+def has_updates(warehouse: Warehouse) -> bool:
+    """Whether ``dim_loans_current`` builds on the latest refresh."""
+    return warehouse.table("dim_loans_current").has_loaded(_start_marker(warehouse))
+
+
+def current_loans(warehouse: Warehouse) -> DataFrame:
+    """The loans with every update that has been merged since the latest refresh."""
+    name = "dim_loans_current" if has_updates(warehouse) else "dim_loans"
+    return warehouse.read(name).select(*LOAN_COLUMNS)
+
+
 def merge_loan_updates(warehouse: Warehouse, updates: DataFrame, batch: str) -> Table:
     """Merge one batch of updates into ``dim_loans_current``, unless it is already merged.
 
-    The table starts from the warehouse's ``dim_loans``. Invalid updates are quarantined, and a
-    version that arrives late never replaces a newer one. Only the buckets that hold an updated
-    loan are rewritten.
+    The table starts from the warehouse's ``dim_loans``, and does so anew after each refresh.
+    Invalid updates are quarantined, and a version that arrives late never replaces a newer one.
+    ``handed_over_in`` names the batch in which a loan last got another customer. Only the buckets
+    that hold an updated loan are rewritten.
     """
     table, staged = warehouse.table("dim_loans_current"), warehouse.table("stg_loan_updates")
+    if not has_updates(warehouse):
+        loans = starting_versions(warehouse.read("dim_loans"))
+        table.replace(
+            loans.selectExpr("*", "string(NULL) AS handed_over_in"),
+            hash_buckets("loan_id", estimated_bytes(loans)),
+            batch=_start_marker(warehouse),
+        )
     if table.has_loaded(batch):
         return table
+    screened = screen_updates(updates)
     if not staged.has_loaded(batch):
-        warehouse.store_screened("stg_loan_updates", screen_updates(updates), batch)
-    valid = staged.read_batch(batch)
-    if table.exists():
-        partitioning, buckets = table.latest().partitioning, table.partitions_of(valid)
-        stored = table.read(buckets)
-    else:
-        stored = starting_versions(warehouse.read("dim_loans"))
-        partitioning, buckets = hash_buckets("loan_id", sized_for=stored), None
-    draft = table.draft(latest_versions(stored.unionByName(valid)), partitioning)
+        warehouse.store_screened("stg_loan_updates", screened, batch)
+    valid = staged.read_last_batch() if staged.latest().batch == batch else screened.accepted
+
+    buckets = table.tidy("loan_id").partitions_of(valid)
+    stored, unchanged = sift(table.read(buckets), ["loan_id"], valid.select("loan_id"))
+    former = stored.selectExpr("loan_id", "customer_id AS former_customer", "handed_over_in")
+    same_hands = F.col("customer_id").eqNullSafe(F.col("former_customer"))
+    merged = (
+        latest_versions(stored.select(*VERSION_COLUMNS).unionByName(valid))
+        .join(former, "loan_id", "left")
+        .withColumn("handed_over_in", F.when(same_hands, F.col("handed_over_in")).otherwise(batch))
+        .drop("former_customer")
+    )
+    draft = table.draft(merged, table.latest().partitioning, unchanged=unchanged)
     return table.commit(draft, replacing=buckets, batch=batch)
 
 
-def merge_update_deliveries(warehouse: Warehouse, landing: str) -> Table:
-    """Merge each folder of loan updates under ``landing`` that has not been merged yet."""
-    table, folder = warehouse.table("dim_loans_current"), Folder(warehouse.spark, landing)
-    for name, updates in read_deliveries(folder, "loan_updates", skip=table.latest().batches):
-        merge_loan_updates(warehouse, updates, name)
-    return table
+def handovers(versions: Table) -> DataFrame:
+    """The loans to which the latest merge gave another customer, each with that ``customer_id``."""
+    changed = versions.read_last_batch().where(F.col("handed_over_in") == versions.latest().batch)
+    return changed.select("loan_id", "customer_id")
+
+
+def landed_updates(warehouse: Warehouse, landing: str) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each delivery under ``landing`` that has not been merged yet."""
+
+    def is_merged(name: str) -> bool:
+        return has_updates(warehouse) and warehouse.table("dim_loans_current").has_loaded(name)
+
+    return read_deliveries(Folder(warehouse.spark, landing), "loan_updates", skip=is_merged)
 
 
 def compare_versions(current: DataFrame, starting: DataFrame) -> DataFrame:
@@ -110,11 +151,12 @@ def dim_loans_upsert(spark: SparkSession, data_dir: str, output: str | None = No
         spark,
         [
             lambda: Replay.of_updates(updates, warehouse.replay("dim_loans_current")),
-            lambda: warehouse.table("dim_loans").replace(open_book(spark, data_dir).loans),
+            lambda: start_with(warehouse.table("dim_loans"), open_book(spark, data_dir).loans),
         ],
     )
     for _ in replay:
-        merge_update_deliveries(warehouse, replay.landing.path)
+        for name, delivery in landed_updates(warehouse, replay.landing.path):
+            merge_loan_updates(warehouse, delivery, name)
     return compare_versions(warehouse.read("dim_loans_current"), starting.read())
 
 

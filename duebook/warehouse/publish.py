@@ -3,43 +3,70 @@
 Every write replaces its table in one commit, and records its row counts in the same pass.
 """
 
+import json
+import uuid
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.rows import Screened
 from duebook.plans.book import open_book
 from duebook.plans.delinquency import rates_by_product
 from duebook.plans.staging import screen_loans, screen_payments
 from duebook.sources.files import (
     LOAN_FILE,
     PAYMENT_FILE,
-    read_lines,
-    screen_loan_csv,
     screen_loan_lines,
+    screen_loans_by_header,
     screen_payment_lines,
 )
 from duebook.sources.layout import Warehouse
+from duebook.sources.lines import SourceFiles, numbered, scan_lines
 from duebook.sources.replay import restore_file
 from duebook.sources.schemas import LOAN_FIELDS, PAYMENT_FIELDS, read_source
 from duebook.sources.table import Partitioning, Table
 from duebook.storage import temporary_folder
 
 
-def load_loan_file(warehouse: Warehouse, path: str, general_csv: bool = False) -> Table:
+def _store_raw(
+    warehouse: Warehouse, name: str, screened: Screened, files: SourceFiles, path: str
+) -> Table:
+    listing = f"_files-{uuid.uuid4().hex}.json"
+    warehouse.table(name).folder.write_text(listing, json.dumps(asdict(files)))
+    return warehouse.store_screened(name, screened, notes={"source": path, "files": listing})
+
+
+def source_files(raw: Table) -> SourceFiles | None:
+    """The files that a raw table's line numbers refer to, if it was just loaded from files."""
+    listing = raw.latest().metrics.get("files")
+    return listing and SourceFiles(**json.loads(raw.folder.read_text(listing)))
+
+
+def load_loan_file(
+    warehouse: Warehouse, path: str, general_csv: bool = False, by_header: bool = True
+) -> Table:
     """Replace ``raw_loans`` with the records of a CSV file, or of a folder of them.
 
-    ``general_csv`` allows other column orders and line breaks in fields, at one task per file.
+    Each file's header says where its columns are, and ``HeaderRefused`` is raised if one lacks or
+    repeats a loan field. Without ``by_header``, files need none and have the usual order.
+    ``general_csv`` also allows line breaks in quoted fields, at the price of shuffling the lines.
     """
-    if general_csv:
-        screened = screen_loan_csv(warehouse.spark, path)
-    else:
-        screened = screen_loan_lines(read_lines(warehouse.spark, path))
-    return warehouse.store_screened("raw_loans", screened, notes={"source": path})
+    located = scan_lines(warehouse.spark, path, "\n" if general_csv else None)
+    by_header |= general_csv
+    with numbered(located, header_with="loan_id" if by_header else None) as lines:
+        if by_header:
+            screened = screen_loans_by_header(lines, multi_line=general_csv)
+        else:
+            screened = screen_loan_lines(lines.rows)
+        return _store_raw(warehouse, "raw_loans", screened, lines.files, path)
 
 
 def load_payment_file(warehouse: Warehouse, path: str) -> Table:
     """Replace ``raw_payments`` with the events of a JSON Lines file, or of a folder of them."""
-    screened = screen_payment_lines(read_lines(warehouse.spark, path))
-    return warehouse.store_screened("raw_payments", screened, notes={"source": path})
+    with numbered(scan_lines(warehouse.spark, path)) as lines:
+        screened = screen_payment_lines(lines.rows)
+        return _store_raw(warehouse, "raw_payments", screened, lines.files, path)
 
 
 def publish_facts(
@@ -55,7 +82,8 @@ def ingest_loans_csv(spark: SparkSession, data_dir: str, output: str | None = No
     with temporary_folder(spark) as sources:
         path = (sources / LOAN_FILE).path
         restore_file(read_source(spark, data_dir, "loan_csv_lines"), path)
-        return load_loan_file(Warehouse.at(spark, output), path).read().select(*LOAN_FIELDS)
+        table = load_loan_file(Warehouse.at(spark, output), path, by_header=False)
+    return table.read().select(*LOAN_FIELDS)
 
 
 def ingest_payments_jsonl(

@@ -18,8 +18,8 @@ from duebook.sources.layout import LAYER_OF, Warehouse
 from duebook.sources.replay import restore_file
 from duebook.sources.schemas import read_source
 from duebook.storage import Folder, Journal, temporary_folder
-from duebook.warehouse.gate import SCREENS, StagingRefused, stage_strictly
-from duebook.warehouse.publish import load_loan_file, load_payment_file, publish_facts
+from duebook.warehouse.gate import StagingRefused, screen_source, stage_strictly
+from duebook.warehouse.publish import load_loan_file, load_payment_file, publish_facts, source_files
 
 # The tables in building order, each with the tables it reads. One stage's tables are independent.
 STAGES = (
@@ -35,29 +35,29 @@ STAGES = (
 )
 INPUTS = {name: inputs for stage in STAGES for name, inputs in stage.items()}
 
+# The table in which the lines of each source file are archived.
+ARCHIVES = {LOAN_FILE: "loan_csv_lines", PAYMENT_FILE: "payment_json_lines"}
+
 METRICS_SCHEMA = (
     "table_name STRING, layer STRING, row_count BIGINT, rows_in BIGINT, rows_rejected BIGINT,"
     " orphan_payments BIGINT, source STRING, seconds DOUBLE"
 )
 
 
-def _builders(
-    warehouse: Warehouse, sources: Folder, strict: bool, general_csv: bool
-) -> dict[str, Callable]:
-    """For each table, the function that writes it, given its ``INPUTS`` in order."""
+def _builders(warehouse: Warehouse, strict: bool) -> dict[str, Callable]:
+    """For each table but the raw ones, the function that writes it from its ``INPUTS``."""
 
     def stage(name: str, raw: DataFrame) -> None:
+        files = source_files(warehouse.table(*INPUTS[name]))
         if not strict:
-            warehouse.store_screened(name, SCREENS[name](raw))
-        elif not (verdict := stage_strictly(warehouse, name, raw)).published:
-            raise StagingRefused(verdict)
+            warehouse.store_screened(name, screen_source(name, raw, files))
+        elif not (verdict := stage_strictly(warehouse, name, raw, files)).published:
+            raise StagingRefused(verdict, files)
 
     def modeled(name: str, model: Callable) -> Callable:
         return lambda *inputs: warehouse.table(name).replace(model(*inputs))
 
     return {
-        "raw_loans": lambda: load_loan_file(warehouse, (sources / LOAN_FILE).path, general_csv),
-        "raw_payments": lambda: load_payment_file(warehouse, (sources / PAYMENT_FILE).path),
         "stg_loans": partial(stage, "stg_loans"),
         "stg_payments": partial(stage, "stg_payments"),
         "dim_loans": modeled("dim_loans", lambda loans: loans),
@@ -115,6 +115,7 @@ def refresh(
     resume: bool = False,
     strict: bool = False,
     general_csv: bool = False,
+    by_header: bool = True,
     checks: Sequence[Check] | None = None,
 ) -> Warehouse:
     """Build the warehouse in ``output_dir`` from ``loans.csv`` and ``payments.jsonl``.
@@ -122,26 +123,51 @@ def refresh(
     ``tables`` limits the run to some tables; those they read are built only if they are missing.
     With ``resume`` the latest run is continued, and the tables it completed are left as they are.
     With ``strict`` a fatal value raises ``StagingRefused`` instead of going to the quarantine.
-    ``general_csv`` is passed on to ``load_loan_file``.
+    ``general_csv`` and ``by_header`` are passed on to ``load_loan_file``.
 
     The checks run once all nine tables exist. A failed check is stored and stops nothing.
     """
     if unknown := set(tables) - set(INPUTS):
         raise ValueError(f"not a table of the refresh: {', '.join(sorted(unknown))}")
-    warehouse = Warehouse.at(spark, output_dir)
-    builders = _builders(warehouse, Folder(spark, source_dir), strict, general_csv)
+    warehouse, sources = Warehouse.at(spark, output_dir), Folder(spark, source_dir)
+    loan_file, payment_file = (sources / LOAN_FILE).path, (sources / PAYMENT_FILE).path
+    loaders = {
+        "raw_loans": partial(load_loan_file, warehouse, loan_file, general_csv, by_header),
+        "raw_payments": partial(load_payment_file, warehouse, payment_file),
+    }
     todo = Run.open(warehouse, resume).pending(tables)
+    return _build(warehouse, loaders | _builders(warehouse, strict), todo, checks)
+
+
+def refresh_from_rows(
+    warehouse: Warehouse, raw_loans: DataFrame, raw_payments: DataFrame
+) -> Warehouse:
+    """Build the whole warehouse from raw rows that have been read from their files already."""
+    loaders = {
+        "raw_loans": partial(warehouse.table("raw_loans").replace, raw_loans),
+        "raw_payments": partial(warehouse.table("raw_payments").replace, raw_payments),
+    }
+    todo = Run.open(warehouse, resume=False).pending(INPUTS)
+    return _build(warehouse, loaders | _builders(warehouse, strict=False), todo, checks=None)
+
 
+def _build(
+    warehouse: Warehouse,
+    builders: dict[str, Callable],
+    todo: Collection[str],
+    checks: Sequence[Check] | None,
+) -> Warehouse:
     def build(name: str) -> None:
         builders[name](*map(warehouse.read, INPUTS[name]))
 
     for stage in STAGES:
-        in_parallel(spark, [partial(build, name) for name in stage if name in todo])
+        in_parallel(warehouse.spark, [partial(build, name) for name in stage if name in todo])
 
     reports = {"run_metrics": run_metrics(warehouse)}
     if all(warehouse.table(name).exists() for name in INPUTS):
         reports["check_results"] = run_checks(checks or load_suite(WAREHOUSE_SUITE), warehouse.read)
-    in_parallel(spark, [partial(warehouse.table(name).replace, reports[name]) for name in reports])
+    writes = [partial(warehouse.table(name).replace, rows) for name, rows in reports.items()]
+    in_parallel(warehouse.spark, writes)
     return warehouse
 
 
@@ -164,13 +190,15 @@ def run_metrics(warehouse: Warehouse) -> DataFrame:
 
 
 def restore_sources(spark: SparkSession, data_dir: str, folder: Folder) -> None:
-    """Write both source files into ``folder`` from their archived lines."""
-    archives = {LOAN_FILE: "loan_csv_lines", PAYMENT_FILE: "payment_json_lines"}
+    """Write both source files into ``folder`` from their archived lines.
+
+    Each comes in several parts, which need not begin with a header.
+    """
     in_parallel(
         spark,
         [
             partial(restore_file, read_source(spark, data_dir, archive), (folder / file).path)
-            for file, archive in archives.items()
+            for file, archive in ARCHIVES.items()
         ],
     )
 
@@ -181,7 +209,7 @@ def warehouse_full_refresh(
     """Rebuild the whole warehouse from the archived source files, and return its row counts."""
     with temporary_folder(spark) as sources:
         restore_sources(spark, data_dir, sources)
-        metrics = refresh(spark, sources.path, output).read("run_metrics")
+        metrics = refresh(spark, sources.path, output, by_header=False).read("run_metrics")
     return metrics.drop("source", "seconds", "malformed_lines")
 
 
@@ -194,6 +222,7 @@ def warehouse_resume_after_stop(
     """
     with temporary_folder(spark) as sources:
         restore_sources(spark, data_dir, sources)
-        stopped = refresh(spark, sources.path, output, tables=(*STAGES[0], *STAGES[1]))
+        until_staging = (*STAGES[0], *STAGES[1])
+        stopped = refresh(spark, sources.path, output, tables=until_staging, by_header=False)
     resumed = refresh(spark, sources.path, stopped.folder.path, resume=True)
     return resumed.read("rpt_delinquency")

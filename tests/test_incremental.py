@@ -6,16 +6,20 @@ All records, the corrupted ones included, are made up for the tests.
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 
 from duebook.cli import main
 from duebook.plans.staging import stage_loans, stage_payments
 from duebook.plans.star import payment_facts
 from duebook.sources.layout import Warehouse
+from duebook.sources.replay import ArchiveChanged
+from duebook.sources.table import Table
 from duebook.warehouse.facts import (
     BY_MONTH,
     BY_ORPHANHOOD,
+    FactLoader,
+    fct_payments_incremental,
     fct_payments_month_backfill,
-    load_delivery,
     repair_orphans,
     with_month,
 )
@@ -53,8 +57,12 @@ def lender(spark, warehouse) -> Warehouse:
     return warehouse
 
 
+def load_delivery(warehouse: Warehouse, raw_payments: DataFrame, name: str) -> Table:
+    return FactLoader(warehouse).load(raw_payments, name)
+
+
 def stored_payments(warehouse: Warehouse) -> list[tuple]:
-    facts = warehouse.read("fct_payments_by_month")
+    facts = with_month(warehouse.read("fct_payments"))
     return rows_of(facts, "payment_id", "customer_id", "payment_month")
 
 
@@ -78,7 +86,7 @@ def test_a_compacted_log_still_knows_every_preferred_copy(spark, lender, monkeyp
 
 
 def test_a_load_that_stopped_halfway_is_finished_by_the_next(spark, lender, tmp_path):
-    with stopping_before_commit("fct_payments_by_month"), pytest.raises(Stopped):
+    with stopping_before_commit("fct_payments"), pytest.raises(Stopped):
         load_delivery(lender, source(spark, "raw_payments", FIRST), "stopped")
     write_source(tmp_path / "landing" / "next.parquet", "raw_payments", SECOND)
     (tmp_path / "landing" / "_uploading").write_text("half a file")
@@ -86,6 +94,36 @@ def test_a_load_that_stopped_halfway_is_finished_by_the_next(spark, lender, tmp_
     assert stored_payments(lender) == FINAL
 
 
+@pytest.mark.parametrize("stop_at", [None, "fct_payments", "unsettled"])
+def test_loads_around_a_backfill_store_each_payment_once(spark, lender, stop_at):
+    events = numbered(
+        [
+            payment("stays", "L1", "2025-04-10"),
+            payment("moves in", "L1", "2025-05-10"),
+            payment("moves out", "L1", "2025-04-11"),
+            payment("late", "L1", "2025-04-12"),
+            payment("moves in", "L1", "2025-04-13"),
+            payment("moves out", "L1", "2025-02-11"),
+            payment("backfilled", "L1", "2025-06-14"),
+            payment("backfilled", "L1", "2025-04-14"),
+        ]
+    )
+    archive, loader = source(spark, "raw_payments", events), FactLoader(lender)
+    loader.load(source(spark, "raw_payments", events[:3]), "first")
+    steps = {
+        "fct_payments": lambda: loader.backfill(archive, date(2025, 4, 1), date(2025, 4, 1)),
+        "unsettled": lambda: loader.load(source(spark, "raw_payments", events[3:-1]), "second"),
+    }
+    for table, step in steps.items():
+        if table == stop_at:
+            with stopping_before_commit(table), pytest.raises(Stopped):
+                step()
+        else:
+            step()
+    facts = steps["unsettled"]().read()
+    assert_same(facts, payment_facts(stage_payments(archive), lender.read("dim_loans")))
+
+
 def test_a_backfill_replaces_only_its_months_even_if_one_empties(spark, warehouse, tmp_path):
     on_time = {"received_at": datetime(2025, 6, 30)}
     events = [
@@ -101,7 +139,7 @@ def test_a_backfill_replaces_only_its_months_even_if_one_empties(spark, warehous
         (date(2025, 3, 1), False, 1, 1, 100.0),
         (date(2025, 6, 1), True, 0, 1, 100.0),
     ]
-    table = warehouse.table("fct_payments_by_month")
+    table = warehouse.table("fct_payments")
     before, march = table.read(), table.read(["2025-03-01"]).inputFiles()
     main(["backfill", book, warehouse.folder.path, "2025-04", "2025-06"])
     assert_same(table.read(), before)
@@ -112,8 +150,8 @@ def test_a_backfill_replaces_only_its_months_even_if_one_empties(spark, warehous
 def test_a_repair_fills_only_missing_customers(spark, lender, partitioning):
     events = [payment(f"P{number}", f"L{number}", "2025-03-10") for number in (1, 2, 3)]
     staged = stage_payments(source(spark, "raw_payments", events))
-    facts = with_month(payment_facts(staged, lender.read("dim_loans")))
-    table = lender.table("fct_payments_by_month").replace(facts, partitioning)
+    facts = payment_facts(staged, lender.read("dim_loans"))
+    table = lender.table("fct_payments").replace(facts, partitioning)
     newer = source(spark, "raw_loans", [loan(name, customer_id="C2") for name in ("L1", "L2")])
     for orphans_before in (2, 1):
         metrics = repair_orphans(table, newer).latest().metrics
@@ -122,15 +160,22 @@ def test_a_repair_fills_only_missing_customers(spark, lender, partitioning):
         assert owners == [("P1", "C1"), ("P2", "C2"), ("P3", None)]
 
 
-def test_a_late_loan_adopts_its_loaded_payments_from_the_command_line(lender, tmp_path):
+def test_a_late_loan_adopts_its_loaded_payments_from_the_command_line(spark, lender, tmp_path):
     write_source(tmp_path / "payments" / "1.parquet", "raw_payments", SECOND[:1])
-    write_source(tmp_path / "loans" / "1.parquet", "loan_updates", [update(1, 1, "L2")])
     main(["load", str(tmp_path / "payments"), lender.folder.path])
-    main(["update-loans", str(tmp_path / "loans"), lender.folder.path])
+    merge_loan_updates(lender, source(spark, "loan_updates", [update(1, 1, "L2")]), "late")
     assert stored_payments(lender) == [("moves", None, date(2025, 2, 1))]
-    assert main(["repair", lender.folder.path, "--table", "fct_payments_by_month"]) == 0
+    assert main(["repair", lender.folder.path]) == 0
     assert stored_payments(lender) == [("moves", "C1", date(2025, 2, 1))]
 
+    sold = update(2, 2, "L2", customer_id="C2")
+    write_source(tmp_path / "loans" / "1.parquet", "loan_updates", [sold])
+    command = ["update-loans", str(tmp_path / "loans"), lender.folder.path]
+    with stopping_before_commit("fct_payments"), pytest.raises(Stopped):
+        main(command)
+    main(command)
+    assert stored_payments(lender) == [("moves", "C2", date(2025, 2, 1))]
+
 
 def test_a_bucketed_loan_merge_survives_a_stop_and_ignores_stale_versions(
     spark, lender, tmp_path, monkeypatch
@@ -143,6 +188,7 @@ def test_a_bucketed_loan_merge_survives_a_stop_and_ignores_stale_versions(
         update(6, 20, "L1", term_months="many"),
     ]
     table = merge_loan_updates(lender, source(spark, "loan_updates", first), "first")
+    monkeypatch.undo()
     files = set(table.read().inputFiles())
     write_source(tmp_path / "landing" / "second.parquet", "loan_updates", second)
     command = ["update-loans", str(tmp_path / "landing"), lender.folder.path]
@@ -170,4 +216,17 @@ def test_replaying_the_update_archive_again_changes_nothing(spark, warehouse, tm
             ("unchanged", "L2"),
             ("updated", "L1"),
         ]
-    assert warehouse.table("dim_loans_current").latest().version == 3
+    merges = [commit.batch for commit in warehouse.table("dim_loans_current").history()]
+    assert merges == ["start-1", "000000", "000001", "000002"]
+
+
+def test_a_replay_refuses_a_folder_that_was_made_from_other_rows(spark, warehouse, tmp_path):
+    def replay(name: str, loans: list[dict], events: list[dict]) -> DataFrame:
+        book = write_book(tmp_path / name, raw_loans=loans, raw_payments=events)
+        return fct_payments_incremental(spark, book, warehouse.folder.path)
+
+    assert replay("first", [], FIRST[:1]).count() == replay("same", [], FIRST[:1]).count() == 1
+    with pytest.raises(ArchiveChanged, match="replays"):
+        replay("more payments", [], FIRST[:2])
+    with pytest.raises(ArchiveChanged, match="dim_loans"):
+        replay("more loans", [loan("L1")], FIRST[:1])

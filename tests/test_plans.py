@@ -9,7 +9,10 @@ from duebook.plans.arrears import month_end_snapshots
 from duebook.plans.book import LoanBook, open_book
 from duebook.plans.delinquency import rates_by_product
 from duebook.plans.migration import roll_rates
-from duebook.sources.files import read_lines, screen_payment_lines
+from duebook.quality.health import quality_check_suite
+from duebook.sources.files import screen_payment_lines
+from duebook.sources.lines import numbered, scan_lines
+from tests.metering import metered
 
 
 @pytest.fixture
@@ -57,5 +60,12 @@ def test_roll_rates_reuse_the_partitioning_of_the_snapshots(book, explain):
 
 def test_a_file_is_parsed_once_and_without_a_shuffle(spark, tmp_path, explain):
     (tmp_path / "payments.jsonl").write_text("{}")
-    plan = explain(screen_payment_lines(read_lines(spark, str(tmp_path))).accepted)
-    assert "Exchange" not in plan and plan.count("ArrayType(MapType") == 1
+    with numbered(scan_lines(spark, str(tmp_path))) as lines:
+        plan = explain(screen_payment_lines(lines.rows).accepted)
+    assert not re.search(r"\bExchange", plan) and plan.count("ArrayType(MapType") == 1
+
+
+def test_the_check_suite_scans_each_source_once(unbroadcast, small_book):
+    with metered(unbroadcast) as work:
+        quality_check_suite(unbroadcast, small_book)
+    assert [work.scans_of(name) for name in ("raw_loans.parquet", "raw_payments.parquet")] == [1, 1]

@@ -1,6 +1,5 @@
 """The full refresh and the command line, from two small made-up source files."""
 
-import csv
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -9,13 +8,23 @@ import pytest
 
 from duebook.catalog import JOBS
 from duebook.cli import main
-from duebook.sources.files import read_lines
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import PAYMENT_KEYS
+from duebook.warehouse.export import publish_catalog
 from duebook.warehouse.gate import StagingRefused, stage_strictly
-from duebook.warehouse.publish import ingest_payments_jsonl, load_loan_file
+from duebook.warehouse.publish import ingest_payments_jsonl
 from duebook.warehouse.refresh import INPUTS, refresh
-from tests.books import HEADER, borrower, csv_line, json_line, loan, payment, source
+from tests.books import (
+    HEADER,
+    borrower,
+    csv_line,
+    json_line,
+    loan,
+    payment,
+    source,
+    update,
+    write_source,
+)
 from tests.compare import as_tuples, assert_same, records, rows_of, specified
 from tests.failures import Stopped, stopping_before_commit
 
@@ -86,16 +95,18 @@ def test_the_star_schema_and_the_report(built):
     assert rows_of(facts, "customer_id", "payment_date_key") == [("C1", 20250403), (None, 20250301)]
 
 
-def test_everything_left_out_is_quarantined(built):
-    assert rows_of(built.read("malformed_loan_lines"), "reason", "line_text") == [
-        ("broken_quoting", 'L6,"C')
+def test_everything_left_out_is_quarantined(built, sources):
+    assert rows_of(built.read("malformed_loan_lines"), "file_line", "reason", "line_text") == [
+        (8, "broken_quoting", 'L6,"C')
     ]
-    assert rows_of(built.read("malformed_payment_lines"), "reason") == [("not_object",)]
-    assert rows_of(built.read("loan_rejects"), "reason", "original.interest_rate") == [
-        ("bad_number", "7.5%"),
-        ("duplicate_id", "0"),
+    malformed = rows_of(built.read("malformed_payment_lines"), "file", "file_line", "reason")
+    assert malformed == [(f"file:{sources}/payments.jsonl", 11, "not_object")]
+    assert rows_of(built.read("loan_rejects"), "file_line", "reason", "original.interest_rate") == [
+        (6, "duplicate_id", "0"),
+        (7, "bad_number", "7.5%"),
     ]
-    assert rows_of(built.read("payment_rejects"), "payment_id") == [("P1",)]
+    rejects = rows_of(built.read("payment_rejects"), "file", "file_line", "payment_id")
+    assert rejects == [(f"file:{sources}/payments.jsonl", 9, "P1")]
 
 
 def test_failed_checks_are_stored_and_stop_nothing(built):
@@ -143,35 +154,12 @@ def test_strict_staging_keeps_the_earlier_table(spark, sources, warehouse):
     tolerable = source(spark, "raw_loans", [loan("old"), loan("old"), loan(None)])
     verdict = stage_strictly(warehouse, "stg_loans", tolerable)
     assert (verdict.published, verdict.tolerated_rows) == (True, 2)
-    with pytest.raises(StagingRefused, match="bad_number"):
+    with pytest.raises(StagingRefused, match="bad_number at line 7 of .*loans.csv"):
         refresh(spark, sources, warehouse.folder.path, strict=True)
     assert rows_of(warehouse.read("stg_loans"), "loan_id") == [("old",)]
     assert warehouse.read("stg_payments").count() == 8
 
 
-def test_file_order_holds_across_files_and_splits(spark, tmp_path):
-    lines = [f"line {number}" for number in range(3000)]
-    (tmp_path / "a.csv").write_text("\n".join(lines[:1000]))
-    (tmp_path / "b.csv").write_text("\n".join(lines[1000:]))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    ordered = read_lines(session, str(tmp_path)).orderBy("line_no").collect()
-    assert len({row.line_no.split for row in ordered}) > 5
-    assert [row.line_text for row in ordered] == lines
-
-
-def test_general_csv_may_reorder_columns_and_break_lines(warehouse, tmp_path):
-    loans = [loan("L1", borrower_info='{\n  "employment": "a, b\\\\"\n}'), loan("L2", status=None)]
-    with open(tmp_path / "loans.csv", "w", newline="") as file:
-        writer = csv.DictWriter(file, ["remark", *sorted(loans[0])])
-        writer.writeheader()
-        writer.writerows(loans)
-        file.write("too,short\r\n")
-    table = load_loan_file(warehouse, str(tmp_path / "loans.csv"), general_csv=True)
-    assert records(table.read().orderBy("line_no").drop("line_no")) == loans
-    assert rows_of(warehouse.read("malformed_loan_lines"), "reason") == [("field_count",)]
-
-
 def test_ingested_payments_keep_the_values_of_their_lines(spark, small_book):
     def by_value(rows: list[dict]) -> list[str]:
         return sorted(repr([as_value(row[name]) for name in PAYMENT_KEYS]) for row in rows)
@@ -198,6 +186,49 @@ def test_jobs_read_a_refreshed_warehouse(spark, built):
     ]
 
 
+def test_a_delinquent_gap_is_traced_to_its_lines(spark, built):
+    traced = JOBS["delinquency_source_trace"](spark, built.folder.path)
+    assert as_tuples(traced) == [(2, "P2", "L1", "auto", 61, 2, 1, 1, 9)]
+
+
+def test_the_catalog_describes_what_a_plain_reader_finds(spark, built):
+    catalog = {(r["table_name"], r["column_name"]): r for r in records(publish_catalog(built))}
+    assert len(catalog) == 78
+    amount, customer = catalog["fct_payments", "amount"], catalog["fct_payments", "customer_id"]
+    assert (amount["data_type"], amount["row_count"], amount["control_total"]) == ("DOUBLE", 8, 701)
+    assert (customer["null_count"], customer["control_total"]) == (1, None)
+    assert_same(spark.read.parquet(*amount["paths"]), built.read("fct_payments"))
+
+
+def test_reports_and_checks_see_loads_until_the_next_refresh(spark, sources, warehouse, tmp_path):
+    folder, landing = warehouse.folder.path, tmp_path / "payments"
+    events = [payment("P9", "L3", "2025-09-01"), payment("P2", "L1", "2025-03-20")]
+    write_source(landing / "1.parquet", "raw_payments", events)
+    late_loan = update(1, 1, "L404", customer_id="C4")
+    write_source(tmp_path / "loans" / "1.parquet", "loan_updates", [late_loan])
+    refresh(spark, sources, folder)
+    main(["update-loans", str(tmp_path / "loans"), folder])
+    for _ in range(2):
+        main(["load", str(landing), folder])
+
+    report = [("auto", 2, 0, 0.0), ("student", 1, 1, 100.0)]
+    assert as_tuples(warehouse.read("rpt_delinquency")) == report
+    assert as_tuples(JOBS["rpt_delinquency"](spark, folder)) == report
+    assert rows_of(JOBS["source_freshness"](spark, folder), "source", "newest", "row_count") == [
+        ("loans", date(2025, 1, 15), 5),
+        ("payments", date(2025, 9, 1), 9),
+    ]
+    assert JOBS["orphan_payments"](spark, folder).isEmpty()
+    assert JOBS["date_key_coverage"](spark, folder).first().uncovered_payments == 0
+    assert warehouse.read("dim_customers").count() == 4
+    assert set(rows_of(warehouse.read("check_results"), "row_count")) == {(5,), (9,)}
+
+    assert as_tuples(refresh(spark, sources, folder).read("rpt_delinquency")) == REPORT
+    main(["load", str(landing), folder])
+    assert as_tuples(warehouse.read("rpt_delinquency")) == report
+    assert (warehouse.read("fct_payments").count(), warehouse.read("dim_loans").count()) == (9, 4)
+
+
 def test_incremental_jobs_catch_up_from_a_refreshed_warehouse(spark, built):
     monthly = JOBS["fct_payments_incremental"](spark, built.folder.path)
     assert_same(monthly.drop("payment_month"), built.read("fct_payments"))
@@ -217,6 +248,7 @@ def test_the_command_line_refreshes_checks_and_queries(spark, sources, tmp_path,
     for arguments, expected in [
         (["run", "orphan_payments", folder], "L404"),
         (["history", folder], "check_results"),
+        (["paths", folder, "--tables", "dim_dates"], "modeled/dim_dates/write="),
         (["lineage"], "fct_payments <- stg_payments, dim_loans"),
         (["jobs"], "rpt_delinquency: Publish"),
     ]:

@@ -4,6 +4,7 @@ All events, the corrupted ones included, are made up for the tests.
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
 
@@ -11,8 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from duebook.catalog import JOBS
 from duebook.cli import FEED_JOBS, main
 from duebook.plans.staging import stage_loans
+from duebook.sources.layout import Warehouse
 from duebook.streaming.feeds import table_feed
 from duebook.streaming.signals import PaymentBursts
 from duebook.streaming.totals import stream_quality_monitor
@@ -67,7 +70,7 @@ def test_stored_payments_follow_their_loan(follow):
 
     updates = [update(1, 1, "L1", customer_id="C2"), update(2, 1, "L9", customer_id="C9")]
     better_copy = payment(None, "L2", "2025-01-01")
-    facts = follow("payment-facts", [better_copy], updates, crash_at="fct_payments_current")
+    facts = follow("payment-facts", [better_copy], updates, crash_at="fct_payments")
     assert rows_of(facts, "payment_id", "customer_id") == [("P0", "C2"), ("P1", "C9"), (None, "C1")]
 
 
@@ -104,7 +107,19 @@ def test_a_late_event_unites_two_bursts(follow):
     assert rows_of(bursts, "event_count", "distinct_payments") == [(3, 2), (3, 3)]
     bursts = follow("payment-bursts", events("10:30", "12:30:00.000001"), crash_at="payment_bursts")
     start, end = datetime(2025, 3, 1, 9, 50), datetime(2025, 3, 1, 12)
-    assert as_tuples(bursts.drop("slot")) == [("L1", start, end, 7, 6)]
+    assert as_tuples(bursts.drop("slot", "last_slot")) == [("L1", start, end, 7, 6)]
+
+
+def test_an_event_reaches_the_far_end_of_a_long_burst_and_of_a_pair(follow):
+    def events(*minutes: int) -> list[dict]:
+        return [payment(None, "L1", f"2025-03-01T{at // 60:02d}:{at % 60:02d}") for at in minutes]
+
+    follow("payment-bursts", events(*range(0, 301, 30), 600, 630))
+    bursts = follow("payment-bursts", events(330, 660))
+    assert rows_of(bursts, "burst_start", "event_count") == [
+        (datetime(2025, 3, 1), 12),
+        (datetime(2025, 3, 1, 10), 3),
+    ]
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, warehouse, tmp_path):
@@ -127,3 +142,25 @@ def test_replaying_an_archive_again_counts_nothing_twice(spark, warehouse, tmp_p
     for _ in range(2):
         days = stream_quality_monitor(spark, book, warehouse.folder.path)
         assert rows_of(days, "row_count") == [(1,)]
+
+
+def test_a_book_received_at_one_moment_still_comes_in_several_batches(spark, tmp_path):
+    events = [payment(f"P{number}", "L1", "2025-03-01") for number in range(12)]
+    lines = [{"line_text": json_line(event)} for event in events]
+    book = write_book(tmp_path / "book", raw_payments=events, payment_json_lines=lines)
+    expected = {
+        ("fct_payments_incremental", "fct_payments"): 3,
+        ("stream_fct_payments", "fct_payments"): 3,
+        ("stream_payment_files", "stg_payments_by_month"): 3,
+        ("stream_daily_collections", "daily_collections"): 3,
+        ("stream_delinquency_flags", "delinquency_flags"): 3,
+        ("stream_quality_monitor", "feed_quality"): 3,
+        ("stream_payment_bursts", "payment_bursts"): 3,
+    }
+
+    def batches(job: str, table: str) -> int:
+        JOBS[job](spark, book, str(tmp_path / job))
+        return len({c.batch for c in Warehouse(spark, str(tmp_path / job)).table(table).history()})
+
+    with ThreadPoolExecutor(len(expected)) as pool:
+        assert dict(zip(expected, pool.map(batches, *zip(*expected)))) == expected

@@ -4,9 +4,10 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 
+from duebook.catalog import JOBS
 from duebook.quality.structure import PAYMENT_EVENT, key_inventory, schema_violations
 from duebook.sources.files import screen_payment_lines
-from tests.books import JSON_KINDS, json_line, mutations, payment, source
+from tests.books import JSON_KINDS, json_line, loan, mutations, payment, source, write_book
 from tests.compare import rows_of
 
 NO_JSON = object()
@@ -20,6 +21,7 @@ LINES = sorted(
             json_line(payment("P", "L", "", payment_method='"{}"', metadata='{"a":1,"source":2}')),
             '{"loan_id": [10, "x"], "payment_method": {"details": {"bank": 0, "last_four": null}}}',
             "[10]",
+            '{"amount": -1.00000000000000001e400, "a": [0, "1 \\" 2", 10.5], "loan_id": 1}',
         ],
         "{}[],:\"'\\ 01.\t",
         20_000,
@@ -80,3 +82,28 @@ def test_every_key_is_counted_once_per_row(spark):
     assert rows_of(found, "key_path", "value_kind", "row_count") == sorted(
         (*key, count) for key, count in expected.items()
     )
+
+
+def test_text_cannot_break_out_of_the_parser_s_wrapping(spark, tmp_path):
+    forged = '{"a":1}],"items":[{"payment_id":"X","amount":true,"credit_score":700,"source":"web"}'
+    texts = [forged, forged.replace('"items":[', '"items":[{},'), '{"a":1},{"b":2}']
+    book = write_book(
+        tmp_path,
+        payment_json_lines=[{"line_text": text} for text in texts],
+        raw_loans=[loan("L1", borrower_info=text) for text in texts],
+        raw_payments=[payment("P", "L", "", payment_method=None, metadata=text) for text in texts],
+    )
+    for job in ("ingest_payments_jsonl", "payment_schema_validation", "json_key_drift"):
+        assert JOBS[job](spark, book).isEmpty()
+    assert rows_of(JOBS["malformed_file_lines"](spark, book), "reason") == [("not_json",)] * 3
+    assert rows_of(JOBS["repair_borrower_json"](spark, book), "outcome") == [("bad_json",)] * 3
+    assert rows_of(JOBS["flatten_payment_json"](spark, book), "source") == [(None,)] * 3
+
+
+def test_numbers_keep_their_value_beyond_the_range_of_a_double(spark):
+    numbers = ["12345678901234567890.12", "1e400", "-1E-400", "0.10000000000000000001", "9" * 1200]
+    nested = '{{"a":[{0},1],"b":"{0}"}}'
+    texts = [f'{{"amount": {number}, "metadata": {nested.format(number)}}}' for number in numbers]
+    lines = source(spark, "payment_json_lines", [{"line_text": text} for text in texts])
+    found = rows_of(screen_payment_lines(lines).accepted, "amount", "metadata")
+    assert found == [(number, nested.format(number)) for number in sorted(numbers)]

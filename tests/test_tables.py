@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def test_appended_batches_are_remembered(spark, table):
     table.append(spark.range(2), "first").append(spark.range(2, 3), "second")
     reopened = Table(table.folder)
     assert reopened.has_loaded("first") and not reopened.has_loaded("third")
-    assert as_tuples(reopened.read_batch("second")) == [(2,)]
+    assert as_tuples(reopened.read_last_batch()) == [(2,)]
     assert reopened.read().count() == 3
 
 
@@ -67,6 +69,37 @@ def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, table):
     assert merged.count() == 31
     assert rows_of(merged.where("value = 'new'"), "id") == [(15,), (None,)]
     assert untouched < set(merged.inputFiles())
+    replaced = [Path(path).name for path in table.superseded()]
+    assert replaced == ["tens=1", "tens=__HIVE_DEFAULT_PARTITION__"]
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_TENS])
+def test_other_tools_get_the_current_rows_or_an_error(spark, table, partitioning):
+    table.replace(spark.range(30), partitioning).replace(spark.range(20), partitioning)
+    assert spark.read.parquet(*table.paths()).count() == 20
+    files = [f"{path}/*.parquet" for path in table.paths()]
+    assert len(duckdb.read_parquet(files).fetchall()) == 20
+    for plain_read in (
+        lambda: spark.read.parquet(table.folder.path).count(),
+        lambda: spark.read.schema("id BIGINT").parquet(table.folder.path).count(),
+        lambda: pq.read_table(table.folder.path),
+        lambda: duckdb.read_parquet(f"{table.folder.path}/**/*.parquet").fetchall(),
+    ):
+        with pytest.raises(Exception, match="only-the-current-paths"):
+            plain_read()
+
+
+def test_commits_do_not_grow_with_the_batches(spark, table, monkeypatch):
+    monkeypatch.setattr("duebook.sources.table.MOST_APPENDS", 4)
+    large = table.append(spark.range(100, 100_000, numPartitions=1), "large").paths()
+    for number in range(12):
+        table.tidy().append(spark.range(number, number + 1, numPartitions=1), f"small {number}")
+    commits = sorted(Path(table.folder.path).glob("_commits/*.json"))
+    sizes = [path.stat().st_size for path in commits]
+    assert max(sizes) < max(sizes[:4]) + 10
+    assert all(table.has_loaded(f"small {number}") for number in range(12))
+    assert table.read().count() == 99_912 and set(large) < set(table.paths())
+    assert not table.replace(spark.range(1)).has_loaded("large")
 
 
 def test_two_writers_cannot_take_the_same_journal_entry(spark, tmp_path):
