@@ -2,8 +2,11 @@
 
 import json
 import re
+import unicodedata
 from array import array
+from collections.abc import Iterable
 from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +22,17 @@ from duebook.llm.backtracking_bpe import BacktrackingEncoder, Memo
 from duebook.llm.columns import text_of
 from duebook.llm.tasks import with_computed
 
-# What a worker remembers of the words that it has encoded: some 120 MB at most.
-MOST_CACHED_WORDS = 400_000
+# What a worker remembers of the words that it has encoded: some 200 MB at most.
+MOST_CACHED_WORDS = 1_000_000
 LONGEST_CACHED_WORD = 32
 
+# Latin letters and common signs. For these, all versions of Unicode agree on what is a letter and
+# on its lower case, and composing changes nothing.
+_LATIN_RANGES = (b"\t\n\r", range(0x20, 0x7F), range(0xA0, 0x180), range(0x2010, 0x2028))
+_LATIN = "".join(map(chr, chain(*_LATIN_RANGES)))
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]")
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 
 def _byte_of_symbol() -> dict[str, int]:
     """Visible Latin-1 bytes stand for themselves, and the others for the characters from 256 on."""
@@ -31,31 +41,67 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-def _is_short(text: str | bytes) -> bool:
-    return len(text) <= LONGEST_CACHED_WORD
+def _latin_of_category(named: re.Match) -> str:
+    return re.escape("".join(c for c in _LATIN if unicodedata.category(c).startswith(named[1])))
 
 
-class _Encoder:
-    """Turns UTF-8 texts into ids, which it handles as packed 32-bit numbers.
+def _latin_word_pattern(settings: dict) -> re.Pattern | None:
+    """What finds the words in lower-cased ``_LATIN`` text, if that is all that the file does."""
+    folding = [{"type": "NFC"}, _COLLAPSE_SPACES, {"type": "Lowercase"}]
+    match settings["pre_tokenizer"].get("pretokenizers"):
+        case [
+            {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if settings["normalizer"] == {"type": "Sequence", "normalizers": folding}:
+            if r"\p" not in re.sub(r"\[.*?\]", "", pattern):
+                return re.compile(re.sub(r"\\p\{([A-Z][a-z]?)\}", _latin_of_category, pattern))
+    return None
+
 
-    The ``tokenizers`` library only normalises and splits text here, because its Unicode tables
-    decide where words end. It is given neither the vocabulary nor the merges.
+class _Splitter:
+    """Normalises text and cuts it into words.
+
+    Where the Unicode tables of the ``tokenizers`` library could matter, it is asked to do that. It
+    is given neither the vocabulary nor the merges.
     """
 
     def __init__(self, settings: dict):
-        model = settings["model"]
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        bpe = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        remembered = partial(Memo, most=MOST_CACHED_WORDS, worth_keeping=_is_short)
-        self._word_ids = remembered(lambda word: array("i", bpe.encode(word)).tobytes())
-        self._chunk_ids = remembered(self._encode_chunk)
-
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        rules = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._ignores_spacing = [word for word, _ in self._split(" a \n b")] == ["a", "b"]
+        self._rules = tokenizers.Tokenizer.from_str(json.dumps(settings | no_model))
+        self._as_bytes = str.maketrans(_byte_of_symbol())
+        ignores_spacing = self._by_library(" a \n b") == ["a", "b"]
+        self._pattern = _latin_word_pattern(settings) if ignores_spacing else None
+
+    def words(self, text: str) -> Iterable[str]:
+        if not self._pattern:
+            return self._by_library(text)
+        return chain.from_iterable(map(self._line_words, text.split("\n")))
+
+    def _line_words(self, line: str) -> list[str]:
+        if _BEYOND_LATIN.search(line):
+            return self._by_library(line)
+        return self._pattern.findall(line.lower())
 
+    def _by_library(self, text: str) -> list[str]:
+        if self._rules.normalizer:
+            text = self._rules.normalizer.normalize_str(text)
+        spelled = self._rules.pre_tokenizer.pre_tokenize_str(text)
+        return [word.translate(self._as_bytes).encode("latin-1").decode() for word, _ in spelled]
+
+
+class _Encoder:
+    """Turns texts into ids, which it handles as packed 32-bit numbers."""
+
+    def __init__(self, settings: dict):
+        model = settings["model"]
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        suffix = model.get("end_of_word_suffix") or ""
+        self._bpe = BacktrackingEncoder(model["vocab"], merges, suffix)
+        self._as_symbols = {byte: symbol for symbol, byte in _byte_of_symbol().items()}
+        self._splitter = _Splitter(settings)
+        self._ids_of = Memo(
+            self._encode_word, MOST_CACHED_WORDS, lambda word: len(word) <= LONGEST_CACHED_WORD
+        )
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
@@ -65,20 +111,19 @@ class _Encoder:
         data, offsets = flat_bytes(packed)
         return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))
 
-    def _encode_text(self, text: bytes) -> bytes:
-        chunks = text.split() if self._ignores_spacing else [text]
-        return b"".join(map(self._chunk_ids.__getitem__, chunks))
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def _encode_text(self, text: str) -> bytes:
         ids = array("i")
-        for part in self._around_added(chunk.decode()):
+        for part in self._around_added(text):
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids.frombytes(self._word_ids[word])
+                ids.frombytes(b"".join(map(self._ids_of.__getitem__, self._splitter.words(part))))
         return ids.tobytes()
 
+    def _encode_word(self, word: str) -> bytes:
+        symbols = word.encode().decode("latin-1").translate(self._as_symbols)
+        return array("i", self._bpe.encode(symbols)).tobytes()
+
 
 class _Decoder:
     """Holds the text of all tokens end to end, with a table of the offset at which each begins."""
@@ -168,7 +213,7 @@ class Tokenizer:
         ``and_decode`` also adds what ``decode`` would, in the same pass.
         """
         schema = "token_ids ARRAY<INT>" + ", decoded STRING" * and_decode
-        content = F.make_valid_utf8(text_of(text)).cast("binary")
+        content = F.make_valid_utf8(text_of(text))
         return with_computed(docs, partial(_encode, self._tables, and_decode), schema, content)
 
     def decode(self, rows: DataFrame, ids: str = "token_ids") -> DataFrame:
