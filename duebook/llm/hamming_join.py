@@ -55,6 +55,7 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs ``one``, ``other`` that connect whatever chains of near fingerprints connect.
 
+    The two of a pair are connected by such a chain, but need not be near each other themselves.
     ``fingerprints`` has one column ``fingerprint``, without repeats. A key with more than
     ``largest_bucket`` of them is split, again by the pigeonhole principle, so no link is lost.
     """
