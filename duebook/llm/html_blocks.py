@@ -14,9 +14,10 @@ TEXT_TAGS = HEADINGS | frozenset(
     "ul".split()
 )
 CONTAINER_TAGS = frozenset(
-    "address article aside body center details dialog div fieldset footer form header hgroup html "
-    "main menu nav section summary".split()
+    "address article aside center details dialog div fieldset footer form header hgroup main menu "
+    "nav section summary".split()
 )
+BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 IMPLIED_ENDS = {
@@ -120,7 +121,7 @@ class _BlockReader:
             self._after_break = True
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in TEXT_TAGS or tag in CONTAINER_TAGS:
+        elif tag in BLOCK_TAGS:
             self.end_block()
             while (inner := self._open[-1].block_tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
                 self.close(inner)
@@ -143,16 +144,14 @@ class _BlockReader:
         # An article within an article is a comment on it.
         place.furniture |= tag == "article" and self._open_tags[tag] > 0
         place.furniture |= hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
-        if tag in TEXT_TAGS or tag in CONTAINER_TAGS:
+        if tag in BLOCK_TAGS:
             place.block_tag = tag
-            if tag not in ("html", "body"):
-                place.in_header |= tag == "header" or not HEADER_NAMES.isdisjoint(words)
-                place.suspect |= tag == "form" or not FURNITURE_NAMES.isdisjoint(words)
-                named_article = not place.article and not ARTICLE_NAMES.isdisjoint(names.split())
-                if tag == "article" or named_article:
-                    place.article = self._elements
+            place.in_header |= tag == "header" or not HEADER_NAMES.isdisjoint(words)
+            place.suspect |= tag == "form" or not FURNITURE_NAMES.isdisjoint(words)
         if tag in CONTAINER_TAGS:
             place.container = self._elements
+            if tag == "article" or not (place.article or ARTICLE_NAMES.isdisjoint(names.split())):
+                place.article = self._elements
 
         is_main = tag == "main" or role == "main"
         place.in_main |= is_main
@@ -166,7 +165,7 @@ class _BlockReader:
             wrapper.suspect = False
 
     def close(self, tag: str) -> None:
-        if tag in TEXT_TAGS or tag in CONTAINER_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_block()
         if self._open_tags[tag]:
             closed = None

@@ -6,6 +6,7 @@ nearest decided neighbours (after Pomikálek, "Removing Boilerplate and Duplicat
 Corpora", 2011).
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import text_of
-from duebook.llm.html_blocks import HEADINGS, Block, read_blocks
+from duebook.llm.html_blocks import HEADINGS, Block, Place, read_blocks
 from duebook.llm.stop_words import PUNCTUATION, STOP_WORDS
 from duebook.llm.tasks import with_computed
 
@@ -59,19 +60,33 @@ class BlockRules:
         return Label.AMBIGUOUS if in_article or density >= self.least_stop_density else Label.BAD
 
 
-def _marked_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks that the page itself marks as its article; none if it does not say."""
+def _prose_chars(blocks: Iterable[Block]) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 
-    def prose(some: Iterable[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
 
+def _title_place(blocks: Iterable[Block]) -> Place:
+    return next((block.place for block in blocks if block.place.block_tag == "h1"), Place())
+
+
+def _beside_title(blocks: Sequence[Block]) -> Sequence[Block]:
+    """The container of the page's title, if no other holds as much text directly."""
+    container, chars = _title_place(blocks).container, Counter()
+    for block in blocks:
+        chars[block.place.container] += _prose_chars([block])
+    own = [at for at, block in enumerate(blocks) if block.place.container == container]
+    is_largest = container and len(own) > 1 and chars[container] == max(chars.values())
+    return blocks[own[0] : own[-1] + 1] if is_largest else []
+
+
+def _marked_article(blocks: Sequence[Block]) -> Sequence[Block]:
+    """The blocks that the page's own structure marks as its article; none if it does not say."""
     articles = [block for block in blocks if block.place.article]
-    if title := next((block for block in articles if block.place.block_tag == "h1"), None):
-        titled = [block for block in articles if block.place.article == title.place.article]
-        if len(titled) > 1:
-            return titled
-    for marked in (articles, [block for block in blocks if block.place.in_main]):
-        if marked and prose(marked) >= LEAST_ARTICLE_SHARE * prose(blocks):
+    with_title = _title_place(articles).article
+    if len(titled := [block for block in articles if block.place.article == with_title]) > 1:
+        return titled
+    main = [block for block in blocks if block.place.in_main]
+    for marked in (articles, _beside_title(blocks), main):
+        if marked and _prose_chars(marked) >= LEAST_ARTICLE_SHARE * _prose_chars(blocks):
             return marked
     return []
 

@@ -48,6 +48,7 @@ def test_without_markup_short_blocks_follow_their_decided_neighbours():
         ("<article>&#" + "9" * 5000 + ";&#0000000065;</article>", "�A"),
         ("<article>a<![if x]><svg/> b<!-- never closed <p>c", "a b"),
         ("<article>1 < 2" + "<a b " * 100_000, "1 < 2"),
+        (f"<div><h1>T</h1><p>{FIRST}<p>{SECOND}</div><div>{OTHER}", f"T\n{FIRST}\n{SECOND}"),
         ("<div>" * 20_000 + FIRST, FIRST),
         (f"{LINKS}<div>Not found</div><footer>{OTHER}", ""),
     ],
