@@ -28,7 +28,7 @@ def find_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Texts of any length are copies if they are equal once ``normalized``; a null text is a copy of
     an empty one. Exactly one row of each group is kept: the one with the smallest id, null last,
-    and of rows with the same id the first that is read. An empty table gives an empty result. Other
+    or just one of them if several rows have that id. An empty table gives an empty result. Other
     columns pass through, nulls included, unless a result has their name.
     """
     outlines = materialize(_outlined(docs, doc_id, text).drop("normal"))

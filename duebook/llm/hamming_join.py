@@ -75,7 +75,9 @@ def spanning_links(
                 "xxhash64(key, part, fingerprint & part) AS key", "fingerprint"
             )
         )
-    buckets = reduce(DataFrame.union, settled, keyed).repartition("key").sortWithinPartitions("key")
+    # In a total order, a task that is run again returns the very same forest.
+    buckets = reduce(DataFrame.union, settled, keyed).repartition("key")
+    buckets = buckets.sortWithinPartitions("key", "fingerprint")
     return map_batches(buckets, partial(_verify, max_distance), "one BIGINT, other BIGINT")
 
 
