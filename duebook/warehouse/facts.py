@@ -136,9 +136,9 @@ class FactLoader:
     def update_loans(self, updates: DataFrame, batch: str) -> Table:
         """Merge loan updates. The stored payments of a loan that arrives or changes hands follow.
 
-        The facts are not read unless some loan has another customer than before.
+        The facts are not read unless some loan has another customer than before. After a stop,
+        offer the same batch again or call ``follow_handovers``.
         """
-        self.follow_handovers()
         merge_loan_updates(self.warehouse, updates, batch)
         return self.follow_handovers()
 

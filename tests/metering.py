@@ -1,13 +1,16 @@
-"""Measuring what Spark did during a block, from the session's event log."""
+"""Measuring what Spark did during a block, from an event log of that block."""
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
+from duebook.session import by_default
+
 
 @dataclass
 class Work:
@@ -31,16 +34,22 @@ class Work:
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Work]:
-    def flushed_log() -> Path:
-        # The log is written out at the end of each job.
-        spark.range(1).collect()
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
-
-    work, start = Work(), flushed_log().stat().st_size
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    yield work
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-    with flushed_log().open("rb") as log:
-        log.seek(start)
-        work.events += map(json.loads, log)
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Work()
+    settings = jvm.org.apache.spark.SparkConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    whole_paths = by_default(spark, "spark.sql.maxMetadataStringLength", 1000)
+    with TemporaryDirectory() as folder, whole_paths:
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        work.events += map(json.loads, Path(folder, "events").read_bytes().splitlines())
