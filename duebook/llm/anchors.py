@@ -6,6 +6,7 @@ mostly share their anchor, and a piece is such a run of windows.
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ def _minimizers(data: np.ndarray, choices: int) -> np.ndarray:
     return (ranks & _POSITION).view(np.int64)
 
 
-def _hashes(data: memoryview, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: memoryview, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     stretches = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64, len(starts)).view(np.int64)
+    return np.fromiter(map(xxh3_64_intdigest, stretches, repeat(seed)), np.uint64).view(np.int64)
 
 
 def _anchor_runs(data: np.ndarray, window: int, anchor: int) -> Iterator[np.ndarray]:
@@ -63,7 +64,7 @@ def cut_pieces(texts: pa.Array, window: int, anchor: int) -> dict[str, np.ndarra
     inside = (windows > 0) & (starts < window_ends[owners])
     starts, windows, owners = starts[inside], windows[inside], owners[inside]
 
-    pieces = _hashes(data.data, starts, starts + windows + window - 1)
+    pieces = _hashes(data.data, starts, starts + windows + window - 1, seed=0)
     listed, repeats = runs(owners, pieces)
     starts, owners = starts[listed], owners[listed]
     anchors = run_anchors[np.searchsorted(run_starts, starts, "right") - 1]
@@ -72,6 +73,6 @@ def cut_pieces(texts: pa.Array, window: int, anchor: int) -> dict[str, np.ndarra
         "start": (starts - offsets[owners]).astype(np.int32),
         "windows": windows[listed].astype(np.int32),
         "repeats": repeats.astype(np.int32),
-        "anchor": _hashes(data.data, anchors, anchors + anchor),
+        "anchor": _hashes(data.data, anchors, anchors + anchor, seed=1),
         "piece": pieces[listed],
     }

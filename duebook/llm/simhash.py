@@ -19,6 +19,7 @@ from duebook.llm.selection import keep_identities, row_identity
 from duebook.llm.tasks import with_computed
 from duebook.operators.components import connected_components
 from duebook.operators.lookup import lookup
+from duebook.operators.sizing import task_count
 from duebook.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -60,7 +61,9 @@ def with_fingerprint(
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``root``, one fingerprint that stands for all that chains of links reach."""
     stored = materialize(prints)
-    links = spanning_links(materialize(stored.select("fingerprint").distinct()), max_distance)
+    # Each fingerprint turns into dozens of keys, so its small size must not merge the partitions.
+    spread = stored.select("fingerprint").repartition(task_count(stored), "fingerprint")
+    links = spanning_links(spread.distinct(), max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(stored, roots, ["fingerprint"])
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))

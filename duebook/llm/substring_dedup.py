@@ -30,13 +30,15 @@ from duebook.llm.tasks import SLICE_LENGTH, map_batches, slices, whole_groups, w
 from duebook.operators.copies import keep_first
 from duebook.operators.lookup import lookup
 from duebook.operators.sieve import sieve
+from duebook.session import by_default
 from duebook.storage import materialize
 
 MIN_BYTES = 200
 SHORTEST_ANCHOR = 8
 # The most different pieces of one anchor that are sorted together.
-LARGEST_BUCKET = 512
+LARGEST_BUCKET = 256
 SUFFIXES_AT_ONCE = 1 << 16
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A piece is known by the hashes of its anchor and of its bytes.
 PIECE_KEY = ("anchor", "piece")
@@ -64,9 +66,11 @@ def remove_repeated_passages(
     rows = pack(docs).select("row", *text_key(content))
     texts = rows.select(*TEXT_KEY, content.alias("bytes"), F.lit(False).alias("has_copy"))
     anchor_bytes = max(min_bytes // 5, SHORTEST_ANCHOR)
-    found = _repeated_windows(texts, min_bytes, anchor_bytes, largest_bucket)
+    # Every step ends in shared storage, after which its shuffle files would only fill the disks.
+    with by_default(docs.sparkSession, SHUFFLE_CLEANUP, "true"):
+        found = _repeated_windows(texts, min_bytes, anchor_bytes, largest_bucket)
+        by_text = materialize(_gathered(found, TEXT_KEY))
 
-    by_text = materialize(_gathered(found, TEXT_KEY))
     schema = "removed ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
     matched = lookup(rows, by_text, TEXT_KEY)
     cut = with_computed(matched, partial(_cut_out, min_bytes), schema, content, F.col("found"))
@@ -75,7 +79,7 @@ def remove_repeated_passages(
 
 def _gathered(found: DataFrame, key: tuple[str, str]) -> DataFrame:
     """One row per text or piece, with its ranges: at most one for each of its own windows."""
-    return found.groupBy(*key).agg(F.collect_list(F.struct("first", "end")).alias("found"))
+    return found.groupBy(*key).agg(F.collect_set(F.struct("first", "end")).alias("found"))
 
 
 def _repeated_windows(
@@ -86,17 +90,8 @@ def _repeated_windows(
     ``texts`` has that key, ``bytes``, and ``has_copy`` if the row stands for two or more.
     """
     sightings = materialize(_shared_pieces(texts, window, anchor_bytes))
-    distinct = materialize(
-        sightings.groupBy(*PIECE_KEY).agg(
-            F.expr("count(*) > 1 OR bool_or(has_copy) AS has_copy"),
-            F.min(F.struct(*TEXT_KEY, "start", "windows")).alias("source"),
-        )
-    )
-    pieces = _with_bytes(distinct, texts, window)
-    crowded = materialize(
-        distinct.groupBy("anchor").count().where(F.col("count") > largest_bucket).select("anchor")
-    )
-    if anchor_bytes == window or crowded.isEmpty():
+    pieces = _with_bytes(sightings, texts, window)
+    if anchor_bytes == window or (crowded := _crowded_anchors(sightings, largest_bucket)).isEmpty():
         found = _sorted_buckets(pieces, window)
     else:
         pieces = materialize(pieces)
@@ -106,20 +101,25 @@ def _repeated_windows(
         found = _sorted_buckets(lookup(pieces, crowded, ["anchor"], "left_anti"), window).union(
             _repeated_windows(as_texts, window, longer, largest_bucket)
         )
-    handed_out = lookup(sightings, materialize(_gathered(found, PIECE_KEY)), PIECE_KEY, "inner")
+    handed_out = lookup(sightings, _gathered(found, PIECE_KEY), PIECE_KEY, "inner")
     # A piece that follows itself is found as a whole, so its one range stretches over all repeats.
-    return (
-        handed_out.select(*TEXT_KEY, "start", "repeats", F.inline("found"))
-        .selectExpr(*TEXT_KEY, "start + first AS first", "start + end * repeats AS end")
-        .distinct()
+    return handed_out.select(*TEXT_KEY, "start", "repeats", F.inline("found")).selectExpr(
+        *TEXT_KEY, "start + first AS first", "start + end * repeats AS end"
     )
 
 
+def _crowded_anchors(sightings: DataFrame, largest_bucket: int) -> DataFrame:
+    sizes = sightings.groupBy("anchor").agg(F.count_distinct("piece").alias("pieces"))
+    return materialize(sizes.where(F.col("pieces") > largest_bucket).select("anchor"))
+
+
 def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The pieces of all texts whose anchor occurs twice or more."""
     schema = """high BIGINT, low BIGINT, start INT, windows INT, repeats INT, anchor BIGINT,
         piece BIGINT, has_copy BOOLEAN, shared BOOLEAN, scattered BOOLEAN"""
-    pieces = map_batches(texts, partial(_cut_batches, window, anchor_bytes), schema)
+    # In this order, a task that is run again forms the same batches and scatters the same pieces.
+    in_order = texts.sortWithinPartitions(*TEXT_KEY)
+    pieces = map_batches(in_order, partial(_cut_batches, window, anchor_bytes), schema)
     salt = F.when(F.col("scattered"), F.xxhash64("high", "start", F.spark_partition_id()))
     meeting = F.count("*").over(Window.partitionBy("anchor", "salt"))
     return (
@@ -154,13 +154,17 @@ def _cut_batches(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatc
         }
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Fetch each piece from its ``source``. Texts that hold none are mostly left unshuffled."""
+def _with_bytes(sightings: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Fetch each different piece from one ``source``. Few texts without any are shuffled."""
+    distinct = sightings.groupBy(*PIECE_KEY).agg(
+        F.expr("count(*) > 1 OR bool_or(has_copy) AS has_copy"),
+        F.min(F.struct(*TEXT_KEY, "start", "windows")).alias("source"),
+    )
     request = F.struct(*PIECE_KEY, "has_copy", "source.start", "source.windows")
     requests = distinct.groupBy(*(f"source.{name}" for name in TEXT_KEY)).agg(
         F.collect_list(request).alias("requests")
     )
-    likely = sieve(texts, ["high"], distinct.select("source.high"))
+    likely = sieve(texts, ["high"], sightings.select("high"))
     holders = keep_first(likely, TEXT_KEY, [F.lit(0)]).join(requests.hint("merge"), list(TEXT_KEY))
     schema = "anchor BIGINT, piece BIGINT, bytes BINARY, has_copy BOOLEAN"
     return map_batches(holders.select("bytes", "requests"), partial(_fetch, window), schema)
