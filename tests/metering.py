@@ -16,10 +16,22 @@ from duebook.session import by_default
 class Work:
     events: list[dict] = field(default_factory=list)
 
+    def _per_task(self, group: str, metric: str) -> list[int]:
+        tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)
+        return [task[group][metric] for task in tasks]
+
     @property
     def shuffled_records(self) -> int:
-        tasks = (event["Task Metrics"] for event in self.events if "Task Metrics" in event)
-        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        return sum(self._per_task("Shuffle Write Metrics", "Shuffle Records Written"))
+
+    @property
+    def shuffled_bytes(self) -> int:
+        return sum(self._per_task("Shuffle Write Metrics", "Shuffle Bytes Written"))
+
+    @property
+    def most_records_in_a_task(self) -> int:
+        """The most records that one task read from a shuffle."""
+        return max(self._per_task("Shuffle Read Metrics", "Total Records Read"))
 
     def scans_of(self, path: str) -> int:
         """How many scans in the plans that ran name this path."""
