@@ -61,9 +61,10 @@ def with_fingerprint(
 def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``root``, one fingerprint that stands for all that chains of links reach."""
     stored = materialize(prints)
+    different = stored.select("fingerprint").distinct()
     # Each fingerprint turns into dozens of keys, so its small size must not merge the partitions.
-    spread = stored.select("fingerprint").repartition(task_count(stored), "fingerprint")
-    links = spanning_links(spread.distinct(), max_distance)
+    spread = different.repartition(task_count(stored), F.xxhash64("fingerprint"))
+    links = spanning_links(spread, max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(stored, roots, ["fingerprint"])
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))

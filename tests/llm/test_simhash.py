@@ -14,6 +14,7 @@ from duebook.llm.simhash import drop_near_copies, find_near_copies
 from tests.compare import as_tuples, rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, odd_documents, odd_results, prose, stored
+from tests.metering import metered
 
 
 def links_of(spark, fingerprints: list[int], **options) -> list[tuple[int, int]]:
@@ -78,6 +79,13 @@ def test_one_row_stays_of_each_chain_of_edits_and_of_a_hot_group(unbroadcast):
     assert rows_of(kept, "doc_id", "text") == [(at, texts[at]) for at in sorted(set(firsts))]
 
 
+def test_a_group_of_copies_never_meets_in_one_task(spark):
+    docs = spark.range(3000, numPartitions=4).selectExpr("id AS doc_id", "'all the same' AS text")
+    with metered(spark) as work:
+        assert {row["component_id"] for row in by_id(find_near_copies(docs))} == {0}
+    assert work.most_records_in_a_task < 100
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = odd_results(find_near_copies(docs), replaced=["fingerprint"])
