@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import flat_bytes, ranges
 from duebook.llm.byte_network import BATCH_WINDOWS, PADDING, WIDEST, ByteNetwork
 from duebook.llm.columns import text_of
-from duebook.llm.sampling import bounded_sample, uniform
+from duebook.llm.sampling import stratified_sample, uniform
 from duebook.llm.tasks import with_computed
 
 UNDETERMINED = "und"
@@ -93,7 +93,7 @@ class LanguageIdentifier:
             F.col(text).alias("text"),
             uniform(F.lit(seed), F.col(doc_id)).alias("draw"),
         ).where("lang IS NOT NULL")
-        sample = bounded_sample(examples, max_documents, F.col("draw"), F.col("lang"), _cut_up)
+        sample = stratified_sample(examples, max_documents, F.col("draw"), F.col("lang"), _cut_up)
         drawn = sample.where("length(windows) > 0").toArrow()
         drawn = drawn.sort_by([("lang", "ascending"), ("windows", "ascending")])
         if not len(drawn):

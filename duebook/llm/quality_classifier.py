@@ -64,7 +64,7 @@ class QualityClassifier:
             .join(texts.select("id").distinct(), "id", "left_semi")
         )
         draw = uniform(F.lit(seed), F.col("id"))
-        sample = bounded_sample(materialize(known), max_documents, draw, stratum=F.lit(0))
+        sample = bounded_sample(materialize(known), max_documents, draw)
         examples = (
             with_statistics(texts.join(F.broadcast(sample), "id"))
             .drop("text")

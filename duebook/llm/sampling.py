@@ -17,18 +17,26 @@ def uniform(*identity: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / 2.0**52
 
 
-def bounded_sample(
+def bounded_sample(rows: DataFrame, bound: int, draw: Column) -> DataFrame:
+    """At most ``bound`` rows: those with the smallest ``draw``, a ``uniform`` number.
+
+    The others are dropped as they are scanned, so few more than ``bound`` meet in one task.
+    """
+    share = SURPLUS * bound / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw).limit(bound)
+
+
+def stratified_sample(
     rows: DataFrame,
     bound: int,
     draw: Column,
     stratum: Column,
     shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """At most ``bound`` rows, shared evenly among the values of ``stratum``, which has no nulls.
+    """A ``bounded_sample`` shared evenly among the values of ``stratum``, which has no nulls.
 
-    Each stratum gives the rows with the smallest ``draw``, a ``uniform`` number, or all that it
-    has. The others are dropped as they are scanned. ``shrink`` may swap the large columns of the
-    remaining rows for small ones before these meet in one task.
+    A stratum with too few rows gives all that it has. ``shrink`` may swap the large columns of the
+    drawn rows for small ones before these meet in one task.
     """
     marked = rows.withColumn("stratum", stratum)
     sizes = materialize(marked.groupBy("stratum").agg(F.count("*").alias("stratum_rows")))
