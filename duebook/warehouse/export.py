@@ -28,10 +28,13 @@ def _controls(column: StructField) -> Column:
 
 
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:
-    """Read a table from its paths alone, as another tool would, and describe what is there."""
-    paths = warehouse.table(name).paths()
-    rows = warehouse.spark.read.parquet(*paths) if paths else warehouse.read(name)
-    columns = [rows.schema[column] for column in PUBLISHED_COLUMNS.get(name, rows.columns)]
+    """Read a table from its paths alone, as another tool would, and describe its columns.
+
+    The files of a staging table also hold its quarantine's columns, all null. They are not listed.
+    """
+    paths, declared = warehouse.table(name).paths(), warehouse.read(name)
+    rows = warehouse.spark.read.parquet(*paths) if paths else declared
+    columns = [rows.schema[column] for column in PUBLISHED_COLUMNS.get(name, declared.columns)]
     return rows.agg(F.array(*map(_controls, columns)).alias("columns")).select(
         F.lit(name).alias("table_name"),
         F.inline("columns"),
