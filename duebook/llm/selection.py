@@ -17,8 +17,13 @@ def row_identity(doc_id: str, text: str) -> Column:
 
 
 def keep_identities(docs: DataFrame, wanted: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row of ``docs`` for each ``row_identity`` in ``wanted``. Texts are shuffled once."""
-    rows = pack(docs, identity=row_identity(doc_id, text))
+    """One row of ``docs`` for each ``row_identity`` in ``wanted``, which lists none twice.
+
+    Texts are shuffled once, and repeated rows are thinned out before that.
+    """
+    # A struct key would be cast to the other side's nullability, and so be shuffled again.
+    rows = pack(docs, identity=row_identity(doc_id, text).cast("string"))
+    listed = wanted.toDF("identity").selectExpr("string(identity) AS identity")
     other_columns = F.col("row").dropFields(text).cast("string")
     single = keep_first(rows, ["identity"], [other_columns, F.col("row")[text].isNull()])
-    return unpack(single.join(wanted.toDF("identity"), "identity", "left_semi"))
+    return unpack(single.join(listed, "identity"))
