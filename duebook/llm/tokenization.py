@@ -22,8 +22,8 @@ from duebook.llm.backtracking_bpe import BacktrackingEncoder, Memo
 from duebook.llm.columns import text_of
 from duebook.llm.tasks import with_computed
 
-# What a worker remembers of the words that it has encoded: some 200 MB at most.
-MOST_CACHED_WORDS = 1_000_000
+# What a worker remembers of the words that it has encoded: some 70 MB at most.
+MOST_CACHED_WORDS = 340_000
 LONGEST_CACHED_WORD = 32
 
 # Latin letters and common signs. For these, all versions of Unicode agree on what is a letter and
