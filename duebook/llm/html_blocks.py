@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from html import unescape
 from itertools import takewhile
 from operator import attrgetter
@@ -38,11 +39,12 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer footer gdpr menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright "
+    "disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply respond share sidebar signup social subscribe widget".split()
 )
+# These count on inline elements too, where a word such as comment may only colour some code.
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsor sponsored".split())
 HEADER_NAMES = frozenset("header masthead".split())
 # Whole class names and ids that publishing systems give to the article.
 ARTICLE_NAMES = frozenset(
@@ -63,21 +65,29 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A class such as has-sidebar or tag-social describes an element, and does not say what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:category|has|no|tag|with)-\S*")
 _LETTERS = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read very long numbers, and eight digits are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Place:
-    """An open element, with what it inherits from those around it.
+    """An element, with what it inherits from those around it.
 
-    ``container`` and ``article`` number the innermost such element; 0 stands for none. An element
-    is ``suspect`` if only its name, or being a form, suggests that it is furniture.
+    It holds the page's blocks before position ``end``. ``container`` and ``article`` number the
+    innermost such element, and ``box`` the innermost container or table cell; 0 stands for none.
+    Containers with the same parent, tag and class are one ``family``. An element is ``suspect`` if
+    only its name, or being a form, suggests that it is furniture.
     """
 
     tag: str = ""
+    parent: "Place | None" = field(default=None, repr=False)
+    end: int = 0
     block_tag: str = "body"
     container: int = 0
+    box: int = 0
+    family: tuple = ()
     article: int = 0
     in_main: bool = False
     in_header: bool = False
@@ -91,6 +101,13 @@ class Place:
         is_title = (self.article or self.in_main) and self.block_tag in HEADINGS
         return not (self.furniture or self.suspect or self.in_header and not is_title)
 
+    def outwards(self) -> Iterator["Place"]:
+        """This element and those around it, up to the page itself."""
+        place = self
+        while place:
+            yield place
+            place = place.parent
+
 
 @dataclass(frozen=True, slots=True)
 class Block:
@@ -133,23 +150,27 @@ class _BlockReader:
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> Place:
         self._elements += 1
-        place = replace(self._open[-1], tag=tag)
+        parent = self._open[-1]
+        place = replace(parent, tag=tag, parent=parent)
         role = attributes.get("role", "")
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop"))
         words = _LETTERS.findall(_DESCRIPTIVE_CLASS.sub("", names))
-        hidden = "hidden" in attributes
-        hidden |= "display:none" in attributes.get("style", "").replace(" ", "")
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
         place.in_link |= tag == "a" and "href" in attributes
         # An article within an article is a comment on it.
         place.furniture |= tag == "article" and self._open_tags[tag] > 0
         place.furniture |= hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
+        place.suspect |= tag not in ("html", "body") and not ADVERT_NAMES.isdisjoint(words)
         if tag in BLOCK_TAGS:
             place.block_tag = tag
             place.in_header |= tag == "header" or not HEADER_NAMES.isdisjoint(words)
             place.suspect |= tag == "form" or not FURNITURE_NAMES.isdisjoint(words)
+        if tag in CONTAINER_TAGS or tag == "td":
+            place.box = self._elements
         if tag in CONTAINER_TAGS:
             place.container = self._elements
+            place.family = (parent.container, tag, attributes.get("class"))
             if tag == "article" or not (place.article or ARTICLE_NAMES.isdisjoint(names.split())):
                 place.article = self._elements
 
@@ -170,6 +191,7 @@ class _BlockReader:
         if self._open_tags[tag]:
             closed = None
             while closed != tag:
+                self._open[-1].end = len(self.blocks)
                 closed = self._open.pop().tag
                 self._open_tags[closed] -= 1
 
@@ -187,6 +209,19 @@ class _BlockReader:
             self._seen_title |= self._place.block_tag == "h1"
         self._texts, self._place, self._link_chars, self._after_break = [], None, 0, False
 
+    def end_page(self) -> None:
+        self.end_block()
+        for place in self._open:
+            place.end = len(self.blocks)
+
+
+def _attributes(markup: str) -> dict[str, str]:
+    """Names and values in lower case. A value such as commentList reads as comment-list."""
+    return {
+        name.lower(): _CAMEL_HUMP.sub("-", value.strip("\"'")).lower()
+        for name, value in _ATTRIBUTE.findall(markup)
+    }
+
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those that its markup declares to be furniture.
@@ -199,10 +234,9 @@ def read_blocks(html: str) -> list[Block]:
         reader.add_text(unescape(html[read_to : markup.start()]))
         read_to, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
         if tag and not markup["end"]:
-            pairs = _ATTRIBUTE.findall(rest.lower())
-            reader.open(tag, {name: value.strip("\"'") for name, value in pairs})
+            reader.open(tag, _attributes(rest))
         if tag and (markup["end"] or rest[-2:] in ("/", " /", '"/', "'/")):
             reader.close(tag)
     reader.add_text(unescape(html[read_to:]))
-    reader.end_block()
+    reader.end_page()
     return reader.blocks

@@ -6,8 +6,7 @@ nearest decided neighbours (after Pomikálek, "Removing Boilerplate and Duplicat
 Corpora", 2011).
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
@@ -18,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import text_of
-from duebook.llm.html_blocks import HEADINGS, Block, Place, read_blocks
+from duebook.llm.html_blocks import HEADINGS, Block, read_blocks
+from duebook.llm.html_outline import article_region
 from duebook.llm.stop_words import PUNCTUATION, STOP_WORDS
 from duebook.llm.tasks import with_computed
 
-# Markup that names the article is believed if that holds the title, or this much of the text.
-LEAST_ARTICLE_SHARE = 0.25
-
 
 class Label(Enum):
     GOOD = auto()
@@ -60,37 +57,6 @@ class BlockRules:
         return Label.AMBIGUOUS if in_article or density >= self.least_stop_density else Label.BAD
 
 
-def _prose_chars(blocks: Iterable[Block]) -> float:
-    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
-
-
-def _title_place(blocks: Iterable[Block]) -> Place:
-    return next((block.place for block in blocks if block.place.block_tag == "h1"), Place())
-
-
-def _beside_title(blocks: Sequence[Block]) -> Sequence[Block]:
-    """The container of the page's title, if no other holds as much text directly."""
-    container, chars = _title_place(blocks).container, Counter()
-    for block in blocks:
-        chars[block.place.container] += _prose_chars([block])
-    own = [at for at, block in enumerate(blocks) if block.place.container == container]
-    is_largest = container and len(own) > 1 and chars[container] == max(chars.values())
-    return blocks[own[0] : own[-1] + 1] if is_largest else []
-
-
-def _marked_article(blocks: Sequence[Block]) -> Sequence[Block]:
-    """The blocks that the page's own structure marks as its article; none if it does not say."""
-    articles = [block for block in blocks if block.place.article]
-    with_title = _title_place(articles).article
-    if len(titled := [block for block in articles if block.place.article == with_title]) > 1:
-        return titled
-    main = [block for block in blocks if block.place.in_main]
-    for marked in (articles, _beside_title(blocks), main):
-        if marked and _prose_chars(marked) >= LEAST_ARTICLE_SHARE * _prose_chars(blocks):
-            return marked
-    return []
-
-
 def _nearest_decided(
     judged: Iterable[tuple[Block, Label]], edge: Label
 ) -> list[tuple[Block | None, Label]]:
@@ -104,18 +70,16 @@ def _nearest_decided(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, a line each.
 
-    An ambiguous block between a good and a bad one is good if it shares the good one's container,
-    or is a heading above it. The ends of a marked article count as good, those of a page as bad.
+    An ambiguous block between a good and a bad one is good if it belongs with the good one, or is
+    a heading above it. The ends of a marked article count as good, all other ends as bad.
     """
-    blocks = read_blocks(html)
-    article = _marked_article(blocks)
-    edge = Label.GOOD if article else Label.BAD
-    judged = [(block, rules.label(block, bool(article))) for block in article or blocks]
+    region = article_region(read_blocks(html))
+    edge = Label.GOOD if region.is_marked else Label.BAD
+    judged = [(block, rules.label(block, region.is_marked)) for block in region.blocks]
 
     def vouches(neighbour: tuple[Block | None, Label], block: Block) -> bool:
         other, label = neighbour
-        is_kin = article or other and other.place.container == block.place.container
-        return label is Label.GOOD and bool(is_kin)
+        return label is Label.GOOD and (other is None or region.belong_together(block, other))
 
     lines = []
     sides = _nearest_decided(judged, edge), reversed(_nearest_decided(reversed(judged), edge))

@@ -1,6 +1,7 @@
 """Main text from made-up pages: with semantic markup, without any, and with broken markup."""
 
 import html
+import random
 import re
 
 import pytest
@@ -51,6 +52,7 @@ def test_without_markup_short_blocks_follow_their_decided_neighbours():
         (f"<div><h1>T</h1><p>{FIRST}<p>{SECOND}</div><div>{OTHER}", f"T\n{FIRST}\n{SECOND}"),
         ("<div>" * 20_000 + FIRST, FIRST),
         (f"{LINKS}<div>Not found</div><footer>{OTHER}", ""),
+        ('<h1><a href="/">Site</a></h1>', ""),
     ],
     ids=lambda text: text[:30],
 )
@@ -58,12 +60,69 @@ def test_markup_of_every_kind(page, expected):
     assert main_text(page) == expected
 
 
+BODY = f"<p>{FIRST}</p><h2>Part</h2><p>{SECOND}</p><p>End.</p>"
+BODY_OF_DIVS = BODY.replace("p>", "div>")
+REMARKS = f"<div><div>A reader</div><p>{OTHER}</p></div>" * 12
+
+LAYOUTS = {
+    "body in a box of its own": f"<div><h1>T</h1><div>{BODY}</div></div><div>{REMARKS}</div>",
+    "title in a box too": f"<div><div><h1>T</h1></div><div>{BODY}</div></div>{REMARKS}",
+    "a box for each paragraph": f"<div><h1>T</h1>{BODY_OF_DIVS}</div><div>{REMARKS}</div>",
+    "table cells": f"<table><tr><td>{OTHER}<td><h1>T</h1>{BODY}<td>{OTHER}</table>",
+    "title above the article": f'<h1>T</h1><p>By someone</p><div class="postBody">{BODY}</div>',
+    "remarks within main": f"<main><div><h1>T</h1><div>{BODY}</div></div>{REMARKS}</main>",
+    "remarks under a heading": f"<article><h1>T</h1>{BODY}<h2>12 Comments</h2>{REMARKS}</article>",
+    "heading in a box": f"<main><h1>T</h1>{BODY}<div><h3>Kommentare</h3></div>{REMARKS}</main>",
+    "camel case": f'<article><h1>T</h1>{BODY}<div ID="userComments">{REMARKS}</div></article>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("site", ["<div>Site</div>", "<div><h1>Site</h1></div>"])
+def test_prose_around_the_article_goes_though_nothing_names_it(layout, site):
+    page = f"{site}{LINKS}<div>{OTHER}</div>{LAYOUTS[layout]}<div>{OTHER}</div><div>Imprint</div>"
+    assert main_text(page).split("\n") == ["T", FIRST, "Part", SECOND, "End."]
+
+
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        (f"<div><h1>T</h1>{OTHER}</div><div><p>{FIRST}<p>{SECOND}", ["T", OTHER, FIRST, SECOND]),
+        (
+            f"<div><section><h1>T</h1><div>{f'<p>{FIRST}' * 3}</div></section><section>{SECOND}",
+            ["T", FIRST, FIRST, FIRST, SECOND],
+        ),
+        ("<article><h1>Comments</h1>a<p>2 comments<p>b", ["Comments", "a", "2 comments", "b"]),
+        ("<article>a<h2>Comments on it</h2>b", ["a", "Comments on it", "b"]),
+        ("<article>a<div><h3>Comments (1)</h3>no</div>b", ["a", "b"]),
+        ('<body class="ads"><main>a <i class="ad">buy</i><i class="comment"># b</i>', ["a # b"]),
+        (f"<div><p>{FIRST}<h1>T</h1><p>{SECOND}</div>", [FIRST, "T", SECOND]),
+        (f"<article><p>{FIRST}<p>{SECOND}</article><h1>More</h1>{OTHER * 3}", [FIRST, SECOND]),
+        (f"<main><p>{FIRST}<p>{SECOND}</main><div><h1>Join us</h1>Now", [FIRST, SECOND]),
+    ],
+    ids=lambda page: str(page)[:30],
+)
+def test_the_article_is_not_cut_short(page, expected):
+    assert main_text(page).split("\n") == expected
+
+
 def test_no_damage_to_the_markup_raises():
     seed = '<!DOCTYPE a><![CDATA[x]]><article><p class="a">b &#65;<a href=c>d</a><br/><?e?></p>'
     for page in mutations([seed], "<>/![]&#;\"'=- \0", 3000):
         assert "\n\n" not in main_text(page)
 
 
+def test_no_arrangement_of_blocks_raises_or_changes_their_order():
+    tags = "div section article main h1 h2 p td header".split() + ['a href="/"']
+    parts = [*map("<{}>".format, tags), *map("</{}>".format, tags), "<h2>Comments</h2>"]
+    pick = random.Random(0)
+    for _ in range(3000):
+        texts = (f"<hr>{at} {pick.choice(['', FIRST])}<hr>" for at in range(pick.randrange(9)))
+        page = "".join("".join(pick.choices(parts, k=pick.randrange(4))) + text for text in texts)
+        numbers = re.findall(r"\d", main_text(page))
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     pages = odd_documents(spark).withColumn("html", F.concat(F.lit("<article>"), "text"))
     texts = [row["text"] for row in odd_results(extract_main_text(pages))]
