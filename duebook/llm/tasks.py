@@ -22,6 +22,9 @@ from duebook.storage import scratch_folder
 
 # Text that is worked on at once. Its arrays take some tens of times as much memory.
 SLICE_LENGTH = 1 << 20
+# Spark would send Python 64 MB at once, of which each task holds several copies outside the heap.
+BATCH_BYTES = 4 * SLICE_LENGTH
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Arrays = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -44,6 +47,16 @@ def _ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks, keeping any batch size that its owner has chosen.
+
+    The setting has to outlast the call, since Spark reads it only when the caller runs the result.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs whose ``sizes``, without the last one, add up to less than ``limit``."""
     before = np.cumsum(sizes) - sizes
@@ -65,7 +78,7 @@ def with_computed(
     first input holds texts or lists, without nulls, and comes about ``SLICE_LENGTH`` bytes or items
     at a time. No other column of ``rows`` passes through Python.
     """
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -87,7 +100,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of ``schema``."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
