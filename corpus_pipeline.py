@@ -20,9 +20,6 @@ from duebook.llm.simhash import drop_near_copies
 from duebook.session import build_session
 from duebook.storage import materialize
 
-# About fifty words. A text that is mostly this much shared material is a copied article.
-MIRROR_CHARS = 300
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -33,9 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else.
 
-    Widely copied articles stay whole, so that the next stage can keep one of each.
+    Near copies of one text count as one source, so that the next stage can keep one of them.
     """
-    cleaned = remove_boilerplate(docs, mirror_chars=MIRROR_CHARS)
+    cleaned = remove_boilerplate(docs, spare_copies=True)
     changed = F.col("n_removed") > 0
     length = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))

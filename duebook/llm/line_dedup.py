@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import TEXT_KEY, pack, text_key, text_of, unpack
+from duebook.llm.copied_lines import spread_beyond_copies
 from duebook.llm.tasks import with_computed
 from duebook.operators.lookup import lookup
 from duebook.operators.rows import pin
@@ -70,7 +71,7 @@ def widespread_lines(
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
-    mirror_chars: int | None = None,
+    spare_copies: bool = False,
     site: str = "source",
     text: str = "text",
     most_broadcast_lines: int = MOST_BROADCAST_LINES,
@@ -79,30 +80,30 @@ def remove_boilerplate(
 
     Lines end at line feeds, and are compared by a 64-bit hash without the white space around them.
     The other lines keep their order and their bytes, and blank lines always stay. With
-    ``mirror_chars``, a text that would lose that many characters and over half of itself is left
-    whole: it is an article that many sites copied, of which near-duplicate removal will keep one.
+    ``spare_copies``, the copies of a text count as one site, so the lines of an article that many
+    sites copied stay for near-duplicate removal. Every other widespread line goes from every text,
+    however much of the text it is.
 
     A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. All
     rows without a site count as one site, and repeated rows add none. Every row is returned, so an
     empty table gives an empty result. Other columns pass through, unless a result has their name.
 
     Texts are shuffled, once, only if there are more than ``most_broadcast_lines`` to remove.
+    ``spare_copies`` doubles that, and also shuffles the texts that it has to compare.
     """
     boilerplate = widespread_lines(docs, min_sites, site, text).select("line_hash")
     original = F.col("row")[text].cast("string")
-    locate = _by_broadcast if boilerplate.count() <= most_broadcast_lines else _by_join
-    located = locate(pack(docs), F.coalesce(original, F.lit("")), boilerplate)
+    split = _split(docs, original, boilerplate, most_broadcast_lines)
+    if spare_copies:
+        boilerplate = spread_beyond_copies(_holders(split, original, site), min_sites)
+        split = _split(docs, original, boilerplate, most_broadcast_lines)
 
     lines, doomed = F.col("lines"), F.col("doomed")
-    split = pin(located.withColumn("lines", F.split(original, "\n")), ["row", "doomed"], ["lines"])
     spared = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), doomed)
     remainder = F.array_join(F.transform(spared, lambda at: lines[at]), "\n")
     cleaned = split.withColumn("remainder", F.when(F.array_size(doomed) > 0, remainder))
 
     changes = F.col("remainder").isNotNull()
-    if mirror_chars is not None:
-        left = F.length("remainder")
-        changes &= F.length(original) - left < F.greatest(left + 1, F.lit(mirror_chars))
     results = {
         text: F.when(changes, F.col("remainder")).otherwise(original),
         "n_lines": F.when(original != "", F.array_size(lines)).otherwise(0).cast("bigint"),
@@ -111,6 +112,25 @@ def remove_boilerplate(
     return unpack(cleaned, **results)
 
 
+def _split(docs: DataFrame, text: Column, boilerplate: DataFrame, most_broadcast: int) -> DataFrame:
+    """Each ``row`` with its ``lines``, and the numbers of those that are ``doomed``."""
+    locate = _by_broadcast if boilerplate.count() <= most_broadcast else _by_join
+    located = locate(pack(docs), F.coalesce(text, F.lit("")), boilerplate)
+    return pin(located.withColumn("lines", F.split(text, "\n")), ["row", "doomed"], ["lines"])
+
+
+def _holders(split: DataFrame, text: Column, site: str) -> DataFrame:
+    """The documents with doomed lines, as ``spread_beyond_copies`` takes them."""
+    shared = F.transform("doomed", lambda at: F.col("lines")[at])
+    return split.where(F.array_size("doomed") > 0).select(
+        text.alias("text"),
+        F.xxhash64(F.col("row")[site]).alias("site"),
+        F.col("doomed").alias("numbers"),
+        F.array_distinct(F.transform(shared, _line_hash)).alias("line_hashes"),
+        F.length(F.array_join(shared, "")).alias("shared_chars"),
+    )
+
+
 def _by_broadcast(rows: DataFrame, text: Column, boilerplate: DataFrame) -> DataFrame:
     """Add ``doomed``, the numbers of the text's lines that are boilerplate."""
     hashes = np.sort(boilerplate.toArrow()["line_hash"].to_numpy())

@@ -45,8 +45,21 @@ def test_lines_go_by_their_sites_and_not_by_their_number(unbroadcast, most):
 def test_a_copied_article_can_be_spared_while_notices_still_go(spark):
     texts = [f"{prose(1)}\nAccept cookies", "Hi\nAccept cookies"]
     rows = [(at, f"{site}\n{text}", "en", site) for at, text in enumerate(texts) for site in "ab"]
-    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, mirror_chars=300)
-    assert rows_of(cleaned, "doc_id", "text") == [rows[0][:2], rows[1][:2], (1, "a"), (1, "b")]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, spare_copies=True)
+    articles = [(0, f"{site}\n{prose(1)}") for site in "ab"]
+    assert rows_of(cleaned, "doc_id", "text") == [*articles, (1, "a"), (1, "b")]
+
+
+@both_ways
+def test_the_copies_of_a_text_count_as_one_site(unbroadcast, most):
+    own = [(f"{prose(seed)}\nour own motto", "a") for seed in range(4)]
+    own += [(own[0][0], site) for site in "bc"]
+    copied = [(prose(seed), site) for seed in range(4, 7) for site in "abc"]
+    copied += [(prose(7).replace(". ", f" {site}. ", 6), site) for site in "abc"]
+    pages = [*own, *((f"{text}\nAccept cookies", site) for text, site in copied)]
+    docs = documents(unbroadcast, [(None, text, "en", site) for text, site in pages])
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_copies=True, most_broadcast_lines=most)
+    assert sorted(rows_of(cleaned, "text", "source")) == sorted([*own, *copied])
 
 
 @both_ways

@@ -60,6 +60,14 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir):
     assert_same(corpus_pipeline.run(spark, data_dir), outputs[-1])
 
 
+def test_short_documents_lose_a_footer_that_outweighs_them(spark, data_dir):
+    footer = prose(99, 60).replace("\n", " ")
+    bodies = [prose(seed, 20) for seed in range(12)]
+    rows = [(at, f"{body}\n{footer}", "en", f"site{at}") for at, body in enumerate(bodies)]
+    stripped = by_id(corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), data_dir))
+    assert [doc["text"] for doc in stripped] == bodies
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
     frame(spark, "doc_id BIGINT, quality INT", []).write.parquet(f"{tmp_path}/labels.parquet")
