@@ -113,7 +113,7 @@ def token_round_trip(
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each document's text without the lines that ten or more sources share."""
+    """Return each document's text without the lines that five or more sources share."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs)
 

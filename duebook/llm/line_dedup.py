@@ -22,7 +22,7 @@ from duebook.operators.lookup import lookup
 from duebook.operators.rows import pin
 from duebook.storage import materialize
 
-MIN_SITES = 10
+MIN_SITES = 5
 # A sketch has two to the power of this many registers.
 SKETCH_BITS = 10
 # Estimates within five standard errors of the threshold are not trusted.

@@ -9,7 +9,7 @@ WITH parted AS (
         FROM (SELECT source, trim(unnest(parts), spaces) AS line FROM parted)
         WHERE line <> ''
         GROUP BY line
-        HAVING count(DISTINCT [source]) >= 10
+        HAVING count(DISTINCT [source]) >= 5
     )
 ), cleaned AS (
     SELECT *, [part FOR part IN parts IF trim(part, spaces) NOT IN boilerplate] AS spared

@@ -42,6 +42,13 @@ def test_lines_go_by_their_sites_and_not_by_their_number(unbroadcast, most):
     ]
 
 
+def test_by_default_a_licence_on_five_sites_goes(spark):
+    rows = [(at, "All rights reserved.\non four sites", "en", f"site{at}") for at in range(4)]
+    rows.append((4, "All rights reserved.\non one site", "en", "site4"))
+    cleaned = by_id(remove_boilerplate(documents(spark, rows)))
+    assert [row["text"] for row in cleaned] == ["on four sites"] * 4 + ["on one site"]
+
+
 def test_a_copied_article_can_be_spared_while_notices_still_go(spark):
     texts = [f"{prose(1)}\nAccept cookies", "Hi\nAccept cookies"]
     rows = [(at, f"{site}\n{text}", "en", site) for at, text in enumerate(texts) for site in "ab"]
