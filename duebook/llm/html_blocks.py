@@ -19,6 +19,8 @@ CONTAINER_TAGS = frozenset(
     "nav section summary".split()
 )
 BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
+# Items of lists, table cells and code, whose text need not read like prose.
+LISTING_TAGS = frozenset("caption code dd dt li pre td th".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 IMPLIED_ENDS = {
@@ -78,7 +80,8 @@ class Place:
     It holds the page's blocks before position ``end``. ``container`` and ``article`` number the
     innermost such element, and ``box`` the innermost container or table cell; 0 stands for none.
     Containers with the same parent, tag and class are one ``family``. An element is ``suspect`` if
-    only its name, or being a form, suggests that it is furniture.
+    only its name, or being a form, suggests that it is furniture. ``listing`` numbers the innermost
+    list item, table cell or piece of code.
     """
 
     tag: str = ""
@@ -89,6 +92,7 @@ class Place:
     box: int = 0
     family: tuple = ()
     article: int = 0
+    listing: int = 0
     in_main: bool = False
     in_header: bool = False
     in_link: bool = False
@@ -166,6 +170,8 @@ class _BlockReader:
             place.block_tag = tag
             place.in_header |= tag == "header" or not HEADER_NAMES.isdisjoint(words)
             place.suspect |= tag == "form" or not FURNITURE_NAMES.isdisjoint(words)
+        if tag in LISTING_TAGS:
+            place.listing = self._elements
         if tag in CONTAINER_TAGS or tag == "td":
             place.box = self._elements
         if tag in CONTAINER_TAGS:

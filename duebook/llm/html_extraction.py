@@ -6,6 +6,7 @@ nearest decided neighbours (after Pomikálek, "Removing Boilerplate and Duplicat
 Corpora", 2011).
 """
 
+import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -22,6 +23,8 @@ from duebook.llm.html_outline import article_region
 from duebook.llm.stop_words import PUNCTUATION, STOP_WORDS
 from duebook.llm.tasks import with_computed
 
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»)」]*\Z")
+
 
 class Label(Enum):
     GOOD = auto()
@@ -42,8 +45,8 @@ class BlockRules:
     least_stop_density: float = 0.04
     stop_words: Collection[str] = STOP_WORDS
 
-    def label(self, block: Block, in_article: bool) -> Label:
-        """Judge a block alone. Within a marked article, lists, tables and code are not bad."""
+    def label(self, block: Block) -> Label:
+        """Judge a block alone."""
         if block.link_density > self.max_link_density:
             return Label.BAD
         if block.link_density > self.max_link_density / 2:
@@ -54,7 +57,36 @@ class BlockRules:
         density = sum(word.strip(PUNCTUATION) in self.stop_words for word in words) / len(words)
         if density >= self.prose_stop_density:
             return Label.GOOD
-        return Label.AMBIGUOUS if in_article or density >= self.least_stop_density else Label.BAD
+        return Label.AMBIGUOUS if density >= self.least_stop_density else Label.BAD
+
+
+def _within_article(
+    judged: list[tuple[Block, Label]], rules: BlockRules
+) -> list[tuple[Block, Label]]:
+    """Make ambiguous the blocks of a marked article that may rightly lack function words.
+
+    These are lists, tables and code, and sentences that are laid out like the article's prose. If
+    it has no prose at all, its language may be unknown, and no block is bad for its words.
+    """
+    good = (block.place for block, label in judged if label is Label.GOOD)
+    prose = {place.family for place in good if place.block_tag != "h1"}
+    first, last = (judged[at][0].place.listing for at in (0, -1))
+    layout_cell = first if first == last else 0
+
+    def is_excused(block: Block) -> bool:
+        if block.link_density > rules.max_link_density:
+            return False
+        if not prose or block.place.listing not in (0, layout_cell):
+            return True
+        # An article may break off in the middle of its last sentence.
+        breaks_off = block is judged[-1][0] and block.text[0].isupper()
+        is_sentence = breaks_off or bool(_SENTENCE_END.search(block.text))
+        return is_sentence and block.place.family in prose
+
+    return [
+        (block, Label.AMBIGUOUS if label is Label.BAD and is_excused(block) else label)
+        for block, label in judged
+    ]
 
 
 def _nearest_decided(
@@ -75,7 +107,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """
     region = article_region(read_blocks(html))
     edge = Label.GOOD if region.is_marked else Label.BAD
-    judged = [(block, rules.label(block, region.is_marked)) for block in region.blocks]
+    judged = [(block, rules.label(block)) for block in region.blocks]
+    if region.is_marked:
+        judged = _within_article(judged, rules)
 
     def vouches(neighbour: tuple[Block | None, Label], block: Block) -> bool:
         other, label = neighbour

@@ -28,6 +28,25 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(page).split("\n") == ["Title", FIRST, "Short.", KEYWORDS]
 
 
+@pytest.mark.parametrize("around", ["", "<table><tr><td>"])
+@pytest.mark.parametrize("spam", ["<p>{}</p>", "<div>{}</div>", "<div>{}. Buy now!</div>"])
+def test_keywords_go_from_within_a_marked_article(around, spam):
+    page = f"{around}<article><h1>T</h1><p>{FIRST}</p>{spam.format(KEYWORDS)}<p>End.</article>"
+    assert main_text(page).split("\n") == ["T", FIRST, "End."]
+
+
+@pytest.mark.parametrize("opening", ["<ul><li><p>", "<table><tr><td>", "<pre>", "<p><code>"])
+def test_lists_tables_and_code_need_no_function_words(opening):
+    page = f"<article><h1>T</h1><p>{FIRST}</p>{opening}{KEYWORDS}</article>"
+    assert main_text(page).split("\n") == ["T", FIRST, KEYWORDS]
+
+
+def test_sentences_in_an_unknown_language_stay():
+    foreign = " ".join(["Tänään sataa paljon lunta."] * 8)
+    assert main_text(f"<article><p>{FIRST}<p>{foreign}") == f"{FIRST}\n{foreign}"
+    assert main_text(f"<article><h1>T</h1><div>{foreign}") == f"T\n{foreign}"
+
+
 def test_without_markup_short_blocks_follow_their_decided_neighbours():
     page = f"""<div>Log in</div>{LINKS}<div><h2>Heading</h2></div>
         <div><p>Lead.</p><p>{FIRST}</p><div>Between.</div><p>{SECOND}</p><ul><li>Last.</ul></div>
