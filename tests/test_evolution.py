@@ -1,7 +1,9 @@
 """The table of payment details gains and widens columns, and never loses a value."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from duebook.sources.layout import Warehouse
 from duebook.warehouse import evolution
 from duebook.warehouse.evolution import DETAILS, added_cells, added_columns, append_details
 from tests.books import payment, source
@@ -61,3 +63,25 @@ def test_a_delivery_that_uses_keys_as_data_is_refused_whole(deliver, warehouse,
     with pytest.raises(ValueError, match="more than 2 undocumented keys"):
         deliver(1, '{"a": 1, "b": 2, "c": 3}')
     assert not warehouse.table(DETAILS).exists()
+
+
+def test_plain_objects_give_the_cells_of_the_parser_without_it(spark, tmp_path, monkeypatch):
+    texts = [
+        '{"source": "web", "user_agent": null, "a": 0, "b": ""}',
+        '{"b":{"a":"inner","a":2},"a":"true","a":3}',
+        '{"a": null, "a": 1, "b": "{}", "b": {"a": 4}}',
+        '{"aa": " {x}, a: 1 ", "A": false, "a": 123456789012345678}',
+        '{"b": {"c": "é"}, "d": {"a": 5}}',
+        None,
+    ]
+    events = source(spark, "raw_payments", [payment("P", "L", None, metadata=own) for own in texts])
+
+    def cells(name: str, replacement: object) -> list[tuple]:
+        with monkeypatch.context() as patch:
+            patch.setattr(evolution, name, replacement)
+            table = append_details(Warehouse(spark, str(tmp_path / name)), events, "first")
+        return as_tuples(added_cells(table))
+
+    cut = cells("object_members", lambda _: F.raise_error("parsed").cast("map<string,string>"))
+    assert len(cut) == 10
+    assert cut == cells("PLAIN_OBJECT", "(?!)")
