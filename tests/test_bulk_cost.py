@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from duebook.plans.staging import screen_payments, stage_payments
+from duebook.plans.staging import screen_payments, stage_loans, stage_payments
 from duebook.plans.star import payment_facts
+from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import read_source
+from duebook.sources.table import Table
 from duebook.warehouse.facts import BY_MONTH, FactLoader
 from duebook.warehouse.refresh import refresh_from_rows
-from tests.books import loan, payment, source, write_book
+from tests.books import loan, payment, source, update, write_book
 from tests.compare import assert_same, rows_of
 from tests.metering import metered
 
@@ -48,6 +50,12 @@ def archive(spark, tmp_path_factory) -> DataFrame:
     return read_source(spark, book, "raw_payments")
 
 
+@pytest.fixture
+def lender(spark, warehouse) -> Warehouse:
+    warehouse.table("dim_loans").replace(stage_loans(source(spark, "raw_loans", [loan("L1")])))
+    return warehouse
+
+
 def test_staging_shuffles_only_the_rows_of_repeated_ids(spark, warehouse, archive):
     with metered(spark) as work:
         staged = warehouse.store_screened("stg_payments", screen_payments(archive))
@@ -69,3 +77,22 @@ def test_the_first_load_after_a_refresh_shuffles_no_history(spark, warehouse, ar
     staged = stage_payments(archive.union(delivery))
     assert_same(warehouse.read("stg_payments"), staged)
     assert_same(facts.read(), payment_facts(staged, warehouse.read("dim_loans")))
+
+
+def test_buckets_wait_for_a_batch_that_can_skip_some(spark, lender, archive, monkeypatch):
+    monkeypatch.setattr("duebook.sources.table.BUCKET_BYTES", PAYMENTS * AGENT_BYTES // 4)
+    loader = FactLoader(lender, by_loan=True)
+    sold = source(spark, "loan_updates", [update(at, 1, f"L{at}") for at in range(200)])
+    with metered(spark) as work:
+        loader.load(archive.where("line_no % 4 != 0"), "first")
+    assert work.shuffled_bytes < PAYMENTS * AGENT_BYTES / 4
+    assert not loader.update_loans(sold, "sold").latest().partitioning
+    loader.load(archive.where("line_no % 4 = 0"), "second")
+    log = Table(lender.state("fct_payments") / "changes")
+    assert not log.latest().partitioning
+
+    better_copy = source(spark, "raw_payments", [payment("P5", "L1", "2025-01-01")])
+    facts = loader.load(better_copy, "small")
+    assert log.latest().partitioning.buckets > 2 < facts.latest().partitioning.buckets
+    staged = stage_payments(archive.union(better_copy))
+    assert_same(facts.read(), payment_facts(staged, lender.read("dim_loans_current")))
