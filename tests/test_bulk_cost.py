@@ -11,11 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from duebook.models.anomalies import anomaly_scores
+from duebook.operators.hot_keys import HotKeys
+from duebook.plans.book import open_book
 from duebook.plans.staging import screen_payments, stage_loans, stage_payments
 from duebook.plans.star import payment_facts
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import read_source
 from duebook.sources.table import Table
+from duebook.storage import materialize
 from duebook.warehouse.facts import BY_MONTH, FactLoader
 from duebook.warehouse.refresh import refresh_from_rows
 from tests.books import loan, payment, source, update, write_book
@@ -96,3 +100,36 @@ def test_buckets_wait_for_a_batch_that_can_skip_some(spark, lender, archive, mon
     assert log.latest().partitioning.buckets > 2 < facts.latest().partitioning.buckets
     staged = stage_payments(archive.union(better_copy))
     assert_same(facts.read(), payment_facts(staged, lender.read("dim_loans_current")))
+
+
+def test_habits_take_one_shuffle_and_the_ranking_another(spark, archive):
+    payments = materialize(stage_payments(archive).selectExpr("*", "'auto' AS product_type"))
+    with metered(spark) as work:
+        assert anomaly_scores(payments).count() == PAYMENTS + 1
+    assert work.shuffled_records < 2.1 * PAYMENTS
+
+
+def test_scores_do_not_depend_on_which_loans_count_as_hot(spark, tmp_path, monkeypatch):
+    pick = Random(0).choice
+    days = [None, *(f"2025-0{month}-{day}" for month in range(1, 10) for day in (10, 10, 11, 25))]
+    events = [
+        payment(
+            f"P{at}" if at else None,
+            pick([None, *(f"L{number}" for number in range(40))]),
+            pick(days),
+            amount=pick([*["100"] * 9, "-100", "5000", None]),
+            metadata=pick([*['{"source": "web"}'] * 9, None]),
+        )
+        for at in range(600)
+    ]
+    book = open_book(spark, write_book(tmp_path, raw_loans=[loan("L1")], raw_payments=events))
+    payments = materialize(book.payments_with("product_type", wide=True))
+    hashes = [row[0] for row in payments.selectExpr("xxhash64(loan_id)").distinct().collect()]
+
+    def scores(hot: dict) -> DataFrame:
+        monkeypatch.setattr(HotKeys, "of", lambda _, keys: HotKeys(keys, hot))
+        return anomaly_scores(payments)
+
+    by_windows = scores({})
+    assert by_windows.select("main_reason").distinct().count() > 4
+    assert_same(by_windows, scores({2: hashes}))
