@@ -33,6 +33,12 @@ class Work:
         """The most records that one task read from a shuffle."""
         return max(self._per_task("Shuffle Read Metrics", "Total Records Read"))
 
+    @property
+    def plans(self) -> list[str]:
+        """The physical plans that ran, as text."""
+        starts = (event for event in self.events if event["Event"].endswith("SQLExecutionStart"))
+        return [event["physicalPlanDescription"] for event in starts]
+
     def scans_of(self, path: str) -> int:
         """How many scans in the plans that ran name this path."""
 

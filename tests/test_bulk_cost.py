@@ -17,9 +17,10 @@ from duebook.plans.book import open_book
 from duebook.plans.staging import screen_payments, stage_loans, stage_payments
 from duebook.plans.star import payment_facts
 from duebook.sources.layout import Warehouse
+from duebook.sources.replay import Replay
 from duebook.sources.schemas import read_source
 from duebook.sources.table import Table
-from duebook.storage import materialize
+from duebook.storage import Folder, materialize
 from duebook.warehouse.facts import BY_MONTH, FactLoader
 from duebook.warehouse.refresh import refresh_from_rows
 from tests.books import loan, payment, source, update, write_book
@@ -133,3 +134,14 @@ def test_scores_do_not_depend_on_which_loans_count_as_hot(spark, tmp_path, monke
     by_windows = scores({})
     assert by_windows.select("main_reason").distinct().count() > 4
     assert_same(by_windows, scores({2: hashes}))
+
+
+def test_an_archive_is_cut_into_deliveries_without_a_sort(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    events = source(session, "raw_payments", [payment(f"P{at}", "L1", None) for at in range(9)])
+    with metered(session) as work:
+        replay = Replay.of_payments(events, Folder(session, str(tmp_path)))
+    (write,) = (plan for plan in work.plans if "WriteFiles" in plan)
+    assert "Sort" not in write and session.conf.get(setting, None) is None
+    assert [session.read.parquet(delivery.path).count() for delivery in replay] == [3, 3, 3]
