@@ -4,6 +4,7 @@ All payments are made up for the tests.
 """
 
 import json
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -145,3 +146,16 @@ def test_an_archive_is_cut_into_deliveries_without_a_sort(spark, tmp_path):
     (write,) = (plan for plan in work.plans if "WriteFiles" in plan)
     assert "Sort" not in write and session.conf.get(setting, None) is None
     assert [session.read.parquet(delivery.path).count() for delivery in replay] == [3, 3, 3]
+
+
+def test_a_backfill_shuffles_its_payments_only_into_their_months(spark, lender, archive):
+    facts = materialize(payment_facts(stage_payments(archive), lender.read("dim_loans")))
+    with metered(spark) as once:
+        Table(lender.folder / "copy").replace(facts, BY_MONTH)
+    loader = FactLoader(lender)
+    with metered(spark) as start:
+        loader.start(archive.where("line_no > 20"))
+    with metered(spark) as backfill:
+        table = loader.backfill(archive, date(2025, 1, 1), date(2025, 9, 1))
+    assert max(start.shuffled_bytes, backfill.shuffled_bytes) < 1.3 * once.shuffled_bytes
+    assert_same(table.read(), facts)
