stream_fct_payments: write the facts once per batch

Symptom: Streaming 2.4 million payments in three batches read 40.5 million rows and wrote 14.6 million.
Evidence: A batch rewrote the stored facts for loans that changed hands, then read and rewrote them again for its payments. That write also scanned the whole batch just to thin out a much smaller loan table.
Fix: Merge handovers, withdrawn copies and new payments in one write, and join the loans as they are when a large batch's keys outweigh them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2346 -> 1892 s, shuffle 2.27 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 7.40 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10679 -> 8230 s, shuffle 19.80 -> 13.08 GB, spill 0.75 -> 0.75 GB, read 52.23 -> 43.46 GB, longest task 81 -> 65 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 2405 -> 1831 s, shuffle 2.23 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 7.33 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.hot_keys import HotKeys
 from duebook.operators.sieve import sieve
-from duebook.operators.sizing import fits_broadcast
+from duebook.operators.sizing import estimated_bytes, fits_broadcast, is_small
 
 
 def lookup(
@@ -41,5 +41,13 @@ def lookup(
 
 
 def needed_by(batch: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As much of a dimension as a ``lookup`` for one batch needs, if it would be shuffled."""
-    return dimension if fits_broadcast(dimension) else sieve(dimension, keys, batch.select(*keys))
+    """As much of a dimension as a ``lookup`` for one batch needs, if it would be shuffled.
+
+    A large batch whose keys alone outweigh the dimension is not scanned just to thin that out.
+    """
+    if fits_broadcast(dimension):
+        return dimension
+    wanted = batch.select(*keys)
+    if not is_small(wanted) and estimated_bytes(wanted) > estimated_bytes(dimension):
+        return dimension
+    return sieve(dimension, keys, wanted)

@@ -55,9 +55,9 @@ class PaymentFacts(FeedJob):
     table_name = FACTS
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        loader = FactLoader(self.warehouse, by_loan=True)
-        loader.update_loans(rows.where("loan IS NOT NULL").select("loan.*"), batch)
-        loader.load(rows.where("payment IS NOT NULL").select("payment.*"), batch)
+        payments = rows.where("payment IS NOT NULL").select("payment.*")
+        updates = rows.where("loan IS NOT NULL").select("loan.*")
+        FactLoader(self.warehouse, by_loan=True).load(payments, batch, updates)
 
 
 def stream_payment_files(

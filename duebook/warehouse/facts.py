@@ -87,8 +87,13 @@ class FactLoader:
             table.replace(rows, BY_MONTH)
         return self.table
 
-    def load(self, raw_payments: DataFrame, delivery: str) -> Table:
-        """Merge one delivery, unless it is already loaded. Earlier ones are not read again."""
+    def load(
+        self, raw_payments: DataFrame, delivery: str, loan_updates: DataFrame | None = None
+    ) -> Table:
+        """Merge one delivery, unless it is already loaded. Earlier ones are not read again.
+
+        If it comes with ``loan_updates``, the facts are written once for both.
+        """
         if self.table.has_loaded(delivery):
             return self.table
         self._resume()
@@ -97,6 +102,8 @@ class FactLoader:
         if raw.exists() and not raw.has_loaded(delivery):
             raw.tidy().append(raw_payments.select(*raw.read(()).columns), delivery)
         changes = self._log.record(raw_payments, delivery, again=True)
+        if loan_updates is not None:
+            return self.update_loans(loan_updates, delivery, changes)
         self._merge(changes.added, changes.withdrawn, delivery)
         return self.table
 
@@ -134,35 +141,47 @@ class FactLoader:
                 table.commit(table.draft(rows, BY_MONTH), replacing=months)
         return self.table
 
-    def update_loans(self, updates: DataFrame, batch: str) -> Table:
+    def update_loans(self, updates: DataFrame, batch: str, changes: Changes | None = None) -> Table:
         """Merge loan updates. The stored payments of a loan that arrives or changes hands follow.
 
-        The facts are not read unless some loan has another customer than before. After a stop,
-        offer the same batch again or call ``follow_handovers``.
+        The facts are not read for that unless some loan has another customer than before. After a
+        stop, offer the same batch again or call ``follow_handovers``, which also takes ``changes``.
         """
         merge_loan_updates(self.warehouse, updates, batch)
-        return self.follow_handovers()
+        return self.follow_handovers(changes, batch)
+
+    def follow_handovers(
+        self, changes: Changes | None = None, delivery: str | None = None
+    ) -> Table:
+        """Bring the facts into line with the latest merge of loan updates, unless they are.
 
-    def follow_handovers(self) -> Table:
-        """Bring the facts into line with the latest merge of loan updates, unless they are."""
+        The logged ``changes`` of a ``delivery`` of payments are merged in the same write.
+        """
         versions = self.warehouse.table("dim_loans_current")
         batch = f"handovers-{versions.latest().batch}"
-        if not self.table.exists() or self.table.has_loaded(batch):
-            return self.table
+        is_due = self.table.exists() and not self.table.has_loaded(batch)
+        with temporary_folder(self.warehouse.spark) as folder:
+            moved = self._moved(versions, folder) if is_due else None
+            if changes is not None:
+                self._merge(changes.added, changes.withdrawn, delivery, moved)
+            elif moved is not None and (self.by_loan or self.table.latest().partitioning):
+                merge_payments(self.table, moved, moved, batch, self.by_loan)
+            elif moved is not None:
+                # Loans are paid over many months, so splitting first would write most facts twice.
+                self.table.merge(moved, moved, ["payment_id"], batch, first_layout=BY_MONTH)
+        return self.table
+
+    def _moved(self, versions: Table, folder: Folder) -> DataFrame | None:
+        """The stored facts that get another customer, with that customer; None if no loan does."""
         if not has_updates(self.warehouse) or (owners := handovers(versions)).isEmpty():
-            return self.table
+            return None
         layout, loan_ids = self.table.latest().partitioning, owners.select("loan_id")
         buckets = self.table.partitions_of(loan_ids) if layout and layout.buckets else None
         stored = sieve(self.table.read(buckets), ["loan_id"], loan_ids)
         stored = stored.withColumnRenamed("customer_id", "former")
-        with temporary_folder(self.warehouse.spark) as folder:
-            matched = lookup(materialize(stored, folder / "stored"), owners, ["loan_id"], "inner")
-            moved = matched.where("customer_id IS DISTINCT FROM former").select(*FACT_COLUMNS)
-            moved = materialize(moved, folder / "moved")
-            if layout or self.by_loan:
-                return merge_payments(self.table, moved, moved, batch, self.by_loan)
-            # Loans are paid over many months, so splitting first would write most facts twice.
-            return self.table.merge(moved, moved, ["payment_id"], batch, first_layout=BY_MONTH)
+        matched = lookup(materialize(stored, folder / "stored"), owners, ["loan_id"], "inner")
+        moved = matched.where("customer_id IS DISTINCT FROM former").select(*FACT_COLUMNS)
+        return materialize(moved, folder / "moved")
 
     def _targets(self, payments: DataFrame) -> list[tuple[Table, DataFrame]]:
         """The tables to write with their rows. The facts come last, and mark a batch as loaded."""
@@ -171,13 +190,26 @@ class FactLoader:
         facts = self.table, payment_facts(payments, needed_by(payments, owners, ["loan_id"]))
         return [(staged, payments), facts] if staged.exists() else [facts]
 
-    def _merge(self, added: DataFrame, outdated: DataFrame, batch: str | None) -> None:
+    def _merge(
+        self,
+        added: DataFrame,
+        outdated: DataFrame,
+        batch: str | None,
+        moved: DataFrame | None = None,
+    ) -> None:
+        """Merge payments into all targets, and ``moved`` facts that stay into the fact table."""
         with temporary_folder(self.warehouse.spark) as folder:
             if self.table.exists():
                 # Few entries of a batch withdraw a payment, and each merge needs those repeatedly.
                 outdated = materialize(outdated, folder)
             for table, rows in self._targets(added):
-                merge_payments(table, rows, outdated, batch, self.by_loan)
+                replaced = outdated
+                if moved is not None and table is self.table:
+                    withdrawn = outdated.selectExpr("payment_id AS withdrawn_id")
+                    kept = moved.join(withdrawn, F.expr("payment_id <=> withdrawn_id"), "left_anti")
+                    rows = rows.unionByName(kept)
+                    replaced = outdated.unionByName(moved.select(*CORE_COLUMNS))
+                merge_payments(table, rows, replaced, batch, self.by_loan)
 
     def _resume(self) -> None:
         """Start the log anew after a refresh, or else set aside what the facts lack of it."""

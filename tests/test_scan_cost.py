@@ -6,6 +6,7 @@ All records, the corrupted ones included, are made up for the tests.
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.operators.lookup import needed_by
 from duebook.plans.delinquency import rates_by_product
 from duebook.plans.staging import stage_loans, stage_payments
 from duebook.plans.star import date_dimension, payment_facts
@@ -13,12 +14,15 @@ from duebook.quality.checks import load_suite, run_checks
 from duebook.quality.health import WAREHOUSE_SUITE
 from duebook.sources.layout import Warehouse
 from duebook.sources.schemas import read_source
+from duebook.storage import Folder, materialize
+from duebook.streaming.ingest import PaymentFacts, both_feeds
 from duebook.warehouse.current import update_derived
 from duebook.warehouse.facts import BY_MONTH, FACTS, FactLoader
 from duebook.warehouse.loans import current_loans
 from duebook.warehouse.refresh import refresh_from_rows
 from tests.books import loan, payment, source, update, write_book
 from tests.compare import assert_same
+from tests.failures import Stopped, stopping_before_commit
 from tests.metering import metered
 
 STORED_FACTS = "modeled/fct_payments/"
@@ -41,6 +45,14 @@ HANDOVERS = [
     update(2, 1, "L2", customer_id=None),
     update(3, 1, "L9", customer_id="C9"),
 ]
+# New payments and better copies, on the very loans that change hands.
+LATER = [
+    payment("P1", "L3", "2025-01-01"),
+    payment("P3", "L2", "2025-01-01", amount="n/a"),
+    payment(None, "L1", "2025-01-01"),
+    payment("new", "L9", "2025-09-01"),
+    payment("new", "L9", "2025-09-01"),
+]
 
 
 @pytest.fixture(autouse=True)
@@ -107,3 +119,32 @@ def test_a_load_reads_the_months_that_lose_a_payment_once(spark, book, tmp_path)
         table = loader.load(delivery, "second")
     assert work.scans_of(STORED_FACTS) == 1
     assert_same(table.read(), facts_of(loader.warehouse, archive.union(delivery)))
+
+
+def test_only_a_batch_smaller_than_a_dimension_is_scanned_to_thin_it_out(unbroadcast, tmp_path):
+    def stored(name: str, rows: int) -> DataFrame:
+        keys = unbroadcast.range(rows, numPartitions=1).selectExpr("md5(string(id)) AS loan_id")
+        return materialize(keys, Folder(unbroadcast, str(tmp_path / name)))
+
+    few, loans, many = stored("few", 5), stored("loans", 200), stored("many", 2000)
+    with metered(unbroadcast) as work:
+        assert [needed_by(batch, loans, ["loan_id"]).count() for batch in (few, many)] == [5, 200]
+    assert (work.scans_of("/few"), work.scans_of("/many")) == (1, 0)
+
+
+@pytest.mark.parametrize(
+    "session, stop_at", [("spark", None), ("unbroadcast", None), ("spark", "dim_loans_current")]
+)
+def test_a_streaming_batch_writes_the_facts_once(request, book, tmp_path, session, stop_at):
+    spark = request.getfixturevalue(session)
+    job = PaymentFacts(lender(spark, book, str(tmp_path)))
+    archive, later = read_source(spark, book, "raw_payments"), source(spark, "raw_payments", LATER)
+    job.process(both_feeds(archive, source(spark, "loan_updates", [])), 0)
+    batch = both_feeds(later, source(spark, "loan_updates", HANDOVERS))
+    if stop_at:
+        with stopping_before_commit(stop_at), pytest.raises(Stopped):
+            job.process(batch, 1)
+    job.process(batch, 1)
+    # What was logged before a stop is settled in a write of its own.
+    assert job.table.latest().version == (3 if stop_at else 2)
+    assert_same(job.table.read(), facts_of(job.warehouse, archive.union(later)))
