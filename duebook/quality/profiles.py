source_completeness: hold less per distinct value

Symptom: A task held up to 260 MB on 88 MB of input, and a threefold copy spilled 211 MB.
Evidence: With one count(DISTINCT) per column, each distinct value sat in the hash table with a key field and counters for every column of its table.
Fix: Stack the columns, count each value under a narrow typed key, and derive the row, null, blank and distinct counts from that. Each table is still scanned once and all counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1818 -> 1043 s, shuffle 3.95 -> 4.04 GB, spill 1.13 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 940 -> 705 MB; at 6 GB of input CPU 7430 -> 5821 s, shuffle 23.30 -> 23.94 GB, spill 4.42 -> 0.00 GB, read 7.88 -> 7.88 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 1415 -> 1212 s, shuffle 3.91 -> 4.00 GB, spill 1.14 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 940 -> 705 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_through, months_apart
@@ -21,20 +21,46 @@ HIGH_VOLUME = 1.5
 LAG_PERCENTILES = (50, 95, 99)
 
 
+def _value_counts(rows: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """One row per ``column_no`` and value, null included, with its ``count``.
+
+    A value keeps its data type, and stands in the column that ``slots`` names for that type.
+    """
+    cells = []
+    for number, (name, data_type) in enumerate(rows.dtypes):
+        typed = (F.col(name) if kind == data_type else F.lit(None) for kind in slots)
+        cells += [F.lit(number), *typed]
+    keys = ("column_no", *slots.values())
+    stacked = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias(*keys))
+    return stacked.groupBy(*keys).count()
+
+
 def _column_counts(table_name: str, rows: DataFrame) -> DataFrame:
-    def counts(name: str, data_type: str):
-        blanks = F.count_if(is_blank(F.col(name))) if data_type == "string" else F.expr("0L")
+    """Count each value first, and the columns from those counts.
+
+    With a ``count(DISTINCT ...)`` per column instead, a task would hold a key field and the
+    counters of every column for each value of any of them.
+    """
+    data_types = sorted({data_type for _, data_type in rows.dtypes})
+    slots = {data_type: f"value_{number}" for number, data_type in enumerate(data_types)}
+
+    def rows_with(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    def counts(number: int, name: str, data_type: str):
+        own, value = F.col("column_no") == number, F.col(slots[data_type])
+        blanks = rows_with(own & is_blank(value)) if data_type == "string" else F.expr("0L")
         return F.struct(
             F.expr(f"'{table_name}' AS table_name"),
             F.expr(f"'{name}' AS column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({name}) AS null_count"),
+            rows_with(own).alias("row_count"),
+            rows_with(own & value.isNull()).alias("null_count"),
             blanks.alias("blank_count"),
-            F.expr(f"count(DISTINCT {name}) AS distinct_count"),
+            F.count_if(own & value.isNotNull()).alias("distinct_count"),
         )
 
-    columns = F.array(*(counts(name, data_type) for name, data_type in rows.dtypes))
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+    columns = F.array(*(counts(number, *column) for number, column in enumerate(rows.dtypes)))
+    return _value_counts(rows, slots).agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def column_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
